@@ -1,13 +1,15 @@
 """Plain DuckDB SQL that states what the queries return, written without regard to scale.
 
-Each statement is a file `sql/<name>.sql` beside the code that it describes. The tests compare the
-two. A statement may name others in a line `-- uses: a, b`, and can then read them like tables.
+Each statement is a file `sql/<name>.sql` beside the code that it describes, and the tests compare
+the two. A statement may name others in a line `-- uses: a, b` and then read them like tables.
+`{name}` stands for another statement's whole text, which then sees the tables defined around it.
 """
 
 import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_INSERTED = re.compile(r"\{([a-z_]+)\}")
 
 
 def statements(*further_folders: Path) -> dict[str, str]:
@@ -22,6 +24,6 @@ def statements(*further_folders: Path) -> dict[str, str]:
 
     def complete(name: str) -> str:
         steps = ",\n".join(f"{step} AS (\n{texts[step]})" for step in (*needs(name), name))
-        return f"WITH {steps}\nSELECT * FROM {name}"
+        return _INSERTED.sub(lambda found: complete(found[1]), f"WITH {steps}\nSELECT * FROM {name}")
 
     return {name: complete(name) for name in sorted(texts)}

@@ -103,7 +103,7 @@ def historical_opportunity(snapshot: Snapshot, period_days: int = 180) -> DataFr
         category_rank="dense_rank",
         growth="growth",
         category_growth="category_growth",
-        opportunity_score=f"CAST(100 * ({score}) AS decimal(6,2))",
+        opportunity_score=f"100 * ({score})",
     )
     return catalog.join(scored, "product_id", "left").selectExpr(
         "product_id",
