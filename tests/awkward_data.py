@@ -15,8 +15,8 @@ from tests.support import csv_text
 from tradeloom.marketplace.snapshot import SOURCES
 
 ODD_TEXT = [
-    None, " ", "NA", "null", "a,b", 'say "hi"', '""', '"', "back\\slash\\", "two\nlines", "crlf\r\nlines", "lone\rreturn",
-    "\n", " padded ", "#hash", "São Paulo", "são", "😀", "${spark.app.name}", "it's",
+    None, " ", "NA", "null", "a,b", 'say "hi"', '""', '"', "back\\slash\\", "two\nlines", "crlf\r\nlines",
+    "lone\rreturn", "\n", " padded ", "#hash", "São Paulo", "são", "😀", "${spark.app.name}", "it's",
 ]
 CATEGORIES = ["toys", "toys", "toys", "Toys", "books", "garden", "no_english", "untranslated", " ", None]
 SELLERS = [f"s{number}" for number in range(14)]
@@ -54,7 +54,9 @@ class _Maker:
     def marketplace(self):
         pick, skewed = self.pick, self.skewed
         persons = [f"person{n}" for n in range(50)] + ["Zoë", "it's", "😀", "～", " spaced ", 'a,"b"\nc']
-        customers = [(f"c{n}", skewed(persons), skewed(range(1, 12)), pick(ODD_TEXT[1:]), pick("AB")) for n in range(120)]
+        customers = [
+            (f"c{n}", skewed(persons), skewed(range(1, 12)), pick(ODD_TEXT[1:]), pick("AB")) for n in range(120)
+        ]
         statuses = ["delivered"] * 12 + ["canceled", "shipped", "unavailable", "Delivered", "delivered "]
         orders = []
         for number in range(220):
@@ -91,7 +93,9 @@ class _Maker:
     def sighting(self):
         prefix = self.mostly(self.skewed(range(1, 10)), None, share=0.03)
         point = [
-            None if prefix == 9 else self.mostly((prefix or 0) ** 2 / 4 + self.pick([0, 0.1, 0.3]), None, float("nan"), -80.0)
+            None if prefix == 9 else self.mostly(
+                (prefix or 0) ** 2 / 4 + self.pick([0, 0.1, 0.3]), None, float("nan"), -80.0
+            )
             for _ in range(2)
         ]
         return prefix, *point, self.pick([None, "rio", "Rio", "río", "rio "]), self.pick([None, "A", "B"])
@@ -119,13 +123,22 @@ class _Maker:
         ]
         users = [
             (f"U{n}'", mostly("25-39", None, share=0.03), mostly(pick(["North", "South", "north"]), None))
-            + (date(pick([2023, 2024]), 12, 31), mostly(pick(["Direct", "Ads"]), None), Decimal(mostly("0.5", "1.0001")), "signup")
+            + (
+                date(pick([2023, 2024]), 12, 31),
+                mostly(pick(["Direct", "Ads"]), None),
+                Decimal(mostly("0.5", "1.0001")),
+                "signup",
+            )
             for n in range(70)
         ]
         days = [date(2025, month, day) for month in (1, 2, 4, 6, 11, 12) for day in (1, 11, 13, 14, 15, 19)]
         days += [date(2024, 10, 31), date(2024, 12, 31), date(2025, 12, 31), date(2026, 1, 1)]
         orders = [
-            (f"O{n}", skewed([row[0] for row in users[:60]], "stranger"), skewed([row[0] for row in products[:80]], "gone"))
+            (
+                f"O{n}",
+                skewed([row[0] for row in users[:60]], "stranger"),
+                skewed([row[0] for row in products[:80]], "gone"),
+            )
             + (pick(days), *self.shop_amounts(), mostly("TWD", "USD", share=0.02), "checkout")
             for n in range(420)
         ]
@@ -139,7 +152,9 @@ class _Maker:
         return {"shop_products": products, "shop_users": users, "shop_orders": orders, "shop_ads": ads}
 
     def shop_amounts(self):
-        status = self.mostly(self.mostly("completed", "refunded", "cancelled", share=0.2), "Completed", "on_hold", share=0.03)
+        status = self.mostly(
+            self.mostly("completed", "refunded", "cancelled", share=0.2), "Completed", "on_hold", share=0.03
+        )
         quantity, price = self.mostly(self.pick([1, 1, 2]), 0, 5, share=0.04), Decimal(self.pick([50, 100]))
         discount = Decimal(self.mostly(0, 50, 120))
         paid = quantity * price - discount
@@ -150,7 +165,13 @@ class _Maker:
     def landing(self):
         zips = ["00001", "2", "003", "5", "8", "9", "77"] + ([] if self.valid else ["", "1a", "1234567890"])
         sellers = [[name, self.pick(zips), self.pick(ODD_TEXT), "A"] for name in SELLERS]
-        translations = [["toys", "play"], ["books", "play"], ["garden", "garden, outdoor"], ["no_english", ""], ["idle", "x"]]
+        translations = [
+            ["toys", "play"],
+            ["books", "play"],
+            ["garden", "garden, outdoor"],
+            ["no_english", ""],
+            ["idle", "x"],
+        ]
         if not self.valid:
             sellers += [["s0", "4", "second copy", "B"], ["", "1", "no id", "A"]]
             translations += [["toys", "second copy"], ["", "no name"], [" ", "blank"]]
@@ -181,15 +202,21 @@ class _Maker:
         def value(name, kind):
             if kind == "timestamp_ntz":
                 good = self.pick(["2024-02-29", "2024-05-01T10:00:00", "2023-09-03 00:30:00"])
-                return self.mostly(good, "", "2023-02-29", "2024-05-01 10:00", "2024-05-01\n", " 2024-05-01", share=0.04)
+                return self.mostly(
+                    good, "", "2023-02-29", "2024-05-01 10:00", "2024-05-01\n", " 2024-05-01", share=0.04
+                )
             if kind != "string":
-                return self.mostly(self.pick("12345"), "", "-0.001", "-0", "+3", "5.01", "1e3", "7.", "01", " 2", "-2", share=0.3)
+                return self.mostly(
+                    self.pick("12345"), "", "-0.001", "-0", "+3", "5.01", "1e3", "7.", "01", " 2", "-2", share=0.3
+                )
             if name.endswith("_id"):
                 return self.mostly(f"{name[0]}{self.skewed(range(210, 240))}", "", "s1", share=0.05)
             return self.pick(ODD_TEXT)
 
         def file(names, records):
-            return self.csv_file(names, [[value(name, columns[name]) for name in names] for _ in range(records)], cut=0.06)
+            return self.csv_file(
+                names, [[value(name, columns[name]) for name in names] for _ in range(records)], cut=0.06
+            )
 
         full = [file(list(columns), 30) for _ in range(3)]
         return [*full, full[0], file(list(columns)[:-2], 4), file(list(columns), 0), b"", b"\xef\xbb\xbf"]
@@ -206,12 +233,26 @@ class _Maker:
             ["-1", "-0", "2.0", "2.5", "999999999", "1000000000"],
         ]
         if number % 2:
-            header = [pick(["SKU", "(Id)"]), "Product  Name", "Main/Category", "Actual Price", "Review Score", "num_reviews"]
+            header = [
+                pick(["SKU", "(Id)"]),
+                "Product  Name",
+                "Main/Category",
+                "Actual Price",
+                "Review Score",
+                "num_reviews",
+            ]
             header[3] = mostly(header[3], "cost")
             odd[3:] = [[*values, "", "n/a", "€1,299.00", "4.5 out of 5", ".5"] for values in odd[3:]]
         rows = []
         for _ in range(6):
-            row = [f"F{self.random.randrange(150)}", "Serum", pick(["SKIN & hair", "Handbags", "Health chair"]), "12.5", "4", "10"]
+            row = [
+                f"F{self.random.randrange(150)}",
+                "Serum",
+                pick(["SKIN & hair", "Handbags", "Health chair"]),
+                "12.5",
+                "4",
+                "10",
+            ]
             spoiled = self.random.randrange(6) if number % 2 else number // 2 % 6
             row[spoiled] = mostly(row[spoiled], *odd[spoiled], share=0.6 if number < 20 else 0)
             rows.append(row)

@@ -4,8 +4,11 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import CLUSTER_LIKE, settings, write_tables
+from tests.support import CLUSTER_LIKE, settings, table_rows, write_csv_file, write_tables
+from tradeloom.marketplace.snapshot import FEED_SOURCES, SOURCES, TABLE_SOURCES
 from tradeloom.session import create_session
+from tradeloom.shop.calendar import CALENDAR, fiscal_calendar
+from tradeloom.shop.tables import TABLES
 from tradeloom.sources.store import Store
 
 
@@ -56,6 +59,31 @@ def valid_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("valid"), awkward_tables(seed=11, valid=True))
 
 
+@pytest.fixture(scope="session")
+def marketplace_csv(tmp_path_factory, valid_dir):
+    """The nine sources of `valid_dir`: seven single files and two folders."""
+    folder = tmp_path_factory.mktemp("marketplace_csv")
+    for name in TABLE_SOURCES:
+        write_csv_file(folder / f"{name}.csv", SOURCES[name].columns, table_rows(valid_dir, SOURCES[name].name))
+    for file_id, feed, _, _, content in table_rows(valid_dir, "landing_files"):
+        if feed in FEED_SOURCES:
+            (folder / feed).mkdir(exist_ok=True)
+            (folder / feed / f"{file_id}.csv").write_bytes(content)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def shop_csv(tmp_path_factory, spark, awkward_dir):
+    """The shop's tables of `awkward_dir` and its calendar, one file each."""
+    folder = tmp_path_factory.mktemp("shop_csv")
+    for name, spec in TABLES.items():
+        write_csv_file(folder / f"{name}.csv", spec.columns, table_rows(awkward_dir, spec.name))
+    write_csv_file(
+        folder / "calendar.csv", CALENDAR.columns, fiscal_calendar(spark).select(*CALENDAR.columns).collect()
+    )
+    return folder
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -1,7 +1,6 @@
 """Helpers that the tests share."""
 
 import csv
-import inspect
 import io
 import math
 from contextlib import contextmanager
@@ -68,7 +67,13 @@ def frame(spark, columns, rows):
 def landed(spark, feed, *contents):
     """Files of one feed as rows of the landing table, with the ids 1, 2, 3 and so on."""
     rows = [
-        (number, feed, f"{feed}_{number}", datetime(2024, 6, 1), content.encode() if isinstance(content, str) else content)
+        (
+            number,
+            feed,
+            f"{feed}_{number}",
+            datetime(2024, 6, 1),
+            content.encode() if isinstance(content, str) else content,
+        )
         for number, content in enumerate(contents, 1)
     ]
     return frame(spark, LANDING_FILES.columns, rows)
@@ -87,6 +92,27 @@ def csv_text(rows, line_end="\n", quoting=csv.QUOTE_MINIMAL):
     return buffer.getvalue()
 
 
+def write_csv_file(path, columns, rows):
+    """Write typed rows as another system would, without Spark."""
+
+    def text(value):
+        special = {"nan": "NaN", "inf": "Infinity"}
+        return special.get(repr(value), value) if isinstance(value, float) else value
+
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    Path(path).write_bytes(csv_text([list(columns), *([*map(text, row)] for row in rows)], "\r\n").encode())
+
+
+def table_rows(data_dir, name):
+    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
+
+
+def evaluate(spark, expression, values, data_type="string"):
+    """The results of a SQL expression over the column `x`, one for each value."""
+    rows = frame(spark, {"place": "int", "x": data_type}, list(enumerate(values))).selectExpr("place", expression)
+    return [row[1] for row in sorted(rows.collect())]
+
+
 def read_csv_folder(folder):
     """The records of a folder's CSV files, in the order of the file names."""
     records = []
@@ -96,11 +122,6 @@ def read_csv_folder(folder):
     return records
 
 
-def public_functions(module):
-    members = inspect.getmembers(module, inspect.isfunction)
-    return {name: f for name, f in members if f.__module__ == module.__name__ and not name.startswith("_")}
-
-
 def run_sql(sql, data_dir):
     """The column names and rows that DuckDB gives for a statement over a folder of tables."""
     with duckdb.connect() as connection:

@@ -1,14 +1,11 @@
 """Every query whose result SQL can state is compared with that SQL."""
 
-import pytest
+from concurrent.futures import ThreadPoolExecutor
 
-from tests.support import SQL, assert_matches_sql, public_functions
-from tradeloom.catalog import queries as catalog
-from tradeloom.marketplace import queries as marketplace
-from tradeloom.plans import queries as plans
-from tradeloom.shop import queries as shop
+import pytest
 
-QUERIES = {name: query for module in (marketplace, shop, catalog, plans) for name, query in public_functions(module).items()}
+from tests.support import CLUSTER_LIKE, SQL, assert_matches_sql, assert_same_rows, settings
+from tradeloom.cli import QUERIES
 
 # Queries with one freely chosen column: the statement for the rest, and that column.
 PARTLY_STATED = {
@@ -22,22 +19,39 @@ STATED = [name for name in QUERIES if name in SQL or name in PARTLY_STATED]
 # Their SQL finds the columns by looking at rows, so it needs some. The operators' tests cover empty tables.
 NEED_ROWS = {"column_profile", "time_profile", "source_profile_run"}
 
+CASES = [
+    (tables, name)
+    for tables in ("sample", "awkward", "empty")
+    for name in STATED
+    if tables != "empty" or name not in NEED_ROWS
+]
+
 
 def compare(spark, name, data_dir):
     statement, *free = PARTLY_STATED.get(name, (name,))
     assert_matches_sql(QUERIES[name](spark, data_dir).drop(*free), SQL[statement], data_dir)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    compare(spark, name, sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The selected comparisons, run a few at a time. The awkward rows get the plans that large data gets."""
+    cluster = spark.newSession()
+    inputs = {"sample": (spark, sample_dir), "awkward": (cluster, awkward_dir), "empty": (spark, empty_dir)}
+    selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
+    with settings(cluster, CLUSTER_LIKE), ThreadPoolExecutor(4) as pool:
+        yield {
+            (tables, name): pool.submit(compare, inputs[tables][0], name, inputs[tables][1])
+            for tables, name in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_with_large_data_plans(spark, cluster_like, awkward_dir, name):
-    compare(spark, name, awkward_dir)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_equals_its_sql(comparisons, case):
+    comparisons[case].result()
 
 
-@pytest.mark.parametrize("name", [name for name in STATED if name not in NEED_ROWS])
-def test_on_empty_tables(spark, empty_dir, name):
-    compare(spark, name, empty_dir)
+@pytest.mark.parametrize("wrong", [[("a", 1.0)], [("a", 1.0), ("b", 0.0)], [("a", 1.000001), ("b", None)]])
+def test_the_comparison_notices_differences(wrong):
+    with pytest.raises(AssertionError):
+        assert_same_rows(wrong, [("b", None), ("a", 1.0)])

@@ -28,7 +28,9 @@ def map_categories(products: DataFrame) -> DataFrame:
     A file is taken or refused whole: `batch_accepted` is false for all products of a file in which
     one has no match. The products are read twice.
     """
-    mapped = project(products.withColumnRenamed("category", "source_category"), "*", category=shop_category("source_category"))
+    mapped = project(
+        products.withColumnRenamed("category", "source_category"), "*", category=shop_category("source_category")
+    )
     refused = mapped.where("category IS NULL").select("file_id").distinct()
     flagged = flag_known(mapped, refused, "file_id", "_refused", "product_id")
     return project(flagged, *mapped.columns, batch_accepted="NOT _refused")

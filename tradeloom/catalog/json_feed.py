@@ -23,7 +23,9 @@ RECORD_SCHEMA = {
     "location": ("location", "string"),
 }
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_corrupt')"
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_corrupt'
+)"""
 
 
 def typed_records(files: DataFrame) -> DataFrame:

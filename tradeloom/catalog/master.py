@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tradeloom.catalog.categories import map_categories
 from tradeloom.functions.expressions import literal
-from tradeloom.operators.checks import Verdict, count_broken, judge, status, violations
+from tradeloom.operators.checks import Verdict, count_broken, judge, violations
 from tradeloom.operators.concurrency import together
 from tradeloom.operators.frames import aggregate, project
 from tradeloom.operators.ranking import with_position
@@ -12,6 +12,8 @@ from tradeloom.shop.scoring import SCORES, with_scores
 from tradeloom.sources.landing import FEED_ORDER
 from tradeloom.sources.workspace import stored
 
+TABLE = "product_master"
+
 MAX_ID_LENGTH = 16
 MAX_NAME_LENGTH = 255
 SCORE_TOLERANCE = 0.011
@@ -51,7 +53,9 @@ def overlay(catalog: DataFrame, outside: DataFrame) -> DataFrame:
         **{name: literal(label) for name, label in OUTSIDE_LABELS.items()},
     }
     incoming = project(
-        arrivals.join(remaining, "product_id", "left"), "position", **{f"_{name}": sql for name, sql in replacements.items()}
+        arrivals.join(remaining, "product_id", "left"), "position", **{
+            f"_{name}": sql for name, sql in replacements.items()
+        }
     )
     merged = slots.join(incoming, "position", "left").selectExpr(
         "product_id AS catalog_product_id",
@@ -65,13 +69,11 @@ def master_gate(master: DataFrame) -> Verdict:
 
     def ids() -> DataFrame:
         copies = aggregate(master, "product_id", copies="count(*)")
-        return judged(copies, {"unique_id": "copies = 1"})
+        return violations(TABLE, copies, count_broken({"unique_id": "copies = 1"}))
 
     def scores() -> DataFrame:
         recomputed = with_scores(master.withColumnsRenamed({score: f"stored_{score}" for score in SCORES}))
-        return judged(recomputed, {score: f"abs({score} - stored_{score}) <= {SCORE_TOLERANCE}" for score in SCORES})
-
-    def judged(rows: DataFrame, rules: dict[str, str]) -> DataFrame:
-        return project(violations("product_master", rows, count_broken(rules)), "*", status=status("violations = 0"))
+        agree = {score: f"abs({score} - stored_{score}) <= {SCORE_TOLERANCE}" for score in SCORES}
+        return violations(TABLE, recomputed, count_broken(agree))
 
     return judge(master.sparkSession, "product master gate", {"ids": ids, "scores": scores})

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 
 from tradeloom.catalog.categories import shop_category
 from tradeloom.catalog.feed import FIELDS, NUMBER_FIELDS, TEXT_FIELDS
-from tradeloom.functions.expressions import all_of, any_null, first_match, literal
+from tradeloom.functions.expressions import all_of, any_null, choose, first_match, literals
 from tradeloom.functions.parsing import exact_decimal, is_negative, is_number, is_positive, is_whole
 from tradeloom.functions.text import trimmed
 from tradeloom.operators.checks import PASSED, count_broken
-from tradeloom.operators.frames import aggregate, project
+from tradeloom.operators.frames import aggregate, computed_once, project
 from tradeloom.sources.landing import header_positions, missing_from_header, opened, records_by_position
 
 # The faults of records, in the order in which they decide a file's verdict.
@@ -25,8 +25,9 @@ RECORD_FAULTS = (
 
 def judge_files(files: DataFrame) -> DataFrame:
     """One verdict per file, with the number of records that earned it. No aliases or free-text numbers apply."""
-    headed = project(opened(files), "*", incomplete=f"{missing_from_header(FIELDS)} IS NOT NULL")
-    records = project(
+    missing = missing_from_header(f"array({literals(FIELDS)})")
+    headed = project(opened(files), "*", incomplete=f"{missing} IS NOT NULL")
+    records = computed_once(
         records_by_position(headed, header_positions(FIELDS), "file_id", "incomplete"),
         "file_id",
         "incomplete",
@@ -49,9 +50,12 @@ def judge_files(files: DataFrame) -> DataFrame:
         duplicate_id="sum(copies) FILTER (WHERE copies > 1)",
         **{fault: f"sum({fault})" for fault in rules},
     )
-    verdicts = {"empty": "records IS NULL", "missing_columns": "incomplete", **{fault: f"{fault} > 0" for fault in RECORD_FAULTS}}
-    judged = project(files.select("file_id").join(by_file, "file_id", "left"), "*", verdict=first_match(verdicts, PASSED))
-    bad_records = " ".join(f"WHEN {literal(fault)} THEN {fault}" for fault in RECORD_FAULTS)
-    return judged.selectExpr(
-        "file_id", "coalesce(records, 0) AS record_count", "verdict", f"CASE verdict {bad_records} ELSE 0 END AS bad_records"
+    verdicts = {"empty": "records IS NULL", "missing_columns": "incomplete"}
+    verdicts |= {fault: f"{fault} > 0" for fault in RECORD_FAULTS}
+    return project(
+        files.select("file_id").join(by_file, "file_id", "left"),
+        "file_id",
+        record_count="coalesce(records, 0)",
+        verdict=first_match(verdicts, PASSED),
+        bad_records=f"coalesce({choose('verdict', {fault: fault for fault in RECORD_FAULTS})}, 0)",
     )

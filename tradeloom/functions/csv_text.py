@@ -11,12 +11,14 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_NAME = rf',"?+((?<="){_INSIDE_QUOTES}|[^,]*+)[^,]*+'
 _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 
 
 def records(text: str) -> str:
     """The array of a file's records, the header first. Empty lines are no records."""
-    return f"regexp_extract_all({text}, {literal(_RECORD)}, 0)"
+    lines = rf"array_remove(split(replace({text}, '\r\n', '\n'), '\n'), '')"
+    return f"""if(contains({text}, '"'), regexp_extract_all({text}, {literal(_RECORD)}, 0), {lines})"""
 
 
 def fields(record: str) -> str:
@@ -34,10 +36,9 @@ def field_value(field: str) -> str:
 
 
 def header(text: str) -> str:
-    """The array of a file's column names."""
+    """The array of a file's column names, without their enclosing quotes."""
     first_record = f"regexp_extract({text}, {literal(_RECORD)}, 0)"
-    names = f"regexp_extract_all(concat(',', {first_record}), {literal(f',({_FIELD})')}, 1)"
-    return f"transform({names}, name -> coalesce({field_value('name')}, ''))"
+    return f"regexp_extract_all(concat(',', {first_record}), {literal(_NAME)}, 1)"
 
 
 def ends_inside_quotes(line: str) -> str:

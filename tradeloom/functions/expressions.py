@@ -67,6 +67,12 @@ def first_match(cases: Mapping[object, str], otherwise: object = None) -> str:
     return f"CASE {branches} ELSE {literal(otherwise)} END"
 
 
+def choose(value: str, results: Mapping[object, str]) -> str:
+    """The expression that `results` gives for a value; null for any other value."""
+    branches = " ".join(f"WHEN {literal(case)} THEN {result}" for case, result in results.items())
+    return f"CASE {value} {branches} END"
+
+
 def all_matches(cases: Mapping[str, str]) -> str:
     """Every label whose condition holds, joined by commas; null if there is none."""
     labels = ", ".join(f"if({condition}, {literal(label)}, NULL)" for label, condition in cases.items())

@@ -37,7 +37,9 @@ def concentration(snapshot: Snapshot) -> DataFrame:
     roles = [("'product'", "product_id"), ("'seller'", "seller_id")]
     group = ["category_id", "dimension"]
     members = aggregate(
-        to_rows(offers, ("dimension", "member_id"), roles, "category_id", "sales"), *group, "member_id", sales=money_sum("sales")
+        to_rows(
+            offers, ("dimension", "member_id"), roles, "category_id", "sales"
+        ), *group, "member_id", sales=money_sum("sales")
     )
 
     def leading_share(count: int) -> str:
@@ -90,7 +92,9 @@ def historical_opportunity(snapshot: Snapshot, period_days: int = 180) -> DataFr
         "standing": "1 - (dense_rank - 1) / group_ranks",
         "momentum": "0.5 + (growth - category_growth) / 2",
     }
-    score = " + ".join(f"{weight} * greatest(0, least(1, {signals[name]}))" for name, weight in OPPORTUNITY_WEIGHTS.items())
+    score = " + ".join(
+        f"{weight} * greatest(0, least(1, {signals[name]}))" for name, weight in OPPORTUNITY_WEIGHTS.items()
+    )
     counts = ("orders", "buyers", "sellers", "reviews")
     scored = project(
         evidence,
@@ -139,7 +143,15 @@ def _product_history(snapshot: Snapshot, period_days: int) -> DataFrame:
     items = lookup(snapshot["order_items"], orders, "order_id", "order_item_id")
     order_columns = ("order_id", "customer_unique_id", "periods_ago", "review_count", "review_score_sum")
     lines = pinned(
-        aggregate(items, "product_id", "seller_id", *order_columns, units="count(*)", sales="sum(price)", freight="sum(freight_value)")
+        aggregate(
+            items,
+            "product_id",
+            "seller_id",
+            *order_columns,
+            units="count(*)",
+            sales="sum(price)",
+            freight="sum(freight_value)",
+        )
     )
     by_seller = aggregate(
         lines,

@@ -75,7 +75,9 @@ def segments(scored: DataFrame) -> DataFrame:
     return project(sizes, "*", customer_share="customers / sum(customers) OVER ()")
 
 
-def approx_cutpoints(order_level: DataFrame, percents: tuple[int, ...] = (20, 40, 60, 80), accuracy: int = 10_000) -> DataFrame:
+def approx_cutpoints(
+    order_level: DataFrame, percents: tuple[int, ...] = (20, 40, 60, 80), accuracy: int = 10_000
+) -> DataFrame:
     """Estimate the score thresholds in one pass. A threshold's rank is off by at most 1/`accuracy`."""
 
     def quantiles(value: str) -> str:
@@ -103,7 +105,9 @@ def approx_cutpoints(order_level: DataFrame, percents: tuple[int, ...] = (20, 40
 def second_order_cohorts(order_fact: DataFrame) -> DataFrame:
     """How many first-time buyers of each month order again, and how soon."""
     # One row per person and day, so that the calendar bounds the window of even the busiest buyer.
-    days = aggregate(order_fact.where(DELIVERED), "customer_unique_id", "date(purchase_timestamp) AS day", orders="count(*)")
+    days = aggregate(
+        order_fact.where(DELIVERED), "customer_unique_id", "date(purchase_timestamp) AS day", orders="count(*)"
+    )
     in_time = "OVER (PARTITION BY customer_unique_id ORDER BY day)"
     firsts = project(
         days, "day", place=f"row_number() {in_time}", gap=f"if(orders > 1, 0, datediff(lead(day) {in_time}, day))"

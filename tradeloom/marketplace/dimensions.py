@@ -43,7 +43,9 @@ def customer(customers: DataFrame, orders: DataFrame) -> DataFrame:
 def product(products: DataFrame, translations: DataFrame) -> DataFrame:
     """Every product, with its category's English name where the translation list has one."""
     english = first_per_key(
-        project(translations, *ORIGIN, category_pt="product_category_name", category_en="product_category_name_english"),
+        project(
+            translations, *ORIGIN, category_pt="product_category_name", category_en="product_category_name_english"
+        ),
         ["category_pt"],
         ORIGIN,
     )

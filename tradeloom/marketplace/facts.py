@@ -117,7 +117,9 @@ def review_totals(review_fact: DataFrame) -> DataFrame:
     )
 
 
-def order_level(order_fact: DataFrame, item_fact: DataFrame, payment_fact: DataFrame, review_fact: DataFrame) -> DataFrame:
+def order_level(
+    order_fact: DataFrame, item_fact: DataFrame, payment_fact: DataFrame, review_fact: DataFrame
+) -> DataFrame:
     """One row per order with the totals of its items, payments and reviews.
 
     Joining the three facts directly would count an item once per payment and review. So each is

@@ -11,6 +11,7 @@ from tradeloom.marketplace.snapshot import DELIVERED, Snapshot
 from tradeloom.operators.frames import aggregate, constant_table, project, to_rows
 from tradeloom.operators.joins import lookup
 from tradeloom.operators.regression import fit_least_squares, fit_logistic
+from tradeloom.sources.workspace import pinned
 
 # The source's statuses by how far an order was realized.
 REALIZATION = {
@@ -46,6 +47,25 @@ def status_funnel(orders: DataFrame, item_fact: DataFrame) -> DataFrame:
     )
 
 
+def month_coverage(orders: DataFrame) -> DataFrame:
+    """On how many days each month from the first to the last has orders, so that thin months mislead no trend."""
+    days = aggregate(
+        orders, "date(order_purchase_timestamp) AS day", placed="count(*)", delivered=f"count_if({DELIVERED})"
+    )
+    days = pinned(days)
+    span = aggregate(days, first_day="min(day)", last_day="max(day)")
+    months = project(span, "*", month=f"explode(sequence({month_start('first_day')}, last_day, INTERVAL 1 MONTH))")
+    return aggregate(
+        months.join(project(days, "*", month=month_start("day")), "month", "left"),
+        f"{month_key('month')} AS month_key",
+        "day(last_day(month)) AS calendar_days",
+        "month < first_day OR last_day(month) > last_day AS is_cut_off",
+        days_with_orders="count(day)",
+        placed_orders=whole_sum("placed"),
+        delivered_orders=whole_sum("delivered"),
+    )
+
+
 def payment_gaps(orders: DataFrame, item_fact: DataFrame, payment_fact: DataFrame) -> DataFrame:
     """The delivered orders whose payments differ from item price plus freight."""
     delivered = orders.where(DELIVERED).select("order_id")
@@ -110,7 +130,9 @@ def low_rating_model(snapshot: Snapshot, penalty: float = 0.0005) -> DataFrame:
     }
     # An order's reviews share its features, so they make at most two weighted examples.
     outcomes = [("1D", "low_ratings"), ("0D", "review_count - low_ratings")]
-    examples = to_rows(project(orders, "low_ratings", "review_count", **features), ("label", "weight"), outcomes, *features)
+    examples = to_rows(
+        project(orders, "low_ratings", "review_count", **features), ("label", "weight"), outcomes, *features
+    )
     fit = fit_logistic(examples.where("weight > 0"), list(features), "label", "weight", penalty)
     return constant_table(
         orders.sparkSession,

@@ -21,7 +21,13 @@ RFM = "mart_customer_rfm"
 SEGMENTS = "mart_customer_segments"
 CATEGORY = "mart_category_performance"
 
-KEYS = {OVERVIEW: (), MONTHLY: ("month_key",), RFM: ("customer_unique_id",), SEGMENTS: ("rfm_segment",), CATEGORY: ("category_id",)}
+KEYS = {
+    OVERVIEW: (),
+    MONTHLY: ("month_key",),
+    RFM: ("customer_unique_id",),
+    SEGMENTS: ("rfm_segment",),
+    CATEGORY: ("category_id",),
+}
 
 FACTS = ("fact_orders", "fact_order_items", "fact_payments", "fact_reviews")
 INPUTS = (*FACTS, "dim_product")
@@ -63,7 +69,10 @@ def mart_tables(warehouse: Warehouse, keep: Callable[[str, DataFrame], DataFrame
 def business_overview(order_level: DataFrame) -> DataFrame:
     """The all-time headline figures in one row."""
     persons = aggregate(
-        order_level, "customer_unique_id", **_ORDER_SUMS, last_purchase=f"max(purchase_timestamp) FILTER (WHERE {DELIVERED})"
+        order_level,
+        "customer_unique_id",
+        **_ORDER_SUMS,
+        last_purchase=f"max(purchase_timestamp) FILTER (WHERE {DELIVERED})",
     )
     totals = aggregate(
         persons,
@@ -113,7 +122,9 @@ def category_performance(warehouse: Warehouse) -> DataFrame:
     """
     products = project(warehouse["dim_product"], "*", category_id=category_id("category_pt"))
     items = lookup(
-        warehouse["fact_order_items"], products.select("product_id", "category_id"), "product_id", "order_id, order_item_id"
+        warehouse["fact_order_items"], products.select(
+            "product_id", "category_id"
+        ), "product_id", "order_id, order_item_id"
     )
     baskets = (
         facts.item_totals(items, "category_id")

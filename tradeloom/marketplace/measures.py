@@ -5,9 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tradeloom.functions.expressions import highest, literal, one_of, ratio
+from tradeloom.functions.text import as_percent, in_millions
 from tradeloom.marketplace.marts import CATEGORY, MONTHLY, OVERVIEW, RFM, SEGMENTS, Marts
-from tradeloom.operators.frames import findings, project, to_rows, union_all
-from tradeloom.operators.measures import MeasureGroup, Model, Selection
+from tradeloom.marketplace.snapshot import CURRENCY
+from tradeloom.operators.frames import aggregate, attach_row, findings, project, to_rows, union_all
+from tradeloom.operators.measures import Chart, MeasureGroup, Model, Selection
 
 OVERVIEW_MEASURES = {
     "merchandise_gmv": "sum(merchandise_gmv_brl)",
@@ -52,6 +54,13 @@ RFM_MEASURES = {
     "rfm_monetary": "sum(monetary_value_brl)",
 }
 
+CHARTS = {
+    "headline": Chart(None, list(OVERVIEW_MEASURES)),
+    "months": Chart("month_key", list(MONTHLY_MEASURES)),
+    "categories": Chart("category_display_name", list(CATEGORY_MEASURES)),
+    "segments": Chart("rfm_segment", list(RFM_MEASURES)),
+}
+
 
 def report_model(marts: Marts) -> Model:
     """The measures over the marts. The marts aren't linked, so a selection reaches only its own mart."""
@@ -107,3 +116,27 @@ def headline_findings(marts: Marts, rated_orders: int = 1000, freight_orders: in
             findings(marts[SEGMENTS], "finding", figures=concentration),
         ]
     )
+
+
+def page_conclusions(marts: Marts, rated_orders: int = 1000) -> DataFrame:
+    """The `sentence` that heads each `page` of the report; null where there is nothing to conclude.
+
+    Categories go by the name that readers see, so those that share an English name count as one.
+    """
+    name = "category_display_name"
+    categories = report_model(marts).evaluate(["category_gmv", "category_orders", "category_low_rating_rate"], [name])
+    picks = aggregate(
+        categories,
+        leader=highest("category_gmv", name),
+        leader_gmv="max(category_gmv)",
+        weakest=highest("category_low_rating_rate", name, f"category_orders >= {rated_orders}"),
+    )
+    sentences = {
+        "overview": f"""orders || ' delivered orders sold ' || {in_millions("merchandise_gmv_brl", CURRENCY)}
+            || ' of goods, and ' || {as_percent("repeat_purchase_rate")} || ' of buyers came back.'""",
+        "categories": f"leader.subject || ' leads with ' || {in_millions('leader_gmv', CURRENCY)} || '.'",
+        "customers": "repeat_customers || ' of ' || purchasing_customers || ' buyers ordered at least twice.'",
+        "experience": f"weakest.subject || ' has the most low ratings, at ' || {as_percent('weakest.value')} || '.'",
+    }
+    rows = [(literal(page), sentence) for page, sentence in sentences.items()]
+    return to_rows(attach_row(marts[OVERVIEW], picks), ("page", "sentence"), rows)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tradeloom.functions.expressions import literal, whole_sum
 from tradeloom.functions.parsing import postal_prefix
 from tradeloom.marketplace.snapshot import SOURCES, Snapshot, declared_columns
-from tradeloom.marketplace.validation import foreign_keys
+from tradeloom.marketplace.validation import FOREIGN_KEYS
 from tradeloom.operators import profiling
 from tradeloom.operators.frames import aggregate, project, union_all
 from tradeloom.operators.profiling import Relation
@@ -28,6 +28,13 @@ CANDIDATE_KEYS = (
     ("category_translation", ("product_category_name_english",)),
 )
 
+_SIGHTED = ("geolocation", ("geolocation_zip_code_prefix",))
+LOOKUPS = (
+    Relation.on("products.product_category_name", "products", "category_translation", "product_category_name"),
+    Relation("customers.customer_zip_code_prefix", ("customers", ("customer_zip_code_prefix",)), _SIGHTED),
+    Relation("sellers.seller_zip_code_prefix", ("sellers", ("seller_zip_code_prefix",)), _SIGHTED),
+)
+
 
 def columns(snapshot: Snapshot) -> DataFrame:
     """Missing and distinct values of every column."""
@@ -53,15 +60,8 @@ def repeated_rows(snapshot: Snapshot) -> DataFrame:
 
 def relations(snapshot: Snapshot) -> DataFrame:
     """Coverage of the foreign keys, and of the lookups that may be incomplete."""
-    prefixes = snapshot["geolocation"].select("geolocation_zip_code_prefix")
-    seller_prefixes = project(snapshot["sellers"], prefix=postal_prefix("seller_zip_code_prefix"))
-    category = "product_category_name"
-    lookups = [
-        Relation.on(f"products.{category}", snapshot["products"], snapshot["category_translation"], category),
-        Relation("customers.customer_zip_code_prefix", snapshot["customers"].select("customer_zip_code_prefix"), prefixes),
-        Relation("sellers.seller_zip_code_prefix", seller_prefixes, prefixes),
-    ]
-    return profiling.relation_profile([*foreign_keys(snapshot), *lookups]).drop("null_rows")
+    sellers = project(snapshot["sellers"], "seller_id", seller_zip_code_prefix=postal_prefix("seller_zip_code_prefix"))
+    return profiling.relation_profile({**snapshot, "sellers": sellers}, [*FOREIGN_KEYS, *LOOKUPS]).drop("null_rows")
 
 
 def cardinalities(snapshot: Snapshot) -> DataFrame:
@@ -72,7 +72,9 @@ def cardinalities(snapshot: Snapshot) -> DataFrame:
     counts = {relation: f"count_if(_source = {sources.index(name)})" for relation, name in children.items()}
     orders = aggregate(tagged, "order_id", _is_order="bool_or(_source = 0)", **counts).where("_is_order")
     persons = aggregate(snapshot["customers"], "customer_unique_id", records_per_person="count(*)")
-    return profiling.cardinalities(orders, *children).unionByName(profiling.cardinalities(persons, "records_per_person"))
+    return profiling.cardinalities(orders, *children).unionByName(
+        profiling.cardinalities(persons, "records_per_person")
+    )
 
 
 def unmatched_categories(snapshot: Snapshot) -> DataFrame:

@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.marketplace import assortment, customers, fulfilment, geography, marts, measures, profiles, validation
+from tradeloom.marketplace import (
+    assortment,
+    customers,
+    deliveries,
+    fulfilment,
+    geography,
+    marts,
+    measures,
+    profiles,
+    validation,
+)
 from tradeloom.marketplace.snapshot import TABLE_SOURCES, Snapshot, declared_columns, read_deliveries, read_snapshot
 from tradeloom.marketplace.warehouse import Warehouse, warehouse_tables
 from tradeloom.operators import profiling
@@ -87,6 +97,22 @@ def unmatched_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.unmatched_categories(read_snapshot(spark, data_dir))
 
 
+def source_sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first three rows of each source in column order, as JSON."""
+    return profiles.sample_rows(read_snapshot(spark, data_dir))
+
+
+def source_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hash of each source's content, which tells whether two snapshots hold the same rows."""
+    return profiles.fingerprints(read_snapshot(spark, data_dir))
+
+
+def order_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed order records that a merge would quarantine, with the reason."""
+    bad = deliveries.order_records(LANDING_FILES.read(spark, data_dir)).where("reason IS NOT NULL")
+    return bad.select("source_file_id", "source_record_number", "order_id", "reason")
+
+
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per person, with the latest address and the order history."""
     return _warehouse(spark, data_dir)["dim_customer"]
@@ -179,6 +205,22 @@ def marketplace_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.under_selections(tables, REPORT_MEASURES, REPORT_SELECTIONS)
 
 
+def marketplace_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report measure: the headline cards, and the charts by month, category and segment."""
+    tables = _pinned_marts(spark, data_dir, (marts.RFM, marts.CATEGORY, marts.MONTHLY, marts.OVERVIEW))
+    return measures.report_model(tables).chart_data(measures.CHARTS)
+
+
+def marketplace_conclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentence that heads each page of the report."""
+    return measures.page_conclusions(_pinned_marts(spark, data_dir, (marts.CATEGORY, marts.OVERVIEW)))
+
+
+def month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days with orders in every month, marking the months that the data covers only in part."""
+    return fulfilment.month_coverage(read_snapshot(spark, data_dir)["orders"])
+
+
 def order_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's placed orders and their value by how far they were realized."""
     snapshot = read_snapshot(spark, data_dir)

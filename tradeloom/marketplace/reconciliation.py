@@ -14,10 +14,9 @@ from tradeloom.marketplace import definitions
 from tradeloom.marketplace.marts import CATEGORY, KEYS, MONTHLY, OVERVIEW, RFM, SEGMENTS, Marts, category_id
 from tradeloom.marketplace.snapshot import CANCELED, DELIVERED
 from tradeloom.marketplace.warehouse import Warehouse
-from tradeloom.operators.checks import Verdict, balance, count_broken, judge, status, tally, violations
-from tradeloom.operators.frames import aggregate, attach_row, project, union_all
+from tradeloom.operators.checks import Verdict, balance, count_broken, judge, key_violations, status, tally, violations
+from tradeloom.operators.frames import aggregate, project, union_all
 from tradeloom.operators.joins import lookup
-from tradeloom.operators.profiling import key_profile
 
 _ADDITIVE = (
     "total_placed_orders",
@@ -60,8 +59,16 @@ MART_TOTALS = {
 
 
 def reconciliation_gate(warehouse: Warehouse, marts: Marts) -> Verdict:
-    """Reconcile the marts and the metric dictionary. The verdict's reports are `totals` and `structure`."""
-    reports = {"totals": lambda: check_totals(warehouse, marts), "structure": lambda: check_structure(warehouse, marts)}
+    """Reconcile the marts and the metric dictionary.
+
+    The report `totals` sets each mart beside the facts; `keys`, `recounts` and `rules` count violations.
+    """
+    reports = {
+        "totals": lambda: check_totals(warehouse, marts),
+        "keys": lambda: key_violations(marts, {**KEYS, definitions.TABLE: definitions.KEY}),
+        "recounts": lambda: check_recounts(warehouse, marts),
+        "rules": lambda: check_rules(warehouse, marts),
+    }
     return judge(warehouse["fact_orders"].sparkSession, "mart reconciliation", reports)
 
 
@@ -80,7 +87,10 @@ def check_totals(warehouse: Warehouse, marts: Marts) -> DataFrame:
 
     tallies = [
         expected(
-            orders, total_placed_orders="count(*)", orders=f"count_if({DELIVERED})", canceled_orders=f"count_if({CANCELED})"
+            orders,
+            total_placed_orders="count(*)",
+            orders=f"count_if({DELIVERED})",
+            canceled_orders=f"count_if({CANCELED})",
         ),
         expected(_buyers(orders), purchasing_customers="count(*)", repeat_customers="count_if(purchases > 1)"),
         expected(
@@ -106,34 +116,27 @@ def check_totals(warehouse: Warehouse, marts: Marts) -> DataFrame:
     )
 
 
-def check_structure(warehouse: Warehouse, marts: Marts) -> DataFrame:
-    """Count violations of the marts' keys, ranges and row counts, and recount every customer."""
+def check_recounts(warehouse: Warehouse, marts: Marts) -> DataFrame:
+    """Recount every buyer's orders and last purchase, and the months and categories that should have a row."""
     orders = warehouse["fact_orders"]
-    keys = [(name, key) for name, key in {**KEYS, definitions.TABLE: definitions.KEY}.items() if key]
-    recounted = marts[RFM].join(_buyers(orders), "customer_unique_id", "full")
+    buyers = marts[RFM].join(_buyers(orders), "customer_unique_id", "full")
     sold = _delivered(warehouse, "fact_order_items", "order_item_id").select("product_id").distinct()
     categories = warehouse["dim_product"].join(sold, "product_id").selectExpr(category_id("category_pt")).distinct()
     months = orders.selectExpr(month_start("purchase_timestamp")).distinct()
-    checks = [
-        project(
-            key_profile(marts, keys),
-            check_name="concat(source_name, ':key')",
-            violations="missing_rows + complete_duplicate_rows",
-        ),
-        project(
-            union_all(violations(name, marts[name], counts) for name, counts in _rules(warehouse).items()),
-            "violations",
-            check_name="concat(table_name, ':', rule_name)",
-        ),
-        aggregate(
-            recounted,
-            check_name=literal(f"{RFM}:recount"),
-            violations="count_if(NOT (frequency <=> purchases AND last_purchase_date <=> last_day))",
-        ),
-        _row_count_gap(MONTHLY, marts[MONTHLY], months),
-        _row_count_gap(CATEGORY, marts[CATEGORY], categories),
-    ]
-    return project(union_all(checks), "*", status=status("violations = 0"))
+    return union_all(
+        [
+            violations(
+                RFM, buyers, count_broken({"recount": "frequency = purchases AND last_purchase_date = last_day"})
+            ),
+            _row_count_gap(MONTHLY, marts[MONTHLY], months),
+            _row_count_gap(CATEGORY, marts[CATEGORY], categories),
+        ]
+    )
+
+
+def check_rules(warehouse: Warehouse, marts: Marts) -> DataFrame:
+    """Count rates and scores that are out of range, shares that don't sum to 1, and missing definitions."""
+    return union_all(violations(name, marts[name], counts) for name, counts in _rules(warehouse).items())
 
 
 def _rules(warehouse: Warehouse) -> dict[str, Mapping[str, str]]:
@@ -152,19 +155,25 @@ def _rules(warehouse: Warehouse) -> dict[str, Mapping[str, str]]:
         CATEGORY: {**within(0, 1, "low_rating_rate"), **reviews},
         RFM: {
             **within(1, 5, "r_score", "f_score", "m_score"),
-            **count_broken({"rfm_score": "rfm_score = 100 * r_score + 10 * f_score + m_score", "recency": "recency_days > 0"}),
+            **count_broken(
+                {"rfm_score": "rfm_score = 100 * r_score + 10 * f_score + m_score", "recency": "recency_days > 0"}
+            ),
             "one_as_of_date": "int(NOT min(as_of_date) <=> max(as_of_date))",
         },
         SEGMENTS: {
             **within(0, 1, "repeat_purchase_rate", "customer_share"),
             "shares_sum_to_one": "int(abs(coalesce(sum(customer_share), 1) - 1) > 1e-9)",
         },
-        definitions.TABLE: {"complete": f"{len(definitions.METRICS)} - count(DISTINCT if({defined}, metric_name, NULL))"},
+        definitions.TABLE: {
+            "complete": f"{len(definitions.METRICS)} - count(DISTINCT if({defined}, metric_name, NULL))"
+        },
     }
 
 
 def _buyers(orders: DataFrame) -> DataFrame:
-    return aggregate(orders.where(DELIVERED), "customer_unique_id", purchases="count(*)", last_day="max(date(purchase_timestamp))")
+    return aggregate(
+        orders.where(DELIVERED), "customer_unique_id", purchases="count(*)", last_day="max(date(purchase_timestamp))"
+    )
 
 
 def _delivered(warehouse: Warehouse, fact: str, row_id: str) -> DataFrame:
@@ -173,5 +182,5 @@ def _delivered(warehouse: Warehouse, fact: str, row_id: str) -> DataFrame:
 
 
 def _row_count_gap(name: str, mart: DataFrame, expected_rows: DataFrame) -> DataFrame:
-    counts = attach_row(aggregate(expected_rows, expected="count(*)"), aggregate(mart, actual="count(*)"))
-    return project(counts, check_name=literal(f"{name}:row_count"), violations="abs(actual - expected)")
+    rows = project(mart, surplus="1").unionByName(project(expected_rows, surplus="-1"))
+    return violations(name, rows, {"row_count": "abs(coalesce(sum(surplus), 0))"})

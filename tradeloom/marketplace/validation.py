@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tradeloom.functions import csv_text
-from tradeloom.functions.expressions import breaks, first_match, literal, one_of
+from tradeloom.functions.expressions import breaks, choose, first_match, literal, literals, one_of
 from tradeloom.functions.parsing import exact_decimal, is_negative, is_number, valid_time
 from tradeloom.marketplace.snapshot import DELIVERY_FEEDS, FEED_SOURCES, SOURCES, Snapshot
 from tradeloom.operators.checks import PASSED, status
@@ -11,14 +11,13 @@ from tradeloom.operators.frames import aggregate, project, to_rows, union_all
 from tradeloom.operators.profiling import Relation, key_profile, relation_profile
 from tradeloom.sources.landing import missing_from_header, opened
 
-# Child source, linking column and parent source.
 FOREIGN_KEYS = (
-    ("orders", "customer_id", "customers"),
-    ("order_items", "order_id", "orders"),
-    ("order_items", "product_id", "products"),
-    ("order_items", "seller_id", "sellers"),
-    ("payments", "order_id", "orders"),
-    ("reviews", "order_id", "orders"),
+    Relation.on("orders.customer_id", "orders", "customers", "customer_id"),
+    Relation.on("order_items.order_id", "order_items", "orders", "order_id"),
+    Relation.on("order_items.product_id", "order_items", "products", "product_id"),
+    Relation.on("order_items.seller_id", "order_items", "sellers", "seller_id"),
+    Relation.on("payments.order_id", "payments", "orders", "order_id"),
+    Relation.on("reviews.order_id", "reviews", "orders", "order_id"),
 )
 
 AMOUNTS = ("price", "freight_value", "payment_value")
@@ -27,10 +26,15 @@ SCORE_RANGE = "BETWEEN 1 AND 5"
 PURCHASE_TIME = "order_purchase_timestamp"
 
 
+def missing_columns(source: str) -> str:
+    """SQL for the columns of the named source that a file's `header` lacks."""
+    required = {name: f"array({literals(spec.columns)})" for name, spec in SOURCES.items()}
+    return missing_from_header(choose(source, required))
+
+
 def check_files(landing: DataFrame) -> DataFrame:
     """Size, SHA-256, record count and missing columns of each landed marketplace file."""
     feeds = (*DELIVERY_FEEDS, *FEED_SOURCES)
-    missing = " ".join(f"WHEN {literal(feed)} THEN {missing_from_header(SOURCES[feed].columns)}" for feed in feeds)
     files = project(
         opened(landing.where(one_of("feed", feeds))),
         "file_id",
@@ -38,9 +42,13 @@ def check_files(landing: DataFrame) -> DataFrame:
         size_bytes="bigint(length(content))",
         file_sha256="sha2(content, 256)",
         record_count=f"bigint(greatest(size({csv_text.records('text')}) - 1, 0))",
-        missing_columns=f"if(length(content) = 0, NULL, CASE feed {missing} END)",
+        missing_columns=f"if(length(content) = 0, NULL, {missing_columns('feed')})",
     )
-    faults = {"empty": "size_bytes = 0", "no_rows": "record_count = 0", "missing_columns": "missing_columns IS NOT NULL"}
+    faults = {
+        "empty": "size_bytes = 0",
+        "no_rows": "record_count = 0",
+        "missing_columns": "missing_columns IS NOT NULL",
+    }
     return project(files, "*", status=first_match(faults, PASSED))
 
 
@@ -80,15 +88,10 @@ def check_keys(sources: Snapshot) -> DataFrame:
     return union_all([keyed, *unkeyed])
 
 
-def foreign_keys(sources: Snapshot) -> list[Relation]:
-    """The relations that must hold, each named for its child column."""
-    return [Relation.on(f"{child}.{key}", sources[child], sources[parent], key) for child, key, parent in FOREIGN_KEYS]
-
-
 def check_foreign_keys(sources: Snapshot, sample_size: int = 5) -> DataFrame:
     """Count the null and the orphaned foreign keys, with a few orphans to start the search from."""
     return project(
-        relation_profile(foreign_keys(sources), sample_size),
+        relation_profile(sources, FOREIGN_KEYS, sample_size),
         "relation",
         "child_rows + null_rows AS child_rows",
         "null_rows",

@@ -1,4 +1,4 @@
-"""The star schema as a whole, and the gate that it must pass."""
+"""The star schema as a whole."""
 
 from collections.abc import Mapping
 
@@ -6,14 +6,9 @@ from pyspark.sql import DataFrame
 
 from tradeloom.functions.expressions import MONEY_TOTAL, literal
 from tradeloom.marketplace import dimensions, facts
-from tradeloom.marketplace.snapshot import CURRENCY, SOURCES, Snapshot
-from tradeloom.marketplace.validation import SCORE_RANGE
-from tradeloom.operators.checks import Verdict, balance, judge, status, tally
-from tradeloom.operators.frames import aggregate, project, union_all
-from tradeloom.operators.joins import lookup
-from tradeloom.operators.profiling import Relation, key_profile, relation_profile
-from tradeloom.sources.store import Layer
-from tradeloom.sources.tables import Tables
+from tradeloom.marketplace.snapshot import Snapshot
+from tradeloom.operators.frames import aggregate, union_all
+from tradeloom.sources.tables import Tables, once
 
 Warehouse = Mapping[str, DataFrame]
 
@@ -31,17 +26,6 @@ KEYS = {
     "fact_reviews": ("review_id",),
 }
 
-# The source that a table mirrors row for row.
-MIRRORS = {
-    "dim_product": "products",
-    "dim_seller": "sellers",
-    BRIDGE: "customers",
-    "fact_orders": "orders",
-    "fact_order_items": "order_items",
-    "fact_payments": "payments",
-    "fact_reviews": "reviews",
-}
-
 # One figure per table that tells two builds apart when their row counts agree.
 CONTROL_TOTALS = {
     "dim_customer": "sum(delivered_order_count)",
@@ -58,14 +42,14 @@ CONTROL_TOTALS = {
 
 def warehouse_tables(raw: Snapshot) -> Warehouse:
     """The nine warehouse tables, defined over the sources but not yet computed."""
-    shared = Tables({"prefixes": lambda: dimensions.known_prefixes(raw["geolocation"])})
+    prefixes = once(lambda: dimensions.known_prefixes(raw["geolocation"]))
     return Tables(
         {
             "dim_customer": lambda: dimensions.customer(raw["customers"], raw["orders"]),
             "dim_product": lambda: dimensions.product(raw["products"], raw["category_translation"]),
-            "dim_seller": lambda: dimensions.seller(raw["sellers"], shared["prefixes"]),
+            "dim_seller": lambda: dimensions.seller(raw["sellers"], prefixes()),
             "dim_date": lambda: dimensions.date(raw),
-            BRIDGE: lambda: dimensions.identity_bridge(raw["customers"], shared["prefixes"]),
+            BRIDGE: lambda: dimensions.identity_bridge(raw["customers"], prefixes()),
             "fact_orders": lambda: facts.orders(raw),
             "fact_order_items": lambda: facts.items(raw["order_items"]),
             "fact_payments": lambda: facts.payments(raw["payments"]),
@@ -85,106 +69,3 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         )
         for name, total in CONTROL_TOTALS.items()
     )
-
-
-def quality_gate(raw: Snapshot, warehouse: Warehouse) -> Verdict:
-    """Prove that the warehouse lost, doubled and orphaned nothing.
-
-    The verdict's reports are `totals` and `structure`. A missing table raises.
-    """
-    Layer(raw, {}).require(SOURCES)
-    Layer(warehouse, {}).require(KEYS)
-    sections = {"totals": lambda: check_totals(raw, warehouse), "structure": lambda: check_structure(raw, warehouse)}
-    return judge(warehouse[BRIDGE].sparkSession, "warehouse quality gate", sections)
-
-
-def check_totals(raw: Snapshot, warehouse: Warehouse) -> DataFrame:
-    """Compare row counts with the sources, and each fact's rows with those that are linked and in range."""
-    orders, items = warehouse["fact_orders"], warehouse["fact_order_items"]
-    payments, reviews = warehouse["fact_payments"], warehouse["fact_reviews"]
-
-    def rows(*checks: str) -> dict[str, str]:
-        return dict.fromkeys(checks, "count(*)")
-
-    # Real joins, as a report would make them: a repeated parent shows as too many rows.
-    linked_items = items
-    for parent, key in (("dim_seller", "seller_id"), ("dim_product", "product_id"), ("fact_orders", "order_id")):
-        linked_items = lookup(linked_items, warehouse[parent].select(key), key, "order_id, order_item_id", keys_from=items)
-    linked_payments = lookup(payments, orders.select("order_id"), "order_id", "payment_sequential")
-    linked_reviews = lookup(reviews, orders.select("order_id"), "order_id", "source_review_id")
-
-    tallies = [
-        *(tally(raw[source], expected=rows(f"rows:{table}")) for table, source in MIRRORS.items()),
-        tally(raw["customers"], expected={"rows:dim_customer": "count(DISTINCT customer_unique_id)"}),
-        tally(dimensions.date_span(raw), expected={"rows:dim_date": "max(datediff(last_day, first_day) + 1)"}),
-        *(tally(warehouse[table], actual=rows(f"rows:{table}")) for table in KEYS if not table.startswith("fact_")),
-        tally(
-            orders,
-            expected=rows("order_status"),
-            actual={
-                "rows:fact_orders": "count(*)",
-                # These two belong to the shop; here they would mean that the businesses got mixed.
-                "order_status": "count_if(order_status NOT IN ('completed', 'refunded'))",
-                "child_counts": "sum(item_count + payment_record_count + review_record_count)",
-            },
-        ),
-        tally(
-            items,
-            expected={**rows("item_links", "item_amounts", "child_counts"), "gmv_join_safety": "sum(price_brl)"},
-            actual={**rows("rows:fact_order_items"), "item_amounts": "count_if(price_brl >= 0 AND freight_value_brl >= 0)"},
-        ),
-        tally(
-            payments,
-            expected=rows("payment_links", "payment_amounts", "child_counts"),
-            actual={**rows("rows:fact_payments"), "payment_amounts": "count_if(payment_value_brl >= 0)"},
-        ),
-        tally(
-            reviews,
-            expected=rows("review_links", "review_scores", "review_keys", "child_counts"),
-            actual={
-                "rows:fact_reviews": "count(*)",
-                "review_scores": f"count_if(review_score {SCORE_RANGE})",
-                "review_keys": "count(DISTINCT review_id)",
-            },
-        ),
-        tally(linked_items, actual={**rows("item_links"), "gmv_join_safety": "sum(price_brl)"}),
-        tally(linked_payments, actual=rows("payment_links")),
-        tally(linked_reviews, actual=rows("review_links")),
-    ]
-    return project(balance(tallies, MONEY_TOTAL), "*", status=status("actual = expected"))
-
-
-def check_structure(raw: Snapshot, warehouse: Warehouse) -> DataFrame:
-    """Count violations of the primary keys, the mappings between tables, the status values and the currency."""
-    bridge, orders = warehouse[BRIDGE], warehouse["fact_orders"]
-    identity = ("customer_id", "customer_unique_id")
-    relations = [
-        Relation.on("mapping:bridge_to_source", bridge, raw["customers"], *identity),
-        Relation.on("mapping:orders_to_bridge", orders, bridge, *identity),
-        Relation.on("mapping:bridge_to_person", bridge, warehouse["dim_customer"], "customer_unique_id"),
-        Relation("mapping:orders_to_date", orders.select("purchase_date_key"), warehouse["dim_date"].select("date_key")),
-        Relation(
-            "mapping:reviews_to_source",
-            warehouse["fact_reviews"].select("source_review_id", "order_id"),
-            raw["reviews"].select("review_id", "order_id"),
-        ),
-        Relation.on("statuses:none_invented", orders, raw["orders"], "order_status"),
-        Relation.on("statuses:none_lost", raw["orders"], orders, "order_status"),
-    ]
-    checks = [
-        project(
-            key_profile(warehouse, KEYS.items()),
-            check_name="concat('key:', source_name)",
-            violations="missing_rows + complete_duplicate_rows",
-        ),
-        project(relation_profile(relations), check_name="relation", violations="null_rows + orphan_rows"),
-        *(
-            aggregate(
-                warehouse[fact],
-                check_name=literal(f"currency:{fact}"),
-                violations=f"count_if(currency_code IS DISTINCT FROM {literal(CURRENCY)})",
-            )
-            for fact in ("fact_orders", "fact_order_items", "fact_payments")
-        ),
-    ]
-    return project(union_all(checks), "*", status=status("violations = 0"))

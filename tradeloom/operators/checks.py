@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from tradeloom.functions.expressions import breaks, literal
+from tradeloom.functions.expressions import breaks, choose, literal
 from tradeloom.operators.concurrency import for_each
-from tradeloom.operators.frames import aggregate, constant_table, to_rows, union_all
+from tradeloom.operators.frames import aggregate, constant_table, project, to_rows, union_all
+from tradeloom.operators.profiling import Relation, key_profile, relation_profile
 
 PASSED = "passed"
 FAILED = "failed"
@@ -57,7 +58,9 @@ class Verdict:
     def error(self) -> GateFailed | None:
         """An error that spells out the failed checks, if there are any."""
         details = (
-            " ".join(f"{name}={value}" for name, value in row.asDict().items() if name != "status" and value is not None)
+            " ".join(
+                f"{name}={value}" for name, value in row.asDict().items() if name != "status" and value is not None
+            )
             for row in self.failures
         )
         return None if self.passed else GateFailed(f"{self.gate}: {'; '.join(details)}")
@@ -80,16 +83,35 @@ def count_broken(rules: Mapping[str, str]) -> dict[str, str]:
     return {name: f"count_if({breaks(rule)})" for name, rule in rules.items()}
 
 
+def violation_rows(counts: DataFrame, table: str, rule: str, rows_checked: str, found: str) -> DataFrame:
+    """Bring counts into the common form of violation reports, given SQL for each of its columns."""
+    named = project(counts, table_name=table, rule_name=rule, rows_checked=rows_checked, violations=found)
+    return project(named, "*", status=status("violations = 0"))
+
+
 def violations(table: str, frame: DataFrame, counts: Mapping[str, str]) -> DataFrame:
     """Evaluate aggregates of violations in one pass, giving one row for each."""
-    return to_rows(
-        aggregate(frame, _rows="count(*)", **{f"_{name}": count for name, count in counts.items()}),
-        ("table_name", "rule_name", "rows_checked", "violations"),
-        [(literal(table), literal(name), "_rows", f"bigint(_{name})") for name in counts],
-    )
+    counted = aggregate(frame, _rows="count(*)", **{f"_{name}": count for name, count in counts.items()})
+    by_rule = to_rows(counted, ("_rule", "_found"), [(literal(name), f"bigint(_{name})") for name in counts], "_rows")
+    return violation_rows(by_rule, literal(table), "_rule", "_rows", "_found")
+
+
+def key_violations(tables: Mapping[str, DataFrame], keys: Mapping[str, tuple[str, ...]]) -> DataFrame:
+    """For each table that has a key, count the rows in which it is null or repeated."""
+    profile = key_profile(tables, [(name, key) for name, key in keys.items() if key])
+    return violation_rows(profile, "source_name", "'unique_key'", "row_count", "missing_rows + complete_duplicate_rows")
+
+
+def link_violations(tables: Mapping[str, DataFrame], relations: Sequence[Relation]) -> DataFrame:
+    """For each relation, count the child rows without a parent."""
+    child = choose("relation", {relation.name: literal(relation.child[0]) for relation in relations})
+    profile = relation_profile(tables, relations)
+    return violation_rows(profile, child, "relation", "child_rows + null_rows", "orphan_rows + null_rows")
 
 
-def tally(frame: DataFrame, expected: Mapping[str, str] | None = None, actual: Mapping[str, str] | None = None) -> DataFrame:
+def tally(
+    frame: DataFrame, expected: Mapping[str, str] | None = None, actual: Mapping[str, str] | None = None
+) -> DataFrame:
     """What one pass over a table adds to the expected and to the actual side of the named checks."""
     aggregates, rows = {}, []
     for is_actual, figures in ((False, expected), (True, actual)):

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tradeloom.functions.expressions import literal, literals
-from tradeloom.operators.frames import aggregate, project
+from tradeloom.operators.frames import aggregate, computed_once, project
 
 Centres = Mapping[str, Sequence[float]]
 
@@ -37,22 +37,27 @@ def refine_groups(points: DataFrame, group: str, features: Sequence[str], iterat
         return project(points, "*", cluster_name="string(NULL)", distance="double(NULL)")
 
     names = list(centres)
+    distances = ", ".join(_squared_distance(features, str(number)) for number in range(len(names)))
     for _ in range(iterations):
-        distances = ", ".join(_squared_distance(centres, features, str(number)) for number in range(len(names)))
-        measured = project(points, "*", _distances=f"array({distances})")
+        measured = project(_with_centres(points, centres), *points.columns, _distances=f"array({distances})")
         assigned = project(measured, "*", _cluster="int(array_position(_distances, array_min(_distances))) - 1")
         moved = {names[row[0]]: row[1:] for row in aggregate(assigned, "_cluster", **means).collect()}
         if moved.items() <= centres.items():
             break
         centres = centres | moved
     return project(
-        assigned,
+        _with_centres(assigned, centres),
         *points.columns,
         cluster_name=f"array({literals(names)})[_cluster]",
-        distance=f"sqrt({_squared_distance(centres, features, '_cluster')})",
+        distance=f"sqrt({_squared_distance(features, '_cluster')})",
     )
 
 
-def _squared_distance(centres: Centres, features: Sequence[str], cluster: str) -> str:
-    axes = zip(features, zip(*centres.values(), strict=True), strict=True)
-    return " + ".join(f"pow({feature} - array({literals(places)})[{cluster}], 2)" for feature, places in axes)
+def _with_centres(points: DataFrame, centres: Centres) -> DataFrame:
+    """Add the centres as a column. As constants in the formula they would have Spark compile it anew each time."""
+    coordinates = ", ".join(f"array({literals(centre)})" for centre in centres.values())
+    return computed_once(points, "*", _centres=f"array({coordinates})")
+
+
+def _squared_distance(features: Sequence[str], cluster: str) -> str:
+    return " + ".join(f"pow({feature} - _centres[{cluster}][{axis}], 2)" for axis, feature in enumerate(features))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.expressions import all_of, first_match, literal, one_of
-from tradeloom.operators.frames import aggregate, attach_row, project
+from tradeloom.operators.frames import aggregate, attach_row, project, to_rows, union_all
 
 ALL = "(all)"
 BLANK = "(blank)"
@@ -32,6 +32,14 @@ class MeasureGroup:
     per: str | None = None
 
 
+@dataclass(frozen=True)
+class Chart:
+    """Measures along one dimension. Without an axis they are single figures, as on cards."""
+
+    axis: str | None
+    measures: Sequence[str]
+
+
 @dataclass(frozen=True)
 class Model:
     """A business's measures."""
@@ -78,9 +86,22 @@ class Model:
         level = first_match(
             {label: all_of(f"_all_{name} = {name not in kept}" for name in rolled_up) for label, kept in levels.items()}
         )
-        shown = [f"if(_all_{name}, {literal(ALL)}, string({name})) AS {name}" if name in rolled_up else name for name in by]
+        shown = [
+            f"if(_all_{name}, {literal(ALL)}, string({name})) AS {name}" if name in rolled_up else name for name in by
+        ]
         return result.selectExpr(f"{level} AS level", *shown, *measures)
 
+    def chart_data(self, charts: Mapping[str, Chart], selection: Selection | None = None) -> DataFrame:
+        """The points of several charts: `chart`, the `label` on its axis, `measure` and `value`."""
+
+        def points(name: str, chart: Chart) -> DataFrame:
+            figures = self.evaluate(chart.measures, [chart.axis] if chart.axis else [], selection)
+            label = f"string({chart.axis or 'NULL'})"
+            rows = [(literal(name), label, literal(measure), f"double({measure})") for measure in chart.measures]
+            return to_rows(figures, ("chart", "label", "measure", "value"), rows)
+
+        return union_all(points(name, chart) for name, chart in charts.items())
+
 
 def with_prior_month(monthly: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the value of the calendar month before `month`; null if that month has no row.
@@ -125,5 +146,7 @@ def _beside(result: DataFrame, other: DataFrame, names: Sequence[str]) -> DataFr
     renamed = project(other, *names, **{f"_key_{key}": key for key in keys})
     joined = result.join(renamed, F.expr(all_of(f"{key} <=> _key_{key}" for key in keys)), "left")
     types = dict(other.dtypes)
-    filled = {name: name if types[name] == "double" else f"CAST(coalesce({name}, 0) AS {types[name]})" for name in names}
+    filled = {
+        name: name if types[name] == "double" else f"CAST(coalesce({name}, 0) AS {types[name]})" for name in names
+    }
     return project(joined, *result.columns, **filled)

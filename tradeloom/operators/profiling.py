@@ -1,108 +1,114 @@
 """Profiles of columns, keys and relations.
 
-Each profile covers any number of tables with one shuffle: the values are tagged, counted within
-each task, and only then brought together. There are no joins, so a hot value costs nothing extra.
+Each profile covers any number of tables with one scan of each and one large shuffle: the values are
+tagged, counted within each task, and only then brought together. No table is joined to another, so
+a hot value costs nothing extra.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.functions.expressions import any_null, literal, ratio, whole_sum
+from tradeloom.functions.expressions import any_null, literal, literals, ratio, whole_sum
 from tradeloom.operators.frames import aggregate, constant_table, project, to_rows, union_all
+from tradeloom.sources.workspace import pinned
 
 # 2^14 registers give a standard error under 1%.
 SKETCH_PRECISION = 14
 
+# A table's name and some of its columns.
+Key = tuple[str, tuple[str, ...]]
 
-@dataclass(frozen=True)
-class Relation:
-    """Child rows that should each have a parent row. Both frames hold only the linking columns."""
+
+class Relation(NamedTuple):
+    """Child rows that should each have a parent row."""
 
     name: str
-    child: DataFrame
-    parent: DataFrame
+    child: Key
+    parent: Key
 
     @classmethod
-    def on(cls, name: str, child: DataFrame, parent: DataFrame, *columns: str) -> "Relation":
-        """A relation over columns that have the same names on both sides."""
-        return cls(name, child.selectExpr(*columns), parent.selectExpr(*columns))
+    def on(cls, name: str, child: str, parent: str, *columns: str) -> "Relation":
+        """A relation over columns that have the same names in both tables."""
+        return cls(name, (child, columns), (parent, columns))
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and the exact number of distinct values of every column."""
-    labels, cells = [], []
-    for source, frame in tables.items():
-        cells.append(to_rows(frame, ("_tag", "_value"), enumerate(_as_text(frame, frame.columns), len(labels))))
-        labels += [(source, name, data_type) for name, data_type in frame.dtypes]
+    labels = [(source, *column) for source, frame in tables.items() for column in frame.dtypes]
+    cells = [(source, (str(tag), *_as_text(tables[source], [name]))) for tag, (source, name, _) in enumerate(labels)]
+    missing = whole_sum("_rows", "_value IS NULL")
     counts = aggregate(
-        aggregate(union_all(cells), "_tag", "_value", _rows="count(*)"),
+        aggregate(_stacked(tables, ("_tag", "_value"), cells), "_tag", "_value", _rows="count(*)"),
         "_tag",
         row_count="sum(_rows)",
-        missing=whole_sum("_rows", "_value IS NULL"),
+        missing=missing,
+        missing_rate=ratio(missing, "sum(_rows)"),
         distinct_non_null="count(_value)",
     )
-    return _labelled(counts, ("source_name", "column_name", "data_type"), labels).selectExpr(
-        "* EXCEPT (distinct_non_null)",
-        f"coalesce({ratio('missing', 'row_count')}, 0D) AS missing_rate",
-        "distinct_non_null",
-    )
+    return _labelled(counts, ("source_name", "column_name", "data_type"), labels)
 
 
 def approx_column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and an estimate of the distinct values of every column. Only sketches are shuffled."""
-
-    def profile(source: str, frame: DataFrame) -> DataFrame:
-        figures = {}
-        for name in frame.columns:
-            sketch = f"hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), {SKETCH_PRECISION})"
-            figures[name] = f"named_struct('filled', count({name}), 'distinct', hll_sketch_estimate({sketch}))"
-        return to_rows(
-            aggregate(frame, _rows="count(*)", **figures),
-            ("source_name", "column_name", "row_count", "missing", "approx_distinct"),
-            [(literal(source), literal(name), "_rows", f"_rows - {name}.filled", f"{name}.distinct") for name in figures],
-        )
-
-    return union_all(profile(source, frame) for source, frame in tables.items())
+    sketch = f"hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {SKETCH_PRECISION})"
+    figures = {
+        "row_count": "count(*)",
+        "missing": "count(*) - count({0})",
+        "approx_distinct": f"hll_sketch_estimate({sketch})",
+    }
+    return union_all(_of_source(name, per_column(frame, frame.columns, figures)) for name, frame in tables.items())
 
 
 def time_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Filled and missing rows and the range of every time column."""
-    profiles = []
-    for source, frame in tables.items():
-        times = [name for name, data_type in frame.dtypes if data_type == "timestamp_ntz"]
-        if not times:
-            continue
-        figures = {name: f"struct(count({name}) AS filled, min({name}) AS low, max({name}) AS high)" for name in times}
-        rows = [
-            (literal(source), literal(name), f"{name}.filled", f"_rows - {name}.filled", f"{name}.low", f"{name}.high")
-            for name in times
-        ]
-        columns = ("source_name", "column_name", "valid_rows", "missing_rows", "min_time", "max_time")
-        profiles.append(to_rows(aggregate(frame, _rows="count(*)", **figures), columns, rows))
-    return union_all(profiles)
-
-
-def key_profile(tables: Mapping[str, DataFrame], candidates: Iterable[tuple[str, Sequence[str]]]) -> DataFrame:
-    """Nulls and repeats of each candidate key, given as a table's name and some of its columns.
+    figures = {
+        "valid_rows": "count({0})",
+        "missing_rows": "count(*) - count({0})",
+        "min_time": "min({0})",
+        "max_time": "max({0})",
+    }
+    times = {name: [c for c, kind in frame.dtypes if kind == "timestamp_ntz"] for name, frame in tables.items()}
+    return union_all(_of_source(name, per_column(tables[name], times[name], figures)) for name in times if times[name])
+
+
+def cardinalities(parents: DataFrame, *relations: str) -> DataFrame:
+    """How children spread over parents. Each of `relations` is a column with a parent's number of children."""
+    figures = {
+        "parents": "count(*)",
+        "with_none": "count_if({0} = 0)",
+        "with_one": "count_if({0} = 1)",
+        "with_many": "count_if({0} > 1)",
+        "max_children": "coalesce(max({0}), 0)",
+    }
+    return per_column(parents, relations, figures).withColumnRenamed("column_name", "relation")
+
+
+def per_column(frame: DataFrame, columns: Sequence[str], figures: Mapping[str, str]) -> DataFrame:
+    """One row per `column_name` with the named aggregates, in which `{0}` stands for the column."""
+    packed = "struct(" + ", ".join(f"{figure} AS {name}" for name, figure in figures.items()) + ")"
+    summary = aggregate(frame, **{column: packed.format(column) for column in columns})
+    rows = to_rows(summary, ("column_name", "_figures"), [(literal(column), column) for column in columns])
+    return rows.selectExpr("column_name", "_figures.*")
+
+
+def key_profile(tables: Mapping[str, DataFrame], candidates: Iterable[Key]) -> DataFrame:
+    """Nulls and repeats of each candidate key.
 
     Null equals null. `duplicate_rows` counts every copy of a repeated key, and
     `complete_duplicate_rows` only those of keys without a null.
     """
     candidates = list(candidates)
-    keys = union_all(
-        project(
-            tables[source],
-            _tag=str(tag),
-            _key=f"array({', '.join(_as_text(tables[source], columns))})",
-            _has_null=any_null(columns),
-        )
+    keys = [
+        (source, (str(tag), f"array({', '.join(_as_text(tables[source], columns))})", any_null(columns)))
         for tag, (source, columns) in enumerate(candidates)
-    )
+    ]
+    tagged = ("_tag", "_key", "_has_null")
     counts = aggregate(
-        aggregate(keys, "_tag", "_key", "_has_null", _rows="count(*)"),
+        aggregate(_stacked(tables, tagged, keys), *tagged, _rows="count(*)"),
         "_tag",
         row_count="sum(_rows)",
         distinct_keys="count(*)",
@@ -116,61 +122,75 @@ def key_profile(tables: Mapping[str, DataFrame], candidates: Iterable[tuple[str,
     return project(labelled, "*", unique_non_null="missing_rows = 0 AND duplicate_excess = 0")
 
 
-def relation_profile(relations: Sequence[Relation], sample_size: int = 0) -> DataFrame:
+def relation_profile(tables: Mapping[str, DataFrame], relations: Sequence[Relation], sample_size: int = 0) -> DataFrame:
     """How well each relation's parent covers its child.
 
     `null_rows` counts the child rows with a null; all other counts leave nulls out. With a
     `sample_size`, `sample_keys` lists that many of the smallest orphan values.
     """
-
-    def side(tag: int, frame: DataFrame, is_child: bool) -> DataFrame:
-        texts = _as_text(frame, frame.columns)
-        joined = f"if({any_null(frame.columns)}, NULL, to_json(array({', '.join(texts)})))"
-        return project(frame, _tag=str(tag), _value=joined if len(texts) > 1 else texts[0], _is_child=str(is_child))
-
-    sides = union_all(
-        side(tag, frame, is_child)
-        for tag, relation in enumerate(relations)
-        for frame, is_child in ((relation.child, True), (relation.parent, False))
-    )
-    values = aggregate(sides, "_tag", "_value", _children="count_if(_is_child)", _parents="count_if(NOT _is_child)")
+    values = _linked_values(tables, relations)
     in_child, in_parent = "_value IS NOT NULL AND _children > 0", "_value IS NOT NULL AND _parents > 0"
-    # One condition that can't be pushed below the shuffle, so that counts and samples share it.
-    orphan = "nvl2(_value, _parents, 1) = 0"
-    counts = aggregate(
-        values,
+    is_orphan = f"{in_child} AND _parents = 0"
+    counts = {
+        "null_rows": whole_sum("_children", "_value IS NULL"),
+        "child_rows": whole_sum("_children", in_child),
+        "child_distinct": f"count_if({in_child})",
+        "orphan_rows": whole_sum("_children", is_orphan),
+        "orphan_distinct": f"count_if({is_orphan})",
+        "parent_rows": whole_sum("_parents", in_parent),
+        "parent_distinct": f"count_if({in_parent})",
+    }
+    names = [(relation.name,) for relation in relations]
+    if not sample_size:
+        return _labelled(aggregate(values, "_tag", **counts), ("relation",), names)
+
+    # One row per orphan value and one for all others, so that counts and samples need only one scan.
+    partial = pinned(aggregate(values, "_tag", f"if({is_orphan}, _value, NULL) AS _orphan", **counts))
+    place = "row_number() OVER (PARTITION BY _tag ORDER BY _orphan)"
+    smallest = project(partial.where("_orphan IS NOT NULL"), "*", _place=place).where(f"_place <= {sample_size}")
+    totals = aggregate(
+        partial.drop("_orphan").unionByName(smallest.select("_tag", "_orphan"), allowMissingColumns=True),
         "_tag",
-        null_rows=whole_sum("_children", "_value IS NULL"),
-        child_rows=whole_sum("_children", in_child),
-        child_distinct=f"count_if({in_child})",
-        orphan_rows=whole_sum("_children", orphan),
-        orphan_distinct=f"count_if({orphan})",
-        parent_rows=whole_sum("_parents", in_parent),
-        parent_distinct=f"count_if({in_parent})",
+        **{name: f"sum({name})" for name in counts},
+        sample_keys="if(count(_orphan) = 0, NULL, array_join(sort_array(collect_list(_orphan)), ','))",
     )
-    profile = _labelled(counts, ("relation",), [(relation.name,) for relation in relations], keep_tag=True)
-    if sample_size:
-        ranked = project(values.where(orphan), "*", _place="row_number() OVER (PARTITION BY _tag ORDER BY _value)")
-        smallest = ranked.where(f"_place <= {sample_size}")
-        samples = aggregate(smallest, "_tag", sample_keys="array_join(sort_array(collect_list(_value)), ',')")
-        profile = profile.join(F.broadcast(samples), "_tag", "left")
-    return profile.drop("_tag")
+    return _labelled(totals, ("relation",), names)
 
 
-def cardinalities(parents: DataFrame, *relations: str) -> DataFrame:
-    """How children spread over parents. Each of `relations` is a column with a parent's number of children."""
-    spreads = {
-        name: f"""struct(
-            count_if({name} = 0) AS with_none,
-            count_if({name} = 1) AS with_one,
-            count_if({name} > 1) AS with_many,
-            coalesce(max({name}), 0) AS max_children
-        )"""
-        for name in relations
-    }
-    counted = aggregate(parents, parents="count(*)", **spreads)
-    rows = to_rows(counted, ("relation", "spread"), [(literal(name), name) for name in relations], "parents")
-    return rows.selectExpr("relation", "parents", "spread.*")
+def _linked_values(tables: Mapping[str, DataFrame], relations: Sequence[Relation]) -> DataFrame:
+    """For each relation's `_tag` and each `_value`, the rows that have it among `_children` and `_parents`.
+
+    Relations to the same parent form a family, and share the shuffle of that parent's values.
+    """
+    families = defaultdict(list)
+    for tag, relation in enumerate(relations):
+        families[relation.parent].append(tag)
+    members = [
+        (source, (str(family), _as_one_text(tables[source], columns), str(role)))
+        for family, (parent, tags) in enumerate(families.items())
+        for role, (source, columns) in enumerate([parent, *(relations[tag].child for tag in tags)])
+    ]
+    child_roles = range(1, max(map(len, families.values())) + 1)
+    counted = aggregate(
+        _stacked(tables, ("_family", "_value", "_role"), members),
+        "_family",
+        "_value",
+        _parents="count_if(_role = 0)",
+        _by_child=f"array({', '.join(f'count_if(_role = {role})' for role in child_roles)})",
+    )
+    family_tags = ", ".join(f"array({literals(tags)})" for tags in families.values())
+    by_relation = counted.selectExpr("*", f"posexplode(array({family_tags})[_family]) AS (_child, _tag)")
+    return project(by_relation, "_tag", "_value", "_parents", _children="_by_child[_child]")
+
+
+def _stacked(
+    tables: Mapping[str, DataFrame], columns: Sequence[str], rows: Iterable[tuple[str, Sequence[str]]]
+) -> DataFrame:
+    """The union of projections, each given with its table's name. Every table is scanned once."""
+    by_table = defaultdict(list)
+    for source, expressions in rows:
+        by_table[source].append(expressions)
+    return union_all(to_rows(tables[source], columns, projections) for source, projections in by_table.items())
 
 
 def _as_text(frame: DataFrame, columns: Iterable[str]) -> list[str]:
@@ -179,11 +199,18 @@ def _as_text(frame: DataFrame, columns: Iterable[str]) -> list[str]:
     return [f"string({name} + 0D)" if types[name] == "double" else f"string({name})" for name in columns]
 
 
-def _labelled(
-    counts: DataFrame, columns: Sequence[str], labels: Sequence[Sequence[str]], keep_tag: bool = False
-) -> DataFrame:
-    """Replace each `_tag` by its labels. A tag without a row, that of an empty table, gets zeros."""
+def _as_one_text(frame: DataFrame, columns: Iterable[str]) -> str:
+    """A key as one text, null if a part is. Their lengths keep the parts apart, whatever they hold."""
+    *leading, last = _as_text(frame, columns)
+    return " || ".join([*(f"octet_length({text}) || ':' || {text}" for text in leading), last])
+
+
+def _of_source(name: str, profile: DataFrame) -> DataFrame:
+    return profile.selectExpr(f"{literal(name)} AS source_name", "*")
+
+
+def _labelled(counts: DataFrame, columns: Sequence[str], labels: Sequence[Sequence[str]]) -> DataFrame:
+    """Replace each `_tag` by its labels. `counts` has at most one row per tag; a missing one gets zeros."""
     types = {"_tag": "int", **dict.fromkeys(columns, "string")}
     names = constant_table(counts.sparkSession, types, [(tag, *label) for tag, label in enumerate(labels)])
-    labelled = names.join(F.broadcast(counts), "_tag", "left").fillna(0)
-    return labelled if keep_tag else labelled.drop("_tag")
+    return names.join(F.broadcast(counts), "_tag", "left").fillna(0).drop("_tag")

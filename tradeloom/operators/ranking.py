@@ -39,7 +39,9 @@ def with_tiles(
     """
     order = ["_value", tie_break] if tie_break else ["_value"]
     stacked = to_rows(frame, ("_metric", "_value"), enumerate(values.values()), *order[1:])
-    weighted = project(stacked, "*", _rows="1") if tie_break else aggregate(stacked, "_metric", *order, _rows="count(*)")
+    weighted = project(stacked, "*", _rows="1") if tie_break else aggregate(
+        stacked, "_metric", *order, _rows="count(*)"
+    )
     ends = [tiling.value.format(tile=tile, tiles=tiles) for tile in range(1, tiles)]
     cuts = rows_at(weighted, ["_metric"], order, "_rows", ends, few_groups=True).collect()
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tradeloom.operators.frames import constant_table, first_per_key, project, union_all
 from tradeloom.sources.store import Build, Release, Store
 from tradeloom.sources.tables import TableSpec
+from tradeloom.sources.workspace import stored
 
 
 @dataclass(frozen=True)
@@ -38,12 +39,13 @@ class KeyedTable:
             current = current.join(changed.select(*key), key, "left_anti").unionByName(latest.drop("_age"))
         return current.selectExpr(*self.spec.columns)
 
-    def upsert(self, build: Build, rows: DataFrame) -> DataFrame:
-        """Replace or insert `rows`, one per key, when the build is published. Returns them as written."""
+    def upsert(self, build: Build, rows: DataFrame) -> None:
+        """Replace or insert `rows`, one per key, when the build is published."""
         rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()))
         table = build.base.tables.get(self.spec.name)
         if table is None or len(table.paths) <= self.max_changes:
-            return build.write(self.spec.name, rows, append=True)
-        kept = self.read(build.store, build.base).join(rows, list(self.spec.key), "left_anti")
-        build.write(self.spec.name, rows.unionByName(kept))
-        return rows
+            build.write(self.spec.name, rows, append=True)
+        else:
+            rows = stored(rows)
+            kept = self.read(build.store, build.base).join(rows, list(self.spec.key), "left_anti")
+            build.write(self.spec.name, rows.unionByName(kept))

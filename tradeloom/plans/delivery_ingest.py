@@ -16,7 +16,9 @@ from tradeloom.sources.workspace import pinned
 REVIEWS = "delivered_reviews"
 
 ORDERS = KeyedTable(
-    TableSpec("current_orders", {**ORDER_COLUMNS, **VERSION, "versions": "bigint", "merge_action": "string"}, ("order_id",))
+    TableSpec(
+        "current_orders", {**ORDER_COLUMNS, **VERSION, "versions": "bigint", "merge_action": "string"}, ("order_id",)
+    )
 )
 QUARANTINE = KeyedTable(
     TableSpec(
@@ -31,7 +33,9 @@ def ingest_reviews(store: Store, landing: DataFrame) -> Outcome:
     """Publish every landed review record with its file, row, batch and load time. The report is that table."""
     with store.begin("review ingest") as build:
         records = deliveries.review_records(landing)
-        written = build.write(REVIEWS, project(records, "*", load_batch_id=literal(build.id), loaded_at=literal(build.started_at)))
+        written = build.write(
+            REVIEWS, project(records, "*", load_batch_id=literal(build.id), loaded_at=literal(build.started_at))
+        )
         build.publish()
         return Outcome(written)
 

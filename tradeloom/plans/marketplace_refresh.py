@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 from tradeloom.operators.frames import constant_table
 from tradeloom.plans.marts_build import build_marts, export_published_marts
-from tradeloom.plans.outcome import Outcome, status_of
+from tradeloom.plans.outcome import Outcome, stages_up_to, status_of
 from tradeloom.plans.raw_load import load_snapshot
 from tradeloom.plans.warehouse_build import build_warehouse
 from tradeloom.sources.csv_source import CsvSource, fingerprint, manifest_of
@@ -18,14 +18,16 @@ UP_TO_DATE = "up_to_date"
 log = logging.getLogger(__name__)
 
 
-def refresh_marketplace(store: Store, sources: Mapping[str, CsvSource], export_dir: str, last_stage: str = STAGES[-1]) -> Outcome:
+def refresh_marketplace(
+    store: Store, sources: Mapping[str, CsvSource], export_dir: str, last_stage: str = STAGES[-1]
+) -> Outcome:
     """Run the stages up to `last_stage`, halting at the first that fails. The report lists those reached.
 
     Each stage publishes what it was built from. One whose input hasn't changed since is passed over,
     so a run that was stopped goes on where it ended, and new source files rebuild everything.
     """
     reached, error = [], None
-    for stage in STAGES[: STAGES.index(last_stage) + 1]:
+    for stage in stages_up_to(last_stage, STAGES):
         if _is_up_to_date(stage, store, sources, export_dir):
             log.info("stage %s is up to date", stage)
             reached.append((stage, UP_TO_DATE))

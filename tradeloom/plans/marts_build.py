@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.functions.expressions import MONEY_TOTAL, literal, money_sum
+from tradeloom.functions.expressions import MONEY_TOTAL, choose, literal, money_sum
 from tradeloom.marketplace import definitions, marts
 from tradeloom.marketplace.reconciliation import reconciliation_gate
 from tradeloom.marketplace.snapshot import CURRENCY, ORDER_SCOPE
@@ -33,8 +33,8 @@ def build_and_export_marts(store: Store, export_dir: str, warehouse: Layer | Non
     """Run `build_marts` and, if it publishes, the export. The report gains `exported_rows`."""
     built = build_marts(store, warehouse)
     counts = dict.fromkeys(KEYS, 0) if built.error else export_published_marts(store, export_dir)
-    exported = " ".join(f"WHEN {literal(name)} THEN {rows}L" for name, rows in counts.items())
-    report = project(built.report, "* EXCEPT (build_id)", f"CASE table_name {exported} END AS exported_rows", "build_id")
+    exported = choose("table_name", {name: f"{rows}L" for name, rows in counts.items()})
+    report = project(built.report, "* EXCEPT (build_id)", f"{exported} AS exported_rows", "build_id")
     return Outcome(report, built.error, built.verdict)
 
 
@@ -74,15 +74,23 @@ def build_marts(store: Store, warehouse: Layer | None = None) -> Outcome:
         return Outcome(summary, verdict.error, verdict)
 
 
-def export_published_marts(store: Store, export_dir: str) -> dict[str, int]:
-    """Export the store's current marts and metric dictionary."""
+def published_marts(store: Store) -> Layer:
+    """The store's current release, which must hold the marts and the metric dictionary."""
     published = store.layer()
     published.require(KEYS, marts_status=COMPLETED)
+    return published
+
+
+def export_published_marts(store: Store, export_dir: str) -> dict[str, int]:
+    """Export the store's current marts and metric dictionary."""
+    published = published_marts(store)
     tables = {name: published.tables[name] for name in KEYS}
     return export_marts(store.spark, tables, export_dir, published.metadata["marts_build_id"])
 
 
-def export_marts(spark: SparkSession, tables: Mapping[str, DataFrame], export_dir: str, build_id: str | None = None) -> dict[str, int]:
+def export_marts(
+    spark: SparkSession, tables: Mapping[str, DataFrame], export_dir: str, build_id: str | None = None
+) -> dict[str, int]:
     """Write each table as CSV in key order, replace the earlier export, and return the records written.
 
     The build's id stands in the receipt and not in the rows, so equal data gives equal records.
@@ -106,7 +114,9 @@ def _write_marts(build: Build, warehouse: Layer) -> dict[str, DataFrame]:
         return build.write(name, build.stamped(frame)) if name in KEYS else stored(frame.drop("order_id"))
 
     tables = marts.mart_tables(warehouse.tables, keep)
-    return for_each(spark, KEYS, lambda name: tables[name] if name in tables else keep(name, definitions.metric_definitions(spark)))
+    return for_each(
+        spark, KEYS, lambda name: tables[name] if name in tables else keep(name, definitions.metric_definitions(spark))
+    )
 
 
 def _totals(name: str, table: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How a job ended."""
+"""How a job ended, and the closing steps that the jobs share."""
 
 from dataclasses import dataclass
 
@@ -38,6 +38,13 @@ def status_of(error: Exception | None) -> str:
     return FAILED if error else COMPLETED
 
 
+def stages_up_to(last_stage: str, stages: tuple[str, ...]) -> tuple[str, ...]:
+    """The stages from the first to `last_stage`."""
+    if last_stage not in stages:
+        raise ValueError(f"{last_stage!r} is none of the stages {', '.join(stages)}")
+    return stages[: stages.index(last_stage) + 1]
+
+
 def keep_reports(build: Build, prefix: str, verdict: Verdict) -> None:
     """Write a gate's reports with the build, as `<prefix>_<report>`."""
     for name, report in verdict.reports.items():

@@ -16,7 +16,6 @@ from tradeloom.sources.landing import FEED_ORDER
 from tradeloom.sources.store import Store
 from tradeloom.sources.workspace import pinned
 
-MASTER = "product_master"
 MANIFEST = "product_master_manifest"
 
 log = logging.getLogger(__name__)
@@ -46,19 +45,23 @@ def normalize_products(files: DataFrame, output_dir: str, options: FeedOptions =
         lambda: export.write_csv("products", products.orderBy(*FEED_ORDER).select(*feed.FIELDS)),
         lambda: export.write_csv("quarantine", rejects),
     )
-    export.publish(accepted_records=accepted, rejected_records=records - accepted, price_multiplier=options.price_multiplier)
+    export.publish(
+        accepted_records=accepted, rejected_records=records - accepted, price_multiplier=options.price_multiplier
+    )
     log.info("accepted %d products and rejected %d records", accepted, records - accepted)
     return NormalizedFeed(products, rejects, accepted, records - accepted)
 
 
-def build_product_master(store: Store, catalog: DataFrame, files: DataFrame, options: FeedOptions = FeedOptions()) -> Outcome:
+def build_product_master(
+    store: Store, catalog: DataFrame, files: DataFrame, options: FeedOptions = FeedOptions()
+) -> Outcome:
     """Lay the valid outside products over the catalog, check the written result, and publish it.
 
     Without any, the master is the scored catalog. The report is the master.
     """
     with store.begin("product master build") as build:
         outside = master.usable_products(pinned(feed.accepted(feed.checked_records(files, options))))
-        written = build.write(MASTER, master.overlay(catalog, outside))
+        written = build.write(master.TABLE, master.overlay(catalog, outside))
         is_outside = f"data_source_type = {literal(master.OUTSIDE_LABELS['data_source_type'])}"
         verdict, counts = together(
             store.spark,

@@ -124,5 +124,7 @@ def _warehouse_layer(spark: SparkSession, data_dir: str) -> Layer:
         "fact_orders": ("order_id", "customer_unique_id", "order_status", "purchase_timestamp"),
         "dim_product": ("product_id", "category_pt", "category_en", "category_translation_status"),
     }
-    inputs = for_each(spark, marts.INPUTS, lambda name: stored(tables[name].select(*needed[name])) if name in needed else tables[name])
+    inputs = for_each(
+        spark, marts.INPUTS, lambda name: stored(tables[name].select(*needed[name])) if name in needed else tables[name]
+    )
     return Layer(inputs, {"warehouse_status": COMPLETED, "currency_code": CURRENCY})

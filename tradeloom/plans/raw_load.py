@@ -13,7 +13,6 @@ from tradeloom.operators.concurrency import for_each, together
 from tradeloom.operators.frames import aggregate, project, union_all
 from tradeloom.plans.outcome import COMPLETED, Outcome, conclude, keep_reports, status_of
 from tradeloom.sources.csv_source import CsvSource, fingerprint, manifest_of, require_sources
-from tradeloom.sources.landing import missing_from_header
 from tradeloom.sources.store import Build, Store
 
 MANIFEST = "source_manifest"
@@ -117,8 +116,7 @@ def _validate(manifest: DataFrame, raw: Snapshot) -> Verdict:
 
 def _check_headers(manifest: DataFrame) -> DataFrame:
     """Every file with a header must have its source's columns. Further columns are ignored."""
-    missing = " ".join(f"WHEN {literal(name)} THEN {missing_from_header(spec.columns)}" for name, spec in SOURCES.items())
-    files = project(manifest.where("header <> array('')"), "*", missing=f"CASE source_name {missing} END")
+    files = project(manifest.where("header <> array('')"), "*", missing=validation.missing_columns("source_name"))
     return aggregate(
         files,
         "source_name",

@@ -8,7 +8,7 @@ from tradeloom.functions.expressions import all_matches, any_null, breaks, liter
 from tradeloom.functions.parsing import wall_time
 from tradeloom.operators.checks import judge
 from tradeloom.operators.concurrency import for_each, together
-from tradeloom.operators.frames import aggregate, project
+from tradeloom.operators.frames import aggregate, computed_once, project
 from tradeloom.operators.joins import flag_known, sized
 from tradeloom.plans.outcome import COMPLETED, Outcome, conclude, keep_reports
 from tradeloom.shop import quality
@@ -25,7 +25,11 @@ WAVES = (("products", "users", "calendar"), ("orders", "ads"))
 
 # For each table: the name of a rule, the column it checks, and the loaded table that must hold its value.
 FOREIGN_KEYS = {
-    "orders": (("date_known", "order_date", "calendar"), ("user_known", "user_id", "users"), ("product_known", "product_id", "products")),
+    "orders": (
+        ("date_known", "order_date", "calendar"),
+        ("user_known", "user_id", "users"),
+        ("product_known", "product_id", "products"),
+    ),
     "ads": (("date_known", "ad_date", "calendar"),),
 }
 
@@ -88,7 +92,9 @@ def load_shop(store: Store, sources: Mapping[str, CsvSource]) -> Outcome:
         )
         keep_reports(build, "load_check", verdict)
         audit = build.write_rows(AUDIT, AUDIT_COLUMNS, audits.values())
-        build.upsert_metadata(currency_code=CURRENCY, load_status=COMPLETED, load_batch_id=build.id, loaded_at=build.started_at)
+        build.upsert_metadata(
+            currency_code=CURRENCY, load_status=COMPLETED, load_batch_id=build.id, loaded_at=build.started_at
+        )
         conclude(build, verdict.error)
         return Outcome(audit, verdict.error, verdict)
 
@@ -104,7 +110,7 @@ def _judged(name: str, records: DataFrame, loaded: Mapping[str, DataFrame]) -> D
     """The records with the names of all rules that they break as their `reason`."""
     spec = SPECS[name]
     if name == "products":
-        records = project(records, "* EXCEPT (crawl_time)", crawl_time=wall_time("crawl_time", TIME_ZONE))
+        records = computed_once(records, "* EXCEPT (crawl_time)", crawl_time=wall_time("crawl_time", TIME_ZONE))
     rules = {"fields_present": f"NOT {any_null(spec.columns)}", **CONSTRAINTS[name]}
     # Finding hot keys reads the rows again, which must not mean parsing large files again.
     linked = parsed = sized(records) if len(FOREIGN_KEYS.get(name, ())) > 1 else records
@@ -113,7 +119,7 @@ def _judged(name: str, records: DataFrame, loaded: Mapping[str, DataFrame]) -> D
         linked = flag_known(linked, known, column, rule, "file_name, record_number", keys_from=parsed)
         rules[rule] = rule
     reason = all_matches({rule: breaks(condition) for rule, condition in rules.items()})
-    return project(linked, *spec.columns, "file_name", "record_number", "unreadable_fields", reason=reason)
+    return computed_once(linked, *spec.columns, "file_name", "record_number", "unreadable_fields", reason=reason)
 
 
 def _audit(name: str, loaded: DataFrame, rejected: DataFrame) -> Row:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tradeloom.functions.expressions import MONEY_TOTAL, money_sum
 from tradeloom.operators.frames import aggregate
-from tradeloom.plans.outcome import COMPLETED, Outcome, status_of
+from tradeloom.plans.outcome import COMPLETED, Outcome, stages_up_to, status_of
 from tradeloom.plans.shop_load import SPECS, load_shop, loaded_shop
 from tradeloom.plans.shop_reports import analyze_shop, extract_dashboard
 from tradeloom.shop.quality import MINIMUM_ROWS, quality_gate
@@ -63,7 +63,7 @@ class ShopRefresh:
         source_fingerprint = fingerprint(manifest_of(self.sources))
         results = self._completed_stages(source_fingerprint)
         steps = dict(zip(STAGES, (self._load, self._analysis, self._dashboard, self._quality), strict=True))
-        for stage in STAGES[len(results) : STAGES.index(last_stage) + 1]:
+        for stage in stages_up_to(last_stage, STAGES)[len(results) :]:
             try:
                 results.append(steps[stage]())
             except Exception as error:
@@ -104,7 +104,9 @@ class ShopRefresh:
 
     def _dashboard(self) -> StageResult:
         panels = extract_dashboard(loaded_shop(self.store), self.dashboard_dir).report
-        return StageResult(*aggregate(panels, rows="count(*)", sales=money_sum("net_sales", "panel = 'overview'")).first())
+        return StageResult(
+            *aggregate(panels, rows="count(*)", sales=money_sum("net_sales", "panel = 'overview'")).first()
+        )
 
     def _quality(self) -> StageResult:
         verdict = quality_gate(loaded_shop(self.store), minimum_rows=self.minimum_rows)

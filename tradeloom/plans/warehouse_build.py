@@ -2,6 +2,7 @@
 
 from tradeloom.marketplace import warehouse
 from tradeloom.marketplace.snapshot import CURRENCY, SOURCES
+from tradeloom.marketplace.warehouse_gate import quality_gate
 from tradeloom.operators.checks import Report
 from tradeloom.operators.concurrency import for_each, together
 from tradeloom.plans.outcome import COMPLETED, Outcome, conclude, keep_reports, status_of
@@ -23,7 +24,7 @@ def build_warehouse(store: Store, raw: Layer | None = None) -> Outcome:
         written = for_each(store.spark, defined, lambda name: build.write(name, build.stamped(defined[name])))
         verdict, totals = together(
             store.spark,
-            lambda: warehouse.quality_gate(raw.tables, written),
+            lambda: quality_gate(raw.tables, written),
             lambda: Report.of(warehouse.control_totals(written)),
         )
         keep_reports(build, "warehouse_check", verdict)

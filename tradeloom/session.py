@@ -4,20 +4,27 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results depend on none of these. They only save time, or keep a batch run from opening a port.
-DEFAULTS = {
+# Results depend on none of these settings. They save time and space, or keep a run from opening a port.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# These apply only where the cluster or the caller has set nothing.
+SQL_DEFAULTS = {
+    # Join by hash instead of by sorting once every partition is known to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session or join the running one. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("tradeloom").config(map={**DEFAULTS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    builder = SparkSession.builder.appName("tradeloom").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -17,7 +17,9 @@ def low_return_campaigns(ads: DataFrame, roas_below: float = 2.0) -> DataFrame:
     """Campaigns that spend more than the mean campaign and earn little for it."""
     campaigns = aggregate(ads, "campaign_id", "campaign_name", **pick(ADVERTISING, "spend", "roas"))
     overall = aggregate(campaigns, all_spend="sum(spend)", all_campaigns="count(*)")
-    flagged = attach_row(campaigns, overall).where(f"spend * all_campaigns > all_spend AND roas < {literal(roas_below)}")
+    flagged = attach_row(campaigns, overall).where(
+        f"spend * all_campaigns > all_spend AND roas < {literal(roas_below)}"
+    )
     return flagged.selectExpr(*campaigns.columns)
 
 

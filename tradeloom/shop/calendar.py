@@ -62,7 +62,9 @@ def fiscal_calendar(spark: SparkSession, year: FiscalYear = FISCAL_YEAR) -> Data
 def activity_calendar(users: DataFrame, orders: DataFrame, year: FiscalYear = FISCAL_YEAR) -> DataFrame:
     """Every day of the whole years from the first registration or order to the last."""
     active = project(users, day="register_date").unionByName(project(orders, day="order_date"))
-    return _days(aggregate(active, first_day="trunc(min(day), 'YEAR')", last_day="make_date(year(max(day)), 12, 31)"), year)
+    return _days(
+        aggregate(active, first_day="trunc(min(day), 'YEAR')", last_day="make_date(year(max(day)), 12, 31)"), year
+    )
 
 
 def _days(span: DataFrame, year: FiscalYear) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tradeloom.functions.expressions import first_match, literal, literals, money_sum
+from tradeloom.functions.expressions import choose, first_match, literal, money_sum
 from tradeloom.operators.checks import GateFailed
 from tradeloom.operators.clustering import refine_groups, standardized
 from tradeloom.operators.concurrency import together
@@ -59,7 +59,9 @@ def rfm(orders: DataFrame, tiling: Tiling = Tiling.RANK_QUANTILE, as_of: date =
 
 def segment_summary(scored: DataFrame) -> DataFrame:
     """Buyers, revenue and mean order count for each segment of `rfm`."""
-    return aggregate(scored, "rfm_segment", users="count(*)", revenue=money_sum("monetary"), avg_frequency="avg(frequency)")
+    return aggregate(
+        scored, "rfm_segment", users="count(*)", revenue=money_sum("monetary"), avg_frequency="avg(frequency)"
+    )
 
 
 def users_with_scores(users: DataFrame, scored: DataFrame) -> DataFrame:
@@ -81,11 +83,15 @@ def require_one_to_one(users: DataFrame, scored: DataFrame) -> None:
 
 def segment_action(segment: str) -> str:
     """SQL for the action that goes with a segment."""
-    return f"try_element_at(map({literals(text for pair in SEGMENT_ACTIONS.items() for text in pair)}), {segment})"
+    return choose(segment, {name: literal(action) for name, action in SEGMENT_ACTIONS.items()})
 
 
 def value_clusters(scored: DataFrame, iterations: int = 10) -> DataFrame:
     """Let k-means regroup the segments of `rfm`, to show which buyers resemble another segment."""
-    features = {"_recency": "double(recency)", "_frequency": "ln(frequency)", "_monetary": "ln(1 + greatest(monetary, 0))"}
+    features = {
+        "_recency": "double(recency)",
+        "_frequency": "ln(frequency)",
+        "_monetary": "ln(1 + greatest(monetary, 0))",
+    }
     points = pinned(standardized(scored, features).selectExpr("user_id", "rfm_segment", *features))
     return refine_groups(points, "rfm_segment", list(features), iterations).drop(*features)

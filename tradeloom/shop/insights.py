@@ -31,12 +31,16 @@ def report_facts(shop: Shop) -> DataFrame:
     leaders = sold.select("net_sales").orderBy(F.desc("net_sales")).limit(max(shares.values()))
     placed = project(leaders, "*", place="row_number() OVER (ORDER BY net_sales DESC)")
     concentration = {
-        name: ratio(f"sum(net_sales) FILTER (WHERE place <= {count})", "max(all_sales)") for name, count in shares.items()
+        name: ratio(
+            f"sum(net_sales) FILTER (WHERE place <= {count})", "max(all_sales)"
+        ) for name, count in shares.items()
     }
     campaigns = {"best_campaign": highest("roas", "campaign_id"), "worst_campaign": lowest("roas", "campaign_id")}
     return union_all(
         [
-            findings(attach_row(placed, aggregate(categories, all_sales="sum(net_sales)")), "fact", figures=concentration),
+            findings(
+                attach_row(placed, aggregate(categories, all_sales="sum(net_sales)")), "fact", figures=concentration
+            ),
             findings(categories, "fact", picks={"best_category": highest("net_sales", "category")}),
             findings(advertising.funnel(shop["ads"]), "fact", picks=campaigns),
             findings(
@@ -53,14 +57,23 @@ def executive_cards(shop: Shop) -> DataFrame:
     """The overview's amounts with their display text, the best month, and the categories to push and to watch."""
 
     def amount_cards(totals: DataFrame) -> DataFrame:
-        rows = [(literal(name), "string(NULL)", f"double({name})", in_millions(name, CURRENCY)) for name in totals.columns]
+        rows = [
+            (literal(name), "string(NULL)", f"double({name})", in_millions(name, CURRENCY)) for name in totals.columns
+        ]
         return to_rows(totals, ("card", "subject", "value", "display"), rows)
 
-    sales = project(aggregate(shop["orders"], **pick(SALES, "gmv", "net_sales", "gross_profit")), "*", sales_gap="gmv - net_sales")
+    sales = project(
+        aggregate(shop["orders"], **pick(SALES, "gmv", "net_sales", "gross_profit")), "*", sales_gap="gmv - net_sales"
+    )
     spending = aggregate(shop["ads"], **pick(ADVERTISING, "attributed_revenue", ad_spend="spend"))
-    months = aggregate(shop["orders"].where(COMPLETED), f"{month_start('order_date')} AS month", **pick(SALES, "net_sales"))
+    months = aggregate(
+        shop["orders"].where(COMPLETED), f"{month_start('order_date')} AS month", **pick(SALES, "net_sales")
+    )
     categories = products.category_performance(shop["orders"], shop["products"]).where("net_sales > 0")
-    category_picks = {"invest_category": highest("net_sales", "category"), "watch_category": lowest("gross_margin", "category")}
+    category_picks = {
+        "invest_category": highest("net_sales", "category"),
+        "watch_category": lowest("gross_margin", "category"),
+    }
     picks = findings(months, "card", picks={"best_month": highest("net_sales", month_key("month"))}).unionByName(
         findings(categories, "card", picks=category_picks)
     )
@@ -79,7 +92,9 @@ def dashboard_panels(shop: Shop) -> dict[str, DataFrame]:
     of_known_users = lookup(orders, users.select("user_id"), "user_id", "order_id")
     by_product = aggregate(of_known_users, "product_id", **amounts, orders="count(*)", units="sum(quantity)")
     by_name = aggregate(
-        by_product.join(catalog, "product_id"), *PANEL_GROUPS["products"], **summed, orders="sum(orders)", units="sum(units)"
+        by_product.join(
+            catalog, "product_id"
+        ), *PANEL_GROUPS["products"], **summed, orders="sum(orders)", units="sum(units)"
     )
     by_name = pinned(by_name)
     of_known_products = lookup(orders, catalog.select("product_id"), "product_id", "order_id")

@@ -8,13 +8,13 @@ from tradeloom.functions import dates
 from tradeloom.functions.expressions import literal, money_sum, ratio
 from tradeloom.operators.frames import project
 from tradeloom.operators.joins import lookup
-from tradeloom.operators.measures import BLANK, MeasureGroup, Model, with_prior_month
+from tradeloom.operators.measures import BLANK, Chart, MeasureGroup, Model, with_prior_month
 from tradeloom.shop import customers
 from tradeloom.shop.calendar import FISCAL_YEAR, FiscalYear
 from tradeloom.shop.metrics import ADVERTISING, ASSORTMENT, CUSTOMERS, SALES
 from tradeloom.shop.scoring import PRICE_BAND, with_scores
 from tradeloom.shop.tables import COMPLETED, Shop
-from tradeloom.sources.tables import Tables
+from tradeloom.sources.tables import once
 
 DATE_DIMENSIONS = ("day", "month", "month_key", "quarter_key", "year", "is_weekend", "is_promotion", "in_fiscal_year")
 PRODUCT_DIMENSIONS = ("product_name", "category", "price_band")
@@ -40,6 +40,15 @@ SEGMENT_SIZES = {
     "hibernating": "count_if(rfm_segment = 'Hibernating')",
 }
 
+CHARTS = {
+    "months": Chart("month_key", ["net_sales", "gross_profit", "spend", "roas"]),
+    "categories": Chart("category", ["net_sales", "gross_margin", "units_sold"]),
+    "price_bands": Chart("price_band", ["product_count", "high_opportunity_products"]),
+    "segments": Chart("segment", ["registered_users", "customer_sales"]),
+    "regions": Chart("region", ["registered_users"]),
+    "channels": Chart("channel", ["spend", "conversions", "cpa", "roas"]),
+}
+
 _COMPLETED_ONLY = {"status": ["completed"]}
 
 
@@ -50,13 +59,15 @@ def shop_model(shop: Shop, year: FiscalYear = FISCAL_YEAR) -> Model:
     never back: a selected month doesn't change the number of registered users. An unknown or null
     attribute shows as `(blank)`.
     """
-    derived = Tables({"scored_users": lambda: customers.users_with_scores(shop["users"], customers.rfm(shop["orders"]))})
+    with_rfm = once(
+        lambda: customers.users_with_scores(shop["users"], customers.rfm(shop["orders"], as_of=year.last_day))
+    )
 
     def products(_: Collection[str]) -> DataFrame:
         return with_scores(shop["products"])
 
     def scored_users(_: Collection[str]) -> DataFrame:
-        named = project(derived["scored_users"], "*", segment=f"coalesce(rfm_segment, {literal(customers.NO_SEGMENT)})")
+        named = project(with_rfm(), "*", segment=f"coalesce(rfm_segment, {literal(customers.NO_SEGMENT)})")
         return _without_nulls(named, USER_DIMENSIONS)
 
     def users(needed: Collection[str]) -> DataFrame:
@@ -69,7 +80,9 @@ def shop_model(shop: Shop, year: FiscalYear = FISCAL_YEAR) -> Model:
             catalog = project(shop["products"], "*", price_band=PRICE_BAND).select("product_id", *of_product)
             rows = lookup(rows, catalog, "product_id", "order_id", "left")
         if of_user := [name for name in (*USER_DIMENSIONS, *SEGMENT_DIMENSIONS) if name in needed]:
-            rows = lookup(rows, users(needed).select("user_id", *of_user), "user_id", "order_id", "left", shop["orders"])
+            rows = lookup(
+                rows, users(needed).select("user_id", *of_user), "user_id", "order_id", "left", shop["orders"]
+            )
         return _without_nulls(rows, [*of_product, *of_user])
 
     def fiscal_year_purchases(needed: Collection[str]) -> DataFrame:
@@ -96,7 +109,16 @@ def shop_model(shop: Shop, year: FiscalYear = FISCAL_YEAR) -> Model:
 def sales_matrix(model: Model) -> DataFrame:
     """Each quarter's sales measures by category and region, with subtotals and a total."""
     return model.evaluate(
-        ["gmv", "net_sales", "completed_orders", "gross_profit", "gross_margin", "aov", "purchasing_users", "registered_users"],
+        [
+            "gmv",
+            "net_sales",
+            "completed_orders",
+            "gross_profit",
+            "gross_margin",
+            "aov",
+            "purchasing_users",
+            "registered_users",
+        ],
         by=["quarter_key", "category", "region"],
         levels={
             "cell": ["quarter_key", "category", "region"],

@@ -41,7 +41,16 @@ def category_performance(orders: DataFrame, products: DataFrame) -> DataFrame:
 def product_performance(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Sales, cost, profit and margin of each sold product, beside its scores."""
     return with_sales(with_scores(products), orders).selectExpr(
-        "product_id", "product_name", "category", "price", *SCORES, "net_sales", "units", "cost", "gross_profit", "gross_margin"
+        "product_id",
+        "product_name",
+        "category",
+        "price",
+        *SCORES,
+        "net_sales",
+        "units",
+        "cost",
+        "gross_profit",
+        "gross_margin",
     )
 
 
@@ -56,7 +65,9 @@ def rank_within_category(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def high_volume_low_margin(orders: DataFrame, products: DataFrame, margin_below: Decimal = Decimal("0.30")) -> DataFrame:
+def high_volume_low_margin(
+    orders: DataFrame, products: DataFrame, margin_below: Decimal = Decimal("0.30")
+) -> DataFrame:
     """Products that sell at least the mean number of units at a thin margin."""
     sold = with_sales(products, orders)
     overall = aggregate(sold, all_units="sum(units)", all_products="CAST(count(*) AS decimal(19,0))")
@@ -82,9 +93,13 @@ def by_price_band(orders: DataFrame, products: DataFrame) -> DataFrame:
 def best_sellers(orders: DataFrame, products: DataFrame, ranks: int = 10) -> DataFrame:
     """The product names with the highest sales, overall and in each category. Ties share a rank."""
     sold = with_sales(products, orders)
-    selections = to_rows(sold, ["selection"], [(literal(ALL),), ("category",)], "product_name", "net_sales", "gross_profit")
+    selections = to_rows(
+        sold, ["selection"], [(literal(ALL),), ("category",)], "product_name", "net_sales", "gross_profit"
+    )
     names = aggregate(
-        selections, "selection", "product_name", net_sales=money_sum("net_sales"), gross_profit=money_sum("gross_profit")
+        selections, "selection", "product_name", net_sales=money_sum("net_sales"), gross_profit=money_sum(
+            "gross_profit"
+        )
     )
     return top_ranks(pinned(names), ["selection"], "net_sales", ranks).selectExpr(
         "selection", "product_name", "rank AS sales_rank", "net_sales", "gross_profit"
@@ -95,7 +110,9 @@ def best_opportunities(products: DataFrame, ranks: int = 10) -> DataFrame:
     """The product names with the highest mean opportunity score. Ties share a rank."""
     means = pick(ASSORTMENT, "average_opportunity_score", "average_hot_score")
     names = pinned(aggregate(with_scores(products), "product_name", **means))
-    return top_ranks(names, [], "average_opportunity_score", ranks).selectExpr("product_name", "rank AS opportunity_rank", *means)
+    return top_ranks(names, [], "average_opportunity_score", ranks).selectExpr(
+        "product_name", "rank AS opportunity_rank", *means
+    )
 
 
 def actions(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -115,7 +132,9 @@ def actions(orders: DataFrame, products: DataFrame) -> DataFrame:
         "optimize": (top_sellers, "margin", "-net_sales"),
     }
     candidates = union_all(
-        project(rows, "category", "product_name", *figures, action=literal(action), _by=first, _then=f"double({second})")
+        project(
+            rows, "category", "product_name", *figures, action=literal(action), _by=first, _then=f"double({second})"
+        )
         for action, (rows, first, second) in contests.items()
     )
     return first_per_key(candidates, ["category", "action"], ["_by", "_then", "product_name"]).drop("_by", "_then")

@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tradeloom.functions.expressions import all_matches, all_of, any_null, literal, money, one_of
-from tradeloom.operators.checks import Verdict, count_broken, judge, status, violations
+from tradeloom.operators.checks import Verdict, count_broken, judge, key_violations, link_violations, status, violations
 from tradeloom.operators.frames import attach_row, project, to_rows, union_all
-from tradeloom.operators.profiling import Relation, key_profile, relation_profile
+from tradeloom.operators.profiling import Relation
 from tradeloom.shop.calendar import FISCAL_YEAR, FiscalYear
 from tradeloom.shop.tables import COMPLETED, CURRENCY, REFUNDED, STATUSES, TABLES, Shop
 from tradeloom.sources.tables import TableSpec
@@ -24,6 +24,11 @@ EXPECTED_AMOUNTS = {
 # With fewer rows than these, the reports' segments and rankings say little.
 MINIMUM_ROWS = {"products": 500, "users": 8000, "orders": 50000}
 
+LINKS = (
+    Relation.on("user_known", "orders", "users", "user_id"),
+    Relation.on("product_known", "orders", "products", "product_id"),
+)
+
 REQUIRED_FIELDS = {
     "products": ("product_id", "product_name", "category", "price"),
     "users": ("user_id", "region"),
@@ -96,44 +101,27 @@ def quality_gate(shop: Shop, year: FiscalYear = FISCAL_YEAR, minimum_rows: Mappi
     return judge(shop["orders"].sparkSession, "shop quality gate", reports)
 
 
-def check_rules(shop: Shop, year: FiscalYear = FISCAL_YEAR, minimum_rows: Mapping[str, int] = MINIMUM_ROWS) -> DataFrame:
+def check_rules(
+    shop: Shop, year: FiscalYear = FISCAL_YEAR, minimum_rows: Mapping[str, int] = MINIMUM_ROWS
+) -> DataFrame:
     """Count the breaches of the row rules, the orders of unknown users and products, and too small tables."""
     counts = {table: count_broken(rules) for table, rules in row_rules(year).items()}
     for table, minimum in minimum_rows.items():
         counts[table]["minimum_rows"] = f"int(count(*) < {minimum})"
-    links = [
-        Relation.on("user_known", shop["orders"], shop["users"], "user_id"),
-        Relation.on("product_known", shop["orders"], shop["products"], "product_id"),
-    ]
-    unknown = project(
-        relation_profile(links),
-        table_name="'orders'",
-        rule_name="relation",
-        rows_checked="child_rows + null_rows",
-        violations="orphan_rows + null_rows",
-    )
-    return _judged(union_all([*(violations(table, shop[table], counts[table]) for table in counts), unknown]))
+    broken = [violations(table, shop[table], counts[table]) for table in counts]
+    return union_all([*broken, link_violations(shop, LINKS)])
 
 
 def check_keys(tables: Shop, specs: Mapping[str, TableSpec] = TABLES) -> DataFrame:
     """Count the rows with a null or repeated key."""
-    keys = project(
-        key_profile(tables, [(name, spec.key) for name, spec in specs.items()]),
-        table_name="source_name",
-        rule_name="'unique_key'",
-        rows_checked="row_count",
-        violations="missing_rows + complete_duplicate_rows",
-    )
-    return _judged(keys)
+    return key_violations(tables, {name: spec.key for name, spec in specs.items()})
 
 
 def check_required_fields(shop: Shop) -> DataFrame:
     """Count the rows that lack a required field."""
-    return _judged(
-        union_all(
-            violations(table, shop[table], {"required_fields": f"count_if({any_null(fields)})"})
-            for table, fields in REQUIRED_FIELDS.items()
-        )
+    return union_all(
+        violations(table, shop[table], {"required_fields": f"count_if({any_null(fields)})"})
+        for table, fields in REQUIRED_FIELDS.items()
     )
 
 
@@ -143,10 +131,7 @@ def reconcile_figures(reported: DataFrame, orders: DataFrame, ads: DataFrame) ->
     control = spark.sql(CONTROL_FIGURES_SQL, orders=orders, ads=ads)
     both = attach_row(project(control, control="struct(*)"), reported.selectExpr(*control.columns))
     pairs = [(literal(name), f"double({name})", f"double(control.{name})") for name in control.columns]
-    agree = "reported_value <=> control_value OR abs(reported_value - control_value) <= 0.02 + 1e-9 * abs(reported_value)"
+    tolerance = "0.02 + 1e-9 * abs(reported_value)"
+    agree = f"reported_value <=> control_value OR abs(reported_value - control_value) <= {tolerance}"
     report = project(to_rows(both, ("metric", "reported_value", "control_value"), pairs), "*", status=status(agree))
     return judge(spark, "reconciliation of the headline figures", {"figures": lambda: report})
-
-
-def _judged(counts: DataFrame) -> DataFrame:
-    return project(counts, "*", status=status("violations = 0"))

@@ -151,6 +151,11 @@ def measure_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.segments_by_region(measures.shop_model(read_shop(spark, data_dir)))
 
 
+def shop_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of the report's charts, by month, category, price band, segment, region and channel."""
+    return measures.shop_model(read_shop(spark, data_dir)).chart_data(measures.CHARTS)
+
+
 def insight_report_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales concentration, the leading category, the best and worst campaign, and the top opportunity."""
     return insights.report_facts(read_shop(spark, data_dir))

@@ -12,7 +12,13 @@ from tradeloom.shop.tables import COMPLETED
 def daily_buyer_sketches(orders: DataFrame, products: DataFrame) -> DataFrame:
     """For each category and day, its completed orders and a HyperLogLog sketch of its buyers (at most 16 KB)."""
     sold = lookup(orders.where(COMPLETED), products.select("product_id", "category"), "product_id", "order_id")
-    return aggregate(sold, "category", "order_date", orders="count(*)", buyers=f"hll_sketch_agg(xxhash64(user_id), {SKETCH_PRECISION})")
+    return aggregate(
+        sold,
+        "category",
+        "order_date",
+        orders="count(*)",
+        buyers=f"hll_sketch_agg(xxhash64(user_id), {SKETCH_PRECISION})",
+    )
 
 
 def buyers_by_period(sketches: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import month_key, month_start
-from tradeloom.functions.expressions import MONEY_TOTAL, literal, money, money_sum, ratio, whole_sum
+from tradeloom.functions.expressions import MONEY_TOTAL, literal, money, money_sum, ratio
 from tradeloom.operators.frames import aggregate, attach_row, constant_table, project
 from tradeloom.shop.calendar import FISCAL_YEAR, FiscalYear, fiscal_calendar
 from tradeloom.shop.metrics import ADVERTISING, SALES, pick
@@ -68,7 +68,9 @@ def channel_quality(orders: DataFrame, users: DataFrame) -> DataFrame:
 
 def uplift_by_day_type(orders: DataFrame, year: FiscalYear = FISCAL_YEAR) -> DataFrame:
     """Average daily sales by weekend and promotion flag. Days without orders count as days."""
-    days = fiscal_calendar(orders.sparkSession, year).join(F.broadcast(_daily_sales(orders, year)), "calendar_date", "left")
+    days = fiscal_calendar(orders.sparkSession, year).join(
+        F.broadcast(_daily_sales(orders, year)), "calendar_date", "left"
+    )
     return aggregate(
         days,
         "is_weekend",

@@ -1,29 +1,27 @@
 """CSV sources whose rows trace back to their file and record number.
 
-Files of ordinary size are parsed from their bytes, many to a task. Larger ones are never held in
-memory: they stream through Spark's CSV reader, and are split among tasks unless a record of theirs
-spans lines.
+Files of ordinary size are parsed from their bytes in a single pass, many to a task. Larger ones
+are left to `large_csv`.
 """
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.functions import csv_text
 from tradeloom.functions.expressions import all_matches, literal
 from tradeloom.functions.parsing import typed
-from tradeloom.functions.text import decoded
 from tradeloom.operators.concurrency import for_each
-from tradeloom.operators.frames import aggregate, project, union_all
-from tradeloom.operators.joins import sized
+from tradeloom.operators.frames import aggregate, computed_once, project, union_all
+from tradeloom.sources import large_csv
 from tradeloom.sources.filesystem import Location
 from tradeloom.sources.landing import csv_records, opened
-from tradeloom.sources.tables import TableSpec, ddl
+from tradeloom.sources.tables import TableSpec
+from tradeloom.sources.workspace import pinned
 
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
-_RECORD_ORIGIN = ("file_id", "file_name", "record_number")
+_ORIGIN = ("file_id", "file_name", "record_number")
 
 
 @dataclass(frozen=True)
@@ -31,7 +29,7 @@ class CsvSource:
     """The CSV files of one table. Each has a header, which may differ from file to file."""
 
     files: DataFrame
-    large_paths: Sequence[str] = ()
+    large_files: DataFrame | None = None
     path: str | None = None
     whole_file_bytes: int = WHOLE_FILE_BYTES
 
@@ -45,87 +43,42 @@ class CsvSource:
         """A CSV file, or a folder of them, as a source."""
         listing = spark.read.format("binaryFile").load(path)
         small = listing.where(f"length <= {whole_file_bytes}")
-        large = listing.where(f"length > {whole_file_bytes}").select("path")
         files = project(small, "content", file_id="bigint(NULL)", file_name="_metadata.file_name")
-        return cls(files, [row.path for row in large.collect()], path, whole_file_bytes)
+        large = [row.path for row in listing.where(f"length > {whole_file_bytes}").select("path").collect()]
+        return cls(files, pinned(large_csv.describe_files(spark, large)) if large else None, path, whole_file_bytes)
 
     def relisted(self) -> "CsvSource":
         """The source with the files that its folder holds now."""
         return self.at(self.files.sparkSession, self.path, self.whole_file_bytes) if self.path else self
 
-    def manifest(self) -> DataFrame:
-        """One row per file: `file_name`, `size_bytes`, `file_hash` and `header`.
-
-        The hash is the SHA-256 of the bytes. For a large file it is a sum of line hashes instead,
-        which many tasks can work out together.
-        """
-        small = project(
-            opened(self.files),
-            "file_name",
-            "header",
-            size_bytes="bigint(length(content))",
-            file_hash="concat('sha256:', sha2(content, 256))",
-        )
-        return small.unionByName(self._large_files().select(*small.columns)) if self.large_paths else small
-
     def records(self, columns: Collection[str]) -> DataFrame:
         """One row per record: `file_id`, `file_name`, `record_number`, and `columns` as text."""
-        parts = [csv_records(self.files, columns, "file_id", "file_name")]
-        if self.large_paths:
-            layouts = aggregate(self._large_files(), "header", "spans_lines", "crlf", paths="collect_list(path)")
-            parts += [_stream_records(self.files.sparkSession, columns, *layout) for layout in layouts.collect()]
-        return union_all(parts)
+        records = csv_records(self.files, columns, "file_id", "file_name")
+        if self.large_files is None:
+            return records
+        return records.unionByName(large_csv.read_records(self.large_files, columns), allowMissingColumns=True)
 
     def typed_records(self, spec: TableSpec) -> DataFrame:
         """The records in their declared types.
 
         A value that doesn't fit its type is null, and `unreadable_fields` names its column.
         """
-        text = self.records(spec.columns)
-        converted = {name: kind for name, kind in spec.columns.items() if kind != "string"}
-        both = project(text, "*", **{f"_typed_{name}": typed(name, kind) for name, kind in converted.items()})
-        lost = {name: f"{name} IS NOT NULL AND _typed_{name} IS NULL" for name in converted}
-        values = [f"_typed_{name} AS {name}" if name in converted else name for name in spec.columns]
-        return project(both, *values, *_RECORD_ORIGIN, unreadable_fields=all_matches(lost) if lost else "string(NULL)")
-
-    def _large_files(self) -> DataFrame:
-        """What one splittable pass over the lines tells about each large file."""
-        lines = project(
-            self.files.sparkSession.read.text(list(self.large_paths), lineSep="\n"),
-            "value",
-            "_metadata.file_path",
-            "_metadata.file_name",
-            size_bytes="_metadata.file_size",
-            place="struct(_metadata.file_block_start, monotonically_increasing_id())",
-        )
-        files = aggregate(
-            lines,
-            "file_path",
-            "file_name",
-            "size_bytes",
-            file_hash="concat('lines:', sum(CAST(xxhash64(value) AS decimal(20,0))))",
-            first_line=r"binary(min_by(value, place) FILTER (WHERE value NOT IN ('', '\r')))",
-            spans_lines=f"bool_or({csv_text.ends_inside_quotes('value')})",
-        )
-        return project(
-            files,
-            "*",
-            path="url_decode(replace(file_path, '+', '%2B'))",
-            crlf="endswith(first_line, X'0D')",
-            header=csv_text.header(rf"concat({decoded('first_line')}, '\n')"),
-        )
+        text = computed_once(self.records(spec.columns), *_ORIGIN, **{f"_{name}": name for name in spec.columns})
+        values = computed_once(text, "*", **{name: typed(f"_{name}", kind) for name, kind in spec.columns.items()})
+        lost = {name: f"{name} IS NULL AND _{name} IS NOT NULL" for name in spec.columns}
+        return project(values, *spec.columns, *_ORIGIN, unreadable_fields=all_matches(lost))
 
 
 def find_sources(
-    spark: SparkSession, folder: str, names: Iterable[str], paths: Mapping[str, str] | None = None
+    spark: SparkSession, folder: str, names: Iterable[str], file_names: Mapping[str, str] | None = None
 ) -> dict[str, CsvSource]:
     """The named sources that a folder holds, each as `<name>.csv` or as a folder `<name>`.
 
-    `paths` gives other file names within the folder. Absent sources are left out.
+    `file_names` gives other names for some of them. Absent sources are left out.
     """
 
     def find(name: str) -> CsvSource | None:
-        candidates = [paths[name]] if paths and name in paths else [f"{name}.csv", name]
+        candidates = [file_names[name]] if file_names and name in file_names else [f"{name}.csv", name]
         places = (Location(spark, folder) / candidate for candidate in candidates)
         return next((CsvSource.at(spark, place.path) for place in places if place.exists()), None)
 
@@ -139,51 +92,27 @@ def require_sources(sources: Mapping[str, CsvSource], names: Iterable[str]) -> N
 
 
 def manifest_of(sources: Mapping[str, CsvSource]) -> DataFrame:
-    """The manifests of several sources, each row with its `source_name`."""
-    return union_all(project(source.manifest(), "*", source_name=literal(name)) for name, source in sources.items())
+    """One row per file: `source_name`, `file_name`, `header`, `size_bytes` and `file_hash`.
+
+    The hash is the SHA-256 of the bytes, except for large files.
+    """
+
+    def named(files: DataFrame, name: str) -> DataFrame:
+        return project(files, "*", source_name=literal(name))
+
+    small = project(
+        opened(union_all(named(source.files, name) for name, source in sources.items())),
+        "source_name",
+        "file_name",
+        "header",
+        size_bytes="bigint(length(content))",
+        file_hash="concat('sha256:', sha2(content, 256))",
+    )
+    large = [named(source.large_files, name) for name, source in sources.items() if source.large_files is not None]
+    return union_all([small, *(files.select(*small.columns) for files in large)])
 
 
 def fingerprint(manifest: DataFrame) -> str:
     """One value that changes when a file of the manifest is added, removed, renamed or altered."""
     hashes = "CAST(xxhash64(source_name, file_name, file_hash) AS decimal(20,0))"
     return aggregate(manifest, value=f"concat_ws(':', count(*), sum({hashes}))").first().value
-
-
-def _stream_records(
-    spark: SparkSession, columns: Collection[str], header: list[str], spans_lines: bool, crlf: bool, paths: list[str]
-) -> DataFrame:
-    """The records of large files that share one layout."""
-    slots = [f"_{position}" for position in range(len(header))]
-    # Told that records end in CRLF, the multi-line reader would turn a quoted CRLF into LF. So it
-    # splits at LF, and the CR that is left at the end of each record is removed afterwards.
-    cr_remains = crlf and spans_lines
-    reader = spark.read.options(header=True, escape='"', multiLine=spans_lines)
-    reader = reader.option("lineSep", "\r\n" if crlf and not cr_remains else "\n")
-    rows = project(
-        reader.schema(ddl(dict.fromkeys(slots, "string"))).csv(paths),
-        "*",
-        "_metadata.file_name",
-        _block="_metadata.file_block_start",
-    )
-    values = {slot: slot for slot in slots}
-    if cr_remains:
-        rows = rows.where(rf"NOT (_0 <=> '\r' AND coalesce({', '.join([*slots[1:], 'NULL'])}) IS NULL)")
-        for position, slot in enumerate(slots):
-            is_last = f"coalesce({', '.join([*slots[position + 1 :], 'NULL'])}) IS NULL"
-            values[slot] = rf"if({is_last}, nullif(regexp_replace({slot}, '\\r\\z', ''), ''), {slot})"
-    by_name = dict(zip(header, values.values(), strict=True))
-    fields = {name: by_name.get(name, "string(NULL)") for name in columns}
-    return project(_number_records(rows), "file_name", "record_number", file_id="bigint(NULL)", **fields)
-
-
-def _number_records(rows: DataFrame) -> DataFrame:
-    """Number rows in file order without sorting them.
-
-    Row ids run without gaps within a block of a file, and are the same on every scan. Counting the
-    rows of each block therefore gives the amount to add to its ids.
-    """
-    rows = project(rows, "*", _id="monotonically_increasing_id()")
-    blocks = aggregate(rows, "file_name", "_block", _rows="count(*)", _last_id="max(_id)")
-    shift = "sum(_rows) OVER (PARTITION BY file_name ORDER BY _block) - _last_id"
-    shifts = sized(project(blocks, "file_name", "_block", _shift=shift))
-    return project(rows.join(shifts, ["file_name", "_block"]), "*", record_number="_id + _shift")

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.functions import csv_text
-from tradeloom.functions.expressions import all_matches, literal
+from tradeloom.functions.expressions import literal
 from tradeloom.functions.text import decoded
 from tradeloom.operators.frames import computed_once, project
 from tradeloom.operators.ranking import with_position
@@ -35,7 +35,9 @@ def read_loose_files(spark: SparkSession, path: str) -> DataFrame:
     """A file, or a folder of small files, as if they had landed in the order of their names."""
     files = spark.read.format("binaryFile").load(path)
     numbers = with_position(files.select("path"), ["path"])
-    return project(files.join(numbers, "path"), "content", file_id="position", file_name="substring_index(path, '/', -1)")
+    return project(
+        files.join(numbers, "path"), "content", file_id="position", file_name="substring_index(path, '/', -1)"
+    )
 
 
 def opened(files: DataFrame) -> DataFrame:
@@ -43,9 +45,9 @@ def opened(files: DataFrame) -> DataFrame:
     return project(project(files, "*", text=decoded("content")), "*", header=csv_text.header("text"))
 
 
-def missing_from_header(columns: Iterable[str]) -> str:
-    """The columns that `header` lacks, sorted and joined by commas; null if it has them all."""
-    return all_matches({name: f"NOT array_contains(header, {literal(name)})" for name in sorted(columns)})
+def missing_from_header(required: str) -> str:
+    """The names in the array `required` that `header` lacks, sorted and joined by commas; else null."""
+    return f"nullif(array_join(sort_array(array_except({required}, header)), ','), '')"
 
 
 def header_positions(columns: Iterable[str]) -> dict[str, str]:
@@ -65,7 +67,9 @@ def records_by_position(opened_files: DataFrame, positions: Mapping[str, str], *
     """Like `csv_records`, with an expression that finds each column's position once per file."""
     places = {name: f"_at_{name}" for name in positions}
     located = project(opened_files, *kept, "text", **{places[name]: f"int({at}) - 1" for name, at in positions.items()})
-    records = located.selectExpr(*kept, *places.values(), f"posexplode({csv_text.records('text')}) AS (_index, _record)")
+    records = located.selectExpr(
+        *kept, *places.values(), f"posexplode({csv_text.records('text')}) AS (_index, _record)"
+    )
     split = computed_once(records.where("_index > 0"), "* EXCEPT (_record)", _fields=csv_text.fields("_record"))
     picked = project(split, *kept, "_index", **{name: f"get(_fields, {at})" for name, at in places.items()})
     values = {name: csv_text.field_value(name) for name in positions}

@@ -1,0 +1,99 @@
+"""CSV files too large to hold in memory.
+
+They stream through Spark's CSV reader, which splits a file among tasks unless one of its records
+spans lines. A first pass over the lines finds that out, along with each file's header.
+"""
+
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tradeloom.functions import csv_text
+from tradeloom.functions.expressions import all_of
+from tradeloom.functions.text import decoded
+from tradeloom.operators.frames import aggregate, project, union_all
+from tradeloom.operators.joins import sized
+from tradeloom.sources.tables import ddl
+
+
+def describe_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """One row per file with its `path`, `file_name`, `size_bytes`, `file_hash`, `header` and layout.
+
+    The hash is a sum of line hashes, which many tasks can work out together.
+    """
+    lines = project(
+        spark.read.text(list(paths), lineSep="\n"),
+        "value",
+        "_metadata.file_path",
+        "_metadata.file_size",
+        "_metadata.file_block_start",
+        line_id="monotonically_increasing_id()",
+    )
+    files = aggregate(
+        lines,
+        "file_path",
+        "file_size",
+        line_hashes="sum(CAST(xxhash64(value) AS decimal(20,0)))",
+        first_line=r"binary(min_by(value, line_id) FILTER (WHERE file_block_start = 0 AND value NOT IN ('', '\r')))",
+        # With `bool_or` in place of this set of two values at most, Spark would sort all lines.
+        line_kinds=f"collect_set({csv_text.ends_inside_quotes('value')})",
+    )
+    return project(
+        files,
+        path="url_decode(replace(file_path, '+', '%2B'))",
+        file_name="substring_index(file_path, '/', -1)",
+        size_bytes="file_size",
+        file_hash="concat('lines:', line_hashes)",
+        header=csv_text.header(rf"concat({decoded('first_line')}, '\n')"),
+        spans_lines="array_contains(line_kinds, true)",
+        crlf="endswith(first_line, X'0D')",
+    )
+
+
+def read_records(files: DataFrame, columns: Collection[str]) -> DataFrame:
+    """One row per record of the described files: `file_name`, `record_number`, and `columns` as text."""
+    layouts = aggregate(files, "header", "spans_lines", "crlf", paths="collect_list(path)").collect()
+    return union_all(_read_layout(files.sparkSession, columns, *layout) for layout in layouts)
+
+
+def _read_layout(
+    spark: SparkSession, columns: Collection[str], header: list[str], spans_lines: bool, crlf: bool, paths: list[str]
+) -> DataFrame:
+    slots = [f"_{position}" for position in range(len(header))]
+    # Told that records end in CRLF, the multi-line reader would turn a quoted CRLF into LF.
+    leaves_returns = crlf and spans_lines
+    line_end = "\r\n" if crlf and not leaves_returns else "\n"
+    reader = spark.read.options(header=True, escape='"', multiLine=spans_lines, lineSep=line_end)
+    rows = reader.schema(ddl(dict.fromkeys(slots, "string"))).csv(paths)
+    rows = project(rows, "*", "_metadata.file_name", _block="_metadata.file_block_start")
+    if leaves_returns:
+        rows = _without_final_returns(rows, slots)
+    slot_of = dict(zip(header, slots, strict=True))
+    fields = {name: slot_of.get(name, "string(NULL)") for name in columns}
+    return project(_numbered(rows), "file_name", "record_number", **fields)
+
+
+def _without_final_returns(rows: DataFrame, slots: Sequence[str]) -> DataFrame:
+    """Remove the CR that splitting at LF has left in each record's last field, and the empty lines."""
+
+    def is_last(position: int) -> str:
+        return all_of(f"{later} IS NULL" for later in slots[position + 1 :])
+
+    cleaned = {
+        slot: rf"if({is_last(position)}, nullif(regexp_replace({slot}, '\\r\\z', ''), ''), {slot})"
+        for position, slot in enumerate(slots)
+    }
+    return project(rows.where(rf"NOT (_0 <=> '\r' AND {is_last(0)})"), "file_name", "_block", **cleaned)
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Number rows in file order without sorting them.
+
+    Row ids run without gaps within a block of a file, and are the same on every scan. Counting the
+    rows of each block therefore gives the amount to add to its ids.
+    """
+    rows = project(rows, "*", _id="monotonically_increasing_id()")
+    blocks = aggregate(rows, "file_name", "_block", _rows="count(*)", _last_id="max(_id)")
+    shift = "sum(_rows) OVER (PARTITION BY file_name ORDER BY _block) - _last_id"
+    shifts = sized(project(blocks, "file_name", "_block", _shift=shift))
+    return project(rows.join(shifts, ["file_name", "_block"]), "*", record_number="_id + _shift")

@@ -3,6 +3,7 @@
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,19 +29,25 @@ class TableSpec:
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
 
+def once(make: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """A function that makes a DataFrame on its first call and then returns the same, also across threads."""
+    lock, remembered = threading.Lock(), cache(make)
+
+    def get() -> DataFrame:
+        with lock:
+            return remembered()
+
+    return get
+
+
 class Tables(Mapping[str, DataFrame]):
-    """DataFrames by name. Each is made on first use and only once, also across threads."""
+    """DataFrames by name, each made `once` and only if it is used."""
 
     def __init__(self, makers: Mapping[str, Callable[[], DataFrame]]):
-        self._makers = dict(makers)
-        self._made: dict[str, DataFrame] = {}
-        self._locks = {name: threading.Lock() for name in makers}
+        self._makers = {name: once(make) for name, make in makers.items()}
 
     def __getitem__(self, name: str) -> DataFrame:
-        with self._locks[name]:
-            if name not in self._made:
-                self._made[name] = self._makers[name]()
-            return self._made[name]
+        return self._makers[name]()
 
     def __contains__(self, name: object) -> bool:
         return name in self._makers

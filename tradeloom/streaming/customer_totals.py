@@ -51,7 +51,9 @@ _MERGED_TOTALS = {
 }
 
 
-def start_customer_totals(store: Store, orders_dir: str, items_dir: str, customers: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
+def start_customer_totals(
+    store: Store, orders_dir: str, items_dir: str, customers: DataFrame, pace: Pace = Pace()
+) -> StreamingQuery:
     """Upsert the buyers that each batch changes into `CUSTOMER_TOTALS`. Only delivered orders count."""
     orders = read_stream(store.spark, SOURCES["orders"], orders_dir, pace).where(DELIVERED)
     items = read_stream(store.spark, SOURCES["order_items"], items_dir, pace)
@@ -64,7 +66,13 @@ def start_customer_totals(store: Store, orders_dir: str, items_dir: str, custome
 def apply_events(build: Build, events: DataFrame, customers: DataFrame) -> None:
     """Book a batch of orders and items in the ledger, and add what that changes to the buyers' totals."""
     news = pinned(
-        aggregate(events, "order_id", new_customer="max(customer_id)", new_date="max(purchase_date)", added=money_sum("amount"))
+        aggregate(
+            events,
+            "order_id",
+            new_customer="max(customer_id)",
+            new_date="max(purchase_date)",
+            added=money_sum("amount"),
+        )
     )
     booked = ORDER_LEDGER.read(build.store, build.base, keys=news)
     entries = pinned(

@@ -14,4 +14,6 @@ def start_order_upsert(store: Store, landing_dir: str, pace: Pace = Pace()) -> S
     Any order may get a new version at any time, so no watermark could bound a stream's state. The
     stored table is the state instead, and the merge is the same as in the batch job.
     """
-    return start(store, "order_upsert", read_stream(store.spark, LANDING_FILES, landing_dir, pace), merge_order_files, pace)
+    return start(
+        store, "order_upsert", read_stream(store.spark, LANDING_FILES, landing_dir, pace), merge_order_files, pace
+    )

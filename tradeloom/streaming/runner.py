@@ -29,7 +29,9 @@ def read_stream(spark: SparkSession, spec: TableSpec, folder: str, pace: Pace) -
     return reader.parquet(folder)
 
 
-def start(store: Store, name: str, stream: DataFrame, apply: Callable[[Build, DataFrame], object], pace: Pace) -> StreamingQuery:
+def start(
+    store: Store, name: str, stream: DataFrame, apply: Callable[[Build, DataFrame], None], pace: Pace
+) -> StreamingQuery:
     """Start a stream that lets `apply` write each batch into a build, and publishes that build.
 
     A batch's number is published together with its rows. If a run dies after publishing, Spark
