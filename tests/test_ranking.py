@@ -76,9 +76,9 @@ def test_a_hot_group_is_ranked_by_many_tasks(spark):
 
 def test_medians_of_odd_even_and_tied_groups(spark):
     rows = [*players(301), ("pair", "x", 1), ("pair", "y", 4), ("single", "z", 9)]
-    rows += [("spread", f"s{n}", n * n) for n in range(200)]
-    expected = {team: statistics.median(row[2] for row in rows if row[0] == team) for team, _, _ in rows}
-    assert dict(medians(frame(spark, COLUMNS, rows), ["team"], "points").collect()) == expected
+    rows += [("spread", f"s{n}", n * n) for n in range(60_000)]
+    expected = {team: statistics.median(row[2] for row in rows if row[0] == team) for team in {row[0] for row in rows}}
+    assert dict(medians(frame(spark, COLUMNS, rows), "team", ["points"], "id").collect()) == expected
 
 
 def test_positions_run_without_gaps(spark):

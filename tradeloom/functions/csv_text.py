@@ -11,7 +11,8 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_NAME = rf',"?+((?<="){_INSIDE_QUOTES}|[^,]*+)[^,]*+'
+_FIELD_AFTER_COMMA = rf',("{_INSIDE_QUOTES}(?="?+(?:,|\z))|{_FIELD})"?+'
+_NAME_AFTER_COMMA = rf',"?+((?<="){_INSIDE_QUOTES}|[^,]*+)[^,]*+'
 _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 
 
@@ -22,23 +23,21 @@ def records(text: str) -> str:
 
 
 def fields(record: str) -> str:
-    """The array of a record's fields, still in their quotes."""
-    quoted = f"regexp_extract_all(concat(',', {record}), {literal(f',({_FIELD})')}, 1)"
+    """The array of a record's fields. A quoted one keeps its opening quote, for `field_value` to see."""
+    quoted = f"regexp_extract_all(concat(',', {record}), {literal(_FIELD_AFTER_COMMA)}, 1)"
     return f"""if(contains({record}, '"'), {quoted}, split({record}, ','))"""
 
 
 def field_value(field: str) -> str:
-    """A field's text without its quotes; null if it is empty."""
-    enclosed = literal(rf'\A"({_INSIDE_QUOTES})"?')
-    unquoted = f"""replace(regexp_replace({field}, {enclosed}, '$1'), '""', '"')"""
-    return f"""CASE WHEN {field} IN ('', '"', '""') THEN NULL
-        WHEN startswith({field}, '"') THEN {unquoted} ELSE {field} END"""
+    """The text of one of `fields`; null if it is empty."""
+    return f"""CASE WHEN {field} IN ('', '"') THEN NULL
+        WHEN startswith({field}, '"') THEN replace(substring({field}, 2), '""', '"') ELSE {field} END"""
 
 
 def header(text: str) -> str:
     """The array of a file's column names, without their enclosing quotes."""
     first_record = f"regexp_extract({text}, {literal(_RECORD)}, 0)"
-    return f"regexp_extract_all(concat(',', {first_record}), {literal(_NAME)}, 1)"
+    return f"regexp_extract_all(concat(',', {first_record}), {literal(_NAME_AFTER_COMMA)}, 1)"
 
 
 def ends_inside_quotes(line: str) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tradeloom.functions.dates import date_key
 from tradeloom.functions.expressions import literal, money
 from tradeloom.marketplace.snapshot import CURRENCY, Snapshot, lineage_of
-from tradeloom.operators.frames import aggregate, project
+from tradeloom.operators.frames import aggregate, count_by_key, project
 from tradeloom.operators.joins import lookup
 
 LOW_RATING = "review_score <= 2"
@@ -25,9 +25,8 @@ def orders(snapshot: Snapshot) -> DataFrame:
         ("payments", "payment_record_count", "has_payment"),
         ("reviews", "review_record_count", "has_review"),
     )
-    joined = with_person(snapshot["orders"], snapshot["customers"])
-    for source, count, _ in children:
-        joined = joined.join(aggregate(snapshot[source], "order_id", **{count: "count(*)"}), "order_id", "left")
+    counts = count_by_key("order_id", **{count: snapshot[source] for source, count, _ in children})
+    joined = with_person(snapshot["orders"], snapshot["customers"]).join(counts, "order_id", "left")
     return joined.selectExpr(
         "order_id",
         "customer_id",
@@ -40,7 +39,7 @@ def orders(snapshot: Snapshot) -> DataFrame:
         "order_estimated_delivery_date AS estimated_delivery_timestamp",
         f"{date_key('order_purchase_timestamp')} AS purchase_date_key",
         *(f"coalesce({count}, 0) AS {count}" for _, count, _ in children),
-        *(f"int({count} IS NOT NULL) AS {flag}" for _, count, flag in children),
+        *(f"if({count} > 0, 1, 0) AS {flag}" for _, count, flag in children),
         _CURRENCY_CODE,
         *lineage_of(snapshot["orders"]),
     )

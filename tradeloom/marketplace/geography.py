@@ -8,7 +8,7 @@ from tradeloom.marketplace.snapshot import Snapshot
 from tradeloom.operators.frames import aggregate, project, to_rows
 from tradeloom.operators.joins import lookup
 from tradeloom.operators.ranking import medians
-from tradeloom.sources.workspace import stored
+from tradeloom.sources.workspace import pinned, stored
 
 PREFIX = "zip_code_prefix"
 
@@ -33,29 +33,18 @@ def dimension(geolocation: DataFrame) -> DataFrame:
         representative_city=most_frequent("is_city"),
         representative_state=most_frequent("NOT is_city"),
     )
-    return places.join(median_points(geolocation), PREFIX, "left").selectExpr(
+    return places.join(_median_points(sightings), PREFIX, "left").selectExpr(
         PREFIX, "source_rows", "distinct_rows", "latitude", "longitude", "representative_city", "representative_state"
     )
 
 
-def median_points(geolocation: DataFrame) -> DataFrame:
-    """The exact median `latitude` and `longitude` of each prefix that has a sighting with both."""
-    located = _distinct_sightings(geolocation).where(f"{is_finite('latitude')} AND {is_finite('longitude')}")
-    axes = to_rows(located, ("is_latitude", "degrees"), [("true", "latitude"), ("false", "longitude")], PREFIX)
-    return aggregate(
-        medians(axes, [PREFIX, "is_latitude"], "degrees"),
-        PREFIX,
-        latitude="max(median) FILTER (WHERE is_latitude)",
-        longitude="max(median) FILTER (WHERE NOT is_latitude)",
-    )
-
-
 def shipments(snapshot: Snapshot, orders: DataFrame) -> DataFrame:
     """The items of `orders`, each with `distance_km` from its seller to its buyer.
 
     Items drop out if the seller, the customer record or one of their points is unknown.
     """
-    points = stored(project(median_points(snapshot["geolocation"]), PREFIX, point="struct(latitude, longitude)"))
+    centres = _median_points(_distinct_sightings(snapshot["geolocation"]))
+    points = stored(project(centres, PREFIX, point="struct(latitude, longitude)"))
 
     def located(parties: DataFrame, role: str) -> DataFrame:
         addresses = parties.selectExpr(f"{role}_id", f"{role}_{PREFIX} AS {PREFIX}")
@@ -80,4 +69,10 @@ def _distinct_sightings(geolocation: DataFrame) -> DataFrame:
         city="geolocation_city",
         state="geolocation_state",
     )
-    return aggregate(sightings, *sightings.columns, copies="count(*)")
+    return pinned(aggregate(sightings, *sightings.columns, copies="count(*)"))
+
+
+def _median_points(sightings: DataFrame) -> DataFrame:
+    """The exact median `latitude` and `longitude` of each prefix that has a sighting with both."""
+    located = sightings.where(f"{is_finite('latitude')} AND {is_finite('longitude')}")
+    return medians(located, PREFIX, ["latitude", "longitude"], spread_by="latitude, longitude, city")

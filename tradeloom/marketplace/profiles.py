@@ -7,7 +7,7 @@ from tradeloom.functions.parsing import postal_prefix
 from tradeloom.marketplace.snapshot import SOURCES, Snapshot, declared_columns
 from tradeloom.marketplace.validation import FOREIGN_KEYS
 from tradeloom.operators import profiling
-from tradeloom.operators.frames import aggregate, project, union_all
+from tradeloom.operators.frames import aggregate, count_by_key, project, union_all
 from tradeloom.operators.profiling import Relation
 
 CANDIDATE_KEYS = (
@@ -67,25 +67,19 @@ def relations(snapshot: Snapshot) -> DataFrame:
 def cardinalities(snapshot: Snapshot) -> DataFrame:
     """How many items, payments and reviews an order has, and how many records a person has."""
     children = {"items_per_order": "order_items", "payments_per_order": "payments", "reviews_per_order": "reviews"}
-    sources = ["orders", *children.values()]
-    tagged = union_all(project(snapshot[name], "order_id", _source=str(sources.index(name))) for name in sources)
-    counts = {relation: f"count_if(_source = {sources.index(name)})" for relation, name in children.items()}
-    orders = aggregate(tagged, "order_id", _is_order="bool_or(_source = 0)", **counts).where("_is_order")
-    persons = aggregate(snapshot["customers"], "customer_unique_id", records_per_person="count(*)")
-    return profiling.cardinalities(orders, *children).unionByName(
-        profiling.cardinalities(persons, "records_per_person")
+    child_rows = {relation: snapshot[name] for relation, name in children.items()}
+    orders = count_by_key("order_id", orders=snapshot["orders"], **child_rows).where("orders > 0")
+    persons = count_by_key("customer_unique_id", records_per_person=snapshot["customers"])
+    return union_all(
+        [profiling.cardinalities(orders, *children), profiling.cardinalities(persons, "records_per_person")]
     )
 
 
 def unmatched_categories(snapshot: Snapshot) -> DataFrame:
     """Category names that only the products have, or only the translation list."""
     name = "product_category_name"
-    sides = union_all(
-        project(snapshot[source], name, _is_product=str(source == "products"))
-        for source in ("products", "category_translation")
-    )
-    counts = aggregate(sides.where(f"{name} IS NOT NULL"), name, products="count_if(_is_product)", _rows="count(*)")
-    one_sided = counts.where("products IN (0, _rows)")
+    counts = count_by_key(name, products=snapshot["products"], translations=snapshot["category_translation"])
+    one_sided = counts.where(f"{name} IS NOT NULL AND (products = 0 OR translations = 0)")
     return one_sided.selectExpr(name, "if(products = 0, 'no_product', 'no_translation') AS side", "products")
 
 

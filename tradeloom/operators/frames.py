@@ -35,6 +35,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def count_by_key(key: str, /, **frames: DataFrame) -> DataFrame:
+    """For each value of `key`, its number of rows in each of the named frames, from a single shuffle."""
+    tagged = union_all(project(frame, key, _frame=str(number)) for number, frame in enumerate(frames.values()))
+    return aggregate(tagged, key, **{name: f"count_if(_frame = {number})" for number, name in enumerate(frames)})
+
+
 def attach_row(frame: DataFrame, row: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate to every row, as a scalar subquery."""
     packed = row.selectExpr("struct(*)").scalar()

@@ -38,18 +38,14 @@ class Relation(NamedTuple):
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and the exact number of distinct values of every column."""
-    labels = [(source, *column) for source, frame in tables.items() for column in frame.dtypes]
-    cells = [(source, (str(tag), *_as_text(tables[source], [name]))) for tag, (source, name, _) in enumerate(labels)]
-    missing = whole_sum("_rows", "_value IS NULL")
-    counts = aggregate(
-        aggregate(_stacked(tables, ("_tag", "_value"), cells), "_tag", "_value", _rows="count(*)"),
-        "_tag",
-        row_count="sum(_rows)",
-        missing=missing,
-        missing_rate=ratio(missing, "sum(_rows)"),
-        distinct_non_null="count(_value)",
-    )
-    return _labelled(counts, ("source_name", "column_name", "data_type"), labels)
+    figures = {
+        "data_type": "'{1}'",
+        "row_count": "count(*)",
+        "missing": "count_if({0} IS NULL)",
+        "missing_rate": f"coalesce({ratio('count_if({0} IS NULL)', 'count(*)')}, 0D)",
+        "distinct_non_null": "count(DISTINCT {0})",
+    }
+    return union_all(_of_source(name, per_column(frame, frame.columns, figures)) for name, frame in tables.items())
 
 
 def approx_column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -88,9 +84,10 @@ def cardinalities(parents: DataFrame, *relations: str) -> DataFrame:
 
 
 def per_column(frame: DataFrame, columns: Sequence[str], figures: Mapping[str, str]) -> DataFrame:
-    """One row per `column_name` with the named aggregates, in which `{0}` stands for the column."""
+    """One row per `column_name` with the named aggregates, where `{0}` is the column and `{1}` its type."""
+    types = dict(frame.dtypes)
     packed = "struct(" + ", ".join(f"{figure} AS {name}" for name, figure in figures.items()) + ")"
-    summary = aggregate(frame, **{column: packed.format(column) for column in columns})
+    summary = aggregate(frame, **{column: packed.format(column, types[column]) for column in columns})
     rows = to_rows(summary, ("column_name", "_figures"), [(literal(column), column) for column in columns])
     return rows.selectExpr("column_name", "_figures.*")
 

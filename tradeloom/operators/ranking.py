@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.expressions import literal
 from tradeloom.operators.frames import aggregate, project, to_rows
+from tradeloom.operators.joins import lookup, sized
 from tradeloom.sources.workspace import pinned
 
 
@@ -57,11 +58,21 @@ def with_tiles(
     return project(frame, "*", **numbers)
 
 
-def medians(frame: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """The exact `median` of a non-null value for each group."""
-    counted = aggregate(frame, *group, value, _rows="count(*)")
-    middle = rows_at(counted, group, [value], "_rows", ["(total + 1) DIV 2", "total DIV 2 + 1"])
-    return aggregate(middle, *group, median=f"min({value}) / 2 + max({value}) / 2")
+def medians(frame: DataFrame, key: str, values: Sequence[str], spread_by: str) -> DataFrame:
+    """For each value of `key`, the exact median of each of the non-null `values`.
+
+    A sketch first finds bounds around each median, ten times as wide as its error can be. Moving
+    the values outside onto those bounds changes no median, and leaves few distinct values to sort.
+    The frame is read twice, so pin it if it is costly. `spread_by` is as for `lookup`.
+    """
+    sketches = {f"_{name}": f"percentile_approx({name}, array(0.49, 0.51), 1000)" for name in values}
+    bounded = lookup(frame, sized(aggregate(frame, key, **sketches)), key, spread_by)
+    narrowed = [(literal(name), f"least(greatest({name}, _{name}[0]), _{name}[1])") for name in values]
+    counted = aggregate(to_rows(bounded, ("_name", "_value"), narrowed, key), key, "_name", "_value", _rows="count(*)")
+    middle = rows_at(counted, [key, "_name"], ["_value"], "_rows", ["(total + 1) DIV 2", "total DIV 2 + 1"])
+    return aggregate(
+        middle, key, **{name: f"sum(_value / 2) FILTER (WHERE _name = {literal(name)})" for name in values}
+    )
 
 
 def rows_at(

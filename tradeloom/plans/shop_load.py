@@ -1,6 +1,6 @@
 """Reload the shop's five tables from CSV, setting aside the rows that break a constraint."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 
@@ -9,7 +9,8 @@ from tradeloom.functions.parsing import wall_time
 from tradeloom.operators.checks import judge
 from tradeloom.operators.concurrency import for_each, together
 from tradeloom.operators.frames import aggregate, computed_once, project
-from tradeloom.operators.joins import flag_known, sized
+from tradeloom.operators.joins import fits_broadcast, flag_known
+from tradeloom.operators.profiling import Relation
 from tradeloom.plans.outcome import COMPLETED, Outcome, conclude, keep_reports
 from tradeloom.shop import quality
 from tradeloom.shop.calendar import CALENDAR
@@ -17,20 +18,17 @@ from tradeloom.shop.metrics import pick
 from tradeloom.shop.tables import CURRENCY, TABLES, TIME_ZONE, Shop
 from tradeloom.sources.csv_source import CsvSource, require_sources
 from tradeloom.sources.store import Store
+from tradeloom.sources.workspace import stored
 
 SPECS = {**TABLES, "calendar": CALENDAR}
 
 # Orders and ads point to the tables of the first wave, so those are loaded before them.
 WAVES = (("products", "users", "calendar"), ("orders", "ads"))
 
-# For each table: the name of a rule, the column it checks, and the loaded table that must hold its value.
+_DAYS = ("calendar", CALENDAR.key)
 FOREIGN_KEYS = {
-    "orders": (
-        ("date_known", "order_date", "calendar"),
-        ("user_known", "user_id", "users"),
-        ("product_known", "product_id", "products"),
-    ),
-    "ads": (("date_known", "ad_date", "calendar"),),
+    "orders": (Relation("date_known", ("orders", ("order_date",)), _DAYS), *quality.LINKS),
+    "ads": (Relation("date_known", ("ads", ("ad_date",)), _DAYS),),
 }
 
 _RULES = quality.row_rules()
@@ -111,15 +109,25 @@ def _judged(name: str, records: DataFrame, loaded: Mapping[str, DataFrame]) -> D
     spec = SPECS[name]
     if name == "products":
         records = computed_once(records, "* EXCEPT (crawl_time)", crawl_time=wall_time("crawl_time", TIME_ZONE))
-    rules = {"fields_present": f"NOT {any_null(spec.columns)}", **CONSTRAINTS[name]}
-    # Finding hot keys reads the rows again, which must not mean parsing large files again.
-    linked = parsed = sized(records) if len(FOREIGN_KEYS.get(name, ())) > 1 else records
-    for rule, column, parent in FOREIGN_KEYS.get(name, ()):
-        known = loaded[parent].select(*SPECS[parent].key).toDF(column)
-        linked = flag_known(linked, known, column, rule, "file_name, record_number", keys_from=parsed)
-        rules[rule] = rule
+    links = FOREIGN_KEYS.get(name, ())
+    rules = {
+        "fields_present": f"NOT {any_null(spec.columns)}",
+        **CONSTRAINTS[name],
+        **{link.name: link.name for link in links},
+    }
     reason = all_matches({rule: breaks(condition) for rule, condition in rules.items()})
-    return computed_once(linked, *spec.columns, "file_name", "record_number", "unreadable_fields", reason=reason)
+    origin = ("file_name", "record_number", "unreadable_fields")
+    return computed_once(_with_link_flags(records, links, loaded), *spec.columns, *origin, reason=reason)
+
+
+def _with_link_flags(records: DataFrame, links: Sequence[Relation], loaded: Mapping[str, DataFrame]) -> DataFrame:
+    """Add a boolean for each link, under its name: whether the parent is among the loaded rows."""
+    parents = {name: loaded[parent].select(*key).toDF(*columns) for name, (_, columns), (parent, key) in links}
+    # A large parent means a search for hot keys, and that must not parse the files again.
+    linked = parsed = records if all(map(fits_broadcast, parents.values())) else stored(records)
+    for name, known in parents.items():
+        linked = flag_known(linked, known, known.columns[0], name, "file_name, record_number", keys_from=parsed)
+    return linked
 
 
 def _audit(name: str, loaded: DataFrame, rejected: DataFrame) -> Row:
