@@ -173,7 +173,7 @@ class _Maker:
             ["idle", "x"],
         ]
         if not self.valid:
-            sellers += [["s0", "4", "second copy", "B"], ["", "1", "no id", "A"]]
+            sellers += [["s0", "4", "second copy", "B"], ["", "1", "no id", "A"], sellers[1]]
             translations += [["toys", "second copy"], ["", "no name"], [" ", "blank"]]
         files = [
             ("sellers", self.csv_file(SOURCES["sellers"].columns, sellers[:7])),

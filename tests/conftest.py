@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import CLUSTER_LIKE, settings, table_rows, write_csv_file, write_tables
+from tests.support import CLUSTER_LIKE, table_rows, write_csv_file, write_tables
 from tradeloom.marketplace.snapshot import FEED_SOURCES, SOURCES, TABLE_SOURCES
-from tradeloom.session import create_session
+from tradeloom.session import create_session, temporary_settings
 from tradeloom.shop.calendar import CALENDAR, fiscal_calendar
 from tradeloom.shop.tables import TABLES
 from tradeloom.sources.store import Store
@@ -29,7 +29,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def cluster_like(spark):
     """Take the paths that large data takes: no broadcasts, and no merging of small partitions."""
-    with settings(spark, CLUSTER_LIKE):
+    with temporary_settings(spark, CLUSTER_LIKE):
         yield
 
 

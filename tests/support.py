@@ -3,7 +3,6 @@
 import csv
 import io
 import math
-from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -39,18 +38,6 @@ _ARROW_TYPES = {
 }
 
 
-@contextmanager
-def settings(spark, values):
-    earlier = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.set(key, value)
-
-
 def arrow_table(columns, rows):
     """Rows, as tuples or as dicts that may leave columns out, in the given SQL types."""
     schema = pa.schema(

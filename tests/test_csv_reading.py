@@ -5,12 +5,12 @@ import hashlib
 from decimal import Decimal
 
 import pytest
-from hypothesis import given
-from hypothesis import settings as hypothesis_settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.awkward_data import ODD_TEXT
-from tests.support import csv_text, landed, settings
+from tests.support import csv_text, landed
+from tradeloom.session import temporary_settings
 from tradeloom.sources.csv_source import CsvSource, find_sources, fingerprint, manifest_of
 from tradeloom.sources.landing import csv_records
 from tradeloom.sources.tables import TableSpec
@@ -28,7 +28,7 @@ def parse(spark, *contents):
 
 
 @given(st.lists(FILE, min_size=10, max_size=30))
-@hypothesis_settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
 def test_whatever_python_writes_is_read_back(spark, files):
     contents = [csv_text([["a", "b", "c"], *rows], line_end, quoting) for rows, line_end, quoting in files]
     assert parse(spark, *contents) == [
@@ -73,7 +73,9 @@ def test_files_of_any_size_give_the_same_numbered_records(spark, tmp_path, whole
         records = [dict(zip(header, row)) for row in rows if row]
         expected += [(name, number, *map(record.get, "abc")) for number, record in enumerate(records, 1)]
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"}):
+    with temporary_settings(
+        spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"}
+    ):
         records = CsvSource.at(spark, str(folder), whole_file_bytes).records(["a", "b", "c"])
         assert sorted(map(tuple, records.drop("file_id").collect())) == sorted(expected)
 

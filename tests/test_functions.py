@@ -4,10 +4,11 @@ from decimal import Decimal
 import pytest
 
 from tests.awkward_data import ODD_TEXT
-from tests.support import evaluate, settings
+from tests.support import evaluate
 from tradeloom.functions import dates, parsing, text
 from tradeloom.functions.expressions import literal, ratio, scaled
 from tradeloom.functions.geometry import great_circle_km
+from tradeloom.session import temporary_settings
 
 
 def check(spark, expression, cases, data_type="string"):
@@ -62,7 +63,7 @@ def test_equal_instants_give_equal_wall_times(spark, session_zone):
     unreadable = ["2026-08-01 10:00:00", "2026-08-01 10:00:00+8", "2026-08-01 10:00:00+08:60", "2026-02-30 10:00:00Z"]
     cases = dict.fromkeys(same, datetime(2026, 8, 1, 10)) | dict.fromkeys(unreadable)
     cases["1975-07-01T00:00:00Z"] = datetime(1975, 7, 1, 9)
-    with settings(spark, {"spark.sql.session.timeZone": session_zone}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": session_zone}):
         check(spark, parsing.wall_time("x", "Asia/Taipei"), cases)
 
 

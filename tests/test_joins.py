@@ -1,7 +1,8 @@
 import pytest
 
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows
 from tradeloom.operators.joins import fits_broadcast, flag_known, hot_keys, lookup, sized
+from tradeloom.session import temporary_settings
 
 ROWS = 30_000
 
@@ -28,7 +29,7 @@ def test_hot_and_null_keys_are_spread_over_the_tasks(spark, cluster_like, facts,
             row[1] for row in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
         )
 
-    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         assert largest_task(facts.join(dimension, "key", "left")) > ROWS / 3
         assert largest_task(lookup(facts, dimension, "key", "id", "left")) < ROWS / 8
 
@@ -43,12 +44,12 @@ def test_a_dimension_is_broadcast_only_within_the_threshold(spark, facts, dimens
         return "broadcast" in lookup(facts, dimension, "key", "id")._jdf.queryExecution().analyzed().toString()
 
     assert hinted()
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
         assert not hinted()
 
 
 def test_a_small_summary_of_a_large_table_becomes_broadcastable(spark):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50000"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50000"}):
         summary = spark.range(1_000_000).selectExpr("mod(id, 7) AS key").distinct()
         assert not fits_broadcast(summary)
         assert fits_broadcast(sized(summary))

@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from tests.awkward_data import ODD_TEXT
-from tests.support import frame, read_csv_folder, settings
+from tests.support import frame, read_csv_folder
 from tradeloom.operators.concurrency import for_each
 from tradeloom.operators.upsert import KeyedTable
+from tradeloom.session import temporary_settings
 from tradeloom.sources.exports import Export, read_csv_export
 from tradeloom.sources.store import METADATA_TABLE, LayerNotReady
 from tradeloom.sources.tables import TableSpec
@@ -105,8 +106,8 @@ def test_an_export_is_replaced_only_by_a_complete_one(spark, tmp_path):
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    with temporary_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with temporary_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             kept = pinned(spark.range(5))
             assert kept.count() == 5 and list(tmp_path.glob("*/rdd-*/part-*"))
             assert all(tmp_path in Path(file.removeprefix("file:")).parents for file in stored(kept).inputFiles())

@@ -7,8 +7,9 @@ from itertools import accumulate
 import pandas as pd
 import pytest
 
-from tests.support import frame, settings
+from tests.support import frame
 from tradeloom.operators.ranking import Tiling, leaderboard, medians, top_ranks, with_position, with_tiles
+from tradeloom.session import temporary_settings
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -63,13 +64,13 @@ def test_the_leaderboard_does_not_depend_on_the_slices(spark, slices):
             (*row, len(members), len(levels), sum(points), position, so_far, levels.index(row[2]) + 1)
             for position, (row, so_far) in enumerate(zip(members, accumulate(points)), 1)
         ]
-    with settings(spark, {"spark.sql.shuffle.partitions": str(slices)}):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(slices)}):
         assert sorted(leaderboard(frame(spark, COLUMNS, rows), ["team"], "points", "id").collect()) == sorted(expected)
 
 
 def test_a_hot_group_is_ranked_by_many_tasks(spark):
     rows = spark.range(30_000).selectExpr("'everyone' AS team", "id", "1L AS points")
-    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         sizes = leaderboard(rows, ["team"], "points", "id").selectExpr("spark_partition_id() AS task", "position")
         assert max(row[1] for row in sizes.groupBy("task").agg({"position": "count"}).collect()) < 30_000 / 4
 

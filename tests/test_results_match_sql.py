@@ -4,8 +4,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import CLUSTER_LIKE, SQL, assert_matches_sql, assert_same_rows, settings
+from tests.support import CLUSTER_LIKE, SQL, assert_matches_sql, assert_same_rows
 from tradeloom.cli import QUERIES
+from tradeloom.session import temporary_settings
 
 # Queries with one freely chosen column: the statement for the rest, and that column.
 PARTLY_STATED = {
@@ -38,7 +39,7 @@ def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
     cluster = spark.newSession()
     inputs = {"sample": (spark, sample_dir), "awkward": (cluster, awkward_dir), "empty": (spark, empty_dir)}
     selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
-    with settings(cluster, CLUSTER_LIKE), ThreadPoolExecutor(4) as pool:
+    with temporary_settings(cluster, CLUSTER_LIKE), ThreadPoolExecutor(4) as pool:
         yield {
             (tables, name): pool.submit(compare, inputs[tables][0], name, inputs[tables][1])
             for tables, name in selected

@@ -16,7 +16,7 @@ from tradeloom.shop.tables import TABLES
 from tradeloom.sources.landing import LANDING_FILES
 from tradeloom.sources.store import Build
 from tradeloom.streaming.customer_totals import CUSTOMER_TOTALS, start_customer_totals
-from tradeloom.streaming.daily_sales import DAILY_SALES, start_daily_sales
+from tradeloom.streaming.daily_sales import DAILY_SALES, STATE_PARTITIONS, start_daily_sales
 from tradeloom.streaming.order_versions import start_order_upsert
 from tradeloom.streaming.runner import Pace
 
@@ -67,6 +67,8 @@ def test_daily_sales_count_late_rows_once_across_crashes(store, tmp_path, crash)
         (late, 2, 1, 10, 9, 5, 0, 0),
         (ads_only, 0, 0, 0, 0, 0, 3, 7),
     ]
+    assert len(list(Path(store.root.path).glob("streams/*/state/0/[0-9]*"))) == STATE_PARTITIONS
+    assert store.spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_items_count_once_whether_they_come_before_or_after_their_order(spark, store, tmp_path, crash):

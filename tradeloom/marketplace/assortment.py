@@ -1,52 +1,29 @@
-"""Which products and sellers carry each category, and which products show promise."""
+"""Which products and sellers carry each category."""
 
 from pyspark.sql import DataFrame
 
-from tradeloom.functions.expressions import money, money_sum, ratio, scaled
-from tradeloom.marketplace import facts
+from tradeloom.functions.expressions import money_sum, ratio
 from tradeloom.marketplace.marts import category_id
 from tradeloom.marketplace.snapshot import DELIVERED, Snapshot
-from tradeloom.operators.frames import aggregate, attach_row, project, to_rows
+from tradeloom.operators.frames import aggregate, project, to_rows
 from tradeloom.operators.joins import lookup
 from tradeloom.operators.ranking import leaderboard
-from tradeloom.sources.workspace import pinned
 
-GMV = "merchandise_gmv_brl"
 
-# What each signal, scaled from 0 to 1, adds to the historical opportunity score.
-OPPORTUNITY_WEIGHTS = {
-    "sales": 0.20,
-    "reach": 0.15,
-    "satisfaction": 0.20,
-    "scarcity": 0.10,
-    "cheap_shipping": 0.10,
-    "standing": 0.10,
-    "momentum": 0.15,
-}
-
-# A product's mean score is pulled towards the overall mean as if by this many further reviews.
-PRIOR_REVIEWS = 5
+def product_categories(products: DataFrame) -> DataFrame:
+    """Each product's `category_id`."""
+    return project(products, "product_id", category_id=category_id("product_category_name"))
 
 
 def concentration(snapshot: Snapshot) -> DataFrame:
     """How much of each category's delivered sales its leading products and sellers hold."""
-    items = snapshot["order_items"]
-    delivered = lookup(items, snapshot["orders"].where(DELIVERED).select("order_id"), "order_id", "order_item_id")
-    offers = aggregate(delivered, "product_id", "seller_id", sales="sum(price)")
-    offers = lookup(offers, _categories(snapshot), "product_id", "seller_id", keys_from=items)
-    roles = [("'product'", "product_id"), ("'seller'", "seller_id")]
-    group = ["category_id", "dimension"]
-    members = aggregate(
-        to_rows(
-            offers, ("dimension", "member_id"), roles, "category_id", "sales"
-        ), *group, "member_id", sales=money_sum("sales")
-    )
 
     def leading_share(count: int) -> str:
         return ratio(f"sum(sales) FILTER (WHERE position <= {count} AND group_total > 0)", "sum(sales)")
 
+    group = ["category_id", "dimension"]
     return aggregate(
-        leaderboard(members, group, "sales", "member_id"),
+        leaderboard(_member_sales(snapshot), group, "sales", "member_id"),
         *group,
         members="count(*)",
         merchandise_gmv_brl=money_sum("sales"),
@@ -57,118 +34,12 @@ def concentration(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def historical_opportunity(snapshot: Snapshot, period_days: int = 180) -> DataFrame:
-    """Score each product from 0 to 100 on what its delivered orders show.
-
-    A product scores high if it sold much and to many, pleases its buyers, has few sellers, ships
-    cheaply, leads its category, and grew faster than its category from the second last period of
-    `period_days` to the last. The score describes this history and says nothing about today's
-    market. A product without delivered sales has no score: nothing was observed, which doesn't mean
-    that nobody wants it.
-    """
-    catalog = _categories(snapshot)
-    sold = pinned(_product_history(snapshot, period_days).join(catalog, "product_id"))
-    overall = aggregate(
-        sold,
-        top_sales=f"max({GMV})",
-        top_buyers="max(buyers)",
-        usual_score=f"coalesce({ratio('sum(review_score_sum)', 'sum(reviews)')}, 3D)",
-    )
-    trends = aggregate(sold, "category_id", category_growth=_growth("sum(recent_units)", "sum(earlier_units)"))
-    ranked = leaderboard(sold, ["category_id"], GMV, "product_id")
-    evidence = project(
-        attach_row(lookup(ranked, trends, "category_id", "product_id", keys_from=sold), overall),
-        "*",
-        freight_ratio=ratio("freight_value_brl", GMV),
-        growth=_growth("recent_units", "earlier_units"),
-    )
-    steadied_score = f"(review_score_sum + {PRIOR_REVIEWS} * usual_score) / (reviews + {PRIOR_REVIEWS})"
-    signals = {
-        "sales": scaled(f"log1p(greatest({GMV}, 0))", "0", "log1p(greatest(top_sales, 0))"),
-        "reach": scaled("log1p(buyers)", "0", "log1p(top_buyers)"),
-        "satisfaction": scaled(steadied_score, "1", "5"),
-        "scarcity": "1 / sellers",
-        "cheap_shipping": "1 - coalesce(freight_ratio, 1)",
-        "standing": "1 - (dense_rank - 1) / group_ranks",
-        "momentum": "0.5 + (growth - category_growth) / 2",
-    }
-    score = " + ".join(
-        f"{weight} * greatest(0, least(1, {signals[name]}))" for name, weight in OPPORTUNITY_WEIGHTS.items()
-    )
-    counts = ("orders", "buyers", "sellers", "reviews")
-    scored = project(
-        evidence,
-        "product_id",
-        GMV,
-        *counts,
-        average_review_score=ratio("review_score_sum", "reviews"),
-        review_coverage=ratio("reviewed_orders", "orders"),
-        freight_ratio="freight_ratio",
-        category_rank="dense_rank",
-        growth="growth",
-        category_growth="category_growth",
-        opportunity_score=f"100 * ({score})",
-    )
-    return catalog.join(scored, "product_id", "left").selectExpr(
-        "product_id",
-        "category_id",
-        "orders IS NOT NULL AS sales_observed",
-        f"{money(GMV)} AS {GMV}",
-        *(f"coalesce({count}, 0) AS {count}" for count in counts),
-        f"* EXCEPT (product_id, category_id, {GMV}, {', '.join(counts)})",
-    )
-
-
-def _categories(snapshot: Snapshot) -> DataFrame:
-    return project(snapshot["products"], "product_id", category_id=category_id("product_category_name"))
-
-
-def _growth(recent: str, earlier: str) -> str:
-    """From -1 (sales stopped) to 1 (sales began). Unlike a growth rate it is defined for new products."""
-    return f"coalesce({ratio(f'{recent} - {earlier}', f'{recent} + {earlier}')}, 0D)"
-
-
-def _product_history(snapshot: Snapshot, period_days: int) -> DataFrame:
-    """One row per product with delivered sales. A review counts once for every product in its order."""
-    delivered = snapshot["orders"].where(DELIVERED)
-    last_day = aggregate(delivered, last_day="date(max(order_purchase_timestamp))")
-    dated = project(
-        attach_row(delivered, last_day),
-        "order_id",
-        "customer_id",
-        periods_ago=f"datediff(last_day, date(order_purchase_timestamp)) DIV {period_days}",
-    )
-    orders = facts.with_person(dated, snapshot["customers"]).drop("customer_id")
-    orders = orders.join(facts.review_totals(snapshot["reviews"]), "order_id", "left")
-    items = lookup(snapshot["order_items"], orders, "order_id", "order_item_id")
-    order_columns = ("order_id", "customer_unique_id", "periods_ago", "review_count", "review_score_sum")
-    lines = pinned(
-        aggregate(
-            items,
-            "product_id",
-            "seller_id",
-            *order_columns,
-            units="count(*)",
-            sales="sum(price)",
-            freight="sum(freight_value)",
-        )
-    )
-    by_seller = aggregate(
-        lines,
-        "product_id",
-        sellers="count(DISTINCT seller_id)",
-        merchandise_gmv_brl=money_sum("sales"),
-        freight_value_brl=money_sum("freight"),
-        recent_units="sum(if(periods_ago = 0, units, 0))",
-        earlier_units="sum(if(periods_ago = 1, units, 0))",
-    )
-    by_order = aggregate(
-        lines.select("product_id", *order_columns).distinct(),
-        "product_id",
-        orders="count(*)",
-        buyers="count(DISTINCT customer_unique_id)",
-        reviewed_orders="count(review_count)",
-        reviews="coalesce(sum(review_count), 0)",
-        review_score_sum="coalesce(sum(review_score_sum), 0)",
-    )
-    return by_seller.join(by_order, "product_id")
+def _member_sales(snapshot: Snapshot) -> DataFrame:
+    """The delivered sales of each product, and of each seller within each category."""
+    items = snapshot["order_items"]
+    delivered = lookup(items, snapshot["orders"].where(DELIVERED).select("order_id"), "order_id", "order_item_id")
+    offers = aggregate(delivered, "product_id", "seller_id", sales="sum(price)")
+    offers = lookup(offers, product_categories(snapshot["products"]), "product_id", "seller_id", keys_from=items)
+    roles = [("'product'", "product_id"), ("'seller'", "seller_id")]
+    members = to_rows(offers, ("dimension", "member_id"), roles, "category_id", "sales")
+    return aggregate(members, "category_id", "dimension", "member_id", sales=money_sum("sales"))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from tradeloom.functions.dates import date_key
-from tradeloom.functions.expressions import literal, money
+from tradeloom.functions.expressions import literal
 from tradeloom.marketplace.snapshot import CURRENCY, Snapshot, lineage_of
-from tradeloom.operators.frames import aggregate, count_by_key, project
+from tradeloom.operators.frames import aggregate, count_by_key
 from tradeloom.operators.joins import lookup
 
 LOW_RATING = "review_score <= 2"
@@ -114,29 +114,3 @@ def review_totals(review_fact: DataFrame) -> DataFrame:
         review_score_sum="sum(review_score)",
         low_ratings=f"count_if({LOW_RATING})",
     )
-
-
-def order_level(
-    order_fact: DataFrame, item_fact: DataFrame, payment_fact: DataFrame, review_fact: DataFrame
-) -> DataFrame:
-    """One row per order with the totals of its items, payments and reviews.
-
-    Joining the three facts directly would count an item once per payment and review. So each is
-    reduced to one row per order first, which also leaves no hot key for the joins.
-    """
-    joined = order_fact
-    for totals in (item_totals(item_fact), payment_totals(payment_fact), review_totals(review_fact)):
-        joined = joined.join(totals, "order_id", "left")
-    return project(
-        joined,
-        "order_id",
-        "customer_unique_id",
-        "order_status",
-        "purchase_timestamp",
-        units_sold="coalesce(units_sold, 0)",
-        merchandise_gmv_brl=money("merchandise_gmv_brl"),
-        freight_value_brl=money("freight_value_brl"),
-        paid_value_brl=money("paid_value_brl"),
-        review_count="coalesce(review_count, 0)",
-        review_score_sum="coalesce(review_score_sum, 0)",
-    )

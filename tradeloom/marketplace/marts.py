@@ -5,13 +5,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from tradeloom.functions.dates import month_key, month_start
-from tradeloom.functions.expressions import literal, money_sum, ratio, whole_sum
+from tradeloom.functions.expressions import literal, money, money_sum, ratio, whole_sum
 from tradeloom.marketplace import customers, facts
 from tradeloom.marketplace.snapshot import CANCELED, CURRENCY, DELIVERED
 from tradeloom.marketplace.warehouse import Warehouse
 from tradeloom.operators.frames import aggregate, project
 from tradeloom.operators.joins import lookup
-from tradeloom.sources.tables import Tables
+from tradeloom.sources.tables import Tables, once
 
 Marts = Mapping[str, DataFrame]
 
@@ -47,29 +47,57 @@ _ORDER_SUMS = {
 _AOV = ratio("merchandise_gmv_brl", "orders")
 
 
-def mart_tables(warehouse: Warehouse, keep: Callable[[str, DataFrame], DataFrame] | None = None) -> Marts:
-    """The marts and the `order_level` table that three of them start from, each defined on first use.
+def order_level(warehouse: Warehouse) -> DataFrame:
+    """One row per order with the totals of its items, payments and reviews.
 
-    A job that needs several passes `keep`, which saves a table and returns the saved copy. Tables
-    that depend on it then read that copy.
+    Joining the three facts directly would count an item once per payment and review. So each is
+    reduced to one row per order first, which also leaves no hot key for the joins. Spark leaves out
+    the facts whose totals a query doesn't use.
     """
-    definitions = {
-        "order_level": lambda: facts.order_level(*(warehouse[name] for name in FACTS)),
-        OVERVIEW: lambda: business_overview(tables["order_level"]),
-        MONTHLY: lambda: monthly_performance(tables["order_level"]),
-        RFM: lambda: customers.rfm(tables["order_level"]),
-        SEGMENTS: lambda: customers.segments(tables[RFM]),
-        CATEGORY: lambda: category_performance(warehouse),
-    }
-    kept = {name: lambda name=name: keep(name, definitions[name]()) for name in definitions}
-    tables = Tables(kept if keep else definitions)
-    return tables
-
-
-def business_overview(order_level: DataFrame) -> DataFrame:
-    """The all-time headline figures in one row."""
+    joined = (
+        warehouse["fact_orders"]
+        .join(facts.item_totals(warehouse["fact_order_items"]), "order_id", "left")
+        .join(facts.payment_totals(warehouse["fact_payments"]), "order_id", "left")
+        .join(facts.review_totals(warehouse["fact_reviews"]), "order_id", "left")
+    )
+    return project(
+        joined,
+        "order_id",
+        "customer_unique_id",
+        "order_status",
+        "purchase_timestamp",
+        units_sold="coalesce(units_sold, 0)",
+        merchandise_gmv_brl=money("merchandise_gmv_brl"),
+        freight_value_brl=money("freight_value_brl"),
+        paid_value_brl=money("paid_value_brl"),
+        review_count="coalesce(review_count, 0)",
+        review_score_sum="coalesce(review_score_sum, 0)",
+    )
+
+
+def mart_tables(warehouse: Warehouse, keep: Callable[[str, DataFrame], DataFrame] = lambda _, frame: frame) -> Marts:
+    """The marts, each defined on first use.
+
+    A job that needs several passes `keep`, which saves a named table and returns the saved copy. It
+    gets each mart, and the `order_level` that three of them start from.
+    """
+    orders = once(lambda: keep("order_level", order_level(warehouse).drop("order_id")))
+    rfm = once(lambda: keep(RFM, customers.rfm(orders())))
+    return Tables(
+        {
+            OVERVIEW: lambda: keep(OVERVIEW, business_overview(orders())),
+            MONTHLY: lambda: keep(MONTHLY, monthly_performance(orders())),
+            RFM: rfm,
+            SEGMENTS: lambda: keep(SEGMENTS, customers.segments(rfm())),
+            CATEGORY: lambda: keep(CATEGORY, category_performance(warehouse)),
+        }
+    )
+
+
+def business_overview(orders: DataFrame) -> DataFrame:
+    """The all-time headline figures of `order_level`, in one row."""
     persons = aggregate(
-        order_level,
+        orders,
         "customer_unique_id",
         **_ORDER_SUMS,
         last_purchase=f"max(purchase_timestamp) FILTER (WHERE {DELIVERED})",
@@ -92,10 +120,10 @@ def business_overview(order_level: DataFrame) -> DataFrame:
     )
 
 
-def monthly_performance(order_level: DataFrame) -> DataFrame:
+def monthly_performance(orders: DataFrame) -> DataFrame:
     """Orders, sales, payments, freight, reviews and cancellations by purchase month."""
     months = aggregate(
-        order_level,
+        orders,
         f"{month_start('purchase_timestamp')} AS month",
         **_ORDER_SUMS,
         purchasing_customers=f"count(DISTINCT if({DELIVERED}, customer_unique_id, NULL))",
@@ -121,11 +149,8 @@ def category_performance(warehouse: Warehouse) -> DataFrame:
     figures and order counts don't add up across categories.
     """
     products = project(warehouse["dim_product"], "*", category_id=category_id("category_pt"))
-    items = lookup(
-        warehouse["fact_order_items"], products.select(
-            "product_id", "category_id"
-        ), "product_id", "order_id, order_item_id"
-    )
+    categories = products.select("product_id", "category_id")
+    items = lookup(warehouse["fact_order_items"], categories, "product_id", "order_id, order_item_id")
     baskets = (
         facts.item_totals(items, "category_id")
         .join(warehouse["fact_orders"].where(DELIVERED), "order_id", "left_semi")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tradeloom.functions.expressions import literal, whole_sum
+from tradeloom.functions.expressions import literal, one_of
 from tradeloom.functions.parsing import postal_prefix
 from tradeloom.marketplace.snapshot import SOURCES, Snapshot, declared_columns
 from tradeloom.marketplace.validation import FOREIGN_KEYS
@@ -52,10 +52,18 @@ def keys(snapshot: Snapshot) -> DataFrame:
     return profiling.key_profile(snapshot, CANDIDATE_KEYS).drop("row_count", "complete_duplicate_rows")
 
 
-def repeated_rows(snapshot: Snapshot) -> DataFrame:
-    """For each source, the rows that equal another row in all columns."""
-    whole_rows = profiling.key_profile(snapshot, [(name, tuple(spec.columns)) for name, spec in SOURCES.items()])
-    return whole_rows.selectExpr("source_name", "row_count", "duplicate_excess", "duplicate_rows")
+def repeated_rows(snapshot: Snapshot, key_profile: DataFrame) -> DataFrame:
+    """For each source, the rows that equal another row in all columns.
+
+    Whole rows are costly to shuffle, and mostly needn't be: the result of `keys` settles the matter
+    if a candidate never repeats, or is the whole row.
+    """
+    whole_rows = {name: tuple(spec.columns) for name, spec in SOURCES.items()}
+    settling = key_profile.where(f"duplicate_excess = 0 OR {one_of('key_columns', map(','.join, whole_rows.values()))}")
+    settled = {row.source_name for row in settling.collect()}
+    unsettled = [(name, row) for name, row in whole_rows.items() if name not in settled]
+    parts = [settling, profiling.key_profile(snapshot, unsettled)] if unsettled else [settling]
+    return union_all(part.select("source_name", "duplicate_excess", "duplicate_rows") for part in parts).distinct()
 
 
 def relations(snapshot: Snapshot) -> DataFrame:
@@ -109,8 +117,12 @@ def fingerprints(snapshot: Snapshot) -> DataFrame:
 
 def summary(column_profile: DataFrame, key_profile: DataFrame, repeats: DataFrame) -> DataFrame:
     """One row per source, from the results of `columns`, `keys` and `repeated_rows`."""
-    shape = aggregate(column_profile, "source_name", column_count="int(count(*))", null_cells=whole_sum("missing"))
-    unique = aggregate(key_profile, "source_name", unique_keys="int(count_if(unique_non_null))")
-    return (repeats.join(shape, "source_name").join(unique, "source_name")).selectExpr(
-        "source_name", "row_count", "column_count", "null_cells", "duplicate_excess", "duplicate_rows", "unique_keys"
+    shape = aggregate(
+        column_profile,
+        "source_name",
+        row_count="max(row_count)",
+        column_count="int(count(*))",
+        null_cells="sum(missing)",
     )
+    unique = aggregate(key_profile, "source_name", unique_keys="int(count_if(unique_non_null))")
+    return shape.join(repeats, "source_name").join(unique, "source_name")

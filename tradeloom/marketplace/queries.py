@@ -10,6 +10,7 @@ from tradeloom.marketplace import (
     geography,
     marts,
     measures,
+    opportunity,
     profiles,
     validation,
 )
@@ -165,7 +166,7 @@ def fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's item, payment and review totals, with nothing counted twice."""
-    return _marts(spark, data_dir)["order_level"]
+    return marts.order_level(_warehouse(spark, data_dir))
 
 
 def mart_business_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,7 +257,7 @@ def cohort_second_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rfm_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quintile thresholds of recency and monetary value."""
-    return customers.approx_cutpoints(_marts(spark, data_dir)["order_level"])
+    return customers.approx_cutpoints(order_level(spark, data_dir))
 
 
 def category_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +267,7 @@ def category_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def historical_opportunity_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's sales, reviews, sellers, freight, rank and growth, and a score made of them."""
-    return assortment.historical_opportunity(read_snapshot(spark, data_dir))
+    return opportunity.historical_opportunity(read_snapshot(spark, data_dir))
 
 
 def _next_snapshot(spark: SparkSession, data_dir: str) -> Snapshot:

@@ -1,7 +1,7 @@
 """The gate that the marts must pass.
 
-Expected values come straight from the facts. They share no code with the marts, so that a mistake
-in one doesn't hide in the other.
+Expected values come straight from the facts. They are added up along other paths than the marts, so
+that a mistake in one doesn't hide in the other.
 """
 
 from collections.abc import Mapping
@@ -17,6 +17,8 @@ from tradeloom.marketplace.warehouse import Warehouse
 from tradeloom.operators.checks import Verdict, balance, count_broken, judge, key_violations, status, tally, violations
 from tradeloom.operators.frames import aggregate, project, union_all
 from tradeloom.operators.joins import lookup
+from tradeloom.sources.tables import once
+from tradeloom.sources.workspace import pinned
 
 _ADDITIVE = (
     "total_placed_orders",
@@ -63,18 +65,19 @@ def reconciliation_gate(warehouse: Warehouse, marts: Marts) -> Verdict:
 
     The report `totals` sets each mart beside the facts; `keys`, `recounts` and `rules` count violations.
     """
+    buyers = once(lambda: pinned(_buyers(warehouse)))
+    sold = once(lambda: pinned(_sold_products(warehouse)))
     reports = {
-        "totals": lambda: check_totals(warehouse, marts),
+        "totals": lambda: _check_totals(warehouse, marts, sold=sold(), buyers=buyers()),
+        "recounts": lambda: _check_recounts(warehouse, marts, buyers=buyers(), sold=sold()),
         "keys": lambda: key_violations(marts, {**KEYS, definitions.TABLE: definitions.KEY}),
-        "recounts": lambda: check_recounts(warehouse, marts),
-        "rules": lambda: check_rules(warehouse, marts),
+        "rules": lambda: union_all(violations(name, marts[name], rules) for name, rules in _rules(warehouse).items()),
     }
     return judge(warehouse["fact_orders"].sparkSession, "mart reconciliation", reports)
 
 
-def check_totals(warehouse: Warehouse, marts: Marts) -> DataFrame:
+def _check_totals(warehouse: Warehouse, marts: Marts, buyers: DataFrame, sold: DataFrame) -> DataFrame:
     """Compare each mart's totals with those of the facts."""
-    orders = warehouse["fact_orders"]
 
     def expected(frame: DataFrame, **measures: str) -> DataFrame:
         checks = {
@@ -87,18 +90,13 @@ def check_totals(warehouse: Warehouse, marts: Marts) -> DataFrame:
 
     tallies = [
         expected(
-            orders,
+            warehouse["fact_orders"],
             total_placed_orders="count(*)",
             orders=f"count_if({DELIVERED})",
             canceled_orders=f"count_if({CANCELED})",
         ),
-        expected(_buyers(orders), purchasing_customers="count(*)", repeat_customers="count_if(purchases > 1)"),
-        expected(
-            _delivered(warehouse, "fact_order_items", "order_item_id"),
-            merchandise_gmv_brl="sum(price_brl)",
-            freight_value_brl="sum(freight_value_brl)",
-            units_sold="count(*)",
-        ),
+        expected(buyers, purchasing_customers="count(*)", repeat_customers="count_if(purchases > 1)"),
+        expected(sold, merchandise_gmv_brl="sum(price)", freight_value_brl="sum(freight)", units_sold="sum(units)"),
         expected(_delivered(warehouse, "fact_payments", "payment_sequential"), paid_value_brl="sum(payment_value_brl)"),
         expected(_delivered(warehouse, "fact_reviews", "source_review_id"), average_review_score="avg(review_score)"),
         *(
@@ -116,31 +114,22 @@ def check_totals(warehouse: Warehouse, marts: Marts) -> DataFrame:
     )
 
 
-def check_recounts(warehouse: Warehouse, marts: Marts) -> DataFrame:
+def _check_recounts(warehouse: Warehouse, marts: Marts, buyers: DataFrame, sold: DataFrame) -> DataFrame:
     """Recount every buyer's orders and last purchase, and the months and categories that should have a row."""
-    orders = warehouse["fact_orders"]
-    buyers = marts[RFM].join(_buyers(orders), "customer_unique_id", "full")
-    sold = _delivered(warehouse, "fact_order_items", "order_item_id").select("product_id").distinct()
+    agrees = count_broken({"recount": "frequency = purchases AND last_purchase_date = last_day"})
     categories = warehouse["dim_product"].join(sold, "product_id").selectExpr(category_id("category_pt")).distinct()
-    months = orders.selectExpr(month_start("purchase_timestamp")).distinct()
+    months = warehouse["fact_orders"].selectExpr(month_start("purchase_timestamp")).distinct()
     return union_all(
         [
-            violations(
-                RFM, buyers, count_broken({"recount": "frequency = purchases AND last_purchase_date = last_day"})
-            ),
+            violations(RFM, marts[RFM].join(buyers, "customer_unique_id", "full"), agrees),
             _row_count_gap(MONTHLY, marts[MONTHLY], months),
             _row_count_gap(CATEGORY, marts[CATEGORY], categories),
         ]
     )
 
 
-def check_rules(warehouse: Warehouse, marts: Marts) -> DataFrame:
-    """Count rates and scores that are out of range, shares that don't sum to 1, and missing definitions."""
-    return union_all(violations(name, marts[name], counts) for name, counts in _rules(warehouse).items())
-
-
 def _rules(warehouse: Warehouse) -> dict[str, Mapping[str, str]]:
-    """Aggregates of violations, by table."""
+    """By table, the aggregates that count values out of range, shares that don't sum to 1, and missing definitions."""
     # The warehouse gate vouches for the scores themselves; a mean must lie among them.
     low, high = aggregate(warehouse["fact_reviews"], low="min(review_score)", high="max(review_score)").first()
 
@@ -170,10 +159,14 @@ def _rules(warehouse: Warehouse) -> dict[str, Mapping[str, str]]:
     }
 
 
-def _buyers(orders: DataFrame) -> DataFrame:
-    return aggregate(
-        orders.where(DELIVERED), "customer_unique_id", purchases="count(*)", last_day="max(date(purchase_timestamp))"
-    )
+def _buyers(warehouse: Warehouse) -> DataFrame:
+    delivered = warehouse["fact_orders"].where(DELIVERED)
+    return aggregate(delivered, "customer_unique_id", purchases="count(*)", last_day="max(date(purchase_timestamp))")
+
+
+def _sold_products(warehouse: Warehouse) -> DataFrame:
+    items = _delivered(warehouse, "fact_order_items", "order_item_id")
+    return aggregate(items, "product_id", units="count(*)", price="sum(price_brl)", freight="sum(freight_value_brl)")
 
 
 def _delivered(warehouse: Warehouse, fact: str, row_id: str) -> DataFrame:

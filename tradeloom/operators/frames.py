@@ -1,7 +1,7 @@
 """Short forms for shaping DataFrames with named SQL expressions."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +30,9 @@ def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     )
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same columns."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of the frames, with columns matched by name. With `fill_missing`, absent columns are null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=fill_missing), frames)
 
 
 def count_by_key(key: str, /, **frames: DataFrame) -> DataFrame:

@@ -15,8 +15,11 @@ BLANK = "(blank)"
 # The values that a report's slicers keep, by dimension.
 Selection = Mapping[str, Collection[object]]
 
+# Named sets of dimensions, each a level of subtotals.
+Levels = Mapping[str, Sequence[str]]
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class MeasureGroup:
     """Aggregates over the same rows.
 
@@ -59,7 +62,7 @@ class Model:
         measures: Sequence[str],
         by: Sequence[str] = (),
         selection: Selection | None = None,
-        levels: Mapping[str, Sequence[str]] | None = None,
+        levels: Levels | None = None,
     ) -> DataFrame:
         """One row of `measures` for each value of `by` that the first measure's rows hold.
 
@@ -68,28 +71,18 @@ class Model:
         counts and sums are 0 and its ratios and means are null.
         """
         selection = selection or {}
-        unknown = (set(measures) - set(self.measures)) | ({*by, *selection} - self.dimensions)
-        if unknown:
+        group_of = {name: group for group in self.groups for name in group.measures}
+        if unknown := (set(measures) - set(group_of)) | ({*by, *selection} - self.dimensions):
             raise ValueError(f"unknown measures or dimensions: {', '.join(sorted(unknown))}")
-        asked = [(group, [name for name in measures if name in group.measures]) for group in self.groups]
-        (leading, names), *others = sorted((pair for pair in asked if pair[1]), key=lambda p: measures.index(p[1][0]))
-        if ignored := set(by) - set(leading.dimensions):
+        if ignored := set(by) - set(group_of[measures[0]].dimensions):
             raise ValueError(f"{measures[0]} can't come first, as it ignores {', '.join(sorted(ignored))}")
 
-        rolled_up = [name for name in by if any(name not in kept for kept in (levels or {}).values())]
-        result = _evaluate_group(leading, names, by, selection, levels, rolled_up)
-        for group, names in others:
-            result = _beside(result, _evaluate_group(group, names, by, selection, levels, rolled_up), names)
-        if not levels:
-            return result.selectExpr(*by, *measures)
-
-        level = first_match(
-            {label: all_of(f"_all_{name} = {name not in kept}" for name in rolled_up) for label, kept in levels.items()}
-        )
-        shown = [
-            f"if(_all_{name}, {literal(ALL)}, string({name})) AS {name}" if name in rolled_up else name for name in by
-        ]
-        return result.selectExpr(f"{level} AS level", *shown, *measures)
+        result = None
+        for group in dict.fromkeys(group_of[name] for name in measures):
+            names = [name for name in measures if group_of[name] is group]
+            figures = _evaluate_group(group, names, by, selection, levels or {})
+            result = figures if result is None else _beside(result, figures, names)
+        return result.selectExpr(*(_level_labels(by, levels) if levels else by), *measures)
 
     def chart_data(self, charts: Mapping[str, Chart], selection: Selection | None = None) -> DataFrame:
         """The points of several charts: `chart`, the `label` on its axis, `measure` and `value`."""
@@ -113,13 +106,21 @@ def with_prior_month(monthly: DataFrame, by: Sequence[str], value: str, name: st
     return project(monthly, "*", **{name: f"if({adjacent}, lag({value}) OVER {in_time}, NULL)"})
 
 
+def _rolled_up(by: Sequence[str], levels: Levels) -> list[str]:
+    """The dimensions that some level leaves out."""
+    return [name for name in by if any(name not in kept for kept in levels.values())]
+
+
+def _level_labels(by: Sequence[str], levels: Levels) -> list[str]:
+    """SQL for `level`, and for each dimension with `(all)` in its subtotals."""
+    rolled_up = _rolled_up(by, levels)
+    marks = {label: all_of(f"_all_{name} = {name not in kept}" for name in rolled_up) for label, kept in levels.items()}
+    shown = {name: f"if(_all_{name}, {literal(ALL)}, string({name})) AS {name}" for name in rolled_up}
+    return [f"{first_match(marks)} AS level", *(shown.get(name, name) for name in by)]
+
+
 def _evaluate_group(
-    group: MeasureGroup,
-    names: Sequence[str],
-    by: Sequence[str],
-    selection: Selection,
-    levels: Mapping[str, Sequence[str]] | None,
-    rolled_up: Sequence[str],
+    group: MeasureGroup, names: Sequence[str], by: Sequence[str], selection: Selection, levels: Levels
 ) -> DataFrame:
     """A group's measures, by those dimensions that reach it. `_all_<dimension>` marks subtotals."""
     keys = [name for name in by if name in group.dimensions]
@@ -128,7 +129,7 @@ def _evaluate_group(
     measures = {name: group.measures[name] for name in names}
     entity = [group.per] if group.per else []
     first_pass = {"occurrences": "count(*)"} if group.per else measures
-    flags = {f"_all_{name}": f"grouping({name}) = 1" for name in rolled_up if name in keys}
+    flags = {f"_all_{name}": f"grouping({name}) = 1" for name in _rolled_up(keys, levels)}
     if flags:
         sets = dict.fromkeys(tuple(name for name in keys if name in kept) for kept in levels.values())
         grouped = rows.groupingSets([[*kept, *entity] for kept in sets], *keys, *entity)

@@ -29,7 +29,7 @@ class KeyedTable:
         key = list(self.spec.key)
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else rows.join(keys.select(*key), key, "left_semi")
+            return rows if keys is None else rows.join(keys.select(*key).distinct(), key, "left_semi")
 
         base, *changes = (store.load(replace(table, paths=[path])) for path in table.paths)
         current = wanted(base)

@@ -111,12 +111,15 @@ def _write_marts(build: Build, warehouse: Layer) -> dict[str, DataFrame]:
     spark = build.store.spark
 
     def keep(name: str, frame: DataFrame) -> DataFrame:
-        return build.write(name, build.stamped(frame)) if name in KEYS else stored(frame.drop("order_id"))
+        return build.write(name, build.stamped(frame)) if name in KEYS else stored(frame)
 
     tables = marts.mart_tables(warehouse.tables, keep)
-    return for_each(
-        spark, KEYS, lambda name: tables[name] if name in tables else keep(name, definitions.metric_definitions(spark))
+    written, dictionary = together(
+        spark,
+        lambda: for_each(spark, tables, tables.get),
+        lambda: keep(definitions.TABLE, definitions.metric_definitions(spark)),
     )
+    return {**written, definitions.TABLE: dictionary}
 
 
 def _totals(name: str, table: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from tradeloom.sources.store import Store
 PROFILES = {
     "column_profile": profiles.columns,
     "key_profile": profiles.keys,
-    "repeated_rows": profiles.repeated_rows,
     "relation_profile": profiles.relations,
     "time_profile": profiles.times,
     "cardinality_profile": profiles.cardinalities,
@@ -23,7 +22,7 @@ def profile_sources(reports: Store, snapshot: Snapshot) -> Outcome:
     """Publish all profiles together; the sources are only read. The report has one row per source."""
     with reports.begin("source profile") as build:
         written = for_each(reports.spark, PROFILES, lambda name: build.write(name, PROFILES[name](snapshot)))
-        summary = profiles.summary(written["column_profile"], written["key_profile"], written["repeated_rows"])
-        summary = build.write(SUMMARY, summary)
+        repeats = profiles.repeated_rows(snapshot, written["key_profile"])
+        summary = build.write(SUMMARY, profiles.summary(written["column_profile"], written["key_profile"], repeats))
         build.publish()
         return Outcome(summary)

@@ -1,4 +1,6 @@
-"""The figures and picks that head the shop's reports, and the panels of its dashboard."""
+"""The figures and picks that head the shop's reports."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,40 +9,21 @@ from tradeloom.functions.dates import month_key, month_start
 from tradeloom.functions.expressions import highest, literal, lowest, money_sum, ratio
 from tradeloom.functions.text import in_millions
 from tradeloom.operators.frames import aggregate, attach_row, findings, project, to_rows, union_all
-from tradeloom.operators.joins import lookup
 from tradeloom.shop import advertising, products
 from tradeloom.shop.metrics import ADVERTISING, ASSORTMENT, SALES, pick
 from tradeloom.shop.scoring import with_scores
 from tradeloom.shop.tables import COMPLETED, CURRENCY, Shop
 from tradeloom.sources.workspace import pinned
 
-# The columns that each dashboard panel groups by.
-PANEL_GROUPS = {
-    "overview": ("category",),
-    "products": ("category", "product_name"),
-    "users": ("region", "acquisition_channel"),
-    "ads": ("channel", "campaign_name"),
-}
-
 
 def report_facts(shop: Shop) -> DataFrame:
     """Sales concentration, the leading category, the best and worst campaign, and the top opportunity."""
-    sold = products.with_sales(shop["products"], shop["orders"])
-    categories = products.category_performance(shop["orders"], shop["products"])
-    shares = {"top_six_share": 6, "top_twenty_share": 20}
-    leaders = sold.select("net_sales").orderBy(F.desc("net_sales")).limit(max(shares.values()))
-    placed = project(leaders, "*", place="row_number() OVER (ORDER BY net_sales DESC)")
-    concentration = {
-        name: ratio(
-            f"sum(net_sales) FILTER (WHERE place <= {count})", "max(all_sales)"
-        ) for name, count in shares.items()
-    }
+    sold = pinned(products.with_sales(shop["products"], shop["orders"]).select("category", "net_sales"))
+    categories = aggregate(sold, "category", net_sales="sum(net_sales)")
     campaigns = {"best_campaign": highest("roas", "campaign_id"), "worst_campaign": lowest("roas", "campaign_id")}
     return union_all(
         [
-            findings(
-                attach_row(placed, aggregate(categories, all_sales="sum(net_sales)")), "fact", figures=concentration
-            ),
+            _leading_shares(sold, {"top_six_share": 6, "top_twenty_share": 20}),
             findings(categories, "fact", picks={"best_category": highest("net_sales", "category")}),
             findings(advertising.funnel(shop["ads"]), "fact", picks=campaigns),
             findings(
@@ -55,68 +38,33 @@ def report_facts(shop: Shop) -> DataFrame:
 
 def executive_cards(shop: Shop) -> DataFrame:
     """The overview's amounts with their display text, the best month, and the categories to push and to watch."""
-
-    def amount_cards(totals: DataFrame) -> DataFrame:
-        rows = [
-            (literal(name), "string(NULL)", f"double({name})", in_millions(name, CURRENCY)) for name in totals.columns
-        ]
-        return to_rows(totals, ("card", "subject", "value", "display"), rows)
-
-    sales = project(
-        aggregate(shop["orders"], **pick(SALES, "gmv", "net_sales", "gross_profit")), "*", sales_gap="gmv - net_sales"
-    )
+    orders = shop["orders"]
+    sales = aggregate(orders, **pick(SALES, "gmv", "net_sales", "gross_profit"))
     spending = aggregate(shop["ads"], **pick(ADVERTISING, "attributed_revenue", ad_spend="spend"))
-    months = aggregate(
-        shop["orders"].where(COMPLETED), f"{month_start('order_date')} AS month", **pick(SALES, "net_sales")
-    )
-    categories = products.category_performance(shop["orders"], shop["products"]).where("net_sales > 0")
+    months = aggregate(orders.where(COMPLETED), f"{month_start('order_date')} AS month", **pick(SALES, "net_sales"))
+    categories = products.category_performance(orders, shop["products"]).where("net_sales > 0")
     category_picks = {
         "invest_category": highest("net_sales", "category"),
         "watch_category": lowest("gross_margin", "category"),
     }
-    picks = findings(months, "card", picks={"best_month": highest("net_sales", month_key("month"))}).unionByName(
-        findings(categories, "card", picks=category_picks)
-    )
-    return union_all([amount_cards(sales), amount_cards(spending), project(picks, "*", display="string(NULL)")])
-
+    cards = [
+        _amount_cards(project(sales, "*", sales_gap="gmv - net_sales")),
+        _amount_cards(spending),
+        findings(months, "card", picks={"best_month": highest("net_sales", month_key("month"))}),
+        findings(categories, "card", picks=category_picks),
+    ]
+    return union_all(cards, fill_missing=True)
 
-def dashboard_panels(shop: Shop) -> dict[str, DataFrame]:
-    """The four panels. Three of them cover the completed orders whose product and user are both known."""
-    orders = shop["orders"].where(COMPLETED)
-    catalog = shop["products"].select("product_id", *PANEL_GROUPS["products"])
-    users = shop["users"].select("user_id", *PANEL_GROUPS["users"])
-    amounts = pick(SALES, "net_sales", profit="gross_profit")
-    summed = {name: money_sum(name) for name in amounts}
 
-    # Each side checks only that the other exists, and is summed before it takes on its attributes.
-    of_known_users = lookup(orders, users.select("user_id"), "user_id", "order_id")
-    by_product = aggregate(of_known_users, "product_id", **amounts, orders="count(*)", units="sum(quantity)")
-    by_name = aggregate(
-        by_product.join(
-            catalog, "product_id"
-        ), *PANEL_GROUPS["products"], **summed, orders="sum(orders)", units="sum(units)"
-    )
-    by_name = pinned(by_name)
-    of_known_products = lookup(orders, catalog.select("product_id"), "product_id", "order_id")
-    by_user = aggregate(of_known_products, "user_id", **amounts).join(users.dropna(), "user_id")
-    ad_measures = {
-        **pick(ADVERTISING, "impressions", "clicks", "conversions", "spend", revenue="attributed_revenue"),
-        **pick(ADVERTISING, "ctr", "cvr", "roas"),
-    }
-    return {
-        "overview": aggregate(by_name, *PANEL_GROUPS["overview"], **summed, orders="sum(orders)"),
-        "products": by_name.drop("orders").orderBy(F.desc("net_sales"), *PANEL_GROUPS["products"]),
-        "users": aggregate(by_user, *PANEL_GROUPS["users"], **summed, users="count(*)"),
-        "ads": aggregate(shop["ads"], *PANEL_GROUPS["ads"], **ad_measures),
-    }
+def _leading_shares(sold: DataFrame, counts: Mapping[str, int]) -> DataFrame:
+    """For each named count, the share of all sales that so many leading products hold."""
+    leaders = sold.orderBy(F.desc("net_sales")).limit(max(counts.values()))
+    placed = project(leaders, "*", place="row_number() OVER (ORDER BY net_sales DESC)")
+    shares = {name: ratio(money_sum("net_sales", f"place <= {count}"), "max(total)") for name, count in counts.items()}
+    return findings(attach_row(placed, aggregate(sold, total="sum(net_sales)")), "fact", figures=shares)
 
 
-def stack_panels(panels: dict[str, DataFrame]) -> DataFrame:
-    """All panels in one table, with null for the measures that a panel doesn't have."""
-    stacked = None
-    for name, panel in panels.items():
-        first, second = (*PANEL_GROUPS[name], "''")[:2]
-        measures = f"* EXCEPT ({', '.join(PANEL_GROUPS[name])})"
-        rows = panel.selectExpr(f"{literal(name)} AS panel", f"{first} AS group_1", f"{second} AS group_2", measures)
-        stacked = rows if stacked is None else stacked.unionByName(rows, allowMissingColumns=True)
-    return stacked
+def _amount_cards(totals: DataFrame) -> DataFrame:
+    """One card for each column of a one-row frame."""
+    rows = [(literal(name), "string(NULL)", f"double({name})", in_millions(name, CURRENCY)) for name in totals.columns]
+    return to_rows(totals, ("card", "subject", "value", "display"), rows)

@@ -6,12 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tradeloom.functions.expressions import MONEY_TOTAL
 from tradeloom.operators.frames import aggregate, project
 from tradeloom.operators.upsert import KeyedTable
+from tradeloom.session import temporary_settings
 from tradeloom.shop.metrics import ADVERTISING, SALES, pick
 from tradeloom.shop.tables import TABLES
 from tradeloom.sources.store import Store
 from tradeloom.sources.tables import TableSpec
 from tradeloom.streaming.runner import Pace, read_stream, start
 
+# Every partition of the state writes files in every batch. Rows are summed by day before they are
+# shuffled, so a few partitions serve any volume, where the session's thousands would only cost time.
+STATE_PARTITIONS = 4
+
 DAILY_SALES = KeyedTable(
     TableSpec(
         "daily_sales",
@@ -51,4 +56,6 @@ def start_daily_sales(store: Store, orders_dir: str, ads_dir: str, pace: Pace =
     """
     orders = read_stream(store.spark, TABLES["orders"], orders_dir, pace)
     ads = read_stream(store.spark, TABLES["ads"], ads_dir, pace)
-    return start(store, "daily_sales", daily_activity(orders, ads), DAILY_SALES.upsert, pace)
+    daily = daily_activity(orders, ads)
+    with temporary_settings(store.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+        return start(store, "daily_sales", daily, DAILY_SALES.upsert, pace)
