@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 
 from tests.support import frame
-from tradeloom.shop.measures import sales_against_prior_month, shop_model
+from tradeloom.shop.measures import shop_model
+from tradeloom.shop.report import sales_against_prior_month
 from tradeloom.shop.sales import monthly_kpis
 from tradeloom.shop.tables import TABLES
 

@@ -17,26 +17,16 @@ def scanned_tables(text):
 
 
 @pytest.mark.parametrize(
-    "name", [
-        "fact_order_items",
-        "shop_product_dimension",
-        "order_amount_audit",
-        "source_file_check",
-        "product_json_ingest",
-    ]
+    "name",
+    ["fact_order_items", "shop_product_dimension", "order_amount_audit", "source_file_check", "product_json_ingest"],
 )
 def test_row_wise_queries_neither_shuffle_nor_leave_the_jvm(spark, tiny_dir, name):
     assert not re.search("Exchange|Python|Arrow", plan(spark, name, tiny_dir))
 
 
 @pytest.mark.parametrize(
-    "name", [
-        "product_scores",
-        "campaigns_low_return",
-        "mart_category_performance",
-        "measure_sales",
-        "mart_customer_rfm",
-    ]
+    "name",
+    ["product_scores", "campaigns_low_return", "mart_category_performance", "measure_sales", "mart_customer_rfm"],
 )
 def test_nothing_that_grows_is_broadcast_or_joined_without_keys(spark, cluster_like, tiny_dir, name):
     assert not re.search("Broadcast|Cartesian", plan(spark, name, tiny_dir))

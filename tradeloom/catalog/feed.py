@@ -49,18 +49,8 @@ class FeedOptions:
 
 def checked_records(files: DataFrame, options: FeedOptions = FeedOptions()) -> DataFrame:
     """Every record with its six fields cleaned, and with the `reason` if it is invalid."""
-    headed = project(opened(files), "*", _names=f"transform(header, name -> {slug('name')})")
-    found = {
-        f"_{name}": f"""get(filter(
-            transform(array({literals(options.column_names(name))}), alias -> array_position(_names, {slug("alias")})),
-            position -> position > 0
-        ), 0)"""
-        for name in FIELDS
-    }
-    mapped = project(project(headed, "file_id", "text", **found), "*", _unmapped=any_null(found))
-    positions = {name: f"if(_unmapped, 0, _{name})" for name in FIELDS}
     cleaned = computed_once(
-        records_by_position(mapped, positions, "file_id", "_unmapped"),
+        _records_by_alias(files, options),
         *FEED_ORDER,
         "_unmapped",
         **{name: trimmed(name) for name in TEXT_FIELDS},
@@ -107,3 +97,17 @@ def rejected(checked: DataFrame, winners: DataFrame) -> DataFrame:
     """
     losers = checked.join(winners, list(FEED_ORDER), "left_anti")
     return losers.selectExpr(*FEED_ORDER, "coalesce(reason, 'duplicate_id') AS reason", "product_id")
+
+
+def _records_by_alias(files: DataFrame, options: FeedOptions) -> DataFrame:
+    """The six fields of every record as text. If a file lacks one, it is `_unmapped` and all six are null."""
+
+    def position(name: str) -> str:
+        aliases = f"array({literals(options.column_names(name))})"
+        candidates = f"transform({aliases}, alias -> array_position(_names, {slug('alias')}))"
+        return f"get(array_remove({candidates}, 0L), 0)"
+
+    headed = project(opened(files), "*", _names=f"transform(header, name -> {slug('name')})")
+    found = project(headed, "file_id", "text", **{name: position(name) for name in FIELDS})
+    positions = {name: f"if(_unmapped, 0, {name})" for name in FIELDS}
+    return records_by_position(project(found, "*", _unmapped=any_null(FIELDS)), positions, "file_id", "_unmapped")

@@ -52,11 +52,8 @@ def overlay(catalog: DataFrame, outside: DataFrame) -> DataFrame:
         **{name: name for name in ("category", "price", "rating", "review_count")},
         **{name: literal(label) for name, label in OUTSIDE_LABELS.items()},
     }
-    incoming = project(
-        arrivals.join(remaining, "product_id", "left"), "position", **{
-            f"_{name}": sql for name, sql in replacements.items()
-        }
-    )
+    new_values = {f"_{name}": value for name, value in replacements.items()}
+    incoming = project(arrivals.join(remaining, "product_id", "left"), "position", **new_values)
     merged = slots.join(incoming, "position", "left").selectExpr(
         "product_id AS catalog_product_id",
         *(f"coalesce(_{name}, {name}) AS {name}" if name in replacements else name for name in COLUMNS),

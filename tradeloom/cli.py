@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from decimal import Decimal
 from typing import Any
@@ -302,8 +303,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     name = options.pop("command")
     if name not in COMMANDS:
-        for query_name, function in QUERIES.items():
-            print(f"{query_name:30} {function.__doc__}")
+        sys.stdout.write("".join(f"{function.__name__:30} {function.__doc__}\n" for function in QUERIES.values()))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -57,13 +57,17 @@ def stage_snapshot(store: Store, sources: Mapping[str, CsvSource]) -> StagedLoad
     spark = store.spark
     with store.begin("raw load") as build:
         require_sources(sources, SOURCES)
-        manifest = build.write(MANIFEST, manifest_of(sources))
-        raw = for_each(spark, SOURCES, lambda name: build.write(name, _with_lineage(build, sources[name], name)))
+        manifest, records = together(
+            spark,
+            lambda: build.write(MANIFEST, manifest_of(sources)),
+            lambda: for_each(spark, SOURCES, lambda name: _with_lineage(build, sources[name], name)),
+        )
+        raw = for_each(spark, SOURCES, lambda name: build.write(name, records[name]))
         verdict, before, after = together(
             spark,
             lambda: _validate(manifest, raw),
             lambda: fingerprint(manifest),
-            lambda: fingerprint(manifest_of({name: source.relisted() for name, source in sources.items()})),
+            lambda: fingerprint(manifest_of(for_each(spark, sources, lambda name: sources[name].relisted()))),
         )
         error = verdict.error if before == after else GateFailed("the source files changed during the load")
 

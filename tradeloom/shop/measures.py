@@ -8,7 +8,7 @@ from tradeloom.functions import dates
 from tradeloom.functions.expressions import literal, money_sum, ratio
 from tradeloom.operators.frames import project
 from tradeloom.operators.joins import lookup
-from tradeloom.operators.measures import BLANK, Chart, MeasureGroup, Model, with_prior_month
+from tradeloom.operators.measures import BLANK, MeasureGroup, Model
 from tradeloom.shop import customers
 from tradeloom.shop.calendar import FISCAL_YEAR, FiscalYear
 from tradeloom.shop.metrics import ADVERTISING, ASSORTMENT, CUSTOMERS, SALES
@@ -40,17 +40,6 @@ SEGMENT_SIZES = {
     "hibernating": "count_if(rfm_segment = 'Hibernating')",
 }
 
-CHARTS = {
-    "months": Chart("month_key", ["net_sales", "gross_profit", "spend", "roas"]),
-    "categories": Chart("category", ["net_sales", "gross_margin", "units_sold"]),
-    "price_bands": Chart("price_band", ["product_count", "high_opportunity_products"]),
-    "segments": Chart("segment", ["registered_users", "customer_sales"]),
-    "regions": Chart("region", ["registered_users"]),
-    "channels": Chart("channel", ["spend", "conversions", "cpa", "roas"]),
-}
-
-_COMPLETED_ONLY = {"status": ["completed"]}
-
 
 def shop_model(shop: Shop, year: FiscalYear = FISCAL_YEAR) -> Model:
     """All measures of the shop.
@@ -80,9 +69,8 @@ def shop_model(shop: Shop, year: FiscalYear = FISCAL_YEAR) -> Model:
             catalog = project(shop["products"], "*", price_band=PRICE_BAND).select("product_id", *of_product)
             rows = lookup(rows, catalog, "product_id", "order_id", "left")
         if of_user := [name for name in (*USER_DIMENSIONS, *SEGMENT_DIMENSIONS) if name in needed]:
-            rows = lookup(
-                rows, users(needed).select("user_id", *of_user), "user_id", "order_id", "left", shop["orders"]
-            )
+            buyers = users(needed).select("user_id", *of_user)
+            rows = lookup(rows, buyers, "user_id", "order_id", "left", keys_from=shop["orders"])
         return _without_nulls(rows, [*of_product, *of_user])
 
     def fiscal_year_purchases(needed: Collection[str]) -> DataFrame:
@@ -106,59 +94,6 @@ def shop_model(shop: Shop, year: FiscalYear = FISCAL_YEAR) -> Model:
     )
 
 
-def sales_matrix(model: Model) -> DataFrame:
-    """Each quarter's sales measures by category and region, with subtotals and a total."""
-    return model.evaluate(
-        [
-            "gmv",
-            "net_sales",
-            "completed_orders",
-            "gross_profit",
-            "gross_margin",
-            "aov",
-            "purchasing_users",
-            "registered_users",
-        ],
-        by=["quarter_key", "category", "region"],
-        levels={
-            "cell": ["quarter_key", "category", "region"],
-            "category": ["quarter_key", "category"],
-            "region": ["quarter_key", "region"],
-            "total": ["quarter_key"],
-        },
-    ).selectExpr("quarter_key", "* EXCEPT (quarter_key)")
-
-
-def monthly_buyers_with_repeat_rate(model: Model) -> DataFrame:
-    """Each category's buyers by month of the fiscal year, beside its repeat rate over that whole year."""
-    measures = ["purchasing_users", *FISCAL_YEAR_REPEATS]
-    months = model.evaluate(measures, ["category", "month"], {**_COMPLETED_ONLY, "in_fiscal_year": [True]})
-    return months.selectExpr("category", f"{dates.month_key('month')} AS month_key", *measures)
-
-
-def sales_against_prior_month(model: Model, by: tuple[str, ...] = ("product_id",)) -> DataFrame:
-    """Monthly net sales beside those of the calendar month before. A missing month gives no comparison."""
-    monthly = model.evaluate(["net_sales"], [*by, "month"], _COMPLETED_ONLY)
-    return project(
-        with_prior_month(monthly, by, "net_sales", "net_sales_pm"),
-        *by,
-        f"{dates.month_key('month')} AS month_key",
-        "net_sales",
-        "net_sales_pm",
-        net_sales_mom=ratio("net_sales - net_sales_pm", "net_sales_pm"),
-    )
-
-
-def segments_by_region(model: Model) -> DataFrame:
-    """Customer measures and the action for each region and segment, beside figures of the whole region."""
-    regional = ("champions", "at_risk", "champion_sales")
-    cells = model.evaluate(["registered_users", *CUSTOMERS, *regional], by=["region", "segment"])
-    renamed = cells.withColumnsRenamed({"customer_sales": "net_sales", **{name: f"region_{name}" for name in regional}})
-    return renamed.selectExpr(
-        "region", "segment", f"{customers.segment_action('segment')} AS action", "* EXCEPT (region, segment)"
-    )
-
-
 def _with_dates(frame: DataFrame, day: str, needed: Collection[str], year: FiscalYear) -> DataFrame:
     parts = {
         "day": day,

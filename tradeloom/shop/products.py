@@ -93,14 +93,9 @@ def by_price_band(orders: DataFrame, products: DataFrame) -> DataFrame:
 def best_sellers(orders: DataFrame, products: DataFrame, ranks: int = 10) -> DataFrame:
     """The product names with the highest sales, overall and in each category. Ties share a rank."""
     sold = with_sales(products, orders)
-    selections = to_rows(
-        sold, ["selection"], [(literal(ALL),), ("category",)], "product_name", "net_sales", "gross_profit"
-    )
-    names = aggregate(
-        selections, "selection", "product_name", net_sales=money_sum("net_sales"), gross_profit=money_sum(
-            "gross_profit"
-        )
-    )
+    amounts = {name: money_sum(name) for name in ("net_sales", "gross_profit")}
+    selections = to_rows(sold, ["selection"], [(literal(ALL),), ("category",)], "product_name", *amounts)
+    names = aggregate(selections, "selection", "product_name", **amounts)
     return top_ranks(pinned(names), ["selection"], "net_sales", ranks).selectExpr(
         "selection", "product_name", "rank AS sales_rank", "net_sales", "gross_profit"
     )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators.ranking import Tiling
-from tradeloom.shop import advertising, calendar, customers, insights, measures, products, quality, sales, scoring
+from tradeloom.shop import advertising, calendar, customers, insights, products, quality, report, sales, scoring
+from tradeloom.shop.measures import shop_model
 from tradeloom.shop.tables import read_shop
 
 
@@ -133,27 +134,27 @@ def channel_budget_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quarter's sales measures by category and region, with subtotals."""
-    return measures.sales_matrix(measures.shop_model(read_shop(spark, data_dir)))
+    return report.sales_matrix(shop_model(read_shop(spark, data_dir)))
 
 
 def measure_repeat_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly buyers by category, beside the category's repeat rate over the whole fiscal year."""
-    return measures.monthly_buyers_with_repeat_rate(measures.shop_model(read_shop(spark, data_dir)))
+    return report.monthly_buyers_with_repeat_rate(shop_model(read_shop(spark, data_dir)))
 
 
 def measure_prior_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's monthly sales against the calendar month before."""
-    return measures.sales_against_prior_month(measures.shop_model(read_shop(spark, data_dir)))
+    return report.sales_against_prior_month(shop_model(read_shop(spark, data_dir)))
 
 
 def measure_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer measures and the recommended action by region and segment."""
-    return measures.segments_by_region(measures.shop_model(read_shop(spark, data_dir)))
+    return report.segments_by_region(shop_model(read_shop(spark, data_dir)))
 
 
 def shop_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the report's charts, by month, category, price band, segment, region and channel."""
-    return measures.shop_model(read_shop(spark, data_dir)).chart_data(measures.CHARTS)
+    return shop_model(read_shop(spark, data_dir)).chart_data(report.CHARTS)
 
 
 def insight_report_facts(spark: SparkSession, data_dir: str) -> DataFrame:
