@@ -11,6 +11,9 @@ from tradeloom.shop.calendar import CALENDAR, fiscal_calendar
 from tradeloom.shop.tables import TABLES
 from tradeloom.sources.store import Store
 
+# The tests run thousands of tiny stages, for which the JVM's slow optimizing compiler never pays.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +22,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )

@@ -1,6 +1,6 @@
 """Literals, conditions, sums and ratios."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -79,6 +79,11 @@ def all_matches(cases: Mapping[str, str]) -> str:
     return f"nullif(concat_ws(',', {labels}), '')"
 
 
+def partition_by(columns: Sequence[str]) -> str:
+    """The clause that partitions a window; empty without columns."""
+    return f"PARTITION BY {', '.join(columns)}" if columns else ""
+
+
 def money(amount: str) -> str:
     """An amount in the type of money totals, with 0 for null."""
     return f"CAST(coalesce({amount}, 0) AS {MONEY_TOTAL})"

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.functions.expressions import all_of, first_match, literal, one_of
+from tradeloom.functions.expressions import all_of, first_match, literal, one_of, partition_by
 from tradeloom.operators.frames import aggregate, attach_row, project, to_rows, union_all
 
 ALL = "(all)"
@@ -101,7 +101,7 @@ def with_prior_month(monthly: DataFrame, by: Sequence[str], value: str, name: st
 
     A window holds one row per month, so the calendar bounds its size.
     """
-    in_time = f"({'PARTITION BY ' + ', '.join(by) if by else ''} ORDER BY month)"
+    in_time = f"({partition_by(by)} ORDER BY month)"
     adjacent = f"lag(month) OVER {in_time} = add_months(month, -1)"
     return project(monthly, "*", **{name: f"if({adjacent}, lag({value}) OVER {in_time}, NULL)"})
 

@@ -11,7 +11,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.functions.expressions import literal
+from tradeloom.functions.expressions import literal, partition_by
 from tradeloom.operators.frames import aggregate, project, to_rows
 from tradeloom.operators.joins import lookup, sized
 from tradeloom.sources.workspace import pinned
@@ -169,7 +169,7 @@ def top_ranks(frame: DataFrame, group: Sequence[str], value: str, limit: int, de
     it shuffles them. Rows then find their rank by a join, so no number of ties piles up in one
     task. The frame is read twice.
     """
-    falling = f"{'PARTITION BY ' + ', '.join(group) if group else ''} ORDER BY {value} DESC"
+    falling = f"{partition_by(group)} ORDER BY {value} DESC"
     counted = aggregate(frame, *group, value, _rows="count(*)")
     leading = project(counted, "*", _place=f"row_number() OVER ({falling})").where(f"_place <= {limit}")
     rank = "bigint(_place)" if dense else f"sum(_rows) OVER ({falling}) - _rows + 1"

@@ -1,9 +1,11 @@
 """Advertising efficiency by campaign and by channel."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tradeloom.functions.dates import month_key, month_start
-from tradeloom.functions.expressions import literal
+from tradeloom.functions.expressions import literal, partition_by
 from tradeloom.operators.frames import aggregate, attach_row, project
 from tradeloom.shop.metrics import ADVERTISING, pick
 
@@ -23,21 +25,26 @@ def low_return_campaigns(ads: DataFrame, roas_below: float = 2.0) -> DataFrame:
     return flagged.selectExpr(*campaigns.columns)
 
 
-def budget_actions(ads: DataFrame) -> DataFrame:
-    """Each month's channels, marking the best for more budget, the second to watch and the worst to cut."""
-    channels = aggregate(ads, f"{month_start('ad_date')} AS month", "channel", **ADVERTISING)
-    # A window sees one row for each channel of the month.
+def monthly_budget_actions(ads: DataFrame) -> DataFrame:
+    """The `budget_actions` of each month."""
+    marked = budget_actions(project(ads, "*", month=month_start("ad_date")), by=["month"])
+    return marked.selectExpr(f"{month_key('month')} AS month_key", "* EXCEPT (month)")
+
+
+def budget_actions(ads: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The channels of each value of `by`, marking the best for more budget, the second to watch, the worst to cut."""
+    # The windows see one row per channel.
+    rivals, tied = partition_by(by), partition_by([*by, "roas"])
     ranked = project(
-        channels,
+        aggregate(ads, *by, "channel", **ADVERTISING),
         "*",
-        roas_rank="if(roas IS NULL, NULL, bigint(dense_rank() OVER (PARTITION BY month ORDER BY roas DESC)))",
-        _worst="min(roas) OVER (PARTITION BY month)",
-        _wins_ties="roas IS NOT NULL AND channel = min(channel) OVER (PARTITION BY month, roas)",
+        roas_rank=f"if(roas IS NULL, NULL, bigint(dense_rank() OVER ({rivals} ORDER BY roas DESC)))",
+        _worst=f"min(roas) OVER ({rivals})",
+        _wins_ties=f"roas IS NOT NULL AND channel = min(channel) OVER ({tied})",
     )
     return project(
         ranked,
-        f"{month_key('month')} AS month_key",
-        "* EXCEPT (month, _worst, _wins_ties)",
+        "* EXCEPT (_worst, _wins_ties)",
         is_increase="_wins_ties AND roas_rank = 1",
         is_watch="_wins_ties AND roas_rank = 2",
         is_reduce="_wins_ties AND roas = _worst",

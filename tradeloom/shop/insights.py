@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import month_key, month_start
-from tradeloom.functions.expressions import highest, literal, lowest, money_sum, ratio
+from tradeloom.functions.expressions import choose, highest, literal, lowest, money_sum, ratio
 from tradeloom.functions.text import in_millions
 from tradeloom.operators.frames import aggregate, attach_row, findings, project, to_rows, union_all
-from tradeloom.shop import advertising, products
+from tradeloom.shop import advertising, customers, products
 from tradeloom.shop.metrics import ADVERTISING, ASSORTMENT, SALES, pick
 from tradeloom.shop.scoring import with_scores
 from tradeloom.shop.tables import COMPLETED, CURRENCY, Shop
@@ -56,6 +56,34 @@ def executive_cards(shop: Shop) -> DataFrame:
     return union_all(cards, fill_missing=True)
 
 
+def recommendations(shop: Shop) -> DataFrame:
+    """What to do about which product, channel and segment over all data, each with the figure that says so."""
+    reasons = {"highlight": "opportunity", "invest": "opportunity", "watch": "hot", "optimize": "margin"}
+    for_products = project(
+        products.actions(shop["orders"], shop["products"], by=()),
+        topic="'product'",
+        action="action",
+        subject="product_name",
+        figure=choose("action", {action: literal(figure) for action, figure in reasons.items()}),
+        value=choose("action", reasons),
+    )
+    marks = [(literal(action), f"is_{action}") for action in ("increase", "watch", "reduce")]
+    channels = to_rows(advertising.budget_actions(shop["ads"]), ("action", "applies"), marks, "channel", "roas")
+    for_channels = project(
+        channels.where("applies"), "action", topic="'channel'", subject="channel", figure="'roas'", value="roas"
+    )
+    users = customers.users_with_scores(shop["users"], customers.rfm(shop["orders"])).where("rfm_segment IS NOT NULL")
+    for_segments = aggregate(
+        users,
+        "rfm_segment AS subject",
+        topic="'segment'",
+        action=customers.segment_action("rfm_segment"),
+        figure="'registered_users'",
+        value="double(count(*))",
+    )
+    return union_all([for_products, for_channels, for_segments])
+
+
 def _leading_shares(sold: DataFrame, counts: Mapping[str, int]) -> DataFrame:
     """For each named count, the share of all sales that so many leading products hold."""
     leaders = sold.orderBy(F.desc("net_sales")).limit(max(counts.values()))

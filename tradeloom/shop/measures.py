@@ -16,7 +16,17 @@ from tradeloom.shop.scoring import PRICE_BAND, with_scores
 from tradeloom.shop.tables import COMPLETED, Shop
 from tradeloom.sources.tables import once
 
-DATE_DIMENSIONS = ("day", "month", "month_key", "quarter_key", "year", "is_weekend", "is_promotion", "in_fiscal_year")
+DATE_DIMENSIONS = (
+    "day",
+    "month",
+    "month_key",
+    "month_name",
+    "quarter_key",
+    "year",
+    "is_weekend",
+    "is_promotion",
+    "in_fiscal_year",
+)
 PRODUCT_DIMENSIONS = ("product_name", "category", "price_band")
 USER_DIMENSIONS = ("region", "age_group", "acquisition_channel")
 SEGMENT_DIMENSIONS = ("segment", "customer_type")
@@ -99,6 +109,7 @@ def _with_dates(frame: DataFrame, day: str, needed: Collection[str], year: Fisca
         "day": day,
         "month": dates.month_start(day),
         "month_key": dates.month_key(day),
+        "month_name": f"date_format({day}, 'MMMM')",
         "quarter_key": dates.quarter_key(day),
         "year": f"year({day})",
         "is_weekend": dates.weekend_flag(day),

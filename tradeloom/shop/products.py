@@ -4,6 +4,7 @@ Orders are summed per product before they meet the catalog, so a best seller is
 every join.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -110,26 +111,25 @@ def best_opportunities(products: DataFrame, ranks: int = 10) -> DataFrame:
     )
 
 
-def actions(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """For each category, the product name to highlight, to invest in, to watch and to optimize."""
+def actions(orders: DataFrame, products: DataFrame, by: Sequence[str] = ("category",)) -> DataFrame:
+    """For each value of `by`, the product name to highlight, to invest in, to watch and to optimize."""
     figures = {
         **pick(ASSORTMENT, hot="average_hot_score", opportunity="average_opportunity_score"),
         "net_sales": money_sum("net_sales"),
         "margin": _MARGIN,
     }
-    names = pinned(aggregate(with_sales(with_scores(products), orders, "left"), "category", "product_name", **figures))
-    top_sellers = top_ranks(names.where("net_sales > 0"), ["category"], "net_sales", 10, dense=False)
+    names = pinned(aggregate(with_sales(with_scores(products), orders, "left"), *by, "product_name", **figures))
+    top_sellers = top_ranks(names.where("net_sales > 0"), by, "net_sales", 10, dense=False)
     # Each action's candidates, and the two values by which the smallest of them wins.
     contests = {
         "highlight": (names, "-opportunity", "-hot"),
-        "invest": (names.where(f"opportunity >= {HIGH_OPPORTUNITY}"), "-opportunity", "-net_sales"),
+        "invest": (names.where(f"opportunity >= {HIGH_OPPORTUNITY}"), "-opportunity", "-double(net_sales)"),
         "watch": (names.where(f"opportunity < {HIGH_OPPORTUNITY}"), "-hot", "-opportunity"),
-        "optimize": (top_sellers, "margin", "-net_sales"),
+        "optimize": (top_sellers, "margin", "-double(net_sales)"),
     }
     candidates = union_all(
-        project(
-            rows, "category", "product_name", *figures, action=literal(action), _by=first, _then=f"double({second})"
-        )
+        project(rows, *names.columns, action=literal(action), _first_by=first, _then_by=second)
         for action, (rows, first, second) in contests.items()
     )
-    return first_per_key(candidates, ["category", "action"], ["_by", "_then", "product_name"]).drop("_by", "_then")
+    winners = first_per_key(candidates, [*by, "action"], ["_first_by", "_then_by", "product_name"])
+    return winners.drop("_first_by", "_then_by")

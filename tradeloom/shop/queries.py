@@ -129,7 +129,7 @@ def campaigns_low_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_budget_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advertising by month and channel, with the budgets to raise, watch and cut."""
-    return advertising.budget_actions(*_tables(spark, data_dir, "ads"))
+    return advertising.monthly_budget_actions(*_tables(spark, data_dir, "ads"))
 
 
 def measure_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,6 +162,11 @@ def insight_report_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.report_facts(read_shop(spark, data_dir))
 
 
+def shop_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The actions for products, channels and segments when no category or month is selected."""
+    return insights.recommendations(read_shop(spark, data_dir))
+
+
 def executive_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview's amount cards, the best month, and the categories to push and to watch."""
     return insights.executive_cards(read_shop(spark, data_dir))
