@@ -2,7 +2,9 @@
 
 import csv
 import hashlib
+import random
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -59,7 +61,7 @@ def test_files_of_any_size_give_the_same_numbered_records(spark, tmp_path, whole
     folder = tmp_path / "odd name+1"
     folder.mkdir()
     plain = [[str(number), f'"{number}", padded ', None] for number in range(900)]
-    awkward = [[first, "x", last] for first in ODD_TEXT for last in ODD_TEXT if last != "lone\rreturn"]
+    awkward = [[first, "x", last] for first in ODD_TEXT for last in ODD_TEXT]
     files = {
         "lf.csv": (["a", "b", "c"], plain, "\n"),
         "crlf.csv": (["c", "a", "b"], plain, "\r\n"),
@@ -80,6 +82,37 @@ def test_files_of_any_size_give_the_same_numbered_records(spark, tmp_path, whole
         assert sorted(map(tuple, records.drop("file_id").collect())) == sorted(expected)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**6], ids=["streamed", "whole"])
+def test_line_ends_may_change_within_a_file(spark, tmp_path, whole_file_bytes):
+    expected = []
+    for number, (header_end, middle) in enumerate(product(["\n", "\r\n"], ["x", "x\ry", "x\r\ny"])):
+        (tmp_path / f"{number}.csv").write_bytes(f'a,b{header_end}1,one\n"{middle}",two\r\n\r\n3,\r\n4,four'.encode())
+        rows = [(1, "1", "one"), (2, middle, "two"), (3, "3", None), (4, "4", "four")]
+        expected += [(f"{number}.csv", *row) for row in rows]
+    records = CsvSource.at(spark, str(tmp_path), whole_file_bytes).records(["a", "b"])
+    assert sorted(records.drop("file_id").collect()) == expected
+
+
+def test_blocks_may_begin_anywhere_even_among_stray_quotes(spark, tmp_path):
+    draw, many_lines = random.Random(3), "long\n" * 90
+    for number in range(6):
+        noise = "".join(draw.choices(["a", ",", '"', "\n", "\r\n"], weights=[9, 3, number, 2, 1], k=1500))
+        (tmp_path / f"{number}.csv").write_bytes(f'a,b\n"{many_lines}",1\n{noise}.'.encode())
+    whole = sorted(CsvSource.at(spark, str(tmp_path)).records(["a", "b"]).drop("file_id").collect())
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        streamed = sorted(CsvSource.at(spark, str(tmp_path), 0).records(["a", "b"]).drop("file_id").collect())
+    assert len(whole) > 500 and streamed == whole
+
+
+@pytest.mark.parametrize("note", ["one line", "two\nlines"])
+def test_records_survive_a_change_of_block_size_as_when_executors_are_lost(spark, cluster_like, tmp_path, note):
+    (tmp_path / "a.csv").write_text(csv_text([["a", "b"], *([number, note] for number in range(1, 501))]))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        records = CsvSource.at(spark, str(tmp_path), 0).records(["a"])
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1700"}):
+        assert sorted(records.select("record_number", "a").collect()) == [(n, str(n)) for n in range(1, 501)]
+
+
 def test_values_that_do_not_fit_their_type_are_named(spark):
     spec = TableSpec("t", {"name": "string", "count": "int", "price": "decimal(12,2)"})
     source = CsvSource.landed(landed(spark, "t", "name,count,price\nok,1,2.5\n,,\nbad,one,2.555\n"))

@@ -39,7 +39,7 @@ def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
     cluster = spark.newSession()
     inputs = {"sample": (spark, sample_dir), "awkward": (cluster, awkward_dir), "empty": (spark, empty_dir)}
     selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
-    with temporary_settings(cluster, CLUSTER_LIKE), ThreadPoolExecutor(4) as pool:
+    with temporary_settings(cluster, CLUSTER_LIKE), ThreadPoolExecutor(8) as pool:
         yield {
             (tables, name): pool.submit(compare, inputs[tables][0], name, inputs[tables][1])
             for tables, name in selected

@@ -14,6 +14,7 @@ from tradeloom.operators.frames import aggregate, project, union_all
 from tradeloom.plans.outcome import COMPLETED, Outcome, conclude, keep_reports, status_of
 from tradeloom.sources.csv_source import CsvSource, fingerprint, manifest_of, require_sources
 from tradeloom.sources.store import Build, Store
+from tradeloom.sources.tables import once
 
 MANIFEST = "source_manifest"
 AUDIT = "load_audit"
@@ -57,12 +58,7 @@ def stage_snapshot(store: Store, sources: Mapping[str, CsvSource]) -> StagedLoad
     spark = store.spark
     with store.begin("raw load") as build:
         require_sources(sources, SOURCES)
-        manifest, records = together(
-            spark,
-            lambda: build.write(MANIFEST, manifest_of(sources)),
-            lambda: for_each(spark, SOURCES, lambda name: _with_lineage(build, sources[name], name)),
-        )
-        raw = for_each(spark, SOURCES, lambda name: build.write(name, records[name]))
+        manifest, raw = _write_sources(build, sources)
         verdict, before, after = together(
             spark,
             lambda: _validate(manifest, raw),
@@ -96,6 +92,19 @@ def stage_snapshot(store: Store, sources: Mapping[str, CsvSource]) -> StagedLoad
         return StagedLoad(build, Outcome(audit, error, verdict))
 
 
+def _write_sources(build: Build, sources: Mapping[str, CsvSource]) -> tuple[DataFrame, Snapshot]:
+    """Write the manifest and the raw tables. Files are hashed before they are loaded, so no change goes unseen."""
+    manifest = once(lambda: build.write(MANIFEST, manifest_of(sources)))
+
+    def load(name: str) -> DataFrame:
+        records = _with_lineage(build, sources[name], name)
+        manifest()
+        return build.write(name, records)
+
+    raw = for_each(build.store.spark, SOURCES, load)
+    return manifest(), raw
+
+
 def _with_lineage(build: Build, source: CsvSource, name: str) -> DataFrame:
     return project(
         source.typed_records(SOURCES[name]),

@@ -1,6 +1,6 @@
 """The landing table, which holds each raw file's bytes in one row."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,12 +65,14 @@ def csv_records(files: DataFrame, columns: Iterable[str], *kept: str) -> DataFra
 
 def records_by_position(opened_files: DataFrame, positions: Mapping[str, str], *kept: str) -> DataFrame:
     """Like `csv_records`, with an expression that finds each column's position once per file."""
-    places = {name: f"_at_{name}" for name in positions}
-    located = project(opened_files, *kept, "text", **{places[name]: f"int({at}) - 1" for name, at in positions.items()})
-    records = located.selectExpr(
-        *kept, *places.values(), f"posexplode({csv_text.records('text')}) AS (_index, _record)"
-    )
-    split = computed_once(records.where("_index > 0"), "* EXCEPT (_record)", _fields=csv_text.fields("_record"))
-    picked = project(split, *kept, "_index", **{name: f"get(_fields, {at})" for name, at in places.items()})
-    values = {name: csv_text.field_value(name) for name in positions}
-    return project(picked, *kept, record_number="bigint(_index)", **values)
+    located = project(opened_files, *kept, "text", **positions)
+    exploded = f"posexplode({csv_text.records('text')}) AS (record_number, record)"
+    return pick_fields(located.selectExpr(*kept, *positions, exploded), positions, *kept)
+
+
+def pick_fields(records: DataFrame, columns: Collection[str], *kept: str) -> DataFrame:
+    """Replace the position in each of `columns` by that field of `record`. Number 0, the header, drops out."""
+    split = computed_once(records.where("record_number > 0"), "* EXCEPT (record)", _fields=csv_text.fields("record"))
+    fields = {name: f"get(_fields, int({name}) - 1)" for name in columns}
+    picked = project(split, *kept, record_number="bigint(record_number)", **fields)
+    return project(picked, *kept, "record_number", **{name: csv_text.field_value(name) for name in columns})

@@ -1,7 +1,8 @@
-"""CSV files too large to hold in memory.
+"""CSV files too large to hold in memory, or to leave to one task.
 
-They stream through Spark's CSV reader, which splits a file among tasks unless one of its records
-spans lines. A first pass over the lines finds that out, along with each file's header.
+They are read as lines, so Spark splits each file into blocks for many tasks. A first pass finds each
+file's header, and whether any of its records spans lines. Only such files are shuffled, to put
+their records together again.
 """
 
 from collections.abc import Collection, Sequence
@@ -9,91 +10,134 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.functions import csv_text
-from tradeloom.functions.expressions import all_of
 from tradeloom.functions.text import decoded
 from tradeloom.operators.frames import aggregate, project, union_all
 from tradeloom.operators.joins import sized
-from tradeloom.sources.tables import ddl
+from tradeloom.sources.landing import header_positions, pick_fields
+from tradeloom.sources.workspace import stored
+
+_BLOCK = ("file_name", "block")
+_LINE = (*_BLOCK, "line_id", "line")
+_BLOCKS_IN_ORDER = "PARTITION BY file_name ORDER BY block"
+_LINES_IN_ORDER = "PARTITION BY file_name, block ORDER BY line_id"
+_IS_EMPTY = r"line IN ('', '\r')"
 
 
 def describe_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row per file with its `path`, `file_name`, `size_bytes`, `file_hash`, `header` and layout.
+    """One row per file: `path`, `file_name`, `size_bytes`, `file_hash`, `header` and `spans_lines`.
 
     The hash is a sum of line hashes, which many tasks can work out together.
     """
-    lines = project(
-        spark.read.text(list(paths), lineSep="\n"),
-        "value",
-        "_metadata.file_path",
-        "_metadata.file_size",
-        "_metadata.file_block_start",
-        line_id="monotonically_increasing_id()",
-    )
     files = aggregate(
-        lines,
+        _lines(spark, paths),
         "file_path",
+        "file_name",
         "file_size",
-        line_hashes="sum(CAST(xxhash64(value) AS decimal(20,0)))",
-        first_line=r"binary(min_by(value, line_id) FILTER (WHERE file_block_start = 0 AND value NOT IN ('', '\r')))",
+        line_hashes="sum(CAST(xxhash64(line) AS decimal(20,0)))",
+        first_line=f"binary(min_by(line, line_id) FILTER (WHERE block = 0 AND NOT {_IS_EMPTY}))",
         # With `bool_or` in place of this set of two values at most, Spark would sort all lines.
-        line_kinds=f"collect_set({csv_text.ends_inside_quotes('value')})",
+        line_kinds=f"collect_set({csv_text.ends_inside_quotes('line')})",
     )
     return project(
         files,
+        "file_name",
         path="url_decode(replace(file_path, '+', '%2B'))",
-        file_name="substring_index(file_path, '/', -1)",
         size_bytes="file_size",
         file_hash="concat('lines:', line_hashes)",
         header=csv_text.header(rf"concat({decoded('first_line')}, '\n')"),
         spans_lines="array_contains(line_kinds, true)",
-        crlf="endswith(first_line, X'0D')",
     )
 
 
 def read_records(files: DataFrame, columns: Collection[str]) -> DataFrame:
     """One row per record of the described files: `file_name`, `record_number`, and `columns` as text."""
-    layouts = aggregate(files, "header", "spans_lines", "crlf", paths="collect_list(path)").collect()
-    return union_all(_read_layout(files.sparkSession, columns, *layout) for layout in layouts)
+    headers = project(files, "file_name", **header_positions(columns))
+    spark = files.sparkSession
+    kinds = aggregate(files, "spans_lines", paths="collect_list(path)").collect()
+    records = union_all(
+        _multi_line_records(spark, paths, headers) if spans_lines else _single_line_records(spark, paths, headers)
+        for spans_lines, paths in kinds
+    )
+    without_return = r"if(endswith(record, '\r'), left(record, length(record) - 1), record)"
+    return pick_fields(project(records, "* EXCEPT (record)", record=without_return), columns, "file_name")
 
 
-def _read_layout(
-    spark: SparkSession, columns: Collection[str], header: list[str], spans_lines: bool, crlf: bool, paths: list[str]
-) -> DataFrame:
-    slots = [f"_{position}" for position in range(len(header))]
-    # Told that records end in CRLF, the multi-line reader would turn a quoted CRLF into LF.
-    leaves_returns = crlf and spans_lines
-    line_end = "\r\n" if crlf and not leaves_returns else "\n"
-    reader = spark.read.options(header=True, escape='"', multiLine=spans_lines, lineSep=line_end)
-    rows = reader.schema(ddl(dict.fromkeys(slots, "string"))).csv(paths)
-    rows = project(rows, "*", "_metadata.file_name", _block="_metadata.file_block_start")
-    if leaves_returns:
-        rows = _without_final_returns(rows, slots)
-    slot_of = dict(zip(header, slots, strict=True))
-    fields = {name: slot_of.get(name, "string(NULL)") for name in columns}
-    return project(_numbered(rows), "file_name", "record_number", **fields)
+def _lines(spark: SparkSession, paths: Sequence[str], where: str = "true") -> DataFrame:
+    """The files' lines. Within a block, `line_id` runs without gaps.
+
+    Spark sizes the blocks by the executors that it has at the moment, so two scans may not agree.
+    Whoever needs blocks and ids twice must store them.
+    """
+    text = spark.read.text(list(paths), lineSep="\n")
+    lines = project(text, "_metadata.*", line="value", block="_metadata.file_block_start").where(where)
+    return project(lines, "*", line_id="monotonically_increasing_id()")
 
 
-def _without_final_returns(rows: DataFrame, slots: Sequence[str]) -> DataFrame:
-    """Remove the CR that splitting at LF has left in each record's last field, and the empty lines."""
+def _single_line_records(spark: SparkSession, paths: Sequence[str], headers: DataFrame) -> DataFrame:
+    """Number the lines without shuffling them: counting each block's lines gives the shift of its ids."""
+    lines = stored(_lines(spark, paths, f"NOT {_IS_EMPTY}").select(*_LINE))
+    blocks = aggregate(lines, *_BLOCK, records="count(*)", last_id="max(line_id)")
+    shifts = project(blocks, *_BLOCK, shift=f"sum(records) OVER ({_BLOCKS_IN_ORDER}) - last_id - 1")
+    shifted = lines.join(sized(shifts.join(headers, "file_name")), list(_BLOCK))
+    return project(shifted, *headers.columns, record_number="line_id + shift", record="line")
 
-    def is_last(position: int) -> str:
-        return all_of(f"{later} IS NULL" for later in slots[position + 1 :])
 
-    cleaned = {
-        slot: rf"if({is_last(position)}, nullif(regexp_replace({slot}, '\\r\\z', ''), ''), {slot})"
-        for position, slot in enumerate(slots)
-    }
-    return project(rows.where(rf"NOT (_0 <=> '\r' AND {is_last(0)})"), "file_name", "_block", **cleaned)
+def _multi_line_records(spark: SparkSession, paths: Sequence[str], headers: DataFrame) -> DataFrame:
+    """Number the records, and join each line that starts inside quotes to the one before.
+
+    A block can't know whether it starts inside quotes, so its lines are traced for both cases. The
+    same tracing over the table of blocks then tells which case holds.
+    """
+    steps = project(
+        _lines(spark, paths),
+        *_LINE,
+        is_empty=_IS_EMPTY,
+        from_outside=csv_text.ends_inside_quotes("line"),
+        from_inside=csv_text.ends_inside_quotes("""concat('"', line)"""),
+    )
+    lines = _traced(stored(steps), _LINES_IN_ORDER)
+    blocks = aggregate(
+        lines,
+        *_BLOCK,
+        from_outside="max_by(if(if_outside, from_inside, from_outside), line_id)",
+        from_inside="max_by(if(if_inside, from_inside, from_outside), line_id)",
+        records_if_outside="count_if(NOT if_outside AND NOT is_empty)",
+        records_if_inside="count_if(NOT if_inside AND NOT is_empty)",
+    )
+    records = "if(if_outside, records_if_inside, records_if_outside)"
+    entries = project(
+        _traced(blocks, _BLOCKS_IN_ORDER),
+        *_BLOCK,
+        entered_inside="if_outside",
+        earlier_records=f"sum({records}) OVER ({_BLOCKS_IN_ORDER}) - {records}",
+    )
+    placed = project(
+        lines.join(sized(entries.join(headers, "file_name")), list(_BLOCK)),
+        "*",
+        continues="if(entered_inside, if_inside, if_outside)",
+    )
+    number = f"earlier_records + count_if(NOT continues) OVER ({_LINES_IN_ORDER} ROWS UNBOUNDED PRECEDING) - 1"
+    return aggregate(
+        project(placed.where("continues OR NOT is_empty"), "*", record_number=number),
+        *headers.columns,
+        "record_number",
+        record=r"array_join(sort_array(collect_list(struct(block, line_id, line))).line, '\n')",
+    )
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    """Number rows in file order without sorting them.
+def _traced(steps: DataFrame, in_order: str) -> DataFrame:
+    """Follow the quotes through consecutive lines or blocks.
 
-    Row ids run without gaps within a block of a file, and are the same on every scan. Counting the
-    rows of each block therefore gives the amount to add to its ids.
+    Each step says whether it ends inside quotes when entered `from_outside` and `from_inside`. This
+    adds whether it starts inside quotes, `if_outside` and `if_inside` at the start of its window.
+    A step either ends the same way in both cases, which settles the state, or keeps or flips it.
     """
-    rows = project(rows, "*", _id="monotonically_increasing_id()")
-    blocks = aggregate(rows, "file_name", "_block", _rows="count(*)", _last_id="max(_id)")
-    shift = "sum(_rows) OVER (PARTITION BY file_name ORDER BY _block) - _last_id"
-    shifts = sized(project(blocks, "file_name", "_block", _shift=shift))
-    return project(rows.join(shifts, ["file_name", "_block"]), "*", record_number="_id + _shift")
+    earlier = f"({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    counted = project(steps, "*", flips=f"coalesce(sum(int(from_outside AND NOT from_inside)) OVER {earlier}, 0)")
+    settling = "if(from_outside = from_inside, int(from_outside) + flips, NULL)"
+    return project(
+        project(counted, "*", settled=f"last({settling}) IGNORE NULLS OVER {earlier}"),
+        *steps.columns,
+        if_outside="mod(coalesce(settled, 0) + flips, 2) = 1",
+        if_inside="mod(coalesce(settled, 1) + flips, 2) = 1",
+    )
