@@ -15,7 +15,8 @@ UNION ALL
 SELECT
     s.product_id,
     CASE
-        WHEN length(o.product_id) > 16 OR o.product_id IN (SELECT product_id FROM kept) THEN 'E' || sha1(o.product_id)[:15]
+        WHEN length(o.product_id) > 16 OR o.product_id IN (SELECT product_id FROM kept) THEN 'E'
+            || sha1(o.product_id)[:15]
         ELSE o.product_id
     END,
     o.product_name[:255], o.category, o.price, s.sold_count, o.rating, o.review_count,

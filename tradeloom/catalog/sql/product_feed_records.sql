@@ -1,7 +1,8 @@
 -- Every record of the product feed with its cleaned fields and, unless it is accepted, a reason.
 -- uses: landed_records
 WITH slugged AS (
-    SELECT *, list_transform(header, lambda name: trim(regexp_replace(lower(name), '[^a-z0-9]+', '_', 'g'), '_')) AS names
+    SELECT *, list_transform(header, lambda name: trim(regexp_replace(lower(name), '[^a-z0-9]+', '_', 'g'), '_'))
+        AS names
     FROM landed_records
     WHERE feed = 'product_feed'
 ),
@@ -60,6 +61,7 @@ SELECT
     file_id,
     record_number,
     coalesce(
-        fault, if(row_number() OVER (PARTITION BY texts[1], fault ORDER BY file_id, record_number) > 1, 'duplicate_id', NULL)
+        fault, if(row_number() OVER (PARTITION BY texts[1], fault ORDER BY file_id, record_number) > 1, 'duplicate_id',
+            NULL)
     ) AS reason
 FROM judged

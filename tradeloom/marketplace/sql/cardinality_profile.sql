@@ -1,5 +1,6 @@
 WITH parents AS (
-    SELECT 'items_per_order' AS relation, (SELECT count(*) FROM mk_order_items c WHERE c.order_id = o.order_id) AS children
+    SELECT 'items_per_order' AS relation,
+        (SELECT count(*) FROM mk_order_items c WHERE c.order_id = o.order_id) AS children
     FROM mk_orders o
     UNION ALL
     SELECT 'payments_per_order', (SELECT count(*) FROM mk_payments c WHERE c.order_id = o.order_id) FROM mk_orders o
@@ -15,6 +16,7 @@ SELECT
     count(*) FILTER (children = 1) AS with_one,
     count(*) FILTER (children > 1) AS with_many,
     coalesce(max(children), 0) AS max_children
-FROM (VALUES ('items_per_order'), ('payments_per_order'), ('reviews_per_order'), ('records_per_person')) names (relation)
+FROM (VALUES ('items_per_order'), ('payments_per_order'), ('reviews_per_order'),
+    ('records_per_person')) names (relation)
 LEFT JOIN parents USING (relation)
 GROUP BY relation

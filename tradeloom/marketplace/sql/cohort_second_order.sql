@@ -1,6 +1,7 @@
 -- uses: delivered_orders
 WITH persons AS (
-    SELECT list(purchase_date ORDER BY order_purchase_timestamp) AS days FROM delivered_orders GROUP BY customer_unique_id
+    SELECT list(purchase_date ORDER BY order_purchase_timestamp) AS days FROM delivered_orders
+    GROUP BY customer_unique_id
 )
 SELECT
     cohort_month,

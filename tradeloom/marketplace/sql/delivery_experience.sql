@@ -15,7 +15,8 @@ WITH arrivals AS (
     LEFT JOIN (SELECT order_id, max(distance_km) AS km FROM item_distances GROUP BY order_id) USING (order_id)
     WHERE order_delivered_customer_date IS NOT NULL
 ),
-speed AS (SELECT distance_band, is_late, count(*) AS orders, avg(days) AS average_delivery_days FROM arrivals GROUP BY ALL),
+speed AS (SELECT distance_band, is_late, count(*) AS orders, avg(days) AS average_delivery_days FROM arrivals
+    GROUP BY ALL),
 opinions AS (
     SELECT
         distance_band,

@@ -3,7 +3,8 @@ WITH catalog AS (SELECT product_id, coalesce(product_category_name, '__missing__
 items AS (
     SELECT
         *,
-        (SELECT max(order_purchase_timestamp)::DATE FROM mk_orders WHERE order_status = 'delivered') - purchase_date AS age
+        (SELECT max(order_purchase_timestamp)::DATE FROM mk_orders WHERE order_status = 'delivered') - purchase_date
+            AS age
     FROM mk_order_items JOIN delivered_orders USING (order_id) JOIN catalog USING (product_id)
 ),
 sales AS (
@@ -35,10 +36,12 @@ evidence AS (
         dense_rank() OVER (category ORDER BY gmv DESC) AS category_rank,
         count(DISTINCT gmv) OVER category AS ranks,
         coalesce((recent - earlier) / nullif(recent + earlier, 0), 0) AS growth,
-        coalesce(sum(recent - earlier) OVER category / nullif(sum(recent + earlier) OVER category, 0), 0) AS category_growth,
+        coalesce(sum(recent - earlier) OVER category / nullif(sum(recent + earlier) OVER category, 0), 0)
+            AS category_growth,
         coalesce(ln(1 + greatest(gmv, 0)) / nullif(ln(1 + greatest(max(gmv) OVER (), 0)), 0), 0) AS sales_signal,
         ln(1 + buyers) / ln(1 + max(buyers) OVER ()) AS reach_signal,
-        (points + 5 * coalesce(sum(points) OVER () / nullif(sum(reviews) OVER (), 0), 3)) / (reviews + 5) AS steadied_score
+        (points + 5 * coalesce(sum(points) OVER () / nullif(sum(reviews) OVER (), 0), 3)) / (reviews + 5)
+            AS steadied_score
     FROM sales JOIN opinions USING (product_id)
     WINDOW category AS (PARTITION BY category_id)
 )

@@ -16,7 +16,8 @@ categories AS (
         avg(average_item_price_brl) AS category_item_price,
         avg(low_rating_rate) AS category_low_rating_rate,
         sum(freight_value_brl) / nullif(sum(merchandise_gmv_brl), 0) AS category_freight_ratio
-    FROM selections LEFT JOIN mart_category_performance ON selection = 'all' OR category_translation_status = 'translated'
+    FROM selections LEFT JOIN mart_category_performance ON selection = 'all'
+        OR category_translation_status = 'translated'
     GROUP BY selection
 ),
 buyers AS (

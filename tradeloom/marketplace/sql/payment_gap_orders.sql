@@ -2,7 +2,8 @@ WITH totals AS (
     SELECT
         order_id,
         (SELECT coalesce(sum(price), 0) FROM mk_order_items c WHERE c.order_id = o.order_id) AS merchandise_gmv_brl,
-        (SELECT coalesce(sum(freight_value), 0) FROM mk_order_items c WHERE c.order_id = o.order_id) AS freight_value_brl,
+        (SELECT coalesce(sum(freight_value), 0) FROM mk_order_items c WHERE c.order_id = o.order_id)
+            AS freight_value_brl,
         (SELECT coalesce(sum(payment_value), 0) FROM mk_payments c WHERE c.order_id = o.order_id) AS paid_value_brl,
         (SELECT count(*) FROM mk_payments c WHERE c.order_id = o.order_id) AS payment_records
     FROM mk_orders o

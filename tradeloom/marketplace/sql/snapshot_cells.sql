@@ -10,7 +10,8 @@ WITH documents AS (
     UNION ALL SELECT 'geolocation', to_json(t) FROM mk_geolocation t
     UNION ALL SELECT 'sellers', to_json(t) FROM (SELECT * EXCLUDE (file_id, record_number) FROM seller_records) t
     UNION ALL
-    SELECT 'category_translation', to_json(t) FROM (SELECT * EXCLUDE (file_id, record_number) FROM translation_records) t
+    SELECT 'category_translation', to_json(t)
+    FROM (SELECT * EXCLUDE (file_id, record_number) FROM translation_records) t
 ),
 named AS (
     SELECT *, unnest(json_keys(document)) AS column_name FROM (SELECT *, row_number() OVER () AS row_id FROM documents)

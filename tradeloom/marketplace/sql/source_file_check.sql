@@ -17,7 +17,8 @@ WITH required (feed, names) AS (
         ('category_translation', ['product_category_name', 'product_category_name_english'])
 ),
 contents AS (
-    SELECT file_id, max(record_number) AS records, arg_min(fields, record_number) AS header FROM landed_rows GROUP BY ALL
+    SELECT file_id, max(record_number) AS records, arg_min(fields, record_number) AS header FROM landed_rows
+    GROUP BY ALL
 ),
 files AS (
     SELECT

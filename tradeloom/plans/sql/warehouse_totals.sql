@@ -2,7 +2,8 @@
 -- uses: warehouse_quality_gate
 WITH totals (table_name, row_count, total) AS (
     SELECT 'dim_customer', count(*), sum(delivered_order_count)::DECIMAL(22, 2) FROM dim_customer
-    UNION ALL SELECT 'dim_product', count(*), count(*) FILTER (category_translation_status = 'translated') FROM dim_product
+    UNION ALL SELECT 'dim_product', count(*), count(*) FILTER (category_translation_status = 'translated')
+    FROM dim_product
     UNION ALL SELECT 'dim_seller', count(*), count(*) FILTER (geography_match_status = 'matched') FROM dim_seller
     UNION ALL SELECT 'dim_date', count(*), count(*) FILTER (weekday > 5) FROM dim_date
     UNION ALL

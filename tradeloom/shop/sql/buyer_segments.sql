@@ -1,7 +1,8 @@
 -- Every buyer's scores and segment under both ways of cutting fifths.
 -- uses: completed_orders
 WITH buyers AS (
-    SELECT user_id, (DATE '2025-12-31' - max(order_date))::INTEGER AS recency, count(*) AS frequency, sum(net_sales) AS monetary
+    SELECT user_id, (DATE '2025-12-31' - max(order_date))::INTEGER AS recency, count(*) AS frequency,
+        sum(net_sales) AS monetary
     FROM completed_orders
     GROUP BY user_id
 ),

@@ -1,7 +1,8 @@
 -- uses: promotion_days
 WITH years AS (SELECT year(register_date) AS y FROM shop_users UNION SELECT year(order_date) FROM shop_orders),
 days AS (
-    SELECT unnest(generate_series(make_date(min(y), 1, 1), make_date(max(y), 12, 31), INTERVAL 1 DAY))::DATE AS d FROM years
+    SELECT unnest(generate_series(make_date(min(y), 1, 1), make_date(max(y), 12, 31), INTERVAL 1 DAY))::DATE AS d
+    FROM years
 )
 SELECT
     d AS calendar_date,

@@ -1,6 +1,7 @@
 -- uses: headline_figures, completed_orders, category_performance
 WITH amounts (card, amount) AS (
-    SELECT unnest(['gmv', 'net_sales', 'gross_profit', 'sales_gap']), unnest([gmv, net_sales, gross_profit, gmv - net_sales])
+    SELECT unnest(['gmv', 'net_sales', 'gross_profit', 'sales_gap']),
+        unnest([gmv, net_sales, gross_profit, gmv - net_sales])
     FROM headline_figures
     UNION ALL SELECT 'ad_spend', coalesce(sum(spend), 0) FROM shop_ads
     UNION ALL SELECT 'attributed_revenue', coalesce(sum(attributed_revenue), 0) FROM shop_ads

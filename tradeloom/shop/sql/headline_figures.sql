@@ -8,7 +8,8 @@ WITH sales AS (
         sum(profit) / nullif(sum(net_sales), 0) AS gross_margin,
         avg(net_sales) AS aov,
         count(DISTINCT user_id) AS users,
-        (SELECT avg(again) FROM (SELECT (count(*) > 1)::INTEGER AS again FROM completed_orders GROUP BY user_id)) AS repeat_rate
+        (SELECT avg(again) FROM (SELECT (count(*) > 1)::INTEGER AS again FROM completed_orders GROUP BY user_id))
+            AS repeat_rate
     FROM completed_orders
 ),
 advertising AS (

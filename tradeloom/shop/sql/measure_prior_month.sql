@@ -1,6 +1,7 @@
 -- uses: completed_orders
 WITH months AS (
-    SELECT product_id, month_key, strftime(min(order_date) - INTERVAL 1 MONTH, '%Y-%m') AS prior_key, sum(net_sales) AS sales
+    SELECT product_id, month_key, strftime(min(order_date) - INTERVAL 1 MONTH, '%Y-%m') AS prior_key,
+        sum(net_sales) AS sales
     FROM completed_orders
     GROUP BY product_id, month_key
 )

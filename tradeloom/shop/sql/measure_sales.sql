@@ -26,5 +26,6 @@ cells AS (
     FROM placed
     GROUP BY quarter_key, level, category, region
 )
-SELECT *, (SELECT count(*) FROM shop_users u WHERE c.region IN ('(all)', coalesce(u.region, '(blank)'))) AS registered_users
+SELECT *, (SELECT count(*) FROM shop_users u WHERE c.region IN ('(all)', coalesce(u.region, '(blank)')))
+    AS registered_users
 FROM cells c

@@ -21,7 +21,8 @@ winners AS (
     QUALIFY row_number() OVER (PARTITION BY category ORDER BY hot DESC, opportunity DESC, product_name) = 1
     UNION ALL
     SELECT 'optimize', *
-    FROM (SELECT * FROM names WHERE net_sales > 0 QUALIFY rank() OVER (PARTITION BY category ORDER BY net_sales DESC) <= 10)
+    FROM (SELECT * FROM names WHERE net_sales > 0
+        QUALIFY rank() OVER (PARTITION BY category ORDER BY net_sales DESC) <= 10)
     QUALIFY row_number() OVER (PARTITION BY category ORDER BY margin, net_sales DESC, product_name) = 1
 )
 SELECT category, * EXCLUDE (category) FROM winners

@@ -1,7 +1,8 @@
 WITH banded AS (
     SELECT
         *,
-        CASE WHEN price > 500 THEN '501+' WHEN price > 300 THEN '301-500' WHEN price > 100 THEN '101-300' ELSE '0-100' END
+        CASE WHEN price > 500 THEN '501+' WHEN price > 300 THEN '301-500' WHEN price > 100 THEN '101-300'
+            ELSE '0-100' END
             AS price_band
     FROM shop_products
 ),

@@ -21,7 +21,8 @@ WITH points (chart, label, figures) AS (
     FROM product_scores
     GROUP BY price_band
     UNION ALL
-    SELECT 'segments', segment, MAP {'registered_users': sum(registered_users)::DOUBLE, 'customer_sales': sum(net_sales)}
+    SELECT 'segments', segment,
+        MAP {'registered_users': sum(registered_users)::DOUBLE, 'customer_sales': sum(net_sales)}
     FROM measure_segments
     GROUP BY segment
     UNION ALL

@@ -37,5 +37,6 @@ WITH counted (table_name, rows_checked, found) AS (
     }
     FROM shop_ads
 )
-SELECT table_name, rule.key AS rule_name, rows_checked, rule.value AS violations, if(rule.value = 0, 'passed', 'failed') AS status
+SELECT table_name, rule.key AS rule_name, rows_checked, rule.value AS violations,
+    if(rule.value = 0, 'passed', 'failed') AS status
 FROM (SELECT *, unnest(map_entries(found)) AS rule FROM counted)

@@ -11,12 +11,14 @@ WITH names AS (
 ),
 top_sellers AS (SELECT * FROM names WHERE sales > 0 QUALIFY rank() OVER (ORDER BY sales DESC) <= 10),
 channels AS (
-    SELECT channel, sum(attributed_revenue * 100) / sum(spend * 100) AS roas, dense_rank() OVER (ORDER BY roas DESC) AS place
+    SELECT channel, sum(attributed_revenue * 100) / sum(spend * 100) AS roas,
+        dense_rank() OVER (ORDER BY roas DESC) AS place
     FROM shop_ads
     GROUP BY channel
     HAVING sum(spend) <> 0
 )
-SELECT 'segment' AS topic, action, segment AS subject, 'registered_users' AS figure, sum(registered_users)::DOUBLE AS value
+SELECT 'segment' AS topic, action, segment AS subject, 'registered_users' AS figure,
+    sum(registered_users)::DOUBLE AS value
 FROM measure_segments
 WHERE average_frequency IS NOT NULL
 GROUP BY action, segment
@@ -32,7 +34,8 @@ UNION ALL (
     SELECT 'product', 'watch', name, 'hot', hot FROM names WHERE opportunity < 70
     ORDER BY hot DESC, opportunity DESC, name LIMIT 1
 )
-UNION ALL (SELECT 'product', 'optimize', name, 'margin', margin FROM top_sellers ORDER BY margin, sales DESC, name LIMIT 1)
+UNION ALL (SELECT 'product', 'optimize', name, 'margin', margin FROM top_sellers
+    ORDER BY margin, sales DESC, name LIMIT 1)
 UNION ALL (SELECT 'channel', 'increase', channel, 'roas', roas FROM channels ORDER BY place, channel LIMIT 1)
 UNION ALL (SELECT 'channel', 'watch', channel, 'roas', roas FROM channels WHERE place = 2 ORDER BY channel LIMIT 1)
 UNION ALL (SELECT 'channel', 'reduce', channel, 'roas', roas FROM channels ORDER BY roas, channel LIMIT 1)
