@@ -42,14 +42,18 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def write_json(self, document: Any) -> None:
-        """Create a JSON file. Dates, times and decimals are written as text."""
+    def write_bytes(self, content: bytes) -> None:
+        """Create a file. It never replaces what is already there."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(json.dumps(document, default=str, ensure_ascii=False, indent=1).encode() + b"\n")
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, document: Any) -> None:
+        """Create a JSON file. Dates, times and decimals are written as text."""
+        self.write_bytes(json.dumps(document, default=str, ensure_ascii=False, indent=1).encode() + b"\n")
+
     def read_json(self) -> Any:
         stream = self._files.open(self._path)
         try:
