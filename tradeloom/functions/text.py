@@ -1,5 +1,7 @@
 """Decoding, trimming and formatting of text."""
 
+import string
+
 from tradeloom.functions.expressions import literal
 
 # Windows-1252 is Latin-1 except for these bytes; five of them have no character and stay as they are.
@@ -29,6 +31,11 @@ def trimmed(text: str) -> str:
     return f"nullif(regexp_replace({text}, {literal(_OUTER_SPACE)}, ''), '')"
 
 
+def ascii_lower(text: str) -> str:
+    """The text with A-Z, and nothing else, in lower case."""
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
 def slug(text: str) -> str:
     """A name in lower case, with `_` for each inner run of characters other than a-z and 0-9."""
     return f"btrim(regexp_replace(lower({text}), '[^a-z0-9]+', '_'), '_')"
