@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.llm import decontamination, packing, simhash, substrings, toxicity
+from tradeloom.llm import decontamination, language, licenses, packing, quality, simhash, substrings, toxicity
+from tradeloom.llm.license_templates import BASE_TEMPLATES
 from tradeloom.llm.rows import in_fold
 from tradeloom.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from tradeloom.operators.frames import project
@@ -17,6 +18,14 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter of the documents is held out to judge the model by."""
+    docs, held_out = DOCUMENTS.read(spark, sf_dir), in_fold(4, 2)
+    guess = language.fit_languages(docs.where(~held_out)).predict(F.col("text"))
+    predicted = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
+    return project(predicted, "doc_id", "held_out", lang_pred="guess.lang", score="guess.score")
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, whether it holds benchmark items, which ones, and how much of them."""
     items = decontamination.split_items(BENCHMARK.read(spark, sf_dir))
@@ -29,6 +38,14 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's basic counts, whether it is kept, and the learned rule that rejects it."""
+    docs = DOCUMENTS.read(spark, sf_dir)
+    judged = quality.judge_quality(docs, quality.fit_quality_rules(docs, LABELS.read(spark, sf_dir)))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
 def deduplicated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text without the passages that earlier documents hold, and what was removed."""
     edited = substrings.remove_repeats(DOCUMENTS.read(spark, sf_dir).select("doc_id", "text"))
@@ -53,3 +70,24 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         predicted=f"int(toxicity.score >= {toxicity.THRESHOLD})",
         evidence="toxicity.evidence",
     )
+
+
+def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's licences, with the number and places of its mentions of the three base wordings."""
+
+    def labels(matches: str) -> str:
+        return f"array_join(sort_array(array_distinct({matches}.label)), ',')"
+
+    scanned = licenses.scan_licenses(DOCUMENTS.read(spark, sf_dir))
+    base = f"filter(matches, hit -> hit.exact AND hit.template < {len(BASE_TEMPLATES)})"
+    return project(
+        project(scanned, "*", base=base),
+        "doc_id",
+        "n_words",
+        n_base="bigint(size(base))",
+        first_word="bigint(array_min(base.start))",
+        last_word="bigint(array_max(base.start))",
+        base_labels=labels("base"),
+        labels=labels("matches"),
+        score="coalesce(array_max(matches.score), 0D)",
+    )
