@@ -1,19 +1,17 @@
-"""Both ways of reading CSV must agree with Python's own reader. All file contents are made up."""
+"""Landed files and files on disk must both agree with Python's own reader. All file contents are made up."""
 
 import csv
-import hashlib
-import random
 from decimal import Decimal
 from itertools import product
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from tests.awkward_data import ODD_TEXT
 from tests.support import csv_text, landed
 from tradeloom.session import temporary_settings
-from tradeloom.sources.csv_source import CsvSource, find_sources, fingerprint, manifest_of
+from tradeloom.sources.csv_source import CsvFiles, LandedCsv, files_of, find_sources, fingerprint_now
 from tradeloom.sources.landing import csv_records
 from tradeloom.sources.tables import TableSpec
 
@@ -40,6 +38,24 @@ def test_whatever_python_writes_is_read_back(spark, files):
     ]
 
 
+def read(spark, folder, columns, block_bytes=10**6):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+        return sorted(map(tuple, CsvFiles(spark, str(folder)).records(columns).drop("file_id").collect()))
+
+
+@given(st.lists(FILE, min_size=10, max_size=30))
+@settings(max_examples=8, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
+def test_whatever_python_writes_to_disk_is_read_back(spark, tmp_path_factory, files):
+    folder, expected = tmp_path_factory.mktemp("written"), []
+    for place, (rows, line_end, quoting) in enumerate(files):
+        # A lone CR that ends a record counts as part of its line end.
+        rows = [row for row in rows if not "".join(row).endswith("\r")]
+        (folder / f"{place:02d}").write_bytes(csv_text([["a", "b", "c", "d"], *rows], line_end, quoting).encode())
+        values = ([value or None for value in [*row, "", ""][:3]] for row in rows)
+        expected += [(f"{place:02d}", number, *row) for number, row in enumerate(values, 1)]
+    assert read(spark, folder, ["a", "b", "c"]) == expected
+
+
 def test_columns_go_by_each_files_own_header(spark):
     assert parse(spark, '﻿"c","x,y",a\r\n3,0,1', "b\n\n2\n\r\n", "", "a,b,c\n") == [
         (1, 1, "1", None, "3"),
@@ -56,12 +72,14 @@ def test_a_field_of_a_million_characters(spark):
     assert parse(spark, f'a\n"{long}"\n') == [(1, 1, long.replace('""', '"'), None, None)]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 3000, 10**6], ids=["streamed", "mixed", "whole"])
-def test_files_of_any_size_give_the_same_numbered_records(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("spanning_lines", [False, True])
+@pytest.mark.parametrize("block_bytes", [4000, 10**6])
+def test_files_of_any_size_give_the_same_numbered_records(spark, tmp_path, block_bytes, spanning_lines):
     folder = tmp_path / "odd name+1"
     folder.mkdir()
     plain = [[str(number), f'"{number}", padded ', None] for number in range(900)]
     awkward = [[first, "x", last] for first in ODD_TEXT for last in ODD_TEXT]
+    awkward = [row for row in awkward if spanning_lines or "\n" not in f"{row[0]}{row[2]}"]
     files = {
         "lf.csv": (["a", "b", "c"], plain, "\n"),
         "crlf.csv": (["c", "a", "b"], plain, "\r\n"),
@@ -75,61 +93,72 @@ def test_files_of_any_size_give_the_same_numbered_records(spark, tmp_path, whole
         records = [dict(zip(header, row)) for row in rows if row]
         expected += [(name, number, *map(record.get, "abc")) for number, record in enumerate(records, 1)]
 
-    with temporary_settings(
-        spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"}
-    ):
-        records = CsvSource.at(spark, str(folder), whole_file_bytes).records(["a", "b", "c"])
-        assert sorted(map(tuple, records.drop("file_id").collect())) == sorted(expected)
+    assert read(spark, folder, ["a", "b", "c"], block_bytes) == sorted(expected)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 10**6], ids=["streamed", "whole"])
-def test_line_ends_may_change_within_a_file(spark, tmp_path, whole_file_bytes):
+def test_line_ends_may_change_within_a_file(spark, tmp_path):
     expected = []
     for number, (header_end, middle) in enumerate(product(["\n", "\r\n"], ["x", "x\ry", "x\r\ny"])):
         (tmp_path / f"{number}.csv").write_bytes(f'a,b{header_end}1,one\n"{middle}",two\r\n\r\n3,\r\n4,four'.encode())
         rows = [(1, "1", "one"), (2, middle, "two"), (3, "3", None), (4, "4", "four")]
         expected += [(f"{number}.csv", *row) for row in rows]
-    records = CsvSource.at(spark, str(tmp_path), whole_file_bytes).records(["a", "b"])
-    assert sorted(records.drop("file_id").collect()) == expected
+    assert read(spark, tmp_path, ["a", "b"]) == expected
 
 
-def test_blocks_may_begin_anywhere_even_among_stray_quotes(spark, tmp_path):
-    draw, many_lines = random.Random(3), "long\n" * 90
-    for number in range(6):
-        noise = "".join(draw.choices(["a", ",", '"', "\n", "\r\n"], weights=[9, 3, number, 2, 1], k=1500))
-        (tmp_path / f"{number}.csv").write_bytes(f'a,b\n"{many_lines}",1\n{noise}.'.encode())
-    whole = sorted(CsvSource.at(spark, str(tmp_path)).records(["a", "b"]).drop("file_id").collect())
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
-        streamed = sorted(CsvSource.at(spark, str(tmp_path), 0).records(["a", "b"]).drop("file_id").collect())
-    assert len(whole) > 500 and streamed == whole
+@pytest.mark.parametrize("block_bytes", [150, 10**6])
+def test_files_of_one_name_in_two_partition_folders_stay_apart(spark, tmp_path, block_bytes):
+    for day in (1, 2):
+        (tmp_path / f"day={day}").mkdir()
+        lines = "".join(f"{day},{number}\n" + "\n" * (number % 7 == 0) for number in range(1, 201))
+        (tmp_path / f"day={day}" / "part.csv").write_text("\n" * 200 + "a,b\n" + lines)
+    expected = [(f"day={day}/part.csv", number, str(day), str(number)) for day in (1, 2) for number in range(1, 201)]
+    assert read(spark, tmp_path, ["a", "b"], block_bytes) == expected
+
+
+@pytest.mark.parametrize("block_bytes", [150, 10**6])
+def test_bytes_that_are_not_utf8_are_refused_wherever_they_stand(spark, tmp_path, block_bytes):
+    (tmp_path / "old.csv").write_bytes(("a\n" + "plain\n" * 100 + "São €\n").encode("cp1252"))
+    with pytest.raises(ValueError, match="old.csv .* is not UTF-8"):
+        read(spark, tmp_path, ["a"], block_bytes)
+
+
+def test_stray_quotes_and_blank_records_on_disk(spark, tmp_path):
+    (tmp_path / "a").write_text('a,b\n8" nail,2\n \n""\n3,"cut\noff')
+    expected = [(1, '8" nail', "2"), (2, " ", None), (3, None, None), (4, "3", "cut\noff")]
+    assert [row[1:] for row in read(spark, tmp_path, ["a", "b"])] == expected
 
 
 @pytest.mark.parametrize("note", ["one line", "two\nlines"])
 def test_records_survive_a_change_of_block_size_as_when_executors_are_lost(spark, cluster_like, tmp_path, note):
     (tmp_path / "a.csv").write_text(csv_text([["a", "b"], *([number, note] for number in range(1, 501))]))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        records = CsvSource.at(spark, str(tmp_path), 0).records(["a"])
+        records = CsvFiles(spark, str(tmp_path)).records(["a"])
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1700"}):
         assert sorted(records.select("record_number", "a").collect()) == [(n, str(n)) for n in range(1, 501)]
 
 
 def test_values_that_do_not_fit_their_type_are_named(spark):
     spec = TableSpec("t", {"name": "string", "count": "int", "price": "decimal(12,2)"})
-    source = CsvSource.landed(landed(spark, "t", "name,count,price\nok,1,2.5\n,,\nbad,one,2.555\n"))
+    source = LandedCsv(landed(spark, "t", "name,count,price\nok,1,2.5\n,,\nbad,one,2.555\n"))
     rows = source.typed_records(spec).orderBy("record_number").select(*spec.columns, "unreadable_fields").collect()
     assert rows == [("ok", 1, Decimal("2.5"), None), (None, None, None, None), ("bad", None, None, "count,price")]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 10**6], ids=["streamed", "whole"])
-def test_the_fingerprint_follows_content_and_file_list(spark, tmp_path, whole_file_bytes):
-    (tmp_path / "1.csv").write_text("a\n1\n")
-    source = CsvSource.at(spark, str(tmp_path), whole_file_bytes)
-    seen = [fingerprint(manifest_of({"s": source}))]
-    assert fingerprint(manifest_of({"s": source.relisted()})) == seen[0]
-    for name in ("1.csv", "2.csv"):
-        (tmp_path / name).write_text("a\n2\n")
-        seen.append(fingerprint(manifest_of({"s": source.relisted()})))
-    assert len(set(seen)) == 3
+def test_the_fingerprint_follows_content_order_and_file_list_but_not_the_block_size(spark, tmp_path):
+    def taken(block_bytes=10**6):
+        with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+            return fingerprint_now(spark, {"s": CsvFiles(spark, str(tmp_path))}, {"s": TableSpec("s", {"a": "int"})})
+
+    (tmp_path / "1.csv").write_text("a\n1\n2\n2\n1\n")
+    seen = [taken()]
+    assert taken(block_bytes=4) == seen[0]
+    for name, content in (("1.csv", "a\n2\n1\n1\n2\n"), ("1.csv", "a\n2\n1\n1\n3\n"), ("2.csv", "a\n")):
+        source = CsvFiles(spark, str(tmp_path))
+        assert not source.has_changed()
+        (tmp_path / name).write_text(content)
+        assert source.has_changed()
+        seen.append(taken())
+    assert len(set(seen)) == 4
 
 
 def test_sources_are_found_as_files_folders_or_under_given_names(spark, tmp_path):
@@ -137,8 +166,9 @@ def test_sources_are_found_as_files_folders_or_under_given_names(spark, tmp_path
     for name in ("a.csv", "b/part.csv", "export_7.csv"):
         (tmp_path / name).write_text("x,y\n")
     sources = find_sources(spark, str(tmp_path), ["a", "b", "c", "absent"], {"c": "export_7.csv"})
-    described = (["x", "y"], 4, "sha256:" + hashlib.sha256(b"x,y\n").hexdigest())
-    assert sorted(manifest_of(sources).collect()) == [
+    described = (["x", "y"], 4, 0)
+    files = files_of(sources).select("source_name", "file_name", "header", "size_bytes", "records")
+    assert sorted(files.collect()) == [
         ("a", "a.csv", *described),
         ("b", "part.csv", *described),
         ("c", "export_7.csv", *described),

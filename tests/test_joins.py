@@ -1,7 +1,8 @@
 import pytest
 
 from tests.support import assert_same_rows
-from tradeloom.operators.joins import fits_broadcast, flag_known, hot_keys, lookup, sized
+from tradeloom.operators import joins
+from tradeloom.operators.joins import HotKeys, fits_broadcast, flag_known, hot_keys, lookup, sized
 from tradeloom.session import temporary_settings
 
 ROWS = 30_000
@@ -35,8 +36,17 @@ def test_hot_and_null_keys_are_spread_over_the_tasks(spark, cluster_like, facts,
 
 
 def test_only_hot_keys_are_reported(facts, dimension):
-    assert hot_keys(facts, "key", 20) == [None, 0]
-    assert hot_keys(dimension, "key", 20) == []
+    assert hot_keys(facts, ["key", "id"], 20) == {"key": [None, 0], "id": []}
+    assert hot_keys(dimension, ["key"], 20) == {"key": []}
+
+
+def test_lookups_share_one_search_for_hot_keys(cluster_like, facts, dimension, monkeypatch):
+    searches = []
+    monkeypatch.setattr(joins, "hot_keys", lambda *request: searches.append(request[1]) or hot_keys(*request))
+    hot = HotKeys(facts, "key", "id")
+    by_key = lookup(facts, dimension, "key", "id", keys_from=hot)
+    assert lookup(by_key, dimension.selectExpr("key AS id"), "id", "key", keys_from=hot).count() == ROWS // 3
+    assert searches == [("key", "id")]
 
 
 def test_a_dimension_is_broadcast_only_within_the_threshold(spark, facts, dimension):

@@ -13,7 +13,6 @@ _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _FIELD_AFTER_COMMA = rf',("{_INSIDE_QUOTES}(?="?+(?:,|\z))|{_FIELD})"?+'
 _NAME_AFTER_COMMA = rf',"?+((?<="){_INSIDE_QUOTES}|[^,]*+)[^,]*+'
-_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 
 
 def records(text: str) -> str:
@@ -38,9 +37,3 @@ def header(text: str) -> str:
     """The array of a file's column names, without their enclosing quotes."""
     first_record = f"regexp_extract({text}, {literal(_RECORD)}, 0)"
     return f"regexp_extract_all(concat(',', {first_record}), {literal(_NAME_AFTER_COMMA)}, 1)"
-
-
-def ends_inside_quotes(line: str) -> str:
-    """Whether a line stops within a quoted field, so that its record goes on in the next line."""
-    complete = literal(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
-    return f"""(contains({line}, '"') AND {line} NOT RLIKE {complete})"""

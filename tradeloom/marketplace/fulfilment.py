@@ -9,7 +9,7 @@ from tradeloom.marketplace import facts
 from tradeloom.marketplace.geography import shipments
 from tradeloom.marketplace.snapshot import DELIVERED, Snapshot
 from tradeloom.operators.frames import aggregate, constant_table, project, to_rows
-from tradeloom.operators.joins import lookup
+from tradeloom.operators.joins import HotKeys, lookup
 from tradeloom.operators.regression import fit_least_squares, fit_logistic
 from tradeloom.sources.workspace import pinned
 
@@ -150,7 +150,8 @@ def freight_model(snapshot: Snapshot) -> DataFrame:
         volume_l="product_length_cm * product_height_cm * product_width_cm / 1000",
     ).where(all_of(map(is_finite, ("weight_kg", "volume_l"))))
     shipped = shipments(snapshot, snapshot["orders"].where(DELIVERED))
-    items = lookup(shipped, sizes, "product_id", "order_id, order_item_id", keys_from=snapshot["order_items"])
+    hot = HotKeys(snapshot["order_items"], "product_id")
+    items = lookup(shipped, sizes, "product_id", "order_id, order_item_id", keys_from=hot)
     examples = project(items, "*", distance_1000km="distance_km / 1000")
     fit = fit_least_squares(examples, ["weight_kg", "volume_l", "price", "distance_1000km"], "freight_value")
     return constant_table(

@@ -6,7 +6,7 @@ from tradeloom.functions.geometry import great_circle_km, is_finite
 from tradeloom.marketplace.dimensions import distinct_sellers
 from tradeloom.marketplace.snapshot import Snapshot
 from tradeloom.operators.frames import aggregate, project, to_rows
-from tradeloom.operators.joins import lookup
+from tradeloom.operators.joins import HotKeys, lookup
 from tradeloom.operators.ranking import medians
 from tradeloom.sources.workspace import pinned, stored
 
@@ -55,8 +55,9 @@ def shipments(snapshot: Snapshot, orders: DataFrame) -> DataFrame:
     destinations = lookup(
         orders.select("order_id", "customer_id"), located(snapshot["customers"], "customer"), "customer_id", "order_id"
     )
-    sent = lookup(items, origins, "seller_id", "order_id, order_item_id")
-    routed = lookup(sent, destinations.drop("customer_id"), "order_id", "order_item_id", keys_from=items)
+    hot = HotKeys(items, "seller_id", "order_id")
+    sent = lookup(items, origins, "seller_id", "order_id, order_item_id", keys_from=hot)
+    routed = lookup(sent, destinations.drop("customer_id"), "order_id", "order_item_id", keys_from=hot)
     return project(routed, *items.columns, distance_km=great_circle_km("seller_point", "customer_point"))
 
 

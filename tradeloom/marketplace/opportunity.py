@@ -11,7 +11,7 @@ from tradeloom.marketplace import facts
 from tradeloom.marketplace.assortment import product_categories
 from tradeloom.marketplace.snapshot import DELIVERED, Snapshot
 from tradeloom.operators.frames import aggregate, attach_row, project
-from tradeloom.operators.joins import lookup, sized
+from tradeloom.operators.joins import HotKeys, lookup, sized
 from tradeloom.operators.ranking import leaderboard
 from tradeloom.sources.workspace import pinned
 
@@ -114,4 +114,5 @@ def _beside_peers(sold: DataFrame) -> DataFrame:
         usual_score=f"coalesce({ratio('sum(review_score_sum)', 'sum(reviews)')}, 3D)",
     )
     ranked = leaderboard(sold, ["category_id"], "sales", "product_id")
-    return attach_row(lookup(ranked, trends, "category_id", "product_id", keys_from=sold), yardsticks)
+    with_trends = lookup(ranked, trends, "category_id", "product_id", keys_from=HotKeys(sold, "category_id"))
+    return attach_row(with_trends, yardsticks)

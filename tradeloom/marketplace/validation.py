@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from tradeloom.functions import csv_text
 from tradeloom.functions.expressions import breaks, choose, first_match, literal, literals, one_of
 from tradeloom.functions.parsing import exact_decimal, is_negative, is_number, valid_time
 from tradeloom.marketplace.snapshot import DELIVERY_FEEDS, FEED_SOURCES, SOURCES, Snapshot
 from tradeloom.operators.checks import PASSED, status
 from tradeloom.operators.frames import aggregate, project, to_rows, union_all
 from tradeloom.operators.profiling import Relation, key_profile, relation_profile
-from tradeloom.sources.landing import missing_from_header, opened
+from tradeloom.sources.landing import missing_from_header, opened, record_count
 
 FOREIGN_KEYS = (
     Relation.on("orders.customer_id", "orders", "customers", "customer_id"),
@@ -41,7 +40,7 @@ def check_files(landing: DataFrame) -> DataFrame:
         "feed",
         size_bytes="bigint(length(content))",
         file_sha256="sha2(content, 256)",
-        record_count=f"bigint(greatest(size({csv_text.records('text')}) - 1, 0))",
+        record_count=record_count("text"),
         missing_columns=f"if(length(content) = 0, NULL, {missing_columns('feed')})",
     )
     faults = {

@@ -12,7 +12,7 @@ from tradeloom.marketplace.warehouse import BRIDGE, KEYS, Warehouse
 from tradeloom.operators import checks
 from tradeloom.operators.checks import Report, Verdict, tally
 from tradeloom.operators.frames import aggregate, project, union_all
-from tradeloom.operators.joins import lookup
+from tradeloom.operators.joins import HotKeys, lookup
 from tradeloom.operators.profiling import Relation
 from tradeloom.sources.store import Layer
 from tradeloom.sources.tables import once
@@ -137,9 +137,11 @@ def _check_rules(warehouse: Warehouse, recount: DataFrame) -> DataFrame:
 
 def _linked_items(warehouse: Warehouse) -> DataFrame:
     """The items joined as a report would join them, so that a repeated parent shows as too many rows."""
-    linked = items = warehouse["fact_order_items"]
-    for parent, key in (("dim_seller", "seller_id"), ("dim_product", "product_id"), ("fact_orders", "order_id")):
-        linked = lookup(linked, warehouse[parent].select(key), key, "order_id, order_item_id", keys_from=items)
+    parents = {"seller_id": "dim_seller", "product_id": "dim_product", "order_id": "fact_orders"}
+    linked = warehouse["fact_order_items"]
+    hot = HotKeys(linked, *parents)
+    for key, parent in parents.items():
+        linked = lookup(linked, warehouse[parent].select(key), key, "order_id, order_item_id", keys_from=hot)
     return linked
 
 

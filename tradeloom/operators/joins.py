@@ -1,5 +1,8 @@
 """Joins from facts to a dimension that stay balanced when one key holds much of the facts."""
 
+from collections.abc import Sequence
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +31,34 @@ def sized(summary: DataFrame) -> DataFrame:
     return summary if fits_broadcast(summary) else stored(summary)
 
 
+class HotKeys:
+    """The values, null among them, that hold more than a fair share of the rows in each of some columns.
+
+    One pass with a frequent-items sketch per column finds them all, when they are first asked for.
+    Nothing is shuffled, and a table small enough to broadcast has none.
+    """
+
+    def __init__(self, frame: DataFrame, *keys: str):
+        self._frame, self._keys = frame, keys
+        self.salts = SALTS_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def of(self, key: str) -> list[object]:
+        return self._found[key]
+
+    @cached_property
+    def _found(self) -> dict[str, list[object]]:
+        if fits_broadcast(self._frame):
+            return {key: [] for key in self._keys}
+        return hot_keys(self._frame, self._keys, min(self.salts, MAX_HOT_KEYS))
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
     key: str,
     spread_by: str,
     how: str = "inner",
-    keys_from: DataFrame | None = None,
+    keys_from: HotKeys | None = None,
 ) -> DataFrame:
     """Join facts to a dimension on `key`, as an `inner` or `left` join.
 
@@ -43,17 +67,16 @@ def lookup(
     that vary within a key), and only their dimension rows are copied to match. The hash is stable,
     so a task that runs again sends its rows to the same places.
 
-    `keys_from` is a table that is cheaper to scan than `facts` and has the same hot keys, such as
-    the one that the facts were derived from.
+    `keys_from` takes the hot keys from a table that is cheaper to scan than `facts`, such as the one that
+    they were derived from, and lets several lookups share that pass.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or left join, not {how!r}")
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
 
-    scanned = facts if keys_from is None else keys_from
-    salts = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = [] if fits_broadcast(scanned) else hot_keys(scanned, key, min(salts, MAX_HOT_KEYS))
+    census = keys_from or HotKeys(facts, key)
+    hot, salts = census.of(key), census.salts
     if not hot:
         return facts.join(dimension, key, how)
 
@@ -64,23 +87,22 @@ def lookup(
 
 
 def flag_known(
-    facts: DataFrame, known: DataFrame, key: str, flag: str, spread_by: str, keys_from: DataFrame | None = None
+    facts: DataFrame, known: DataFrame, key: str, flag: str, spread_by: str, keys_from: HotKeys | None = None
 ) -> DataFrame:
     """Add the boolean `flag`: whether `known`, which has each key once, holds the row's key."""
     marked = lookup(facts, project(known, key, _known="true"), key, spread_by, "left", keys_from)
     return project(marked, "* EXCEPT (_known)", **{flag: "_known IS NOT NULL"})
 
 
-def hot_keys(frame: DataFrame, key: str, parts: int) -> list[object]:
-    """The keys, null among them, that hold more than one of `parts` equal shares of the rows.
+def hot_keys(frame: DataFrame, keys: Sequence[str], parts: int) -> dict[str, list[object]]:
+    """For each key column, the values that hold more than one of `parts` equal shares of the rows."""
 
-    A frequent-items sketch finds them without shuffling the keys, and there are fewer than `parts`.
-    """
-    census = aggregate(
-        frame,
-        total="count(*)",
-        nulls=f"count_if({key} IS NULL)",
-        frequent=f"approx_top_k({key}, {parts}, {max(10 * parts, 1000)}) FILTER (WHERE {key} IS NOT NULL)",
-    ).first()
-    counts = [(None, census.nulls), *census.frequent]
-    return [value for value, rows in counts if rows * parts > census.total]
+    def sketch(key: str) -> str:
+        frequent = f"approx_top_k({key}, {parts}, {max(10 * parts, 1000)}) FILTER (WHERE {key} IS NOT NULL)"
+        return f"struct(count_if({key} IS NULL) AS nulls, {frequent} AS frequent)"
+
+    total, *sketches = aggregate(frame, _total="count(*)", **{f"_{key}": sketch(key) for key in keys}).first()
+    return {
+        key: [value for value, rows in [(None, found.nulls), *found.frequent] if rows * parts > total]
+        for key, found in zip(keys, sketches, strict=True)
+    }

@@ -3,12 +3,13 @@
 import logging
 from collections.abc import Mapping
 
+from tradeloom.marketplace.snapshot import SOURCES
 from tradeloom.operators.frames import constant_table
 from tradeloom.plans.marts_build import build_marts, export_published_marts
 from tradeloom.plans.outcome import Outcome, stages_up_to, status_of
 from tradeloom.plans.raw_load import load_snapshot
 from tradeloom.plans.warehouse_build import build_warehouse
-from tradeloom.sources.csv_source import CsvSource, fingerprint, manifest_of
+from tradeloom.sources.csv_source import CsvSource, fingerprint_now
 from tradeloom.sources.exports import Export
 from tradeloom.sources.store import Store
 
@@ -44,7 +45,7 @@ def _is_up_to_date(stage: str, store: Store, sources: Mapping[str, CsvSource], e
     match stage:
         case "raw":
             loaded = metadata.get("source_fingerprint")
-            return bool(loaded and sources) and loaded == fingerprint(manifest_of(sources))
+            return bool(loaded and sources) and loaded == fingerprint_now(store.spark, sources, SOURCES)
         case "warehouse":
             return metadata.get("warehouse_built_from") == metadata["load_batch_id"]
         case "marts":

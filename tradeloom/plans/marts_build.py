@@ -99,8 +99,7 @@ def export_marts(
 
     def write(name: str) -> int:
         rows = tables[name].drop("_build_id", "_built_at")
-        export.write_csv(name, rows.orderBy(*KEYS[name]) if KEYS[name] else rows)
-        return export.count_csv(name)
+        return export.write_csv(name, rows.orderBy(*KEYS[name]) if KEYS[name] else rows)
 
     counts = for_each(spark, tables, write)
     export.publish(marts_build_id=build_id, exported_rows=counts)

@@ -5,16 +5,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tradeloom.functions.expressions import literal
+from tradeloom.functions.expressions import literal, whole_sum
 from tradeloom.marketplace import validation
 from tradeloom.marketplace.snapshot import CURRENCY, ORIGIN, SOURCES, Snapshot
 from tradeloom.operators.checks import GateFailed, Verdict, judge, status
 from tradeloom.operators.concurrency import for_each, together
-from tradeloom.operators.frames import aggregate, project, union_all
+from tradeloom.operators.frames import aggregate, constant_table, project, union_all
 from tradeloom.plans.outcome import COMPLETED, Outcome, conclude, keep_reports, status_of
-from tradeloom.sources.csv_source import CsvSource, fingerprint, manifest_of, require_sources
+from tradeloom.sources.csv_source import CsvSource, files_of, fingerprint, manifest_of, require_sources
 from tradeloom.sources.store import Build, Store
-from tradeloom.sources.tables import once
 
 MANIFEST = "source_manifest"
 AUDIT = "load_audit"
@@ -52,24 +51,25 @@ def load_snapshot(store: Store, sources: Mapping[str, CsvSource]) -> Outcome:
 def stage_snapshot(store: Store, sources: Mapping[str, CsvSource]) -> StagedLoad:
     """Write the raw tables, their manifest and the audit, without publishing them.
 
-    Each file is parsed once. The checks then read the written Parquet, so they judge exactly what
-    readers would get, and scan only the columns they need.
+    The checks and the file hashes read the written Parquet, so they describe exactly what readers
+    would get. The records of the files are counted apart, and a load that differs from them fails.
     """
     spark = store.spark
     with store.begin("raw load") as build:
         require_sources(sources, SOURCES)
-        manifest, raw = _write_sources(build, sources)
-        verdict, before, after = together(
+        raw = for_each(spark, SOURCES, lambda name: build.write(name, _with_lineage(build, sources[name], name)))
+        files = files_of(sources)
+        verdict, loaded_fingerprint, changed = together(
             spark,
-            lambda: _validate(manifest, raw),
-            lambda: fingerprint(manifest),
-            lambda: fingerprint(manifest_of(for_each(spark, sources, lambda name: sources[name].relisted()))),
+            lambda: _validate(files, raw),
+            lambda: fingerprint(build.write(MANIFEST, manifest_of(files, _as_read(raw)))),
+            lambda: any(for_each(spark, sources, lambda name: sources[name].has_changed()).values()),
         )
-        error = verdict.error if before == after else GateFailed("the source files changed during the load")
+        error = GateFailed("the source files changed during the load") if changed else verdict.error
 
         purchases = next(row for row in verdict.reports["values"].rows if row.column_name == validation.PURCHASE_TIME)
         audit_rows = [
-            (row.source_name, row.records, 0 if error else row.records, row.null_cells)
+            (row.source_name, row.records, 0 if error else row.written, row.null_cells)
             + (purchases.min_time, purchases.max_time, status_of(error), build.id)
             for row in verdict.reports["records"].rows
         ]
@@ -81,7 +81,7 @@ def stage_snapshot(store: Store, sources: Mapping[str, CsvSource]) -> StagedLoad
             load_batch_id=build.id,
             loaded_at=build.started_at,
             source_count=len(SOURCES),
-            source_fingerprint=before,
+            source_fingerprint=loaded_fingerprint,
             date_min=purchases.min_time,
             date_max=purchases.max_time,
             # The marketplace has no such data, so reports must not offer these measures.
@@ -92,19 +92,6 @@ def stage_snapshot(store: Store, sources: Mapping[str, CsvSource]) -> StagedLoad
         return StagedLoad(build, Outcome(audit, error, verdict))
 
 
-def _write_sources(build: Build, sources: Mapping[str, CsvSource]) -> tuple[DataFrame, Snapshot]:
-    """Write the manifest and the raw tables. Files are hashed before they are loaded, so no change goes unseen."""
-    manifest = once(lambda: build.write(MANIFEST, manifest_of(sources)))
-
-    def load(name: str) -> DataFrame:
-        records = _with_lineage(build, sources[name], name)
-        manifest()
-        return build.write(name, records)
-
-    raw = for_each(build.store.spark, SOURCES, load)
-    return manifest(), raw
-
-
 def _with_lineage(build: Build, source: CsvSource, name: str) -> DataFrame:
     return project(
         source.typed_records(SOURCES[name]),
@@ -112,26 +99,32 @@ def _with_lineage(build: Build, source: CsvSource, name: str) -> DataFrame:
         **ORIGIN,
         _load_batch_id=literal(build.id),
         _loaded_at=literal(build.started_at),
+        _record_hash="record_hash",
         _unreadable_fields="unreadable_fields",
     )
 
 
-def _validate(manifest: DataFrame, raw: Snapshot) -> Verdict:
+def _as_read(raw: Snapshot) -> Snapshot:
+    """The lineage of the raw tables, under the names that it had in the sources."""
+    read_as = {source: column for column, source in ORIGIN.items()}
+    return {name: project(table, **read_as, record_hash="_record_hash") for name, table in raw.items()}
+
+
+def _validate(files: DataFrame, raw: Snapshot) -> Verdict:
     reports = {
-        "headers": lambda: _check_headers(manifest),
-        "records": lambda: union_all(_check_records(name, raw[name]) for name in SOURCES),
+        "headers": lambda: _check_headers(files),
+        "records": lambda: _check_records(files, raw),
         "keys": lambda: validation.check_keys(raw),
         "foreign_keys": lambda: validation.check_foreign_keys(raw),
         "values": lambda: validation.check_values(raw),
     }
-    return judge(manifest.sparkSession, "source validation", reports)
+    return judge(files.sparkSession, "source validation", reports)
 
 
-def _check_headers(manifest: DataFrame) -> DataFrame:
+def _check_headers(files: DataFrame) -> DataFrame:
     """Every file with a header must have its source's columns. Further columns are ignored."""
-    files = project(manifest.where("header <> array('')"), "*", missing=validation.missing_columns("source_name"))
     return aggregate(
-        files,
+        project(files, "*", missing=validation.missing_columns("source_name")),
         "source_name",
         incomplete_files="count(missing)",
         example="min(concat(file_name, ' lacks ', missing))",
@@ -139,15 +132,22 @@ def _check_headers(manifest: DataFrame) -> DataFrame:
     )
 
 
-def _check_records(name: str, table: DataFrame) -> DataFrame:
-    """A source must have records, and every value must fit its declared type."""
-    nulls = " + ".join(f"count_if({column} IS NULL)" for column in SOURCES[name].columns)
-    unreadable = "coalesce(sum(array_size(split(_unreadable_fields, ','))), 0)"
-    return aggregate(
-        table,
-        source_name=literal(name),
-        records="count(*)",
-        null_cells=f"{nulls} - {unreadable}",
-        unreadable_cells=unreadable,
-        status=status(f"count(*) > 0 AND {unreadable} = 0"),
+def _check_records(files: DataFrame, raw: Snapshot) -> DataFrame:
+    """A source must have records, all of them must be written, and every value must fit its declared type."""
+
+    def written(name: str) -> DataFrame:
+        nulls = " + ".join(f"int({column} IS NULL)" for column in SOURCES[name].columns)
+        unreadable = "coalesce(array_size(split(_unreadable_fields, ',')), 0)"
+        return project(raw[name], source_name=literal(name), nulls=nulls, unreadable=unreadable)
+
+    counted = aggregate(
+        union_all([files.select("source_name", "records"), *map(written, SOURCES)], fill_missing=True),
+        "source_name",
+        records=whole_sum("records"),
+        written="count(nulls)",
+        null_cells=whole_sum("nulls - unreadable"),
+        unreadable_cells=whole_sum("unreadable"),
     )
+    names = constant_table(files.sparkSession, {"source_name": "string"}, [(name,) for name in SOURCES])
+    complete = "records > 0 AND written = records AND unreadable_cells = 0"
+    return project(names.join(counted, "source_name", "left").fillna(0), "*", status=status(complete))

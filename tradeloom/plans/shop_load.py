@@ -4,12 +4,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 
-from tradeloom.functions.expressions import all_matches, any_null, breaks, literal
+from tradeloom.functions.expressions import all_matches, any_null, breaks, literal, whole_sum
 from tradeloom.functions.parsing import wall_time
-from tradeloom.operators.checks import judge
+from tradeloom.operators.checks import GateFailed, judge
 from tradeloom.operators.concurrency import for_each, together
-from tradeloom.operators.frames import aggregate, computed_once, project
-from tradeloom.operators.joins import fits_broadcast, flag_known
+from tradeloom.operators.frames import aggregate, computed_once, project, union_all
+from tradeloom.operators.joins import HotKeys, fits_broadcast, flag_known
 from tradeloom.operators.profiling import Relation
 from tradeloom.plans.outcome import COMPLETED, Outcome, conclude, keep_reports
 from tradeloom.shop import quality
@@ -70,7 +70,7 @@ def load_shop(store: Store, sources: Mapping[str, CsvSource]) -> Outcome:
     """Replace the five tables together. The report is the audit, one row per table.
 
     Rows that break a constraint go to `<table>_rejected` with their file, record number and reason.
-    A repeated key fails the whole load, since nothing says which copy is right.
+    A repeated key fails the whole load, since nothing says which copy is right. So does a lost record.
     """
     spark = store.spark
     with store.begin("shop load") as build:
@@ -86,15 +86,17 @@ def load_shop(store: Store, sources: Mapping[str, CsvSource]) -> Outcome:
         verdict, audits = together(
             spark,
             lambda: judge(spark, "shop keys", {"keys": lambda: quality.check_keys(loaded, SPECS)}),
-            lambda: for_each(spark, SPECS, lambda name: _audit(name, loaded[name], rejected[name])),
+            lambda: for_each(spark, SPECS, lambda name: _audit(name, sources[name], loaded[name], rejected[name])),
         )
         keep_reports(build, "load_check", verdict)
         audit = build.write_rows(AUDIT, AUDIT_COLUMNS, audits.values())
         build.upsert_metadata(
             currency_code=CURRENCY, load_status=COMPLETED, load_batch_id=build.id, loaded_at=build.started_at
         )
-        conclude(build, verdict.error)
-        return Outcome(audit, verdict.error, verdict)
+        gaps = [name for name, row in audits.items() if row.source_rows != row.loaded_rows + row.rejected_rows]
+        error = GateFailed(f"written rows differ from the records of {', '.join(gaps)}") if gaps else verdict.error
+        conclude(build, error)
+        return Outcome(audit, error, verdict)
 
 
 def loaded_shop(store: Store) -> Shop:
@@ -124,19 +126,20 @@ def _with_link_flags(records: DataFrame, links: Sequence[Relation], loaded: Mapp
     """Add a boolean for each link, under its name: whether the parent is among the loaded rows."""
     parents = {name: loaded[parent].select(*key).toDF(*columns) for name, (_, columns), (parent, key) in links}
     # A large parent means a search for hot keys, and that must not parse the files again.
-    linked = parsed = records if all(map(fits_broadcast, parents.values())) else stored(records)
+    linked = records if all(map(fits_broadcast, parents.values())) else stored(records)
+    hot = HotKeys(linked, *(known.columns[0] for known in parents.values()))
     for name, known in parents.items():
-        linked = flag_known(linked, known, known.columns[0], name, "file_name, record_number", keys_from=parsed)
+        linked = flag_known(linked, known, known.columns[0], name, "file_name, record_number", keys_from=hot)
     return linked
 
 
-def _audit(name: str, loaded: DataFrame, rejected: DataFrame) -> Row:
+def _audit(name: str, source: CsvSource, loaded: DataFrame, rejected: DataFrame) -> Row:
     time = TIME_COLUMNS[name]
-    rows = project(loaded, time, is_loaded="true").unionByName(project(rejected, f"NULL AS {time}", is_loaded="false"))
+    written = [project(loaded, time, is_loaded="true"), project(rejected, is_loaded="false")]
     return aggregate(
-        rows,
+        union_all([*written, source.files().select("records")], fill_missing=True),
         table_name=literal(name),
-        source_rows="count(*)",
+        source_rows=whole_sum("records"),
         loaded_rows="count_if(is_loaded)",
         rejected_rows="count_if(NOT is_loaded)",
         first_time=f"CAST(min({time}) AS timestamp_ntz)",

@@ -13,7 +13,7 @@ from tradeloom.plans.outcome import COMPLETED, Outcome, stages_up_to, status_of
 from tradeloom.plans.shop_load import SPECS, load_shop, loaded_shop
 from tradeloom.plans.shop_reports import analyze_shop, extract_dashboard
 from tradeloom.shop.quality import MINIMUM_ROWS, quality_gate
-from tradeloom.sources.csv_source import CsvSource, fingerprint, manifest_of, require_sources
+from tradeloom.sources.csv_source import CsvSource, fingerprint_now, require_sources
 from tradeloom.sources.exports import Export
 from tradeloom.sources.store import Store
 
@@ -60,7 +60,7 @@ class ShopRefresh:
         run repeats no completed stage.
         """
         require_sources(self.sources, SPECS)
-        source_fingerprint = fingerprint(manifest_of(self.sources))
+        source_fingerprint = fingerprint_now(self.store.spark, self.sources, SPECS)
         results = self._completed_stages(source_fingerprint)
         steps = dict(zip(STAGES, (self._load, self._analysis, self._dashboard, self._quality), strict=True))
         for stage in stages_up_to(last_stage, STAGES)[len(results) :]:

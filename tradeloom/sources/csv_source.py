@@ -1,72 +1,208 @@
-"""CSV sources whose rows trace back to their file and record number.
-
-Files of ordinary size are parsed from their bytes in a single pass, many to a task. Larger ones
-are left to `large_csv`.
-"""
+"""CSV sources whose rows trace back to their file and record number."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tradeloom.functions.expressions import all_matches, literal
+from tradeloom.functions.expressions import all_matches, literal, literals
 from tradeloom.functions.parsing import typed
 from tradeloom.operators.concurrency import for_each
 from tradeloom.operators.frames import aggregate, computed_once, project, union_all
-from tradeloom.sources import large_csv
+from tradeloom.session import own_session
 from tradeloom.sources.filesystem import Location
-from tradeloom.sources.landing import csv_records, opened
+from tradeloom.sources.landing import csv_records, header_positions, opened, record_count
 from tradeloom.sources.tables import TableSpec
-from tradeloom.sources.workspace import pinned
+from tradeloom.sources.workspace import stored
 
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
+_FILE = ("file_id", "file_name")
+_ORIGIN = (*_FILE, "record_number")
 
-_ORIGIN = ("file_id", "file_name", "record_number")
+# Left to find the line ends itself, the reader would also rewrite those inside quotes.
+_READ_OPTIONS = {"escape": '"', "lineSep": "\n", "recursiveFileLookup": "true"}
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
+_BLOCK = "xxhash64(_metadata.file_path, _metadata.file_block_start)"
 
-@dataclass(frozen=True)
-class CsvSource:
+# What a line can show about its file. Spark reads line by line only if each line is one record, and
+# then drops those that hold nothing but white space.
+_LINE_TRAITS = {
+    "not_utf8": "NOT is_valid_utf8(value)",
+    "carriage_return": r"endswith(value, '\r')",
+    "not_by_lines": r"""(contains(value, '"') AND (octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1)
+        OR (value < '!' AND value RLIKE '\\A[\\x00- ]+\\z')""",
+}
+
+
+class CsvSource(ABC):
     """The CSV files of one table. Each has a header, which may differ from file to file."""
 
-    files: DataFrame
-    large_files: DataFrame | None = None
-    path: str | None = None
-    whole_file_bytes: int = WHOLE_FILE_BYTES
-
-    @classmethod
-    def landed(cls, files: DataFrame) -> "CsvSource":
-        """Rows of the landing table as a source."""
-        return cls(files.selectExpr("file_id", "file_name", "content"))
-
-    @classmethod
-    def at(cls, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> "CsvSource":
-        """A CSV file, or a folder of them, as a source."""
-        listing = spark.read.format("binaryFile").load(path)
-        small = listing.where(f"length <= {whole_file_bytes}")
-        files = project(small, "content", file_id="bigint(NULL)", file_name="_metadata.file_name")
-        large = [row.path for row in listing.where(f"length > {whole_file_bytes}").select("path").collect()]
-        return cls(files, pinned(large_csv.describe_files(spark, large)) if large else None, path, whole_file_bytes)
-
-    def relisted(self) -> "CsvSource":
-        """The source with the files that its folder holds now."""
-        return self.at(self.files.sparkSession, self.path, self.whole_file_bytes) if self.path else self
+    @abstractmethod
+    def files(self) -> DataFrame:
+        """One row per file with a header: `file_id`, `file_name`, `header`, `size_bytes` and `records`."""
 
+    @abstractmethod
     def records(self, columns: Collection[str]) -> DataFrame:
         """One row per record: `file_id`, `file_name`, `record_number`, and `columns` as text."""
-        records = csv_records(self.files, columns, "file_id", "file_name")
-        if self.large_files is None:
-            return records
-        return records.unionByName(large_csv.read_records(self.large_files, columns), allowMissingColumns=True)
+
+    @abstractmethod
+    def has_changed(self) -> bool:
+        """Whether a file was added, removed or written to since this source was made."""
 
     def typed_records(self, spec: TableSpec) -> DataFrame:
-        """The records in their declared types.
+        """The records in their declared types, with a `record_hash` of their text.
 
         A value that doesn't fit its type is null, and `unreadable_fields` names its column.
         """
         text = computed_once(self.records(spec.columns), *_ORIGIN, **{f"_{name}": name for name in spec.columns})
         values = computed_once(text, "*", **{name: typed(f"_{name}", kind) for name, kind in spec.columns.items()})
         lost = {name: f"{name} IS NULL AND _{name} IS NOT NULL" for name in spec.columns}
-        return project(values, *spec.columns, *_ORIGIN, unreadable_fields=all_matches(lost))
+        fields = ", ".join(f"coalesce(_{name}, '')" for name in spec.columns)
+        return project(
+            values, *spec.columns, *_ORIGIN, record_hash=f"xxhash64({fields})", unreadable_fields=all_matches(lost)
+        )
+
+
+@dataclass(frozen=True)
+class LandedCsv(CsvSource):
+    """Rows of the landing table as a source."""
+
+    landed: DataFrame
+
+    def files(self) -> DataFrame:
+        headed = opened(self.landed).where("header <> array('')")
+        return project(headed, *_FILE, "header", size_bytes="bigint(length(content))", records=record_count("text"))
+
+    def records(self, columns: Collection[str]) -> DataFrame:
+        return csv_records(self.landed, columns, *_FILE)
+
+    def has_changed(self) -> bool:
+        return False
+
+
+class _Layout(NamedTuple):
+    """How a source is read, and one row for each block that a task reads."""
+
+    width: int
+    by_lines: bool
+    has_returns: bool
+    blocks: DataFrame
+
+
+class CsvFiles(CsvSource):
+    """A UTF-8 file, or all files below a folder, read by Spark's CSV reader and named by their path there.
+
+    A first pass counts the records of every block, so that the second can number them without a shuffle.
+    Files are split among tasks, unless a record spans lines: then each task reads whole files. Bytes that
+    aren't UTF-8 raise. Where a source has CRLF line ends, a lone CR that ends a record's last value is
+    taken for part of the line end, even inside quotes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        # Both passes must split the files alike, though the cluster may shrink between them.
+        splits = spark.conf.get(_SPLITS_SETTING, None) or str(spark.sparkContext.defaultParallelism)
+        self._spark, self._path = own_session(spark, {_SPLITS_SETTING: splits}), path
+        self._listed = self._listing()
+
+    def files(self) -> DataFrame:
+        first_blocks = self._layout.blocks.where("rows_before = 0")
+        return project(first_blocks, "bigint(NULL) AS file_id", "file_name", "header", "size_bytes", "records")
+
+    def records(self, columns: Collection[str]) -> DataFrame:
+        layout = self._layout
+        blocks = project(
+            layout.blocks, "block", "file_name", "first_id", "rows", "rows_before", **header_positions(columns)
+        )
+        number = """if(row_id - first_id BETWEEN 0 AND rows - 1, rows_before + row_id - first_id,
+            raise_error('the source files changed during the load'))"""
+        fields = ", ".join(_field_names(layout.width))
+        numbered = project(
+            self._rows(layout).join(blocks, "block", "left"),
+            "bigint(NULL) AS file_id",
+            "file_name",
+            record_number=number,
+            **{name: f"elt(int(nullif({name}, 0)), {fields})" for name in columns},
+        )
+        return numbered.where("record_number > 0")
+
+    def has_changed(self) -> bool:
+        listings = project(self._listed, "file", sign="1").unionByName(project(self._listing(), "file", sign="-1"))
+        return any(aggregate(listings, surplus="sum(sign)", differences="bit_xor(file)").first())
+
+    def _listing(self) -> DataFrame:
+        """A hash of each file's path, size and time of writing, as they are at this call."""
+        listed = self._spark.read.format("binaryFile").options(**_READ_OPTIONS).load(self._path)
+        return project(listed.select("_metadata.*"), file="xxhash64(file_path, file_size, file_modification_time)")
+
+    @cached_property
+    def _layout(self) -> _Layout:
+        lines = self._spark.read.options(**_READ_OPTIONS).text(self._path).where(r"value NOT IN ('', '\r')")
+        line_blocks = self._blocks(_placed(lines), "value", traits=f"collect_set({all_matches(_LINE_TRAITS)})")
+        has = {trait: f"contains(array_join(traits, ','), '{trait}')" for trait in _LINE_TRAITS}
+        found = aggregate(
+            line_blocks,
+            undecodable=f"min(file_name) FILTER (WHERE {has['not_utf8']})",
+            width="coalesce(max(regexp_count(header, ',')), 0) + 1",
+            by_lines=f"count_if({has['not_by_lines']}) = 0",
+            has_returns=f"count_if({has['carriage_return']}) > 0",
+        ).first()
+        if found.undecodable:
+            raise ValueError(f"{found.undecodable} in {self._path} is not UTF-8")
+
+        layout, names = _Layout(found.width, found.by_lines, found.has_returns, line_blocks), _field_names(found.width)
+        if not layout.by_lines:
+            return layout._replace(blocks=self._blocks(self._rows(layout), f"array({', '.join(names)})"))
+        options = f"map({literals(part for option in _READ_OPTIONS.items() for part in option)})"
+        split = rf"from_csv(trim(TRAILING '\r' FROM header), {literal(_schema(layout.width))}, {options})"
+        header = f"array({', '.join(f'parts.{name}' for name in names)})"
+        return layout._replace(blocks=project(line_blocks, "*", parts=split).withColumn("header", F.expr(header)))
+
+    def _rows(self, layout: _Layout) -> DataFrame:
+        """The header and the records of every file, as numbered fields."""
+        reader = self._spark.read.options(**_READ_OPTIONS, multiLine=not layout.by_lines)
+        rows, names = reader.schema(_schema(layout.width)).csv(self._path), _field_names(layout.width)
+        if not layout.has_returns:
+            return _placed(rows)
+        is_last = {name: f"coalesce({', '.join([*names[at + 1 :], 'NULL'])}) IS NULL" for at, name in enumerate(names)}
+        without_return = {
+            name: F.expr(rf"if(endswith({name}, '\r') AND {last}, nullif(left({name}, len({name}) - 1), ''), {name})")
+            for name, last in is_last.items()
+        }
+        filled = rows if layout.by_lines else rows.where(rf"NOT (_c0 <=> '\r' AND {is_last['_c0']})")
+        return _placed(filled).withColumns(without_return)
+
+    def _blocks(self, rows: DataFrame, content: str, **measures: str) -> DataFrame:
+        """One row per block, with its file's name, size and `header`, which is the `content` of its first row."""
+        counted = aggregate(
+            rows,
+            "block",
+            place="first(place)",
+            rows="count(*)",
+            first_id="min(row_id)",
+            opening=f"min_by({content}, row_id)",
+            **measures,
+        )
+        depth = len([part for part in Location(self._spark, self._path).uri.split("/") if part])
+        parts = "array_remove(split(url_decode(replace(place.path, '+', '%2B')), '/'), '')"
+        in_file = "PARTITION BY place.path"
+        return stored(
+            project(
+                counted,
+                "block",
+                "rows",
+                "first_id",
+                *measures,
+                file_name=f"array_join(slice({parts}, least({depth + 1}, size({parts})), size({parts})), '/')",
+                size_bytes="place.size",
+                header=f"first(opening) OVER ({in_file} ORDER BY place.start)",
+                rows_before=f"sum(rows) OVER ({in_file} ORDER BY place.start) - rows",
+                records=f"sum(rows) OVER ({in_file}) - 1",
+            )
+        )
 
 
 def find_sources(
@@ -80,7 +216,7 @@ def find_sources(
     def find(name: str) -> CsvSource | None:
         candidates = [file_names[name]] if file_names and name in file_names else [f"{name}.csv", name]
         places = (Location(spark, folder) / candidate for candidate in candidates)
-        return next((CsvSource.at(spark, place.path) for place in places if place.exists()), None)
+        return next((CsvFiles(spark, place.path) for place in places if place.exists()), None)
 
     return {name: source for name, source in for_each(spark, names, find).items() if source}
 
@@ -91,28 +227,42 @@ def require_sources(sources: Mapping[str, CsvSource], names: Iterable[str]) -> N
         raise FileNotFoundError(f"missing sources: {', '.join(missing)}")
 
 
-def manifest_of(sources: Mapping[str, CsvSource]) -> DataFrame:
-    """One row per file: `source_name`, `file_name`, `header`, `size_bytes` and `file_hash`.
+def files_of(sources: Mapping[str, CsvSource]) -> DataFrame:
+    """The `files` of all sources, each with its `source_name`."""
+    return union_all(project(source.files(), "*", source_name=literal(name)) for name, source in sources.items())
 
-    The hash is the SHA-256 of the bytes, except for large files.
-    """
-
-    def named(files: DataFrame, name: str) -> DataFrame:
-        return project(files, "*", source_name=literal(name))
 
-    small = project(
-        opened(union_all(named(source.files, name) for name, source in sources.items())),
-        "source_name",
-        "file_name",
-        "header",
-        size_bytes="bigint(length(content))",
-        file_hash="concat('sha256:', sha2(content, 256))",
-    )
-    large = [named(source.large_files, name) for name, source in sources.items() if source.large_files is not None]
-    return union_all([small, *(files.select(*small.columns) for files in large)])
+def manifest_of(files: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
+    """Add to `files_of` some sources a `file_hash` of their typed `records` that changes with content and order."""
+    key = ("source_name", *_FILE)
+    share = "CAST(xxhash64(record_number, record_hash) AS decimal(20,0))"
+    shares = [project(rows, *_FILE, source_name=literal(name), share=share) for name, rows in records.items()]
+    hashes = aggregate(union_all(shares), *key, file_hash="string(sum(share))")
+    described = {name: f"max({name})" for name in ("header", "size_bytes", "records", "file_hash")}
+    return aggregate(union_all([files, hashes], fill_missing=True), *key, **described)
 
 
 def fingerprint(manifest: DataFrame) -> str:
     """One value that changes when a file of the manifest is added, removed, renamed or altered."""
-    hashes = "CAST(xxhash64(source_name, file_name, file_hash) AS decimal(20,0))"
+    hashes = "CAST(xxhash64(source_name, file_name, header, size_bytes, file_hash) AS decimal(20,0))"
     return aggregate(manifest, value=f"concat_ws(':', count(*), sum({hashes}))").first().value
+
+
+def fingerprint_now(spark: SparkSession, sources: Mapping[str, CsvSource], specs: Mapping[str, TableSpec]) -> str:
+    """The `fingerprint` that a load of these sources would have."""
+    records = for_each(spark, sources, lambda name: sources[name].typed_records(specs[name]))
+    return fingerprint(manifest_of(files_of(sources), records))
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    """Add each row's `block`, the `place` of that, and a `row_id` that rises by one within a block."""
+    place = "struct(_metadata.file_path AS path, _metadata.file_block_start AS start, _metadata.file_size AS size)"
+    return project(rows, "*", block=_BLOCK, place=place, row_id="monotonically_increasing_id()")
+
+
+def _field_names(width: int) -> list[str]:
+    return [f"_c{number}" for number in range(width)]
+
+
+def _schema(width: int) -> str:
+    return ", ".join(f"{name} string" for name in _field_names(width))

@@ -45,6 +45,11 @@ def opened(files: DataFrame) -> DataFrame:
     return project(project(files, "*", text=decoded("content")), "*", header=csv_text.header("text"))
 
 
+def record_count(text: str) -> str:
+    """The number of records in a CSV text, without its header."""
+    return f"bigint(greatest(size({csv_text.records(text)}) - 1, 0))"
+
+
 def missing_from_header(required: str) -> str:
     """The names in the array `required` that `header` lacks, sorted and joined by commas; else null."""
     return f"nullif(array_join(sort_array(array_except({required}, header)), ','), '')"
@@ -67,10 +72,10 @@ def records_by_position(opened_files: DataFrame, positions: Mapping[str, str], *
     """Like `csv_records`, with an expression that finds each column's position once per file."""
     located = project(opened_files, *kept, "text", **positions)
     exploded = f"posexplode({csv_text.records('text')}) AS (record_number, record)"
-    return pick_fields(located.selectExpr(*kept, *positions, exploded), positions, *kept)
+    return _pick_fields(located.selectExpr(*kept, *positions, exploded), positions, *kept)
 
 
-def pick_fields(records: DataFrame, columns: Collection[str], *kept: str) -> DataFrame:
+def _pick_fields(records: DataFrame, columns: Collection[str], *kept: str) -> DataFrame:
     """Replace the position in each of `columns` by that field of `record`. Number 0, the header, drops out."""
     split = computed_once(records.where("record_number > 0"), "* EXCEPT (record)", _fields=csv_text.fields("record"))
     fields = {name: f"get(_fields, int({name}) - 1)" for name in columns}

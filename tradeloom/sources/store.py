@@ -10,7 +10,7 @@ is deleted: a reader that began with an earlier release can finish.
 
 import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from functools import partial
@@ -23,6 +23,7 @@ from tradeloom.operators.frames import project
 from tradeloom.sources.filesystem import Location
 from tradeloom.sources.tables import Tables, ddl
 
+PARTITION = "stored_in"
 METADATA_TABLE = "dataset_metadata"
 METADATA_COLUMNS = {"metadata_key": "string", "metadata_value": "string"}
 FAILURE_COLUMNS = {
@@ -60,11 +61,29 @@ class Layer:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows lie, relative to the store and oldest first, and how to read them."""
+    """Where a table's rows lie, relative to the store and oldest first, and how to read them.
+
+    A table that is replaced in parts names the partition of each path. One that is kept by key also
+    has the rows of each path, and the number of its hash buckets.
+    """
 
     paths: list[str]
     columns: dict[str, str]
     format: str = "parquet"
+    partitions: list[int | str] = field(default_factory=list)
+    rows: list[int] = field(default_factory=list)
+    buckets: int = 1
+
+
+@dataclass(frozen=True)
+class SplitWrite:
+    """Rows that were written with one folder per partition."""
+
+    folder: str
+    rows: DataFrame
+
+    def path_of(self, partition: int | str) -> str:
+        return f"{self.folder}/{PARTITION}={partition}"
 
 
 @dataclass(frozen=True)
@@ -142,13 +161,38 @@ class Build:
         """Add this build's id and time to every row."""
         return project(frame, "*", _build_id=literal(self.id), _built_at=literal(self.started_at))
 
-    def write(self, name: str, frame: DataFrame, append: bool = False) -> DataFrame:
-        """Write a table anew, or with `append` add to the published one. Returns the written rows."""
-        path = self._path(name)
-        frame.write.parquet((self.store.root / path).path)
-        earlier = self.base.tables[name].paths if append and name in self.base.tables else []
-        self._written[name] = StoredTable([*earlier, path], dict(frame.dtypes))
-        return self.store.load(StoredTable([path], dict(frame.dtypes)))
+    def write(self, name: str, frame: DataFrame) -> DataFrame:
+        """Write a table anew, and return it."""
+        table = StoredTable([self._path(name)], dict(frame.dtypes))
+        frame.write.parquet((self.store.root / table.paths[0]).path)
+        self.register(name, table)
+        return self.store.load(table)
+
+    def write_split(self, folder: str, frame: DataFrame, partition: str, order: Sequence[str] = ()) -> SplitWrite:
+        """Write rows into one folder for each value of a SQL expression, for a table to `register`."""
+        path = self._path(folder)
+        dealt = project(frame, "*", **{PARTITION: partition}).hint("rebalance", PARTITION)
+        ordered = dealt.sortWithinPartitions(PARTITION, *order)
+        ordered.write.partitionBy(PARTITION).parquet((self.store.root / path).path)
+        return SplitWrite(path, self.store.load(StoredTable([path], dict(frame.dtypes))))
+
+    def replace_partitions(self, name: str, frame: DataFrame, column: str, values: Collection[str]) -> DataFrame:
+        """Let `frame` replace the rows of a table that have one of these plain values. Returns the whole table."""
+        written, earlier = self.write_split(name, frame, column), self.base.tables.get(name)
+        paths = dict(zip(earlier.partitions, earlier.paths, strict=True)) if earlier else {}
+        for value in values:
+            paths[value] = written.path_of(value)
+            (self.store.root / paths[value]).make_folder()
+        self.register(name, StoredTable(list(paths.values()), dict(frame.dtypes), partitions=list(paths)))
+        return self.store.load(self._written[name])
+
+    def register(self, name: str, table: StoredTable) -> None:
+        """Make folders that this or earlier builds wrote into a table of the next release."""
+        self._written[name] = table
+
+    def pending(self) -> Release:
+        """The release that publishing now would make."""
+        return Release(self.base.number + 1, {**self.base.tables, **self._written})
 
     def write_sorted_out(self, name: str, judged: DataFrame, columns: Iterable[str]) -> tuple[DataFrame, DataFrame]:
         """In one pass, write the rows without a `reason` as `name` and the others as `<name>_rejected`.
@@ -180,7 +224,7 @@ class Build:
         """Show all written tables at once. Raises if another build was published since this one began."""
         if self._metadata:
             self.write_rows(METADATA_TABLE, METADATA_COLUMNS, {**self.inputs.metadata, **self._metadata}.items())
-        release = Release(self.base.number + 1, {**self.base.tables, **self._written})
+        release = self.pending()
         draft = self.store.root / self._path("release.json")
         draft.write_json(asdict(release))
         draft.move_to(self.store.root / "releases" / f"{release.number:012d}.json")

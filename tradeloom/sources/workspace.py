@@ -39,8 +39,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing else uses.
+
+    All those of one application lie under `scratch/<application id>`, which can expire once it has ended.
+    """
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark).rstrip('/')}/scratch/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def pinned(frame: DataFrame) -> DataFrame:
