@@ -11,10 +11,13 @@ from tradeloom.operators.concurrency import for_each
 from tradeloom.operators.upsert import KeyedTable
 from tradeloom.session import temporary_settings
 from tradeloom.sources.exports import Export, read_csv_export
+from tradeloom.sources.filesystem import Location
 from tradeloom.sources.store import METADATA_TABLE, LayerNotReady
 from tradeloom.sources.tables import TableSpec
 from tradeloom.sources.workspace import pinned, shared_folder, stored
 
+STOCK = TableSpec("stock", {"sku": "int", "note": "string"}, ("sku",))
+
 
 def publish(store, rows, **metadata):
     with store.begin("test") as build:
@@ -63,25 +66,45 @@ def test_a_build_cannot_overwrite_one_that_overtook_it(spark, store):
     assert store.read("first").count() == 3
 
 
+def upsert(store, table, changes):
+    """Publish changes, and return the partition, path and rows of each piece of the table."""
+    with store.begin("upsert") as build:
+        table.upsert(build, frame(store.spark, table.spec.columns, list(changes.items())))
+        build.publish()
+    layout = store.release().tables[table.spec.name]
+    return list(zip(layout.partitions, layout.paths, layout.rows))
+
+
 def test_upserts_replace_by_key_before_and_after_compaction(spark, store):
-    table = KeyedTable(TableSpec("stock", {"sku": "int", "note": "string"}, ("sku",)), max_changes=2)
+    table = KeyedTable(STOCK, max_changes=2)
     expected, pieces = {}, []
-    for changes in ({1: "a", 2: "a"}, {2: "b", 3: "b"}, {3: None}, {1: "d", 4: "d"}, {}, {4: "f"}):
-        with store.begin("upsert") as build:
-            table.upsert(build, frame(spark, table.spec.columns, list(changes.items())))
-            build.publish()
+    for changes in ({}, {1: "a", 2: "a"}, {2: "b", 3: "b"}, {3: None, 5: "c"}, {1: "d"}, {}, {4: "e"}, {4: "f"}):
+        pieces.append([rows for _, _, rows in upsert(store, table, changes)])
         expected |= changes
-        pieces.append(len(store.release().tables["stock"].paths))
         assert sorted(table.read(store).collect()) == sorted(expected.items())
-    assert pieces == [1, 2, 3, 1, 2, 3]
+    assert pieces == [[], [2], [2, 2], [4], [4, 1], [4, 1], [4, 1, 1], [4, 2]]
     assert table.read(store, keys=frame(spark, {"sku": "int"}, [(4,), (4,), (9,)])).collect() == [(4, "f")]
 
 
+def test_a_batch_of_one_key_reads_and_compacts_only_its_own_bucket(spark, store):
+    table = KeyedTable(STOCK, bucket_rows=4, max_changes=2)
+    upsert(store, table, {0: "first"})
+    before = upsert(store, table, dict.fromkeys(range(32), "old"))
+    assert len(before) == len({bucket for bucket, _, _ in before}) > 6
+
+    [own_file] = table.read(store, keys=spark.range(7, 8).toDF("sku")).inputFiles()
+    [own] = [piece for piece in before if f"{piece[1]}/" in own_file]
+    for note in "abc":
+        after = upsert(store, table, {7: note})
+    [(bucket, path, rows)] = set(after) - set(before)
+    assert set(before) < set(after) and (bucket, rows) == (own[0], 1) and "compacted" in path
+    assert dict(table.read(store).collect()) == {**dict.fromkeys(range(32), "old"), 7: "c"}
+
+
 def test_an_export_keeps_text_and_order_across_files(spark, cluster_like, tmp_path):
     rows = [(f"{number:03d}", ODD_TEXT[number % len(ODD_TEXT)]) for number in range(200)]
     export = Export(spark, str(tmp_path))
-    export.write_csv("notes", frame(spark, {"id": "string", "note": "string"}, rows[::-1]).orderBy("id"))
-    assert export.count_csv("notes") == 200
+    assert export.write_csv("notes", frame(spark, {"id": "string", "note": "string"}, rows[::-1]).orderBy("id")) == 200
     export.publish()
 
     folder = tmp_path / "current" / "notes"
@@ -105,6 +128,26 @@ def test_an_export_is_replaced_only_by_a_complete_one(spark, tmp_path):
     assert len(read_csv_folder(tmp_path / "earlier" / unfinished.id / "numbers")) == 3
 
 
+def test_the_next_run_finishes_an_export_that_died_in_mid_swap(spark, tmp_path, monkeypatch):
+    first, second, move = Export(spark, str(tmp_path)), Export(spark, str(tmp_path)), Location.move_to
+    first.write_csv("numbers", spark.range(3))
+    first.publish()
+    second.write_csv("numbers", spark.range(5))
+
+    def die_before_the_last_move(source, target):
+        if source == second.staging:
+            raise OSError("lost power")
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "move_to", die_before_the_last_move)
+        second.publish()
+    assert not (tmp_path / "current").exists()
+    assert Export(spark, str(tmp_path)).receipt()["run_id"] == second.id
+    assert len(read_csv_folder(tmp_path / "current" / "numbers")) == 5
+    assert len(read_csv_folder(tmp_path / "earlier" / second.id / "numbers")) == 3
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
     with temporary_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with temporary_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):

@@ -1,5 +1,6 @@
 """Streams must end with the batch result, however the files arrive and wherever a run dies."""
 
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -14,7 +15,7 @@ from tradeloom.marketplace.snapshot import SOURCES
 from tradeloom.plans.delivery_ingest import ORDERS, QUARANTINE, seed_orders, upsert_orders
 from tradeloom.shop.tables import TABLES
 from tradeloom.sources.landing import LANDING_FILES
-from tradeloom.sources.store import Build
+from tradeloom.sources.store import Build, LayerNotReady, Store
 from tradeloom.streaming.customer_totals import CUSTOMER_TOTALS, start_customer_totals
 from tradeloom.streaming.daily_sales import DAILY_SALES, STATE_PARTITIONS, start_daily_sales
 from tradeloom.streaming.order_versions import start_order_upsert
@@ -71,6 +72,17 @@ def test_daily_sales_count_late_rows_once_across_crashes(store, tmp_path, crash)
     assert store.spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, store, tmp_path):
+    orders, ads = str(tmp_path / "orders"), str(tmp_path / "ads")
+    deliver(orders, TABLES["orders"], [{"order_date": date(2025, 1, 1), "status": "cancelled"}])
+    deliver(ads, TABLES["ads"], [])
+    start_daily_sales(store, orders, ads).awaitTermination()
+    restored = shutil.copytree(store.root.path, tmp_path / "restored", ignore=shutil.ignore_patterns("streams"))
+    with pytest.raises(LayerNotReady, match="not the checkpoint that fed this store"):
+        start_daily_sales(Store(spark, str(restored)), orders, ads)
+    assert not (restored / "streams").exists()
+
+
 def test_items_count_once_whether_they_come_before_or_after_their_order(spark, store, tmp_path, crash):
     orders, items = str(tmp_path / "orders"), str(tmp_path / "items")
     customers = frame(

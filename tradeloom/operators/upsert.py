@@ -1,51 +1,124 @@
 """Stored tables whose rows are replaced by key."""
 
-from dataclasses import dataclass, replace
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tradeloom.operators.frames import constant_table, first_per_key, project, union_all
-from tradeloom.sources.store import Build, Release, Store
+from tradeloom.operators.frames import aggregate, constant_table, first_per_key, project
+from tradeloom.sources.store import Build, Release, Store, StoredTable
 from tradeloom.sources.tables import TableSpec
-from tradeloom.sources.workspace import stored
+
+# A release lists the folders of every bucket, so their number is bounded.
+MAX_BUCKETS = 16_384
+
+
+class _Piece(NamedTuple):
+    path: str
+    rows: int
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table of a `Store` with one current row per key.
+    """A table of a `Store` with one current row per key, laid out so that the cost of a batch follows its keys.
 
-    An upsert writes only the changed rows, and reading lays them over the older ones. Once
-    `max_changes` upserts lie on top of each other, the next one rewrites the table in one piece.
+    Rows lie in buckets by a hash of the key, sorted by key. A bucket is a base and the changes written
+    since, and reading lays those over the base. Only the buckets of the wanted keys are read, and only
+    those that a batch touches are compacted: whole once their changes outnumber their base, or just
+    the changes once there are over `max_changes` of them. When the table has grown to twice `bucket_rows`
+    per bucket it is dealt out anew, as a hash table is.
     """
 
     spec: TableSpec
+    bucket_rows: int = 1_000_000
     max_changes: int = 8
 
     def read(self, store: Store, release: Release | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those of `keys`. A table that was never written is empty."""
         table = (release or store.release()).tables.get(self.spec.name)
-        if table is None:
-            return constant_table(store.spark, self.spec.columns, [])
-        key = list(self.spec.key)
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else rows.join(keys.select(*key).distinct(), key, "left_semi")
-
-        base, *changes = (store.load(replace(table, paths=[path])) for path in table.paths)
-        current = wanted(base)
-        if changes:
-            changed = wanted(union_all(project(rows, "*", _age=str(-number)) for number, rows in enumerate(changes)))
-            latest = first_per_key(changed, key, ["_age"]) if len(changes) > 1 else changed
-            current = current.join(changed.select(*key), key, "left_anti").unionByName(latest.drop("_age"))
-        return current.selectExpr(*self.spec.columns)
+        buckets = _pieces_by_bucket(table)
+        if keys is not None and len(buckets) > 1:
+            touched = project(keys, bucket=self._bucket(table.buckets)).distinct().collect()
+            buckets = {row.bucket: buckets[row.bucket] for row in touched if row.bucket in buckets}
+        return self._current(store, buckets.values(), keys).selectExpr(*self.spec.columns)
 
     def upsert(self, build: Build, rows: DataFrame) -> None:
         """Replace or insert `rows`, one per key, when the build is published."""
-        rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()))
+        typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items())
+        rows = project(rows, *typed, _release=f"{build.base.number + 1}L")
         table = build.base.tables.get(self.spec.name)
-        if table is None or len(table.paths) <= self.max_changes:
-            build.write(self.spec.name, rows, append=True)
+        buckets, count = _pieces_by_bucket(table), table.buckets if table else self._buckets_for(rows.count())
+        for bucket, piece in self._write(build, "changes", rows, count).items():
+            buckets[bucket].append(piece)
+
+        needed = self._buckets_for(sum(max(piece.rows for piece in pieces) for pieces in buckets.values()))
+        if needed > 2 * count:
+            dealt = self._write(build, "base", self._current(build.store, buckets.values()), needed)
+            buckets, count = {bucket: [piece] for bucket, piece in dealt.items()}, needed
         else:
-            rows = stored(rows)
-            kept = self.read(build.store, build.base).join(rows, list(self.spec.key), "left_anti")
-            build.write(self.spec.name, rows.unionByName(kept))
+            buckets |= self._compact(build, buckets, count)
+
+        listed = [(bucket, piece) for bucket in sorted(buckets) for piece in buckets[bucket]]
+        layout = StoredTable(
+            [piece.path for _, piece in listed],
+            self._stored_columns,
+            partitions=[bucket for bucket, _ in listed],
+            rows=[piece.rows for _, piece in listed],
+            buckets=count,
+        )
+        build.register(self.spec.name, layout)
+
+    @property
+    def _stored_columns(self) -> dict[str, str]:
+        return {**self.spec.columns, "_release": "bigint"}
+
+    def _buckets_for(self, rows: int) -> int:
+        return min(max(1, -(-rows // self.bucket_rows)), MAX_BUCKETS)
+
+    def _bucket(self, count: int) -> str:
+        key = ", ".join(f"CAST({name} AS {self.spec.columns[name]})" for name in self.spec.key)
+        return f"pmod(xxhash64({key}), {count})"
+
+    def _compact(self, build: Build, buckets: dict[int, list[_Piece]], count: int) -> dict[int, list[_Piece]]:
+        """The new pieces of the buckets that are due. No bucket stays due, so these are among the batch's own."""
+        kept, merged = {}, []
+        for bucket, (base, *changes) in buckets.items():
+            if sum(piece.rows for piece in changes) > base.rows:
+                kept[bucket] = []
+                merged.append([base, *changes])
+            elif len(changes) > self.max_changes:
+                kept[bucket] = [base]
+                merged.append(changes)
+        written = self._write(build, "compacted", self._current(build.store, merged), count) if merged else {}
+        return {bucket: [*kept[bucket], piece] for bucket, piece in written.items()}
+
+    def _current(self, store: Store, buckets: Iterable[Sequence[_Piece]], keys: DataFrame | None = None) -> DataFrame:
+        key, buckets = list(self.spec.key), list(buckets)
+        if not buckets:
+            return constant_table(store.spark, self._stored_columns, [])
+
+        def load(pieces: Sequence[_Piece]) -> DataFrame:
+            rows = store.load(StoredTable([piece.path for piece in pieces], self._stored_columns))
+            return rows if keys is None else rows.join(keys.select(*key).distinct(), key, "left_semi")
+
+        bases, changes = load([pieces[0] for pieces in buckets]), [piece for pieces in buckets for piece in pieces[1:]]
+        if not changes:
+            return bases
+        changed = load(changes)
+        latest = first_per_key(changed, key, ["-_release"]) if max(map(len, buckets)) > 2 else changed
+        return bases.join(changed.select(*key), key, "left_anti").unionByName(latest)
+
+    def _write(self, build: Build, purpose: str, rows: DataFrame, count: int) -> dict[int, _Piece]:
+        bucket = self._bucket(count)
+        written = build.write_split(f"{self.spec.name}/{purpose}", rows, bucket, self.spec.key)
+        sizes = aggregate(written.rows, f"{bucket} AS bucket", rows="count(*)").collect()
+        return {number: _Piece(written.path_of(number), size) for number, size in sizes}
+
+
+def _pieces_by_bucket(table: StoredTable | None) -> dict[int, list[_Piece]]:
+    buckets = defaultdict(list)
+    for bucket, path, rows in zip(table.partitions, table.paths, table.rows, strict=True) if table else ():
+        buckets[bucket].append(_Piece(path, rows))
+    return buckets

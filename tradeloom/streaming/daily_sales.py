@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradeloom.functions.expressions import MONEY_TOTAL
 from tradeloom.operators.frames import aggregate, project
 from tradeloom.operators.upsert import KeyedTable
-from tradeloom.session import temporary_settings
+from tradeloom.session import own_session
 from tradeloom.shop.metrics import ADVERTISING, SALES, pick
 from tradeloom.shop.tables import TABLES
 from tradeloom.sources.store import Store
@@ -54,8 +54,7 @@ def start_daily_sales(store: Store, orders_dir: str, ads_dir: str, pace: Pace =
 
     There is no watermark, so a row counts however late it comes. The state is one row per day.
     """
-    orders = read_stream(store.spark, TABLES["orders"], orders_dir, pace)
-    ads = read_stream(store.spark, TABLES["ads"], ads_dir, pace)
-    daily = daily_activity(orders, ads)
-    with temporary_settings(store.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
-        return start(store, "daily_sales", daily, DAILY_SALES.upsert, pace)
+    spark = own_session(store.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)})
+    orders = read_stream(spark, TABLES["orders"], orders_dir, pace)
+    ads = read_stream(spark, TABLES["ads"], ads_dir, pace)
+    return start(store, "daily_sales", daily_activity(orders, ads), DAILY_SALES.upsert, pace)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tradeloom.sources.store import Build, Store
+from tradeloom.sources.store import Build, LayerNotReady, Store
 from tradeloom.sources.tables import TableSpec
 
 
@@ -35,9 +35,22 @@ def start(
     """Start a stream that lets `apply` write each batch into a build, and publishes that build.
 
     A batch's number is published together with its rows. If a run dies after publishing, Spark
-    hands over the same batch again, and it is recognized and not applied twice.
+    hands over the same batch again, and it is recognized and not applied twice. The numbers mean
+    something only within one checkpoint, so the stream refuses to go on from another or a lost one.
     """
-    progress_key = f"{name}_last_batch"
+    progress_key, id_key = f"{name}_last_batch", f"{name}_query_id"
+    checkpoint = store.root / "streams" / name
+
+    def query_id() -> str | None:
+        return (checkpoint / "metadata").read_json()["id"] if (checkpoint / "metadata").exists() else None
+
+    applied = store.layer().metadata
+    if id_key in applied:
+        last_batch_is_logged = (checkpoint / "offsets" / applied[progress_key]).exists()
+        if query_id() != applied[id_key] or not last_batch_is_logged:
+            raise LayerNotReady(
+                f"{checkpoint.path} is not the checkpoint that fed this store; restore it, or start a new store"
+            )
 
     def apply_once(batch: DataFrame, number: int) -> None:
         with store.begin(name) as build:
@@ -46,13 +59,13 @@ def start(
                 batch.write.format("noop").mode("append").save()
                 return
             apply(build, batch)
-            build.upsert_metadata(**{progress_key: number})
+            build.upsert_metadata(**{progress_key: number, id_key: query_id()})
             build.publish()
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", (store.root / "streams" / name).path)
+        .option("checkpointLocation", checkpoint.path)
         .foreachBatch(apply_once)
         .trigger(**trigger)
         .start()
