@@ -122,7 +122,7 @@ class _Maker:
             for n in range(90)
         ]
         users = [
-            (f"U{n}'", mostly("25-39", None, share=0.03), mostly(pick(["North", "South", "north"]), None))
+            (f"U{n}'", mostly("25-39", None, share=0.03), mostly(pick(["Norvale", "Eastmere", "norvale"]), None))
             + (
                 date(pick([2023, 2024]), 12, 31),
                 mostly(pick(["Direct", "Ads"]), None),

@@ -6,6 +6,8 @@ from decimal import Decimal
 import pytest
 
 from tests.support import frame
+from tradeloom.operators.measures import Between, Chart
+from tradeloom.shop import insights
 from tradeloom.shop.measures import shop_model
 from tradeloom.shop.report import sales_against_prior_month
 from tradeloom.shop.sales import monthly_kpis
@@ -79,8 +81,70 @@ def test_a_segment_selection_reaches_orders_but_not_the_segment_sizes(model):
     assert model.evaluate(measures, selection={"segment": ["Champions"]}).first() == (80, 1, 1, 1)
 
 
-def test_every_measure_can_be_evaluated(model):
-    assert model.evaluate(model.measures).first().asDict().keys() == set(model.measures)
+def test_champion_sales_keep_the_category_and_the_dates_but_not_the_segment(model):
+    def sales(**selection):
+        return model.evaluate(["champion_sales"], selection=selection).first().champion_sales
+
+    assert sales() == sales(segment=["Hibernating"]) == 80
+    assert sales(category=["Skincare"]) == 50
+    assert sales(day=Between(date(2025, 4, 5), date(2025, 4, 30))) == 30
+    assert sales(category=["Skincare"], day=Between(date(2025, 2, 6), date(2025, 4, 30))) == 0
+
+
+def test_every_measure_over_all_data(model):
+    figures = model.evaluate(model.measures).first().asDict()
+    nothing = ("discount_amount", "cancel_rate", "impressions", "clicks", "conversions", "high_opportunity_products")
+    nobody = ("new_customers", "loyal", "potential_loyalists", "new_and_promising", "at_risk")
+    assert figures == {
+        **{"gmv": 400, "net_sales": 330, "cost": 165, "gross_profit": 165, "gross_margin": 0.5, "aov": 82.5},
+        **{"placed_orders": 5, "completed_orders": 4, "units_sold": 4, "purchasing_users": 2, "refund_rate": 0.2},
+        **{"net_sales_pm": 330, "net_sales_mom": 0, "champion_sales": 80, "champions": 1, "hibernating": 1},
+        **{"purchasing_users_fy": 2, "repeat_users_fy": 2, "repeat_rate_fy": 1, "repeat_customers": 2},
+        **{"spend": 8, "attributed_revenue": 20, "roas": 2.5, "ctr": None, "cvr": None, "cpc": None, "cpa": None},
+        **{"product_count": 3, "average_hot_score": 0, "average_opportunity_score": pytest.approx(35 / 3)},
+        **{"registered_users": 3, "customer_sales": 330, "average_frequency": 2, "average_monetary": 165},
+        **{"average_recency": (329 + 270) / 2, **dict.fromkeys((*nothing, *nobody), 0)},
+    }
+
+
+def test_charts_under_a_date_range_and_a_category_compare_with_the_range_a_month_earlier(model):
+    measures = ["net_sales", "net_sales_pm", "net_sales_mom", "roas"]
+    charts = {"cards": Chart(None, measures), "months": Chart("month_key", measures)}
+    charts["regions"] = Chart("region", measures, order_by="net_sales")
+    selection = {"day": Between(date(2025, 2, 5), date(2025, 3, 4)), "category": ["Skincare"]}
+    assert sorted(model.ordered_charts(charts, selection).collect()) == [
+        ("cards", "(all)", 1, 200, 100, 1.0, None),
+        ("months", "2025-02", 1, 200, 100, 1.0, None),
+        ("regions", "(blank)", 2, 50, None, None, None),
+        ("regions", "North", 1, 150, 100, 0.5, None),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("first", "last", "expected"),
+    [((3, 1), (3, 31), 6), ((3, 30), (3, 31), 4), ((3, 1), (3, 27), 2), ((2, 1), (2, 28), 1), ((4, 1), (4, 29), None)],
+)
+def test_month_ends_map_to_month_ends_and_no_day_counts_twice(spark, shop, first, last, expected):
+    sales = {date(2025, 1, 31): 1, date(2025, 2, 27): 2, date(2025, 2, 28): 4, date(2025, 3, 31): 8}
+    rows = [{"order_date": day, "net_sales": Decimal(amount), "status": "completed"} for day, amount in sales.items()]
+    model = shop_model({**shop, "orders": frame(spark, TABLES["orders"].columns, rows)})
+    selection = {"day": Between(date(2025, *first), date(2025, *last))}
+    assert model.evaluate(["net_sales_pm"], selection=selection).first() == (expected,)
+
+
+def test_picks_follow_the_selection(model):
+    selection = {"day": Between(date(2025, 2, 2), date(2025, 4, 30)), "category": ["Hair Care"]}
+    assert sorted(insights.picks(model, selection).collect()) == [
+        ("best_month", "2025-04", 1, 30),
+        ("highlight", "comb", 1, 0),
+        ("invest_category", "Hair Care", 1, 30),
+        ("optimize", "comb", 1, 0.5),
+        ("top_opportunity", "comb", 1, 0),
+        ("top_opportunity", "unsold", 1, 0),
+        ("top_sales", "comb", 1, 30),
+        ("watch", "comb", 1, 0),
+        ("watch_category", "Hair Care", 1, 0.5),
+    ]
 
 
 def test_a_month_without_orders_breaks_the_calendar_comparison_but_not_the_trend(shop, model):

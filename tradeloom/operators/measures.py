@@ -1,19 +1,28 @@
 """Measures that are defined once and evaluated under any grouping and selection."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.functions.expressions import all_of, first_match, literal, one_of, partition_by
+from tradeloom.functions.expressions import all_of, choose, first_match, literal, one_of
 from tradeloom.operators.frames import aggregate, attach_row, project, to_rows, union_all
 
 ALL = "(all)"
 BLANK = "(blank)"
 
+
+@dataclass(frozen=True)
+class Between:
+    """All values from `first` to `last`, both included."""
+
+    first: object
+    last: object
+
+
 # The values that a report's slicers keep, by dimension.
-Selection = Mapping[str, Collection[object]]
+Selection = Mapping[str, Collection[object] | Between]
 
 # Named sets of dimensions, each a level of subtotals.
 Levels = Mapping[str, Sequence[str]]
@@ -25,22 +34,42 @@ class MeasureGroup:
 
     `rows` returns those rows with the dimensions that it is asked for, so that it joins only what
     is needed. Groupings and selections reach the group only through its `dimensions`: leaving one
-    out makes the measures ignore it. With `per`, the rows are first counted for each value of that
-    column, and the measures aggregate the counts, which are named `occurrences`.
+    out makes the measures ignore it. With `per`, the rows are first reduced to `per_measures` for each
+    value of that column, and the measures aggregate those. Without rows, counts and sums are 0 unless
+    `null_if_empty`.
     """
 
     rows: Callable[[Collection[str]], DataFrame]
     dimensions: Collection[str]
     measures: Mapping[str, str]
     per: str | None = None
+    per_measures: Mapping[str, str] = field(default_factory=dict)
+    null_if_empty: bool = False
+
+    def selected(self, selection: Selection, shown: Collection[str] = ()) -> DataFrame:
+        """The rows that the selection keeps, as far as it reaches them, with the dimensions `shown`."""
+        reaching = {name: kept for name, kept in selection.items() if name in self.dimensions}
+        return self.rows({*shown, *reaching}).where(all_of(_keeps(name, kept) for name, kept in reaching.items()))
+
+
+@dataclass(frozen=True)
+class Formula:
+    """A measure that is computed from others."""
+
+    inputs: Sequence[str]
+    expression: str
 
 
 @dataclass(frozen=True)
 class Chart:
-    """Measures along one dimension. Without an axis they are single figures, as on cards."""
+    """Measures along one dimension. Without an axis they are single figures, as on cards.
+
+    Its points stand by the falling measure `order_by`, and else by rising label.
+    """
 
     axis: str | None
     measures: Sequence[str]
+    order_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -48,15 +77,21 @@ class Model:
     """A business's measures."""
 
     groups: Sequence[MeasureGroup]
+    formulas: Mapping[str, Formula] = field(default_factory=dict)
 
     @property
     def measures(self) -> list[str]:
-        return [name for group in self.groups for name in group.measures]
+        return [*(name for group in self.groups for name in group.measures), *self.formulas]
 
     @property
     def dimensions(self) -> set[str]:
         return {name for group in self.groups for name in group.dimensions}
 
+    def rows_behind(self, measure: str, selection: Selection) -> DataFrame:
+        """The rows that a measure aggregates under a selection."""
+        self._require_known([measure], selection)
+        return next(group for group in self.groups if measure in group.measures).selected(selection)
+
     def evaluate(
         self,
         measures: Sequence[str],
@@ -71,18 +106,38 @@ class Model:
         counts and sums are 0 and its ratios and means are null.
         """
         selection = selection or {}
+        self._require_known(measures, [*by, *selection])
         group_of = {name: group for group in self.groups for name in group.measures}
-        if unknown := (set(measures) - set(group_of)) | ({*by, *selection} - self.dimensions):
-            raise ValueError(f"unknown measures or dimensions: {', '.join(sorted(unknown))}")
-        if ignored := set(by) - set(group_of[measures[0]].dimensions):
+        wanted = {name: self.formulas.get(name, Formula([name], name)) for name in measures}
+        aggregated = list(dict.fromkeys(name for formula in wanted.values() for name in formula.inputs))
+        if ignored := set(by) - set(group_of[aggregated[0]].dimensions):
             raise ValueError(f"{measures[0]} can't come first, as it ignores {', '.join(sorted(ignored))}")
 
         result = None
-        for group in dict.fromkeys(group_of[name] for name in measures):
-            names = [name for name in measures if group_of[name] is group]
+        for group in dict.fromkeys(group_of[name] for name in aggregated):
+            names = [name for name in aggregated if group_of[name] is group]
             figures = _evaluate_group(group, names, by, selection, levels or {})
-            result = figures if result is None else _beside(result, figures, names)
-        return result.selectExpr(*(_level_labels(by, levels) if levels else by), *measures)
+            result = figures if result is None else _beside(result, figures, names, group.null_if_empty)
+        computed = {name: formula.expression for name, formula in wanted.items()}
+        return project(result, *(_level_labels(by, levels) if levels else by), **computed)
+
+    def ordered_charts(self, charts: Mapping[str, Chart], selection: Selection | None = None) -> DataFrame:
+        """One row per point: `chart`, `label`, its `position` from 1, and the measures of all the charts.
+
+        The charts, which need different axes, share one pass over the rows of each group. A window holds
+        the points of one chart.
+        """
+        axes = [chart.axis for chart in charts.values() if chart.axis]
+        if len({chart.axis for chart in charts.values()}) < len(charts):
+            raise ValueError("the charts need different axes")
+        measures = list(dict.fromkeys(name for chart in charts.values() for name in chart.measures))
+        sort_keys = {name: chart.order_by or "0" for name, chart in charts.items()}
+        needed = dict.fromkeys([*measures, *(chart.order_by for chart in charts.values() if chart.order_by)])
+        levels = {name: [chart.axis] if chart.axis else [] for name, chart in charts.items()}
+        label = choose("level", {name: f"string({chart.axis or literal(ALL)})" for name, chart in charts.items()})
+        points = project(self.evaluate(list(needed), axes, selection, levels), *needed, chart="level", label=label)
+        position = f"row_number() OVER (PARTITION BY chart ORDER BY {choose('chart', sort_keys)} DESC, label)"
+        return points.selectExpr("chart", "label", f"{position} AS position", *measures)
 
     def chart_data(self, charts: Mapping[str, Chart], selection: Selection | None = None) -> DataFrame:
         """The points of several charts: `chart`, the `label` on its axis, `measure` and `value`."""
@@ -95,15 +150,15 @@ class Model:
 
         return union_all(points(name, chart) for name, chart in charts.items())
 
+    def _require_known(self, measures: Collection[str], dimensions: Collection[str]) -> None:
+        if unknown := (set(measures) - set(self.measures)) | (set(dimensions) - self.dimensions):
+            raise ValueError(f"unknown measures or dimensions: {', '.join(sorted(unknown))}")
 
-def with_prior_month(monthly: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the value of the calendar month before `month`; null if that month has no row.
 
-    A window holds one row per month, so the calendar bounds its size.
-    """
-    in_time = f"({partition_by(by)} ORDER BY month)"
-    adjacent = f"lag(month) OVER {in_time} = add_months(month, -1)"
-    return project(monthly, "*", **{name: f"if({adjacent}, lag({value}) OVER {in_time}, NULL)"})
+def _keeps(dimension: str, kept: Collection[object] | Between) -> str:
+    if isinstance(kept, Between):
+        return f"{dimension} BETWEEN {literal(kept.first)} AND {literal(kept.last)}"
+    return one_of(dimension, kept)
 
 
 def _rolled_up(by: Sequence[str], levels: Levels) -> list[str]:
@@ -124,22 +179,21 @@ def _evaluate_group(
 ) -> DataFrame:
     """A group's measures, by those dimensions that reach it. `_all_<dimension>` marks subtotals."""
     keys = [name for name in by if name in group.dimensions]
-    selected = {name: values for name, values in selection.items() if name in group.dimensions}
-    rows = group.rows({*keys, *selected}).where(all_of(one_of(name, values) for name, values in selected.items()))
+    rows = group.selected(selection, keys)
     measures = {name: group.measures[name] for name in names}
     entity = [group.per] if group.per else []
-    first_pass = {"occurrences": "count(*)"} if group.per else measures
+    first_pass = group.per_measures if group.per else measures
     flags = {f"_all_{name}": f"grouping({name}) = 1" for name in _rolled_up(keys, levels)}
     if flags:
         sets = dict.fromkeys(tuple(name for name in keys if name in kept) for kept in levels.values())
         grouped = rows.groupingSets([[*kept, *entity] for kept in sets], *keys, *entity)
-        result = grouped.agg(*(F.expr(f"{sql} AS {name}") for name, sql in (flags | first_pass).items()))
+        result = grouped.agg(*(F.expr(f"{sql} AS {name}") for name, sql in {**flags, **first_pass}.items()))
     else:
         result = aggregate(rows, *keys, *entity, **first_pass)
     return aggregate(result, *keys, *flags, **measures) if group.per else result
 
 
-def _beside(result: DataFrame, other: DataFrame, names: Sequence[str]) -> DataFrame:
+def _beside(result: DataFrame, other: DataFrame, names: Sequence[str], null_if_empty: bool) -> DataFrame:
     """Repeat the measures of a coarser or equal grouping beside each row that they cover."""
     keys = [column for column in other.columns if column not in names]
     if not keys:
@@ -148,6 +202,7 @@ def _beside(result: DataFrame, other: DataFrame, names: Sequence[str]) -> DataFr
     joined = result.join(renamed, F.expr(all_of(f"{key} <=> _key_{key}" for key in keys)), "left")
     types = dict(other.dtypes)
     filled = {
-        name: name if types[name] == "double" else f"CAST(coalesce({name}, 0) AS {types[name]})" for name in names
+        name: name if null_if_empty or types[name] == "double" else f"CAST(coalesce({name}, 0) AS {types[name]})"
+        for name in names
     }
     return project(joined, *result.columns, **filled)

@@ -9,9 +9,10 @@ from tradeloom.functions.dates import month_key, month_start
 from tradeloom.functions.expressions import choose, highest, literal, lowest, money_sum, ratio
 from tradeloom.functions.text import in_millions
 from tradeloom.operators.frames import aggregate, attach_row, findings, project, to_rows, union_all
+from tradeloom.operators.measures import Model, Selection
 from tradeloom.shop import advertising, customers, products
 from tradeloom.shop.metrics import ADVERTISING, ASSORTMENT, SALES, pick
-from tradeloom.shop.scoring import with_scores
+from tradeloom.shop.scoring import SCORES, with_scores
 from tradeloom.shop.tables import COMPLETED, CURRENCY, Shop
 from tradeloom.sources.workspace import pinned
 
@@ -38,40 +39,48 @@ def report_facts(shop: Shop) -> DataFrame:
 
 def executive_cards(shop: Shop) -> DataFrame:
     """The overview's amounts with their display text, the best month, and the categories to push and to watch."""
-    orders = shop["orders"]
+    orders = _by_month_and_product(shop["orders"])
     sales = aggregate(orders, **pick(SALES, "gmv", "net_sales", "gross_profit"))
     spending = aggregate(shop["ads"], **pick(ADVERTISING, "attributed_revenue", ad_spend="spend"))
-    months = aggregate(orders.where(COMPLETED), f"{month_start('order_date')} AS month", **pick(SALES, "net_sales"))
-    categories = products.category_performance(orders, shop["products"]).where("net_sales > 0")
-    category_picks = {
-        "invest_category": highest("net_sales", "category"),
-        "watch_category": lowest("gross_margin", "category"),
-    }
     cards = [
         _amount_cards(project(sales, "*", sales_gap="gmv - net_sales")),
         _amount_cards(spending),
-        findings(months, "card", picks={"best_month": highest("net_sales", month_key("month"))}),
-        findings(categories, "card", picks=category_picks),
+        _overview_picks(orders, shop["products"], "card"),
     ]
     return union_all(cards, fill_missing=True)
 
 
+def picks(model: Model, selection: Selection) -> DataFrame:
+    """The report's top tens and its month, category, product and channel picks under a selection.
+
+    A row has `pick`, `subject`, `pick_rank` and the deciding `value`; a pick without a candidate has none.
+    The selection reaches orders, products and ads as it reaches their measures, and scores stay those
+    over the whole catalog.
+    """
+    orders = _by_month_and_product(model.rows_behind("net_sales", selection).where(COMPLETED))
+    catalog = model.rows_behind("product_count", selection)
+    scored = pinned(catalog.select("product_id", "product_name", "category", *SCORES))
+    top_tens = [
+        products.best_sellers(orders, scored, per_category=False).selectExpr(
+            "'top_sales'", "product_name", "sales_rank", "double(net_sales)"
+        ),
+        products.best_opportunities(scored).selectExpr(
+            "'top_opportunity'", "product_name", "opportunity_rank", "average_opportunity_score"
+        ),
+    ]
+    winners = [
+        _overview_picks(orders, scored, "action").where("subject IS NOT NULL"),
+        _product_picks(orders, scored),
+        _channel_picks(model.rows_behind("roas", selection)).withColumn("action", F.expr("action || '_channel'")),
+    ]
+    ranked = [*top_tens, *(rows.selectExpr("action", "subject", "1L", "value") for rows in winners)]
+    return union_all(rows.toDF("pick", "subject", "pick_rank", "value") for rows in ranked)
+
+
 def recommendations(shop: Shop) -> DataFrame:
     """What to do about which product, channel and segment over all data, each with the figure that says so."""
-    reasons = {"highlight": "opportunity", "invest": "opportunity", "watch": "hot", "optimize": "margin"}
-    for_products = project(
-        products.actions(shop["orders"], shop["products"], by=()),
-        topic="'product'",
-        action="action",
-        subject="product_name",
-        figure=choose("action", {action: literal(figure) for action, figure in reasons.items()}),
-        value=choose("action", reasons),
-    )
-    marks = [(literal(action), f"is_{action}") for action in ("increase", "watch", "reduce")]
-    channels = to_rows(advertising.budget_actions(shop["ads"]), ("action", "applies"), marks, "channel", "roas")
-    for_channels = project(
-        channels.where("applies"), "action", topic="'channel'", subject="channel", figure="'roas'", value="roas"
-    )
+    for_products = _product_picks(shop["orders"], with_scores(shop["products"])).selectExpr("'product' AS topic", "*")
+    for_channels = _channel_picks(shop["ads"]).selectExpr("'channel' AS topic", "*")
     users = customers.users_with_scores(shop["users"], customers.rfm(shop["orders"])).where("rfm_segment IS NOT NULL")
     for_segments = aggregate(
         users,
@@ -84,6 +93,42 @@ def recommendations(shop: Shop) -> DataFrame:
     return union_all([for_products, for_channels, for_segments])
 
 
+def _by_month_and_product(orders: DataFrame) -> DataFrame:
+    """Orders summed by month, product and status, which can stand in for them wherever amounts are added up."""
+    sums = {name: money_sum(name) for name in ("gross_amount", "net_sales", "cost")}
+    month = f"{month_start('order_date')} AS order_date"
+    return pinned(aggregate(orders, month, "product_id", "status", **sums, quantity="sum(quantity)"))
+
+
+def _overview_picks(orders: DataFrame, catalog: DataFrame, label: str) -> DataFrame:
+    """The best month, and the categories to push and to watch."""
+    months = aggregate(orders.where(COMPLETED), f"{month_start('order_date')} AS month", **pick(SALES, "net_sales"))
+    categories = products.category_performance(orders, catalog).where("net_sales > 0")
+    category_picks = {
+        "invest_category": highest("net_sales", "category"),
+        "watch_category": lowest("gross_margin", "category"),
+    }
+    best_month = findings(months, label, picks={"best_month": highest("net_sales", month_key("month"))})
+    return best_month.unionByName(findings(categories, label, picks=category_picks))
+
+
+def _product_picks(orders: DataFrame, scored: DataFrame) -> DataFrame:
+    reasons = {"highlight": "opportunity", "invest": "opportunity", "watch": "hot", "optimize": "margin"}
+    return project(
+        products.actions(orders, scored, by=()),
+        "action",
+        subject="product_name",
+        figure=choose("action", {action: literal(figure) for action, figure in reasons.items()}),
+        value=choose("action", reasons),
+    )
+
+
+def _channel_picks(ads: DataFrame) -> DataFrame:
+    marks = [(literal(action), f"is_{action}") for action in ("increase", "watch", "reduce")]
+    channels = to_rows(advertising.budget_actions(ads), ("action", "applies"), marks, "channel", "roas")
+    return project(channels.where("applies"), "action", subject="channel", figure="'roas'", value="roas")
+
+
 def _leading_shares(sold: DataFrame, counts: Mapping[str, int]) -> DataFrame:
     """For each named count, the share of all sales that so many leading products hold."""
     leaders = sold.orderBy(F.desc("net_sales")).limit(max(counts.values()))

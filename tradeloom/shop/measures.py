@@ -5,10 +5,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from tradeloom.functions import dates
-from tradeloom.functions.expressions import literal, money_sum, ratio
-from tradeloom.operators.frames import project
-from tradeloom.operators.joins import lookup
-from tradeloom.operators.measures import BLANK, MeasureGroup, Model
+from tradeloom.functions.expressions import MONEY_TOTAL, literal, money_sum, ratio
+from tradeloom.operators.frames import aggregate, project
+from tradeloom.operators.joins import HotKeys, lookup
+from tradeloom.operators.measures import BLANK, Formula, MeasureGroup, Model
 from tradeloom.shop import customers
 from tradeloom.shop.calendar import FISCAL_YEAR, FiscalYear
 from tradeloom.shop.metrics import ADVERTISING, ASSORTMENT, CUSTOMERS, SALES
@@ -42,7 +42,6 @@ FISCAL_YEAR_REPEATS = {
 # Figures of one segment each, whatever segment is selected.
 SEGMENT_SIZES = {
     "champions": "count_if(rfm_segment = 'Champions')",
-    "champion_sales": money_sum("monetary", "rfm_segment = 'Champions'"),
     "loyal": "count_if(rfm_segment = 'Loyal')",
     "potential_loyalists": "count_if(rfm_segment = 'Potential Loyalists')",
     "new_and_promising": "count_if(rfm_segment = 'New & Promising')",
@@ -50,6 +49,13 @@ SEGMENT_SIZES = {
     "hibernating": "count_if(rfm_segment = 'Hibernating')",
 }
 
+# Over the orders of champions, whatever segment is selected.
+CHAMPION_SALES = {"champion_sales": money_sum("net_sales")}
+
+# Over the completed orders one month before the selected days; null without any.
+PRIOR_MONTH = {"net_sales_pm": f"CAST(sum(amount) AS {MONEY_TOTAL})"}
+FORMULAS = {"net_sales_mom": Formula(["net_sales", "net_sales_pm"], ratio("net_sales - net_sales_pm", "net_sales_pm"))}
+
 
 def shop_model(shop: Shop, year: FiscalYear = FISCAL_YEAR) -> Model:
     """All measures of the shop.
@@ -61,6 +67,7 @@ def shop_model(shop: Shop, year: FiscalYear = FISCAL_YEAR) -> Model:
     with_rfm = once(
         lambda: customers.users_with_scores(shop["users"], customers.rfm(shop["orders"], as_of=year.last_day))
     )
+    hot = HotKeys(shop["orders"], "product_id", "user_id")
 
     def products(_: Collection[str]) -> DataFrame:
         return with_scores(shop["products"])
@@ -77,30 +84,47 @@ def shop_model(shop: Shop, year: FiscalYear = FISCAL_YEAR) -> Model:
         rows = _with_dates(shop["orders"], "order_date", needed, year)
         if of_product := [name for name in PRODUCT_DIMENSIONS if name in needed]:
             catalog = project(shop["products"], "*", price_band=PRICE_BAND).select("product_id", *of_product)
-            rows = lookup(rows, catalog, "product_id", "order_id", "left")
+            rows = lookup(rows, catalog, "product_id", "order_id", "left", keys_from=hot)
         if of_user := [name for name in (*USER_DIMENSIONS, *SEGMENT_DIMENSIONS) if name in needed]:
             buyers = users(needed).select("user_id", *of_user)
-            rows = lookup(rows, buyers, "user_id", "order_id", "left", keys_from=shop["orders"])
+            rows = lookup(rows, buyers, "user_id", "order_id", "left", keys_from=hot)
         return _without_nulls(rows, [*of_product, *of_user])
 
     def fiscal_year_purchases(needed: Collection[str]) -> DataFrame:
         return orders(needed).where(f"{COMPLETED} AND {year.contains('order_date')}")
 
+    def champion_purchases(needed: Collection[str]) -> DataFrame:
+        return orders({*needed, "segment"}).where(f"{COMPLETED} AND segment = 'Champions'")
+
+    def month_earlier(needed: Collection[str]) -> DataFrame:
+        """Each day's sales, dated a month later. A month's last day also stands for any further days of the next."""
+        kept = ["order_date", *(name for name in needed if name not in DATE_DIMENSIONS)]
+        daily = aggregate(orders(kept).where(COMPLETED), *kept, amount="sum(net_sales)")
+        later = "add_months(order_date, 1)"
+        days = f"sequence({later}, if(order_date = last_day(order_date), last_day({later}), {later}))"
+        moved = project(daily, "*", origin=f"struct({', '.join(kept)})", compared_day=f"explode({days})")
+        return _with_dates(moved, "compared_day", needed, year)
+
     def ads(needed: Collection[str]) -> DataFrame:
         return _with_dates(shop["ads"], "ad_date", needed, year)
 
     of_products = ("product_id", *PRODUCT_DIMENSIONS)
     of_users = (*USER_DIMENSIONS, *SEGMENT_DIMENSIONS)
+    of_orders = ("status", *DATE_DIMENSIONS, *of_products, *of_users)
+    order_counts, once_per_origin = {"occurrences": "count(*)"}, {"amount": "max(amount)"}
     return Model(
         [
-            MeasureGroup(orders, ("status", *DATE_DIMENSIONS, *of_products, *of_users), SALES),
-            MeasureGroup(fiscal_year_purchases, (*of_products, *of_users), FISCAL_YEAR_REPEATS, per="user_id"),
+            MeasureGroup(orders, of_orders, SALES),
+            MeasureGroup(month_earlier, of_orders, PRIOR_MONTH, "origin", once_per_origin, null_if_empty=True),
+            MeasureGroup(champion_purchases, set(of_orders) - {"segment"}, CHAMPION_SALES),
+            MeasureGroup(fiscal_year_purchases, of_products + of_users, FISCAL_YEAR_REPEATS, "user_id", order_counts),
             MeasureGroup(ads, (*DATE_DIMENSIONS, *CAMPAIGN_DIMENSIONS), ADVERTISING),
             MeasureGroup(products, of_products, ASSORTMENT),
             MeasureGroup(users, of_users, {"registered_users": "count(*)"}),
             MeasureGroup(scored_users, of_users, CUSTOMERS),
             MeasureGroup(scored_users, (*USER_DIMENSIONS, "customer_type"), SEGMENT_SIZES),
-        ]
+        ],
+        FORMULAS,
     )
 
 

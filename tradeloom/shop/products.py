@@ -91,34 +91,35 @@ def by_price_band(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def best_sellers(orders: DataFrame, products: DataFrame, ranks: int = 10) -> DataFrame:
+def best_sellers(orders: DataFrame, products: DataFrame, ranks: int = 10, per_category: bool = True) -> DataFrame:
     """The product names with the highest sales, overall and in each category. Ties share a rank."""
     sold = with_sales(products, orders)
     amounts = {name: money_sum(name) for name in ("net_sales", "gross_profit")}
-    selections = to_rows(sold, ["selection"], [(literal(ALL),), ("category",)], "product_name", *amounts)
+    scopes = [(literal(ALL),), ("category",)] if per_category else [(literal(ALL),)]
+    selections = to_rows(sold, ["selection"], scopes, "product_name", *amounts)
     names = aggregate(selections, "selection", "product_name", **amounts)
     return top_ranks(pinned(names), ["selection"], "net_sales", ranks).selectExpr(
         "selection", "product_name", "rank AS sales_rank", "net_sales", "gross_profit"
     )
 
 
-def best_opportunities(products: DataFrame, ranks: int = 10) -> DataFrame:
-    """The product names with the highest mean opportunity score. Ties share a rank."""
+def best_opportunities(scored: DataFrame, ranks: int = 10) -> DataFrame:
+    """Among scored products, the names with the highest mean opportunity score. Ties share a rank."""
     means = pick(ASSORTMENT, "average_opportunity_score", "average_hot_score")
-    names = pinned(aggregate(with_scores(products), "product_name", **means))
+    names = pinned(aggregate(scored, "product_name", **means))
     return top_ranks(names, [], "average_opportunity_score", ranks).selectExpr(
         "product_name", "rank AS opportunity_rank", *means
     )
 
 
-def actions(orders: DataFrame, products: DataFrame, by: Sequence[str] = ("category",)) -> DataFrame:
-    """For each value of `by`, the product name to highlight, to invest in, to watch and to optimize."""
+def actions(orders: DataFrame, scored: DataFrame, by: Sequence[str] = ("category",)) -> DataFrame:
+    """For each value of `by`, the scored product to highlight, to invest in, to watch and to optimize."""
     figures = {
         **pick(ASSORTMENT, hot="average_hot_score", opportunity="average_opportunity_score"),
         "net_sales": money_sum("net_sales"),
         "margin": _MARGIN,
     }
-    names = pinned(aggregate(with_sales(with_scores(products), orders, "left"), *by, "product_name", **figures))
+    names = pinned(aggregate(with_sales(scored, orders, "left"), *by, "product_name", **figures))
     top_sellers = top_ranks(names.where("net_sales > 0"), by, "net_sales", 10, dense=False)
     # Each action's candidates, and the two values by which the smallest of them wins.
     contests = {

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradeloom.operators.measures import Selection
 from tradeloom.operators.ranking import Tiling
 from tradeloom.shop import advertising, calendar, customers, insights, products, quality, report, sales, scoring
 from tradeloom.shop.measures import shop_model
@@ -86,12 +87,13 @@ def top_ten_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_ten_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten product names with the highest opportunity score."""
-    return products.best_opportunities(*_tables(spark, data_dir, "products"))
+    return products.best_opportunities(scoring.with_scores(*_tables(spark, data_dir, "products")))
 
 
 def product_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's products to highlight, invest in, watch and optimize."""
-    return products.actions(*_tables(spark, data_dir, "orders", "products"))
+    orders, catalog = _tables(spark, data_dir, "orders", "products")
+    return products.actions(orders, scoring.with_scores(catalog))
 
 
 def rfm_equal_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +159,20 @@ def shop_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop_model(read_shop(spark, data_dir)).chart_data(report.CHARTS)
 
 
+def shop_selection_report(
+    spark: SparkSession, data_dir: str, selection: Selection = report.OPENING_SELECTION
+) -> DataFrame:
+    """The sales page's cards and ordered charts under a date range, categories and regions."""
+    return shop_model(read_shop(spark, data_dir)).ordered_charts(report.SALES_PAGE, selection)
+
+
+def shop_selection_picks(
+    spark: SparkSession, data_dir: str, selection: Selection = report.OPENING_SELECTION
+) -> DataFrame:
+    """The top tens and the month, category, product and channel picks under the same selection."""
+    return insights.picks(shop_model(read_shop(spark, data_dir)), selection)
+
+
 def insight_report_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales concentration, the leading category, the best and worst campaign, and the top opportunity."""
     return insights.report_facts(read_shop(spark, data_dir))

@@ -1,11 +1,11 @@
 """The tables and charts of the shop's report, each a request to its measures."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from tradeloom.functions import dates
-from tradeloom.functions.expressions import ratio
-from tradeloom.operators.frames import project
-from tradeloom.operators.measures import Chart, Model, with_prior_month
+from tradeloom.operators.measures import Between, Chart, Model
 from tradeloom.shop import customers
 from tradeloom.shop.measures import FISCAL_YEAR_REPEATS
 from tradeloom.shop.metrics import CUSTOMERS
@@ -19,6 +19,33 @@ CHARTS = {
     "channels": Chart("channel", ["spend", "conversions", "cpa", "roas"]),
 }
 
+# The sales page: its measures, its cards and charts, and the slicers that it opens with.
+SALES_PAGE_MEASURES = (
+    "gmv",
+    "net_sales",
+    "gross_profit",
+    "gross_margin",
+    "completed_orders",
+    "aov",
+    "purchasing_users",
+    "net_sales_pm",
+    "net_sales_mom",
+    "repeat_rate_fy",
+    "champion_sales",
+    "roas",
+)
+SALES_PAGE = {
+    "total": Chart(None, SALES_PAGE_MEASURES),
+    "month": Chart("month_key", SALES_PAGE_MEASURES),
+    "category": Chart("category", SALES_PAGE_MEASURES, order_by="net_sales"),
+    "segment": Chart("segment", SALES_PAGE_MEASURES, order_by="net_sales"),
+}
+OPENING_SELECTION = {
+    "day": Between(date(2025, 3, 15), date(2025, 9, 20)),
+    "category": ["Skincare", "Makeup", "Hair Care"],
+    "region": ["Norvale", "Eastmere"],
+}
+
 _COMPLETED_ONLY = {"status": ["completed"]}
 
 
@@ -54,15 +81,9 @@ def monthly_buyers_with_repeat_rate(model: Model) -> DataFrame:
 
 def sales_against_prior_month(model: Model, by: tuple[str, ...] = ("product_id",)) -> DataFrame:
     """Monthly net sales beside those of the calendar month before. A missing month gives no comparison."""
-    monthly = model.evaluate(["net_sales"], [*by, "month"], _COMPLETED_ONLY)
-    return project(
-        with_prior_month(monthly, by, "net_sales", "net_sales_pm"),
-        *by,
-        f"{dates.month_key('month')} AS month_key",
-        "net_sales",
-        "net_sales_pm",
-        net_sales_mom=ratio("net_sales - net_sales_pm", "net_sales_pm"),
-    )
+    measures = ["net_sales", "net_sales_pm", "net_sales_mom"]
+    monthly = model.evaluate(measures, [*by, "month"], _COMPLETED_ONLY)
+    return monthly.selectExpr(*by, f"{dates.month_key('month')} AS month_key", *measures)
 
 
 def segments_by_region(model: Model) -> DataFrame:
