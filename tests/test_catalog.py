@@ -69,6 +69,12 @@ def test_overrides_and_the_price_multiplier(spark, tmp_path):
     assert result.products.select("product_id", "price").collect() == [("A", Decimal("345.34"))]
 
 
+def test_a_small_multiplier_brings_a_huge_price_within_range(spark, tmp_path):
+    files = landed(spark, FEED, HEADER + "A,Serum,Skin,25000000004999.9,4,1\nB,Below,Skin,-0.5,4,1")
+    result = normalize_products(files, str(tmp_path), FeedOptions(price_multiplier=Decimal("0.000001")))
+    assert result.products.select("product_id", "price").collect() == [("A", Decimal("25000000.00"))]
+
+
 @pytest.mark.parametrize("options", [{"price_multiplier": Decimal(0)}, {"overrides": {"colour": "hue"}}])
 def test_senseless_options_are_refused(options):
     with pytest.raises(ValueError):
@@ -106,6 +112,9 @@ def test_json_is_read_strictly_and_numbers_keep_their_digits(spark):
         line(price="NaN"): ("malformed", None, None),
         line().replace('"', "'"): ("malformed", None, None),
         line() + line(): ("malformed", None, None),
+        line(sold_count=str(2**63 - 1)): ("accepted", "1", 2**63 - 1),
+        line(sold_count=str(2**63)): ("bad_value", None, None),
+        line(review_count="1e30"): ("bad_value", None, None),
         line(name="true"): ("bad_value", None, None),
         "{}": ("missing_fields", None, None),
     }

@@ -6,8 +6,8 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from tradeloom.functions.expressions import MONEY, all_of, any_null, breaks, first_match, literal, literals
-from tradeloom.functions.parsing import exact_decimal, first_number, is_whole
+from tradeloom.functions.expressions import MONEY, all_of, any_null, breaks, first_match, literals
+from tradeloom.functions.parsing import exact_decimal, first_number, is_whole, multiplied
 from tradeloom.functions.text import slug, trimmed
 from tradeloom.operators.frames import computed_once, first_per_key, project
 from tradeloom.sources.landing import FEED_ORDER, opened, records_by_position
@@ -59,7 +59,7 @@ def checked_records(files: DataFrame, options: FeedOptions = FeedOptions()) -> D
     numbers = computed_once(
         cleaned,
         "*",
-        _price=f"{exact_decimal('price')} * CAST({literal(options.price_multiplier)} AS decimal(12,6))",
+        _price=multiplied("price", options.price_multiplier),
         _rating=exact_decimal("rating"),
         _reviews=exact_decimal("review_count"),
     )

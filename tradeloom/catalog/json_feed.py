@@ -73,9 +73,10 @@ def _is_json_number(key: str) -> str:
 
 
 def _is_usable(key: str, data_type: str) -> str:
-    """Text fields take strings and numbers. Number fields take numbers, also in quotes."""
-    is_string = f"""startswith({key}_json, '"')"""
-    return f"{_is_json_number(key)} OR {is_string if data_type == 'string' else is_number(key)}"
+    """Text fields take strings and numbers. Number fields take numbers that fit their type, also in quotes."""
+    if data_type == "string":
+        return f"""{_is_json_number(key)} OR startswith({key}_json, '"')"""
+    return f"({_is_json_number(key)} OR {is_number(key)}) AND {_converted(key, data_type)} IS NOT NULL"
 
 
 def _converted(key: str, data_type: str) -> str:
@@ -85,5 +86,6 @@ def _converted(key: str, data_type: str) -> str:
         return f"if({_is_json_number(key)} AND {whole} = try_cast({key} AS double), string({whole}), {key})"
     if data_type == "bigint":
         return f"""if(contains({key}, 'E'),
-            try_cast(try_cast({key} AS double) AS bigint), try_cast(substring_index({key}, '.', 1) AS bigint))"""
+            try_cast(if(try_cast({key} AS double) < pow(2, 63), try_cast({key} AS double), NULL) AS bigint),
+            try_cast(substring_index({key}, '.', 1) AS bigint))"""
     return f"try_cast({key} AS double)"

@@ -1,6 +1,7 @@
 """Strict reading of numbers and times from text. What can't be read becomes null and never raises."""
 
 import re
+from decimal import Decimal
 
 from tradeloom.functions.expressions import literal
 from tradeloom.functions.text import matches
@@ -55,6 +56,19 @@ def exact_decimal(number: str) -> str:
     return f"try_cast(regexp_replace({number}, {long_tail}, '1') AS decimal(25,13))"
 
 
+def multiplied(number: str, factor: Decimal) -> str:
+    """A number's text times a factor of up to six decimal places, as a decimal; null if that reaches 10^12.
+
+    The whole part and the fraction are multiplied apart, so a small factor leaves no valid product out
+    of reach. The fraction keeps 18 places, and shrinks beyond them as in `exact_decimal`.
+    """
+    exact = f"CAST({literal(factor)} AS decimal(12,6))"
+    whole = f"try_cast(substring_index({number}, '.', 1) AS decimal(19,0))"
+    places = f"regexp_replace({number}, '(?<=[.][0-9]{{18}})0*+[1-9][0-9]*+', '1')"
+    fraction = f"try_cast(regexp_replace({places}, '^([-+]?)[0-9]+', '$10') AS decimal(19,19))"
+    return f"(try_cast({whole} * {exact} AS decimal(18,6)) + {fraction} * {exact})"
+
+
 def valid_time(text: str) -> str:
     """A real `yyyy-MM-dd`, alone or followed by a space or `T` and `HH:mm:ss`, as a time without zone."""
     return cast_matching(text, rf"{_DAY}(?:[ T]{_CLOCK})?", "timestamp_ntz")
