@@ -29,6 +29,17 @@ def test_measures_take_groupings_and_selections(tiny_dir, tmp_path):
     assert read_csv_folder(tmp_path / "out") == [{"month_key": row[0], "gmv": str(row[1])} for row in months]
 
 
+def test_charts_and_picks_take_a_date_range_and_value_lists(spark, tiny_dir, tmp_path):
+    lists = ("category=Skincare", "category=Makeup", "category=Hair Care", "region=Norvale", "region=Eastmere")
+    request = ["--data", tiny_dir, "--between", "day=2025-03-15..2025-09-20", *(f"--where={value}" for value in lists)]
+    assert run("pick-shop", *request, "--output", tmp_path / "picks") == 0
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "picks")), SQL["shop_selection_picks"], tiny_dir)
+    assert run("chart-shop", *request, "--by", "category", "--order-by", "net_sales", "--output", tmp_path / "out") == 0
+    expected = f"SELECT * FROM ({SQL['shop_selection_report']}) WHERE chart IN ('total', 'category')"
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), expected, tiny_dir)
+    assert run("pick-shop", "--data", tiny_dir, "--between", "day=2025-03-15") == 1
+
+
 def test_the_marketplace_runs_stage_by_stage(marketplace_csv, tmp_path, capsys):
     store = ["--store", tmp_path / "store"]
     assert run("build-warehouse", *store) == 1
@@ -40,6 +51,9 @@ def test_the_marketplace_runs_stage_by_stage(marketplace_csv, tmp_path, capsys):
     assert len(read_csv_folder(tmp_path / "export" / "current" / "analytics_metric_definitions")) == 16
     assert run("measure-marketplace", *store, "--measures", "rfm_customers", "--by", "rfm_segment") == 0
     assert "Hibernating" in capsys.readouterr().out
+    assert run("check-marts", *store) == 0 and "repeat_rate_ratio" in capsys.readouterr().out
+    assert run("backfill-segments", *store, "--months", "2023-1") == 1
+    assert run("backfill-segments", *store, "--months", "2022-11") == 0 and "(new)" in capsys.readouterr().out
 
 
 def test_csv_sources_can_be_profiled_before_they_are_loaded(marketplace_csv, valid_dir, store):

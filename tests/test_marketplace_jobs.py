@@ -10,10 +10,12 @@ from tradeloom.marketplace.reconciliation import reconciliation_gate
 from tradeloom.marketplace.snapshot import SOURCES, TABLE_SOURCES, read_snapshot
 from tradeloom.marketplace.warehouse import BRIDGE
 from tradeloom.marketplace.warehouse_gate import quality_gate
+from tradeloom.operators import joins
 from tradeloom.plans import marts_build, raw_load, source_profile
 from tradeloom.plans.marketplace_refresh import refresh_marketplace
 from tradeloom.plans.warehouse_build import build_warehouse
-from tradeloom.sources.csv_source import find_sources
+from tradeloom.session import temporary_settings
+from tradeloom.sources.csv_source import CsvFiles, find_sources
 from tradeloom.sources.store import Layer, LayerNotReady, Store
 
 
@@ -141,6 +143,55 @@ def test_a_file_that_arrives_during_the_load_fails_it(spark, store, csv_copy):
     assert outcome.report.select("load_status", "loaded_row_count").distinct().collect() == [("failed", 0)]
 
 
+def test_partition_folders_and_files_of_many_blocks_load_whole(spark, store, csv_copy):
+    content = (csv_copy / "geolocation.csv").read_bytes()
+    for day in (1, 2):
+        (csv_copy / "sightings" / f"day={day}").mkdir(parents=True)
+        (csv_copy / "sightings" / f"day={day}" / "part.csv").write_bytes(content)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        found = find_sources(spark, str(csv_copy), SOURCES, {"geolocation": "sightings"})
+    audit = raw_load.load_snapshot(store, found).or_raise().where("source_name = 'geolocation'").first()
+    assert len(content) > 6000 and (audit.source_row_count, audit.loaded_row_count) == (800, 800)
+    assert sorted(store.read("geolocation").select("_source_file", "_source_row_number").collect()) == [
+        (f"day={day}/part.csv", number) for day in (1, 2) for number in range(1, 401)
+    ]
+
+
+def test_a_source_in_another_encoding_fails_the_load(spark, store, csv_copy):
+    with (csv_copy / "customers.csv").open("ab") as file:
+        file.write("new,someone,1,São €,A".encode("cp1252"))
+    with pytest.raises(ValueError):
+        raw_load.load_snapshot(store, sources(spark, csv_copy))
+    assert store.release().number == 0 and "is not UTF-8" in store.failures().first().error_message
+
+
+def test_a_row_lost_between_reading_and_writing_fails_the_load(spark, store, marketplace_csv, monkeypatch):
+    whole = CsvFiles.records
+
+    def lossy(source, columns):
+        return whole(source, columns).where("record_number <> 7" if "geolocation_lat" in columns else "true")
+
+    monkeypatch.setattr(CsvFiles, "records", lossy)
+    outcome = raw_load.load_snapshot(store, sources(spark, marketplace_csv))
+    assert "source_name=geolocation records=400 written=399" in str(outcome.error) and store.release().number == 0
+
+
+def test_a_reordered_file_is_loaded_again(spark, published, csv_copy, tmp_path):
+    header, first, second, *rest = (csv_copy / "payments.csv").read_bytes().splitlines(keepends=True)
+    (csv_copy / "payments.csv").write_bytes(b"".join([header, second, first, *rest]))
+    outcome = refresh_marketplace(published, sources(spark, csv_copy), str(tmp_path / "export"), "raw")
+    assert outcome.report.collect() == [("raw", "completed")]
+    assert published.read("payments").where("_source_row_number = 1").first().payment_sequential == 2
+
+
+def test_the_warehouse_gate_searches_the_items_for_hot_keys_once(cluster_like, published, monkeypatch):
+    searched, search = [], joins.hot_keys
+    monkeypatch.setattr(joins, "hot_keys", lambda *request: searched.append(request[0].columns) or search(*request))
+    tables = published.layer().tables
+    assert quality_gate(tables, tables).passed
+    assert sum("order_item_id" in columns for columns in searched) == 1
+
+
 def test_a_staged_load_stays_invisible_and_then_replaces_the_snapshot(spark, published, marketplace_csv):
     def visible():
         return published.read("orders").groupBy("_load_batch_id").count().collect()
@@ -220,6 +271,23 @@ def test_the_reconciliation_catches_tampering(published):
     }
 
 
+def test_broken_column_rules_are_noted_without_failing(published):
+    tables = dict(published.layer().tables)
+    tampered = {
+        **tables,
+        **altered(tables, marts.OVERVIEW, repeat_purchase_rate="repeat_purchase_rate / 2", aov_brl="double(NULL)"),
+        **altered(tables, marts.MONTHLY, currency_code="'USD'"),
+        **altered(tables, marts.CATEGORY, freight_ratio="-freight_ratio"),
+    }
+    verdict = reconciliation_gate(tables, tampered)
+    assert verdict.passed and {row[:2] for row in verdict.reports["rules"].rows if row.status == "noted"} == {
+        (marts.OVERVIEW, "repeat_rate_ratio"),
+        (marts.OVERVIEW, "not_null"),
+        (marts.MONTHLY, "currency_brl"),
+        (marts.CATEGORY, "not_negative"),
+    }
+
+
 def test_profiling_publishes_all_its_tables_even_for_empty_sources(spark, store, empty_dir):
     summary = source_profile.profile_sources(store, read_snapshot(spark, empty_dir)).report.collect()
     assert set(store.release().tables) == {*source_profile.PROFILES, source_profile.SUMMARY}

@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeloom.catalog import queries as catalog_queries
 from tradeloom.catalog.feed import FEED, FeedOptions
 from tradeloom.marketplace import queries as marketplace_queries
+from tradeloom.marketplace.mart_rules import check_rules
 from tradeloom.marketplace.measures import report_model
 from tradeloom.marketplace.snapshot import SOURCES, read_snapshot
 from tradeloom.operators.checks import GateFailed
-from tradeloom.operators.measures import Model
+from tradeloom.operators.measures import Between, Chart, Model, Selection
 from tradeloom.plans import (
     delivery_ingest,
+    history_backfill,
+    incremental_refresh,
     marketplace_refresh,
     marts_build,
     product_intake,
@@ -32,7 +35,7 @@ from tradeloom.plans import (
 from tradeloom.plans import queries as job_queries
 from tradeloom.plans.outcome import Outcome
 from tradeloom.session import create_session
-from tradeloom.shop import quality
+from tradeloom.shop import insights, quality, report
 from tradeloom.shop import queries as shop_queries
 from tradeloom.shop.measures import shop_model
 from tradeloom.shop.tables import Shop, read_shop
@@ -84,6 +87,9 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "measures": {"help": "measures to evaluate", "nargs": "+"},
     "by": {"help": "dimensions to group by", "nargs": "+"},
     "where": {"help": "a value of a dimension to keep; may be repeated", **_PAIRS},
+    "between": {"help": "a range of a dimension to keep, as NAME=FIRST..LAST; may be repeated", **_PAIRS},
+    "order_by": {"help": "order each chart by this falling measure instead of by label"},
+    "months": {"help": "months to fill, as yyyy-MM; all if left out", "nargs": "+"},
     "orders": {"help": "folder in which order files arrive"},
     "items": {"help": "folder in which order item files arrive"},
     "ads": {"help": "folder in which ad files arrive"},
@@ -145,6 +151,18 @@ def export_marts(spark: SparkSession, store: str, output: str) -> None:
     log.info("exported rows: %s", marts_build.export_published_marts(Store(spark, store), output))
 
 
+@command
+def check_marts(spark: SparkSession, store: str) -> Outcome:
+    """Report the rows of the store's marts that break a rule on signs, required values, currency or repeat rate."""
+    return Outcome(check_rules(marts_build.published_marts(Store(spark, store)).tables))
+
+
+@command
+def backfill_segments(spark: SparkSession, store: str, months: Sequence[str] = ()) -> Outcome:
+    """Store every buyer's segment as of the end of each month, from the store's warehouse."""
+    return history_backfill.backfill_rfm_history(Store(spark, store), months)
+
+
 @command
 def refresh_marketplace(
     spark: SparkSession, sources: str, store: str, output: str, file: Pairs = (), last_stage: str = "export"
@@ -161,12 +179,13 @@ def measure_marketplace(
     measures: Sequence[str],
     by: Sequence[str] = (),
     where: Pairs = (),
+    between: Pairs = (),
     output: str | None = None,
     csv: bool = False,
 ) -> None:
     """Evaluate report measures over the store's marts."""
     marts = marts_build.published_marts(Store(spark, store)).tables
-    _deliver(_evaluate(report_model(marts), measures, by, where), output, csv)
+    _deliver(_evaluate(report_model(marts), measures, by, _selection(where, between)), output, csv)
 
 
 @command
@@ -182,6 +201,15 @@ def upsert_orders(spark: SparkSession, data: str, store: str) -> None:
     delivery_ingest.upsert_orders(Store(spark, store), LANDING_FILES.read(spark, data))
 
 
+@command
+def merge_deliveries(spark: SparkSession, data: str, store: str, landing: str | None = None) -> Outcome:
+    """Merge landed orders, items, payments and reviews into the store's copies, and restate the monthly mart."""
+    snapshot = read_snapshot(spark, data)
+    files = spark.read.schema(LANDING_FILES.schema).parquet(landing) if landing else LANDING_FILES.read(spark, data)
+    incremental_refresh.seed_tables(Store(spark, store), snapshot)
+    return incremental_refresh.merge_deliveries(Store(spark, store), files, snapshot)
+
+
 @command
 def normalize_products(
     spark: SparkSession,
@@ -255,11 +283,44 @@ def measure_shop(
     data: str | None = None,
     by: Sequence[str] = (),
     where: Pairs = (),
+    between: Pairs = (),
     output: str | None = None,
     csv: bool = False,
 ) -> None:
     """Evaluate the shop's measures under any grouping and selection."""
-    _deliver(_evaluate(shop_model(_shop(spark, store, data)), measures, by, where), output, csv)
+    _deliver(_evaluate(shop_model(_shop(spark, store, data)), measures, by, _selection(where, between)), output, csv)
+
+
+@command
+def chart_shop(
+    spark: SparkSession,
+    store: str | None = None,
+    data: str | None = None,
+    by: Sequence[str] = (),
+    measures: Sequence[str] = report.SALES_PAGE_MEASURES,
+    order_by: str | None = None,
+    where: Pairs = (),
+    between: Pairs = (),
+    output: str | None = None,
+    csv: bool = False,
+) -> None:
+    """Evaluate the shop's cards, and one ordered chart for each dimension, under any selection."""
+    charts = {"total": Chart(None, measures), **{axis: Chart(axis, measures, order_by) for axis in by}}
+    _deliver(shop_model(_shop(spark, store, data)).ordered_charts(charts, _selection(where, between)), output, csv)
+
+
+@command
+def pick_shop(
+    spark: SparkSession,
+    store: str | None = None,
+    data: str | None = None,
+    where: Pairs = (),
+    between: Pairs = (),
+    output: str | None = None,
+    csv: bool = False,
+) -> None:
+    """List the shop's top tens and its month, category, product and channel picks under any selection."""
+    _deliver(insights.picks(shop_model(_shop(spark, store, data)), _selection(where, between)), output, csv)
 
 
 @command
@@ -345,8 +406,17 @@ def _product_files(spark: SparkSession, products: str | None, data: str | None)
     return read_loose_files(spark, products) if products else read_feed(spark, data, FEED)
 
 
-def _evaluate(model: Model, measures: Sequence[str], by: Sequence[str], where: Pairs) -> DataFrame:
+def _selection(where: Pairs, between: Pairs) -> Selection:
     selection = {dimension: [value for name, value in where if name == dimension] for dimension, _ in where}
+    for dimension, span in between:
+        first, _, last = span.partition("..")
+        if dimension in selection or not first or not last:
+            raise ValueError(f"{dimension} takes either values or one range, written FIRST..LAST")
+        selection[dimension] = Between(first, last)
+    return selection
+
+
+def _evaluate(model: Model, measures: Sequence[str], by: Sequence[str], selection: Selection) -> DataFrame:
     result = model.evaluate(measures, by, selection)
     return result.orderBy(*by) if by else result
 

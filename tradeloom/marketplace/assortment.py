@@ -1,13 +1,14 @@
-"""Which products and sellers carry each category."""
+"""Which products and sellers carry each category, and which categories sell together."""
 
 from pyspark.sql import DataFrame
 
 from tradeloom.functions.expressions import money_sum, ratio
 from tradeloom.marketplace.marts import category_id
 from tradeloom.marketplace.snapshot import DELIVERED, Snapshot
-from tradeloom.operators.frames import aggregate, project, to_rows
-from tradeloom.operators.joins import lookup
+from tradeloom.operators.frames import aggregate, attach_row, project, to_rows
+from tradeloom.operators.joins import HotKeys, lookup
 from tradeloom.operators.ranking import leaderboard
+from tradeloom.sources.workspace import stored
 
 
 def product_categories(products: DataFrame) -> DataFrame:
@@ -39,7 +40,47 @@ def _member_sales(snapshot: Snapshot) -> DataFrame:
     items = snapshot["order_items"]
     delivered = lookup(items, snapshot["orders"].where(DELIVERED).select("order_id"), "order_id", "order_item_id")
     offers = aggregate(delivered, "product_id", "seller_id", sales="sum(price)")
-    offers = lookup(offers, product_categories(snapshot["products"]), "product_id", "seller_id", keys_from=items)
+    categories = product_categories(snapshot["products"])
+    offers = lookup(offers, categories, "product_id", "seller_id", keys_from=HotKeys(items, "product_id"))
     roles = [("'product'", "product_id"), ("'seller'", "seller_id")]
     members = to_rows(offers, ("dimension", "member_id"), roles, "category_id", "sales")
     return aggregate(members, "category_id", "dimension", "member_id", sales=money_sum("sales"))
+
+
+def attach_rates(snapshot: Snapshot) -> DataFrame:
+    """For each ordered pair of categories that share a delivered order: how often, with what lift, for how much.
+
+    An order is reduced to one entry per category before pairs are formed, so the categories bound its
+    pairs however many items it has. The pair of a category with itself counts that category's orders.
+    """
+    categories = product_categories(snapshot["products"])
+    items = lookup(snapshot["order_items"], categories, "product_id", "order_id, order_item_id")
+    shares = aggregate(items, "order_id", "category_id", price="sum(price)")
+    baskets = aggregate(shares, "order_id", held="collect_list(struct(category_id AS attached_category_id, price))")
+    delivered = baskets.join(snapshot["orders"].where(DELIVERED), "order_id", "left_semi")
+    anchored = delivered.selectExpr("held", "posexplode(held.attached_category_id) AS (place, category_id)")
+    pairs = stored(
+        aggregate(
+            anchored.selectExpr("place", "category_id", "inline(held)"),
+            "category_id",
+            "attached_category_id",
+            shared_orders="count(*)",
+            attached_gmv_brl=money_sum("price"),
+            listed_first="count_if(place = 0)",
+        )
+    )
+    alone = pairs.where("category_id = attached_category_id")
+    counted = (
+        pairs.where("category_id <> attached_category_id")
+        .join(project(alone, "category_id", category_orders="shared_orders"), "category_id")
+        .join(project(alone, "attached_category_id", attached_orders="shared_orders"), "attached_category_id")
+    )
+    return attach_row(counted, aggregate(alone, all_orders="sum(listed_first)")).selectExpr(
+        "category_id",
+        "attached_category_id",
+        "shared_orders",
+        "category_orders",
+        "shared_orders / category_orders AS attach_rate",
+        "double(shared_orders) * all_orders / (double(category_orders) * attached_orders) AS lift",
+        "attached_gmv_brl",
+    )

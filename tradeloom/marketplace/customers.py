@@ -21,6 +21,10 @@ SEGMENT_RULES = {
 }
 OTHER_SEGMENT = "Needs Attention"
 
+# The scores that go by percent rank, with the value that each ranks; and the frequency score.
+RANKED = {"r_score": "unix_date(last_purchase_date)", "m_score": "monetary_value_brl"}
+F_SCORE = "int(least(frequency, 5))"
+
 
 def purchase_history(order_level: DataFrame) -> DataFrame:
     """Each buyer's last purchase date, number of delivered orders and summed item price."""
@@ -40,8 +44,7 @@ def rfm(order_level: DataFrame) -> DataFrame:
     only once, which would make frequency ranks meaningless; its score is the count itself.
     """
     buyers = pinned(purchase_history(order_level))
-    ranked = {"r_score": "unix_date(last_purchase_date)", "m_score": "monetary_value_brl"}
-    scored = project(with_tiles(buyers, ranked, Tiling.PERCENT_RANK), "*", f_score="int(least(frequency, 5))")
+    scored = project(with_tiles(buyers, RANKED, Tiling.PERCENT_RANK), "*", f_score=F_SCORE)
     return attach_row(scored, aggregate(buyers, as_of_date="date_add(max(last_purchase_date), 1)")).selectExpr(
         "customer_unique_id",
         "as_of_date",

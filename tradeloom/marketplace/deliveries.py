@@ -1,23 +1,26 @@
-"""Records of the unvetted order and review feeds, typed and judged."""
+"""Records of the unvetted order, item, payment and review feeds, typed and judged."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tradeloom.functions.expressions import any_null, any_of, first_match
-from tradeloom.functions.parsing import cast_matching, valid_time
+from tradeloom.functions.parsing import cast_matching, typed, valid_time
 from tradeloom.marketplace.snapshot import SOURCES
-from tradeloom.operators.frames import aggregate, project
+from tradeloom.marketplace.validation import SCORE, SCORE_RANGE
+from tradeloom.operators.frames import aggregate, computed_once, project
 from tradeloom.sources.landing import csv_records, feed_files
 
 ORDER_COLUMNS = SOURCES["orders"].columns
-REQUIRED_ORDER_FIELDS = (
-    "order_id",
-    "customer_id",
-    "order_status",
-    "order_purchase_timestamp",
-    "order_estimated_delivery_date",
+OPTIONAL_FIELDS = (
+    "order_approved_at",
+    "order_delivered_carrier_date",
+    "order_delivered_customer_date",
+    "review_comment_title",
+    "review_comment_message",
 )
 
-# Sorts an order's versions from old to new. Files land late, so the time of writing comes first.
+# Sorts a row's versions from old to new. Files land late, so the time of writing comes first.
 VERSION = {"source_modified_at": "timestamp_ntz", "source_file_id": "bigint", "source_record_number": "bigint"}
 
 
@@ -35,29 +38,43 @@ def review_records(landing: DataFrame) -> DataFrame:
     )
 
 
-def order_records(landing: DataFrame) -> DataFrame:
-    """Every record of the order feed, typed and with its version.
+def judged_records(landing: DataFrame, feed: str) -> DataFrame:
+    """Every record of a delivery feed, typed and with its version.
 
     A bad record has a `reason`, and its fields as they stood in `record`.
     """
-    times = SOURCES["orders"].time_columns
-    text = csv_records(feed_files(landing, "orders"), ORDER_COLUMNS, "file_id", "modified_at")
-    parsed = project(text, "*", **{f"_{name}": valid_time(name) for name in times})
+    columns, times = SOURCES[feed].columns, SOURCES[feed].time_columns
+    numbers = [name for name, kind in columns.items() if kind != "string" and name not in times]
+    values = {name: valid_time(name) for name in times}
+    # A fraction of zeros fits a whole number.
+    values |= {name: typed(f"regexp_replace({name}, '^([^.]*)[.]0+$', '$1')", columns[name]) for name in numbers}
+    text = csv_records(feed_files(landing, feed), columns, "file_id", "modified_at")
+    parsed = computed_once(text, "*", **{f"_{name}": value for name, value in values.items()})
     faults = {
-        "missing_field": any_null(REQUIRED_ORDER_FIELDS),
+        "missing_field": any_null(name for name in columns if name not in OPTIONAL_FIELDS),
         "unreadable_time": any_of(f"{name} IS NOT NULL AND _{name} IS NULL" for name in times),
+        "unreadable_number": any_null(f"_{name}" for name in numbers),
+        "out_of_range": any_of(f"_{name} NOT {SCORE_RANGE}" if name == SCORE else f"_{name} < 0" for name in numbers),
     }
     return project(
         project(parsed, "*", reason=first_match(faults)),
-        *(f"_{name} AS {name}" if name in times else name for name in ORDER_COLUMNS),
+        *(f"_{name} AS {name}" if name in values else name for name in columns),
         "reason",
         source_modified_at="modified_at",
         source_file_id="file_id",
         source_record_number="record_number",
-        record=f"if(reason IS NULL, NULL, to_json(struct({', '.join(ORDER_COLUMNS)})))",
+        record=f"if(reason IS NULL, NULL, to_json(struct({', '.join(columns)})))",
     )
 
 
+def newer_versions(stored: DataFrame, records: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's newest record, if it is newer than the `stored` row. A row without a version is older than any."""
+    others = [name for name in stored.columns if name not in (*key, *VERSION)]
+    candidates = project(stored, "*", _stored="true").unionByName(project(records, *stored.columns, _stored="false"))
+    newest = aggregate(candidates, *key, newest=f"max(struct({', '.join([*VERSION, '_stored', *others])}))")
+    return newest.selectExpr(*key, "newest.*").where("NOT _stored").drop("_stored")
+
+
 def merge_order_versions(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The newest version of each order among good `records` and the `stored` rows of the same orders.
 

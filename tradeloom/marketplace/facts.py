@@ -88,8 +88,8 @@ def reviews(source: DataFrame) -> DataFrame:
     )
 
 
-def item_totals(item_fact: DataFrame, *by: str) -> DataFrame:
-    """Units, price and freight for each order, or for each value of `by` within an order."""
+def item_totals(item_fact: DataFrame, *by: str, **further: str) -> DataFrame:
+    """Units, price, freight and any `further` aggregates for each order, or for each value of `by` within an order."""
     return aggregate(
         item_fact,
         "order_id",
@@ -97,6 +97,7 @@ def item_totals(item_fact: DataFrame, *by: str) -> DataFrame:
         units_sold="count(*)",
         merchandise_gmv_brl="sum(price_brl)",
         freight_value_brl="sum(freight_value_brl)",
+        **further,
     )
 
 

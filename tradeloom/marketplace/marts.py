@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import month_key, month_start
 from tradeloom.functions.expressions import literal, money, money_sum, ratio, whole_sum
@@ -149,10 +150,10 @@ def category_performance(warehouse: Warehouse) -> DataFrame:
     figures and order counts don't add up across categories.
     """
     products = project(warehouse["dim_product"], "*", category_id=category_id("category_pt"))
-    categories = products.select("product_id", "category_id")
+    categories = project(products, "product_id", "category_id", is_named="category_pt IS NOT NULL")
     items = lookup(warehouse["fact_order_items"], categories, "product_id", "order_id, order_item_id")
     baskets = (
-        facts.item_totals(items, "category_id")
+        facts.item_totals(items, "category_id", any_named="max(is_named)", all_named="min(is_named)")
         .join(warehouse["fact_orders"].where(DELIVERED), "order_id", "left_semi")
         .join(facts.review_totals(warehouse["fact_reviews"]), "order_id", "left")
     )
@@ -167,16 +168,19 @@ def category_performance(warehouse: Warehouse) -> DataFrame:
         freight_ratio=f"coalesce({ratio('sum(freight_value_brl)', 'sum(merchandise_gmv_brl)')}, 0D)",
         average_review_score=ratio("sum(review_score_sum)", "sum(review_count)"),
         low_rating_rate=ratio("sum(low_ratings)", "sum(review_count)"),
+        any_named="max(any_named)",
+        all_named="min(all_named)",
     )
-    names = aggregate(
-        products.select("category_id", "category_pt", "category_en", "category_translation_status").distinct(),
+    # Sold products without a category share their key with any whose category has that very name.
+    names = project(products, "category_pt", "category_en", _status="category_translation_status").distinct()
+    return sales.join(names, F.expr("any_named AND category_pt = category_id"), "left").selectExpr(
         "category_id",
-        category_pt="max(category_pt)",
-        category_en="max(category_en)",
-        category_display_name="coalesce(max(category_en), max(category_pt), 'Uncategorized')",
-        category_translation_status="max(category_translation_status)",
+        "category_pt",
+        "category_en",
+        "greatest(coalesce(category_en, category_pt), if(all_named, NULL, 'Uncategorized')) AS category_display_name",
+        "greatest(_status, if(all_named, NULL, 'missing')) AS category_translation_status",
+        *sales.drop("category_id", "any_named", "all_named").columns,
     )
-    return names.join(sales, "category_id")
 
 
 def _sales_columns(aov: str) -> list[str]:

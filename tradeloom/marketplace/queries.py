@@ -12,6 +12,7 @@ from tradeloom.marketplace import (
     measures,
     opportunity,
     profiles,
+    sellers,
     validation,
 )
 from tradeloom.marketplace.snapshot import TABLE_SOURCES, Snapshot, declared_columns, read_deliveries, read_snapshot
@@ -110,7 +111,7 @@ def source_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed order records that a merge would quarantine, with the reason."""
-    bad = deliveries.order_records(LANDING_FILES.read(spark, data_dir)).where("reason IS NOT NULL")
+    bad = deliveries.judged_records(LANDING_FILES.read(spark, data_dir), "orders").where("reason IS NOT NULL")
     return bad.select("source_file_id", "source_record_number", "order_id", "reason")
 
 
@@ -265,6 +266,16 @@ def category_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return assortment.concentration(read_snapshot(spark, data_dir))
 
 
+def category_attach_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often an order in one category also holds another, and what that adds: the candidates for bundles."""
+    return assortment.attach_rates(read_snapshot(spark, data_dir))
+
+
+def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every seller's sales, missed shipping deadlines, delivery time and reviews."""
+    return sellers.scorecard(read_snapshot(spark, data_dir))
+
+
 def historical_opportunity_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's sales, reviews, sellers, freight, rank and growth, and a score made of them."""
     return opportunity.historical_opportunity(read_snapshot(spark, data_dir))

@@ -4,21 +4,25 @@ Expected values come straight from the facts. They are added up along other path
 that a mistake in one doesn't hide in the other.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
 from tradeloom.functions.dates import month_start
 from tradeloom.functions.expressions import literal, one_of
 from tradeloom.marketplace import definitions
-from tradeloom.marketplace.marts import CATEGORY, KEYS, MONTHLY, OVERVIEW, RFM, SEGMENTS, Marts, category_id
+from tradeloom.marketplace.mart_rules import declared_rules
+from tradeloom.marketplace.marts import CATEGORY, FACTS, KEYS, MONTHLY, OVERVIEW, RFM, SEGMENTS, Marts, category_id
 from tradeloom.marketplace.snapshot import CANCELED, DELIVERED
 from tradeloom.marketplace.warehouse import Warehouse
 from tradeloom.operators.checks import Verdict, balance, count_broken, judge, key_violations, status, tally, violations
 from tradeloom.operators.frames import aggregate, project, union_all
 from tradeloom.operators.joins import lookup
 from tradeloom.sources.tables import once
-from tradeloom.sources.workspace import pinned
+from tradeloom.sources.workspace import pinned, stored
+
+# The status of a broken rule that holds up no build.
+NOTED = "noted"
 
 _ADDITIVE = (
     "total_placed_orders",
@@ -71,39 +75,49 @@ def reconciliation_gate(warehouse: Warehouse, marts: Marts) -> Verdict:
         "totals": lambda: _check_totals(warehouse, marts, sold=sold(), buyers=buyers()),
         "recounts": lambda: _check_recounts(warehouse, marts, buyers=buyers(), sold=sold()),
         "keys": lambda: key_violations(marts, {**KEYS, definitions.TABLE: definitions.KEY}),
-        "rules": lambda: union_all(violations(name, marts[name], rules) for name, rules in _rules(warehouse).items()),
+        "rules": lambda: _check_rules(warehouse, marts),
     }
     return judge(warehouse["fact_orders"].sparkSession, "mart reconciliation", reports)
 
 
+def check_monthly(warehouse: Warehouse, monthly: DataFrame) -> DataFrame:
+    """The gate's report `totals` for the monthly mart alone."""
+    needed = ("order_id", "customer_unique_id", "order_status", "purchase_timestamp")
+    orders = stored(warehouse["fact_orders"].select(*needed))
+    facts = {**{name: warehouse[name] for name in FACTS}, "fact_orders": orders}
+    return _check_totals(facts, {MONTHLY: monthly}, _buyers(facts), _sold_products(facts))
+
+
 def _check_totals(warehouse: Warehouse, marts: Marts, buyers: DataFrame, sold: DataFrame) -> DataFrame:
     """Compare each mart's totals with those of the facts."""
+    given = {mart: (table, totals) for mart, (table, totals) in MART_TOTALS.items() if table in marts}
+    tallies = [
+        tally(marts[table], actual={f"{mart}.{name}": total for name, total in totals.items()})
+        for mart, (table, totals) in given.items()
+    ]
 
-    def expected(frame: DataFrame, **measures: str) -> DataFrame:
+    def expect(rows: Callable[[], DataFrame], **measures: str) -> None:
         checks = {
             f"{mart}.{name}": figure
-            for mart, (_, totals) in MART_TOTALS.items()
+            for mart, (_, totals) in given.items()
             for name, figure in measures.items()
             if name in totals
         }
-        return tally(frame, expected=checks)
-
-    tallies = [
-        expected(
-            warehouse["fact_orders"],
-            total_placed_orders="count(*)",
-            orders=f"count_if({DELIVERED})",
-            canceled_orders=f"count_if({CANCELED})",
-        ),
-        expected(buyers, purchasing_customers="count(*)", repeat_customers="count_if(purchases > 1)"),
-        expected(sold, merchandise_gmv_brl="sum(price)", freight_value_brl="sum(freight)", units_sold="sum(units)"),
-        expected(_delivered(warehouse, "fact_payments", "payment_sequential"), paid_value_brl="sum(payment_value_brl)"),
-        expected(_delivered(warehouse, "fact_reviews", "source_review_id"), average_review_score="avg(review_score)"),
-        *(
-            tally(marts[table], actual={f"{mart}.{name}": total for name, total in totals.items()})
-            for mart, (table, totals) in MART_TOTALS.items()
-        ),
-    ]
+        if checks:
+            tallies.append(tally(rows(), expected=checks))
+
+    expect(
+        lambda: warehouse["fact_orders"],
+        total_placed_orders="count(*)",
+        orders=f"count_if({DELIVERED})",
+        canceled_orders=f"count_if({CANCELED})",
+    )
+    expect(lambda: buyers, purchasing_customers="count(*)", repeat_customers="count_if(purchases > 1)")
+    expect(lambda: sold, merchandise_gmv_brl="sum(price)", freight_value_brl="sum(freight)", units_sold="sum(units)")
+    expect(
+        lambda: _delivered(warehouse, "fact_payments", "payment_sequential"), paid_value_brl="sum(payment_value_brl)"
+    )
+    expect(lambda: _delivered(warehouse, "fact_reviews", "source_review_id"), average_review_score="avg(review_score)")
     return project(
         balance(tallies, "double"),
         mart="split_part(check_name, '.', 1)",
@@ -128,6 +142,16 @@ def _check_recounts(warehouse: Warehouse, marts: Marts, buyers: DataFrame, sold:
     )
 
 
+def _check_rules(warehouse: Warehouse, marts: Marts) -> DataFrame:
+    """One pass over each table counts the breaches of `_rules`, which fail, and of the declared rules, which don't."""
+    declared = {name: declared_rules(name, marts[name]) for name in KEYS}
+    counted = union_all(
+        violations(name, marts[name], {**own, **declared.get(name, {})}) for name, own in _rules(warehouse).items()
+    )
+    only_noted = one_of("rule_name", {rule for rules in declared.values() for rule in rules})
+    return project(counted, "* EXCEPT (status)", status=f"if(violations > 0 AND {only_noted}, '{NOTED}', status)")
+
+
 def _rules(warehouse: Warehouse) -> dict[str, Mapping[str, str]]:
     """By table, the aggregates that count values out of range, shares that don't sum to 1, and missing definitions."""
     # The warehouse gate vouches for the scores themselves; a mean must lie among them.

@@ -6,10 +6,10 @@ WITH items AS (
 sales AS (
     SELECT
         category_id,
-        category_pt,
-        category_en,
-        coalesce(category_en, category_pt, 'Uncategorized') AS category_display_name,
-        category_translation_status,
+        max(category_pt) AS category_pt,
+        max(category_en) AS category_en,
+        max(coalesce(category_en, category_pt, 'Uncategorized')) AS category_display_name,
+        max(category_translation_status) AS category_translation_status,
         count(DISTINCT order_id) AS orders,
         count(*) AS units_sold,
         sum(price) AS merchandise_gmv_brl,

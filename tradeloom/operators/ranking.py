@@ -58,6 +58,19 @@ def with_tiles(
     return project(frame, "*", **numbers)
 
 
+def with_group_tiles(
+    frame: DataFrame, key: str, values: Mapping[str, str], tiling: Tiling, tiles: int = 5
+) -> DataFrame:
+    """Like `with_tiles` without a tie-break, within each value of `key`. The cuts are joined, not collected."""
+    stacked = to_rows(frame, ("_metric", "_value"), enumerate(values.values()), key)
+    counted = aggregate(stacked, key, "_metric", "_value", _rows="count(*)")
+    ends = [tiling.value.format(tile=tile, tiles=tiles) for tile in range(1, tiles)]
+    edges = {f"_{name}": f"collect_list(if(_metric = {metric}, _value, NULL))" for metric, name in enumerate(values)}
+    cuts = aggregate(rows_at(counted, [key, "_metric"], ["_value"], "_rows", ends), key, **edges)
+    numbers = {name: f"1 + size(filter(_{name}, edge -> {value} > edge))" for name, value in values.items()}
+    return project(lookup(frame, sized(cuts), key, ", ".join(frame.columns)), *frame.columns, **numbers)
+
+
 def medians(frame: DataFrame, key: str, values: Sequence[str], spread_by: str) -> DataFrame:
     """For each value of `key`, the exact median of each of the non-null `values`.
 

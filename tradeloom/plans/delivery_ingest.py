@@ -63,7 +63,7 @@ def merge_order_files(build: Build, landing: DataFrame) -> None:
     Each stored order remembers its version, so an older file that lands late overwrites nothing.
     Only the orders that the files mention are written.
     """
-    records = pinned(deliveries.order_records(landing))
+    records = pinned(deliveries.judged_records(landing, "orders"))
     good = records.where("reason IS NULL")
     merged = deliveries.merge_order_versions(ORDERS.read(build.store, build.base, keys=good), good)
     together(

@@ -12,7 +12,8 @@ from tradeloom.marketplace.deliveries import ORDER_COLUMNS
 from tradeloom.marketplace.snapshot import CURRENCY, read_snapshot
 from tradeloom.marketplace.warehouse import warehouse_tables
 from tradeloom.operators.concurrency import for_each
-from tradeloom.plans import delivery_ingest, product_intake, shop_reports
+from tradeloom.plans import delivery_ingest, incremental_refresh, product_intake, shop_reports
+from tradeloom.plans.history_backfill import backfill_rfm_history
 from tradeloom.plans.marts_build import build_and_export_marts, build_marts, export_marts
 from tradeloom.plans.outcome import COMPLETED
 from tradeloom.plans.source_profile import profile_sources
@@ -73,6 +74,18 @@ def orders_upsert(spark: SparkSession, data_dir: str, target: str | None = None)
     return merged.selectExpr(*ORDER_COLUMNS, "source_file_id", "merge_action")
 
 
+def marketplace_incremental_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the four deliveries into stored copies of their tables, and return the restated monthly mart."""
+    store, snapshot = _store(spark, target), read_snapshot(spark, data_dir)
+    incremental_refresh.seed_tables(store, snapshot)
+    return incremental_refresh.merge_deliveries(store, LANDING_FILES.read(spark, data_dir), snapshot).or_raise()
+
+
+def rfm_history_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store every buyer's segment as of each month's end, and return the moves between segments."""
+    return backfill_rfm_history(_store(spark, target), warehouse=_warehouse_layer(spark, data_dir, marts.FACTS)).report
+
+
 def product_feed_normalize(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the outside product files as one clean list, and return its products."""
     return product_intake.normalize_products(read_feed(spark, data_dir, FEED), _folder(spark, target)).products
@@ -117,14 +130,14 @@ def _raw_layer(spark: SparkSession, data_dir: str) -> Layer:
     return Layer(read_snapshot(spark, data_dir), {"load_status": COMPLETED, "currency_code": CURRENCY})
 
 
-def _warehouse_layer(spark: SparkSession, data_dir: str) -> Layer:
-    """The warehouse tables that the marts need, taken as completed. Those made by joins are stored first."""
+def _warehouse_layer(spark: SparkSession, data_dir: str, names: tuple[str, ...] = marts.INPUTS) -> Layer:
+    """The named warehouse tables, taken as completed. Those made by joins are stored first."""
     tables = warehouse_tables(read_snapshot(spark, data_dir))
     needed = {
         "fact_orders": ("order_id", "customer_unique_id", "order_status", "purchase_timestamp"),
         "dim_product": ("product_id", "category_pt", "category_en", "category_translation_status"),
     }
     inputs = for_each(
-        spark, marts.INPUTS, lambda name: stored(tables[name].select(*needed[name])) if name in needed else tables[name]
+        spark, names, lambda name: stored(tables[name].select(*needed[name])) if name in needed else tables[name]
     )
     return Layer(inputs, {"warehouse_status": COMPLETED, "currency_code": CURRENCY})
