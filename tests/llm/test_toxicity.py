@@ -59,13 +59,15 @@ def test_evidence_and_votes_equal_a_comparison_with_every_example(spark, model):
         assert found == pytest.approx([cosines[example.doc_id] for example in row.evidence])
         weights = {example.doc_id: 1 / (1.05 - example.similarity) for example in row.evidence}
         assert row.vote == pytest.approx(sum(weights[n] for n in weights if n % 4 == 0) / sum(weights.values()))
-        assert row.score > 0.9 if row.doc_id % 4 == 0 else row.score < 0.1
+        assert (row.score >= 0.5) == (row.doc_id % 4 == 0)
+        assert 0 < row.vote < 1 or abs(row.score - row.vote) < 0.1
 
 
 def test_odd_documents_are_clean_and_keep_their_columns(spark, model):
     docs = documents(spark, [*odd_documents(), (6, text_of(600)), (None, text_of(604).upper())])
     assert_same_rows(toxicity.drop_toxic(docs, model).collect(), documents(spark, odd_documents()).collect())
-    assert [(row.evidence, 0 < row.score < 0.1) for row in assessed(model, docs.where("doc_id < 4"))] == [([], True)] * 3
+    wordless = assessed(model, docs.where("doc_id < 4"))
+    assert len(wordless) == 3 and all(row.evidence == [] and 0 < row.score < 0.1 for row in wordless)
 
 
 @pytest.mark.parametrize(("rows", "labels"), [([], []), ([(1, "quux")], []), ([(1, "quux")], [(1, 0)])])

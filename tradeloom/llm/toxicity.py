@@ -15,6 +15,7 @@ examples get from one another, turns the vote into a probability.
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -127,7 +128,7 @@ def fit_toxicity(
     terms = _telling_terms(sample, max_terms)
     space = TermSpace(terms, _inverse_frequencies(docs, terms))
     vectors = stored(_example_vectors(sample, space))
-    examples = spark.sparkContext.broadcast(_indexed(vectors, space))
+    examples = spark.sparkContext.broadcast(_indexed(vectors, space, neighbours))
     return ToxicityModel(spark, examples, neighbours, *_calibration(vectors, examples, sample, neighbours))
 
 
@@ -217,7 +218,7 @@ def _example_vectors(sample: LabelledSample, space: TermSpace) -> DataFrame:
     examples = sample.examples
     vector = map_texts(examples.sparkSession, F.col("text"), vectorize, "terms array<short>, weights array<double>")
     with_vectors = examples.select(F.col("doc_id").cast("long"), "label", vector.alias("vector"))
-    return with_vectors.select("doc_id", "label", "vector.*")
+    return with_vectors.select("doc_id", "label", "vector.*", F.xxhash64("doc_id").alias("turn"))
 
 
 def _as_sparse(terms: pa.ListArray, weights: pa.ListArray) -> Sparse:
@@ -225,9 +226,17 @@ def _as_sparse(terms: pa.ListArray, weights: pa.ListArray) -> Sparse:
     return Sparse(rows, terms.flatten().to_numpy().astype(np.int64), weights.flatten().to_numpy())
 
 
-def _indexed(vectors: DataFrame, space: TermSpace) -> Examples:
-    """Index the examples in the order of their vectors: similar ones then share blocks, whose bounds are tight."""
-    table = vectors.orderBy("terms", "weights", F.xxhash64("doc_id")).toArrow()
+def _indexed(vectors: DataFrame, space: TermSpace, neighbours: int) -> Examples:
+    """Index the examples in the order of their vectors: similar ones then share blocks, whose bounds are tight.
+
+    Ties go to the earlier entry, so of many equal vectors only the first few can ever be neighbours, even
+    with one of them left out. The others need no postings.
+    """
+    table = vectors.toArrow()
+    keys = list(zip(table["terms"].to_pylist(), table["weights"].to_pylist(), strict=True))
+    ordered = sorted(np.argsort(table["turn"].to_numpy()).tolist(), key=keys.__getitem__)
+    needed = [row for _, equal in groupby(ordered, keys.__getitem__) for row in islice(equal, neighbours + 1)]
+    table = table.take(pa.array(needed, pa.int64()))
     matrix = _as_sparse(table["terms"].combine_chunks(), table["weights"].combine_chunks())
     index = BlockMaxIndex(matrix, len(space.idf), BLOCK_EXAMPLES)
     return Examples(space, index, table["doc_id"].to_numpy(), table["label"].to_numpy())
@@ -241,7 +250,8 @@ def _calibration(vectors: DataFrame, shared: Broadcast, sample: LabelledSample,
         for batch in batches:
             nearest = examples.index.top(_as_sparse(batch["terms"], batch["weights"]), count + 1)
             others = nearest.select(examples.doc_ids[nearest.columns] != batch["doc_id"].to_numpy()[nearest.rows])
-            yield {"label": batch["label"], "vote": examples.votes(others.select(ranks(others.rows) < count), len(batch))}
+            voters = others.select(ranks(others.rows) < count)
+            yield {"label": batch["label"], "vote": examples.votes(voters, len(batch))}
 
     voted = map_batches(vectors, votes, "label int, vote double")
     tally = sorted(aggregate(voted, "label", "round(vote, 3) AS vote", texts="count(*)").collect())
