@@ -20,7 +20,7 @@ def numbered(conversations):
 
 
 def assert_reads_back(trees, conversations):
-    found = [(row.conv_id, [tuple(turn) for turn in row.turns], row.loss_text) for row in chat.read_back(trees).collect()]
+    found = [(row.conv_id, list(map(tuple, row.turns)), row.loss_text) for row in chat.read_back(trees).collect()]
     expected = [(n, own, "".join(text for role, text in own if role == "assistant")) for n, own in conversations]
     assert_same_rows(found, expected)
 
@@ -32,7 +32,7 @@ def branching():
     return {
         conv_id: [
             ("system", "Be brief."),
-            *((("user", "assistant")[turn % 2], draw.choice(["Yes.", "No, não."])) for turn in range(draw.randint(0, 5))),
+            *((role, draw.choice(["Yes.", "No, não."])) for role in (["user", "assistant"] * 3)[: draw.randint(0, 5)]),
         ]
         for conv_id in range(120)
     }

@@ -32,7 +32,7 @@ def test_each_kind_of_leak_is_found_and_named(spark, cluster_like, shard_words):
     question, answer = ITEMS[4][0].split(), ITEMS[4][1]
     cases = {
         100: (inside(" ".join(ITEMS[3]).upper().replace(" ", ",\n")), 3, "question_and_answer"),
-        101: (inside(" ".join([*question[:15], "changed", *question[16:], "Answer:", answer])), 4, "question_and_answer"),
+        101: (inside(" ".join([*question[:15], "changed", *question[16:], "A:", answer])), 4, "question_and_answer"),
         102: (inside(ITEMS[5][0]), 5, "question"),
         103: (inside(ITEMS[6][1]), 6, "answer"),
         104: (inside(" ".join(ITEMS[7][0].split()[5:18])), 7, "excerpt"),
@@ -69,7 +69,7 @@ def test_odd_documents_are_judged_row_by_row(spark):
     leaking = [(6, inside(ITEMS[9][0])), (None, inside(ITEMS[9][0])), (None, inside(ITEMS[9][0]))]
     docs = documents(spark, [*odd_documents(), *leaking])
     flags = decontamination.flag_contaminated(docs, items(spark)).select("doc_id", "contaminated", "item_ids")
-    expected = [*((doc_id, False, []) for doc_id, _ in odd_documents()), *((doc_id, True, [9]) for doc_id, _ in leaking)]
+    expected = [(doc_id, False, []) for doc_id, _ in odd_documents()] + [(doc_id, True, [9]) for doc_id, _ in leaking]
     assert_same_rows(flags.collect(), expected)
     assert_same_rows(
         decontamination.drop_contaminated(docs, items(spark)).collect(), documents(spark, odd_documents()).collect()
@@ -85,7 +85,8 @@ def test_either_table_may_be_empty(spark):
 def test_whole_texts_are_split_into_question_and_answer(spark):
     texts = [(1, "Why?\nOr how? So."), (2, "a b c d e f g h"), (3, None), (4, "")]
     split = decontamination.split_items(frame(spark, {"item_id": "bigint", "text": "string"}, texts))
-    assert sorted(split.collect()) == [(1, "Why?\nOr how?", " So."), (2, "a b c d e f", "g h"), (3, None, None), (4, "", "")]
+    expected = [(1, "Why?\nOr how?", " So."), (2, "a b c d e f", "g h"), (3, None, None), (4, "", "")]
+    assert sorted(split.collect()) == expected
 
 
 def test_the_sample_equals_a_search_for_shared_runs_of_13_words(spark, sample_dir):

@@ -34,7 +34,8 @@ def test_a_reworded_statement_matches_once_unless_it_lacks_a_key_phrase(spark):
         "granted free of charge " + prose(1, 20) + " without restriction",
     ]
     reworded, cut, *unmatched = matches(spark, texts)
-    assert [(hit.label, hit.start, hit.exact, 0.7 < hit.score <= 1) for hit in reworded + cut] == [("mit", 0, False, True)] * 2
+    for [hit] in (reworded, cut):
+        assert (hit.label, hit.start, hit.exact) == ("mit", 0, False) and 0.7 < hit.score <= 1
     assert unmatched == [[], [], []]
 
 

@@ -16,7 +16,7 @@ from tests.support import table_rows
 from tradeloom.llm import packing, queries
 from tradeloom.llm.tokenizer import DEFAULT_FILE, Encoder
 
-FRAGMENTS = [" ", " ", "\n", "\n", "\t", "\r", "\u00a0", "\u2028", "\u3000", "\x1c", ".", ",", "'s", "'", "a", "Zo", "é", "7"]
+FRAGMENTS = [*"  \n\n\t\r  　\x1c.,", "'s", "'", "a", "Zo", "é", "7"]
 TEXTS = st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>", "<", "😀", "—"]), max_size=14).map("".join))
 
 
@@ -79,7 +79,8 @@ def test_odd_documents_come_back_whole_from_their_sequences(spark, cluster_like,
     found = Counter()
     for sequence in packing.assemble_sequences(placed, window, pad_id=7).collect():
         ids = np.frombuffer(sequence.input_ids, "<u4").tolist()
-        assert ids[sequence.n_tokens :] == [7] * (0 if sequence.n_tokens.bit_count() == 1 else window - sequence.n_tokens)
+        padding = 0 if sequence.n_tokens.bit_count() == 1 else window - sequence.n_tokens
+        assert ids[sequence.n_tokens :] == [7] * padding
         found.update((p.doc_id, p.start, tuple(ids[p.offset : p.offset + p.length])) for p in sequence.pieces)
     assert found == Counter(
         (doc_id, start, tuple(ids[start : start + window]))

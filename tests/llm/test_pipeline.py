@@ -45,7 +45,8 @@ def outputs(spark, tmp_path_factory):
 
 def test_each_stage_drops_what_was_planted_for_it(outputs):
     ids = [{row.doc_id for row in rows} for rows in outputs.values()]
-    assert [before - after for before, after in zip(ids, ids[1:])] == [set(TOXIC), {2, 3, 301, 302}, set(), {320}, set()]
+    dropped = [before - after for before, after in zip(ids, ids[1:])]
+    assert dropped == [set(TOXIC), {2, 3, 301, 302}, set(), {320}, set()]
 
 
 def test_all_stages_but_the_last_keep_every_column(outputs):

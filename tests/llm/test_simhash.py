@@ -71,7 +71,8 @@ def test_more_fingerprints_get_a_code_with_more_anchors():
 
 def test_components_of_long_chains_and_a_large_star(spark, cluster_like):
     shuffled = random.Random(2).sample(range(1000, 1200), 200)
-    links = [*zip(range(1, 200), range(199)), *zip(shuffled, shuffled[1:]), *((9000, leaf) for leaf in range(2000, 2300))]
+    star = [(9000, leaf) for leaf in range(2000, 2300)]
+    links = [*zip(range(1, 200), range(199)), *zip(shuffled, shuffled[1:]), *star]
     table = frame(spark, {"node": "bigint", "parent": "bigint"}, [(max(pair), min(pair)) for pair in links])
     expected = smallest_reachable({node for pair in links for node in pair}, links)
     found = connected_components(table, links_at_once=50).collect()

@@ -46,7 +46,8 @@ def test_an_insertion_changes_only_the_chunks_around_it():
 def test_any_passage_of_51_words_shares_enough_chunks(syllables):
     for seed in range(300):
         passage = prose(seed, 51, syllables)
-        first, second = (chunks_of(f"{prose(a + seed, 30)} {passage} {prose(-a - seed, 30)}".encode()) for a in (1, 999))
+        texts = (f"{prose(shift + seed, 30)} {passage} {prose(-shift - seed, 30)}" for shift in (1, 999))
+        first, second = (chunks_of(text.encode()) for text in texts)
         assert np.diff(second.word_bounds)[np.isin(second.digests, first.digests)].sum() >= substrings.MIN_WORDS
 
 

@@ -41,7 +41,8 @@ def test_the_longest_rule_wins_and_rules_come_before_the_list(spark):
         "no scheme": (None, ALLOW),
         None: (None, ALLOW),
     }
-    listed = pages(spark, enumerate(["http://good.test/en/listed", *["http://bad.example/page"] * 2, "no scheme", None]))
+    entries = ["http://good.test/en/listed", *["http://bad.example/page"] * 2, "no scheme", None]
+    listed = pages(spark, enumerate(entries))
     rows = [*enumerate(cases), *[(None, "http://bad.example/page")] * 2]
     judged = urls.judge_urls(pages(spark, rows), listed, rules).select("page_id", "rule", "verdict")
     expected = [*((page_id, *outcome) for page_id, outcome in enumerate(cases.values())), *[(None, None, BLOCK)] * 2]

@@ -120,7 +120,8 @@ class BlockMaxIndex:
         asking, runs = queries.select(owners(run_counts)), ranges(first_runs, run_counts)
         visited, visit_of_run = np.unique(asking.rows * self._block_count + self._run_blocks[runs], return_inverse=True)
         bounds = np.bincount(visit_of_run, asking.values * self._run_maxima[runs])
-        return _Visits(Sparse(*np.divmod(visited, self._block_count), bounds), Sparse(visit_of_run, runs, asking.values))
+        by_query_and_block = Sparse(*np.divmod(visited, self._block_count), bounds)
+        return _Visits(by_query_and_block, Sparse(visit_of_run, runs, asking.values))
 
     def _score(self, visits: _Visits, chosen: np.ndarray, bars: np.ndarray) -> Sparse:
         """The exact scores in the chosen visits that are positive and reach the bar of their query."""

@@ -24,7 +24,7 @@ from tradeloom.llm.ragged import bounds_of, owners
 from tradeloom.llm.rows import document_key, keyed
 from tradeloom.llm.words import Words, ngram_hashes
 from tradeloom.operators.frames import aggregate, project, union_all
-from tradeloom.operators.joins import lookup, sized
+from tradeloom.operators.joins import HotKeys, lookup, sized
 from tradeloom.sources.workspace import stored
 
 BM25_K1 = 1.2
@@ -128,7 +128,9 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = Leak
     )
     flagged = docs.select("doc_id", document_key().alias("key")).join(sized(by_document), "key", "left")
     figures = {name: f"coalesce({name}, 0D)" for name in ("score", "question_overlap", "answer_overlap")}
-    return project(flagged, "doc_id", contaminated="leaked IS NOT NULL", item_ids="coalesce(leaked, array())", **figures)
+    return project(
+        flagged, "doc_id", contaminated="leaked IS NOT NULL", item_ids="coalesce(leaked, array())", **figures
+    )
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -166,7 +168,7 @@ def _with_bm25_weights(entries: DataFrame, items: int, mean_terms: float) -> Dat
     rarity = aggregate(counted, "term", idf=f"ln(1 + ({items} - count(*) + 0.5D) / (count(*) + 0.5D))")
     damping = f"{BM25_K1}D * (1 - {BM25_B}D + {BM25_B}D * length / {mean_terms}D)"
     postings = project(
-        lookup(counted, rarity, "term", spread_by="entry", keys_from=occurrences),
+        lookup(counted, rarity, "term", spread_by="entry", keys_from=HotKeys(occurrences, "term")),
         "entry",
         "term",
         weight=f"idf * frequency * (1 + {BM25_K1}D) / (frequency + {damping})",

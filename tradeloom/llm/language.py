@@ -129,7 +129,8 @@ def fit_languages(
         return Tournament(len(rivals), weights.reshape(-1, FEATURES + 1).T)
 
     between, *within = map(tournament, fields)
-    return LanguageModel(docs.sparkSession, docs.sparkSession.sparkContext.broadcast(Hierarchy(present, between, within)))
+    spark = docs.sparkSession
+    return LanguageModel(spark, spark.sparkContext.broadcast(Hierarchy(present, between, within)))
 
 
 def ngram_features(texts: pa.Array) -> np.ndarray:

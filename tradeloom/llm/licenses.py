@@ -33,7 +33,9 @@ _FILE_WORDS = f"regexp_extract_all({ascii_lower('coalesce(text, chr(32))')}, {li
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_score: float = MIN_SCORE) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_score: float = MIN_SCORE
+) -> DataFrame:
     """For each row: `doc_id`, `n_words`, and its `matches` in the order of the templates and then of the text.
 
     A match has the `template`'s number, its `label`, the word at which it would `start` (from 0), a `score`
@@ -100,7 +102,8 @@ def _verified(candidates: str, templates: Sequence[Template], idf: dict[str, flo
         round(aggregate(hit.form.shares, 0D, (total, share) -> total + {weight_there}), 6) AS score,
         hit.start >= 0 AND slice(words, greatest(hit.start, 0) + 1, size(hit.form.words)) = hit.form.words AS exact
     )"""
-    return f"filter(transform(filter({placed}, hit -> {has_phrases}), hit -> {scored}), hit -> hit.score >= {min_score})"
+    phrased = f"filter({placed}, hit -> {has_phrases})"
+    return f"filter(transform({phrased}, hit -> {scored}), hit -> hit.score >= {min_score})"
 
 
 def _described(template: Template, idf: dict[str, float]) -> str:

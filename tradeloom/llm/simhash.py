@@ -16,8 +16,8 @@ from tradeloom.llm.anchors import cheapest_covering, close_links
 from tradeloom.llm.batches import Columns, map_texts
 from tradeloom.llm.components import connected_components
 from tradeloom.llm.rows import document_key, keyed
-from tradeloom.operators.frames import aggregate, project
-from tradeloom.operators.joins import lookup
+from tradeloom.operators.frames import aggregate
+from tradeloom.operators.joins import HotKeys, lookup
 from tradeloom.sources.workspace import stored
 
 SHINGLE_WORDS = 4
@@ -81,4 +81,4 @@ def _grouped_fingerprints(docs: DataFrame, shingle_words: int, max_distance: int
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     members = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     firsts = aggregate(members, "root", component_id="min(doc_id)", first_key="min(key)")
-    return prints, lookup(members, firsts, "root", spread_by="fingerprint", keys_from=roots)
+    return prints, lookup(members, firsts, "root", spread_by="fingerprint", keys_from=HotKeys(roots, "root"))
