@@ -54,7 +54,7 @@ def test_shared_turns_are_emitted_once_in_depth_first_order(spark, branching):
         assert node.parent in lineage(number - 1)
         assert tokens(node.attends) == tokens(tree.nodes[ancestor] for ancestor in lineage(node.parent))
     trained_tokens = 0
-    for conv_id, leaf in tree.conversations:
+    for conv_id, _, leaf in tree.conversations:
         seen = tokens(tree.nodes[number] for number in lineage(leaf))
         assert [tree.position_ids[token] for token in seen] == list(range(len(seen)))
         alone = "".join(f"<turn {role}>\n{text}</turn>\n" for role, text in branching[conv_id])
@@ -93,12 +93,20 @@ def test_nulls_ties_repeats_and_a_very_long_turn(spark):
     expected = [
         (1, [("", ""), ("user", "a"), ("user", "b"), ("assistant", "last")]),
         (2, [("assistant", long)] * 2),
-        (None, [("user", "alone")]),
-        (None, [("assistant", "")]),
+        (None, [("user", "alone"), ("assistant", "")]),
     ]
     assert_reads_back(chat.prefix_trees(turns(spark, rows)), expected)
 
 
+def test_a_conversation_with_most_of_the_rows_is_cut_into_bounded_parts(spark, cluster_like):
+    conversations = {None: [("assistant", f"turn {number}") for number in range(900)], 2: [("user", "short")]}
+    parts = chat.read_back(chat.prefix_trees(turns(spark, numbered(conversations)), max_part_bytes=1000)).collect()
+    assert max(len(row.formatted) for row in parts) < 1050
+    for conv_id, expected in conversations.items():
+        own = sorted((row.part, row.turns) for row in parts if row.conv_id == conv_id)
+        assert [turn for _, part in own for turn in part] == expected
+
+
 def test_no_turns_give_no_trees(spark):
     assert chat.read_back(chat.prefix_trees(turns(spark, []))).collect() == []
 

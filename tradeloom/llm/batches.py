@@ -4,6 +4,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -86,6 +87,12 @@ def in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in _text_portions(batch["text"]))
 
 
+def rows_in_batches(rows: Iterator[dict[str, object]], size: int = 128) -> Iterator[Columns]:
+    """Single rows gathered into columns, as a kernel returns them."""
+    while batch := list(islice(rows, size)):
+        yield {name: [row[name] for row in batch] for name in batch[0]}
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, and the bounds of each string in them."""
     values = values.cast(pa.large_binary())

@@ -9,7 +9,8 @@ own conversations, and every turn lists the token intervals of its ancestors. Wi
 those and to the turn itself, a model computes what it would for each conversation alone.
 
 An opening that a third of all conversations share is spread over many ranges of the sort and many
-trees, each of which holds it once. One conversation is one record: it must fit into a task's memory.
+trees, each of which holds it once. A conversation of many megabytes, which no model could attend to
+as a whole, is cut between turns into parts that are formatted like conversations.
 """
 
 from collections.abc import Iterator
@@ -23,13 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.expressions import literal
-from tradeloom.llm.batches import PORTION_BYTES, Columns, map_batches, readable
+from tradeloom.llm.batches import PORTION_BYTES, Columns, map_batches, readable, rows_in_batches
 from tradeloom.llm.ragged import portions
 from tradeloom.llm.tokenizer import Encoder, shared_encoder
 from tradeloom.operators.frames import aggregate, project
+from tradeloom.sources.workspace import stored
 
 MAX_TREE_TOKENS = 8192
 MAX_TREE_CONVERSATIONS = 256
+MAX_PART_BYTES = 4 << 20
 TRAINED_ROLE = "assistant"
 
 TURN_OPEN, ROLE_CLOSE, TURN_CLOSE = "<turn ", ">\n", "</turn>\n"
@@ -38,7 +41,7 @@ ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 _TREE = (
     "input_ids array<int>, position_ids array<int>, loss_weights array<int>, "
     "nodes array<struct<parent: int, start: int, end: int, attends: array<struct<start: int, end: int>>>>, "
-    "conversations array<struct<conv_id: long, leaf: int>>"
+    "conversations array<struct<conv_id: long, part: long, leaf: int>>"
 )
 
 
@@ -75,7 +78,7 @@ class _Tree:
     def __init__(self) -> None:
         self._nodes: list[_Node] = []
         self._path: list[_Node] = []
-        self._leaves: list[tuple[int | None, int]] = []
+        self._leaves: list[tuple[int | None, int, int]] = []
         self._tokens = 0
 
     def takes(self, turns: list[_Turn], max_tokens: int, max_conversations: int) -> bool:
@@ -84,7 +87,7 @@ class _Tree:
         fits = added == 0 or self._tokens + added <= max_tokens
         return shared > 0 and fits and len(self._leaves) < max_conversations
 
-    def add(self, conv_id: int | None, turns: list[_Turn]) -> None:
+    def add(self, conv_id: int | None, part: int, turns: list[_Turn]) -> None:
         del self._path[self._shared(turns) :]
         for turn in turns[len(self._path) :]:
             node = _Node(len(self._nodes), None, turn, self._tokens, 0, [])
@@ -97,7 +100,7 @@ class _Tree:
             self._tokens = node.end
         for node in self._path:
             node.conversations += 1
-        self._leaves.append((conv_id, self._path[-1].number))
+        self._leaves.append((conv_id, part, self._path[-1].number))
 
     def as_row(self) -> dict[str, object]:
         positions, weights = np.arange(self._tokens, dtype=np.int32), np.zeros(self._tokens, np.int32)
@@ -121,6 +124,7 @@ def prefix_trees(
     turns: DataFrame,
     max_tokens: int = MAX_TREE_TOKENS,
     max_conversations: int = MAX_TREE_CONVERSATIONS,
+    max_part_bytes: int = MAX_PART_BYTES,
     tokenizer_path: str | None = None,
 ) -> DataFrame:
     """One row per tree, from rows of `conv_id`, `turn`, `role` and `text`.
@@ -128,40 +132,40 @@ def prefix_trees(
     `input_ids`, `position_ids` and `loss_weights` have one value per token. The weight is the number of
     conversations in which the token is assistant text, so 0 masks it. `nodes` has each turn's `parent`,
     its tokens from `start` to `end`, and the intervals that it `attends` to. `conversations` has each
-    `conv_id` with the `leaf` node at which it ends. A conversation of over `max_tokens` isn't cut: it
-    starts a larger tree. Which conversations share a tree can depend on the partitioning; what each of
-    them reads cannot.
+    `conv_id` with the `leaf` node at which it ends, and a `part` number that rises along a conversation
+    of over `max_part_bytes`. One of over `max_tokens` isn't cut: it starts a larger tree. Which
+    conversations share a tree, and where parts end, can depend on the partitioning.
 
     Turns are ordered by `turn` with nulls last, then by role and text. Null roles and texts are empty,
-    a repeated row is a repeated turn, and a row without `conv_id` is a conversation of its own. Other
-    columns are ignored, and no rows give no trees.
+    a repeated row is a repeated turn, and the rows without `conv_id` are one conversation. Other columns
+    are ignored, and no rows give no trees.
     """
     encoder = shared_encoder(turns.sparkSession, tokenizer_path)
 
     def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tree]:
         tree = None
-        for conv_id, encoded in _encoded_conversations(batches, encoder.value):
+        for conv_id, part, encoded in _encoded_conversations(batches, encoder.value):
             if tree and not tree.takes(encoded, max_tokens, max_conversations):
                 yield tree
                 tree = None
             tree = tree or _Tree()
-            tree.add(conv_id, encoded)
+            tree.add(conv_id, part, encoded)
         if tree:
             yield tree
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return _in_batches(map(_Tree.as_row, trees(batches)))
+        return rows_in_batches(map(_Tree.as_row, trees(batches)))
 
-    order = ("path", "conv_id", "origin")
-    depth_first = _conversations(turns).repartitionByRange(*order).sortWithinPartitions(*order)
-    return map_batches(depth_first.select("conv_id", "turns", "bytes"), build, _TREE)
+    order = ("path", "conv_id", "part")
+    depth_first = _conversations(turns, max_part_bytes).repartitionByRange(*order).sortWithinPartitions(*order)
+    return map_batches(depth_first.drop("path"), build, _TREE)
 
 
 def read_back(trees: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """What each conversation reads in its tree, decoded from the tokens that its last turn attends to.
 
-    A row has `conv_id`, the `formatted` text, its `turns` (`role`, `text`) parsed and unescaped, and
-    `loss_text`, all that lies under the loss, unescaped.
+    A row has `conv_id`, `part`, the `formatted` text, its `turns` (`role`, `text`) parsed and unescaped,
+    and `loss_text`, all that lies under the loss, unescaped.
     """
     encoder = shared_encoder(trees.sparkSession, tokenizer_path)
 
@@ -172,15 +176,15 @@ def read_back(trees: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
                 leaf = nodes[conversation["leaf"]]
                 seen = np.concatenate([np.arange(part["start"], part["end"]) for part in (*leaf["attends"], leaf)])
                 yield {
-                    "conv_id": conversation["conv_id"],
+                    **conversation,
                     "formatted": encoder.value.decode(ids[seen]),
                     "trained": encoder.value.decode(ids[seen[weights[seen] > 0]]),
                 }
 
     texts = map_batches(
         trees.select("input_ids", "loss_weights", "nodes", "conversations"),
-        lambda batches: _in_batches(row for batch in batches for row in decoded(batch)),
-        "conv_id long, formatted string, trained string",
+        lambda batches: rows_in_batches(row for batch in batches for row in decoded(batch)),
+        "conv_id long, part long, formatted string, trained string",
     )
     pattern = literal(f"{TURN_OPEN}([^>]*){ROLE_CLOSE}([^<]*){TURN_CLOSE}")
     roles, bodies = (f"regexp_extract_all(formatted, {pattern}, {group})" for group in (1, 2))
@@ -188,6 +192,7 @@ def read_back(trees: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     return project(
         texts,
         "conv_id",
+        "part",
         "formatted",
         turns=f"zip_with({roles}, {bodies}, (role, body) -> {parsed})",
         loss_text=_unescaped("trained"),
@@ -206,41 +211,56 @@ def _unescaped(text: str) -> str:
     return text
 
 
-def _conversations(turns: DataFrame) -> DataFrame:
-    """Each conversation's formatted `turns` in three `parts` each, their size, and their hashes as its `path`."""
-    content = (F.isnull("turn"), "turn", readable("role").alias("role"), readable("text"))
-    rows = turns.select(F.col("conv_id").cast("long"), F.struct(*content).alias("said"))
-    gathered = aggregate(rows.where("conv_id IS NOT NULL"), "conv_id", said="sort_array(collect_list(said))")
-    # Without an id, only the task that read them keeps equal conversations from sorting into one range.
-    loose = project(rows.where("conv_id IS NULL"), "conv_id", said="array(said)", origin="spark_partition_id()")
+def _conversations(turns: DataFrame, max_part_bytes: int) -> DataFrame:
+    """Each part's `turns` as head, text and foot, their size, and their hashes as its `path`."""
+    content = (F.isnull("turn").alias("unnumbered"), "turn", readable("role").alias("role"), readable("text"))
+    key = F.struct(F.col("conv_id").cast("long").alias("id"))
+    rows = project(
+        turns.select(key.alias("key"), F.struct(*content).alias("said")),
+        "*",
+        bytes=f"octet_length(said.role) + octet_length(said.text) + {len(TURN_OPEN + ROLE_CLOSE + TURN_CLOSE)}",
+    )
+    gathered = aggregate(
+        _with_parts(rows, max_part_bytes), "key", "part", said="sort_array(collect_list(said))", bytes="sum(bytes)"
+    )
     head = f"concat({literal(TURN_OPEN)}, {_escaped('turn.role')}, {literal(ROLE_CLOSE)})"
-    parts = f"array({head}, {_escaped('turn.text')}, {literal(TURN_CLOSE)})"
+    strings = f"array({head}, {_escaped('turn.text')}, {literal(TURN_CLOSE)})"
     return project(
-        gathered.unionByName(loose, allowMissingColumns=True),
-        "conv_id",
-        "origin",
-        turns=f"transform(said, turn -> named_struct('parts', {parts}, 'trained', turn.role = '{TRAINED_ROLE}'))",
-        bytes="aggregate(said, 0L, (total, turn) -> total + octet_length(turn.text) + octet_length(turn.role))",
+        gathered,
+        "key.id AS conv_id",
+        "part",
+        "bytes",
+        turns=f"transform(said, turn -> named_struct('strings', {strings}, 'trained', turn.role = '{TRAINED_ROLE}'))",
         path="transform(said, turn -> xxhash64(turn.role, turn.text))",
     )
 
 
+def _with_parts(rows: DataFrame, max_bytes: int) -> DataFrame:
+    """Add each turn's `part`. Oversized conversations are sorted into ranges first, so no task holds one whole."""
+    oversized = stored(aggregate(rows, "key", total="sum(bytes)").where(f"total > {max_bytes}"))
+    if oversized.isEmpty():
+        return project(rows, "*", part="0L")
+    # The task that read them is all that tells equal rows apart.
+    long = project(rows, "*", task="spark_partition_id()").join(oversized, "key", "left_semi")
+    dealt = long.repartitionByRange("key", "said", "task")
+    ranges = stored(project(dealt, *rows.columns, range="spark_partition_id()"))
+    before = "sum(bytes) OVER (PARTITION BY key, range ORDER BY said ROWS UNBOUNDED PRECEDING) - bytes"
+    cut = project(ranges, *rows.columns, part=f"shiftleft(bigint(range), 32) + ({before}) DIV {max_bytes}")
+    return project(rows.join(oversized, "key", "left_anti"), "*", part="0L").unionByName(cut)
+
+
 def _encoded_conversations(
     batches: Iterator[pa.RecordBatch], encoder: Encoder
-) -> Iterator[tuple[int | None, list[_Turn]]]:
+) -> Iterator[tuple[int | None, int, list[_Turn]]]:
     """Markers and texts are tokenized apart, so that no token lies on both sides of the loss mask."""
-    for batch in (batch[part] for batch in batches for part in portions(batch["bytes"].to_numpy(), PORTION_BYTES)):
+    for batch in (batch[rows] for batch in batches for rows in portions(batch["bytes"].to_numpy(), PORTION_BYTES)):
         said = batch["turns"].flatten()
-        ids, bounds = encoder.encode(said.field("parts").flatten())
+        ids, bounds = encoder.encode(said.field("strings").flatten())
         edges = zip(bounds[::3], bounds[1::3], bounds[2::3], bounds[3::3])
         encoded = (
             _Turn(ids[start:end], slice(body - start, foot - start) if trained else slice(0))
             for (start, body, foot, end), trained in zip(edges, said.field("trained").to_pylist(), strict=True)
         )
-        for conv_id, count in zip(batch["conv_id"].to_pylist(), batch["turns"].value_lengths().to_pylist()):
-            yield conv_id, list(islice(encoded, count))
-
-
-def _in_batches(rows: Iterator[dict[str, object]], size: int = 128) -> Iterator[Columns]:
-    while batch := list(islice(rows, size)):
-        yield {name: [row[name] for row in batch] for name in batch[0]}
+        columns = (batch["conv_id"], batch["part"], batch["turns"].value_lengths())
+        for conv_id, part, count in zip(*(column.to_pylist() for column in columns), strict=True):
+            yield conv_id, part, list(islice(encoded, count))
