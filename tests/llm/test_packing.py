@@ -92,7 +92,7 @@ def test_odd_documents_come_back_whole_from_their_sequences(spark, cluster_like,
 def test_the_layout_does_not_depend_on_partitioning(spark):
     docs = documents(spark, [(number, prose(number, number % 37)) for number in range(300)])
     layouts = [
-        sorted(packing.place_pieces(packing.cut_documents(dealt, 64), shards=3, window=64).collect())
+        sorted(packing.place_pieces(packing.cut_documents(dealt, 64), 300, 64, documents_per_shard=100).collect())
         for dealt in (docs.coalesce(1), docs.repartition(4))
     ]
     assert layouts[0] == layouts[1]
@@ -100,7 +100,8 @@ def test_the_layout_does_not_depend_on_partitioning(spark):
 
 def test_a_row_that_repeats_often_is_spread_over_the_shards(spark):
     pieces = packing.cut_documents(documents(spark, [(None, "again")] * 400).coalesce(1))
-    by_shard = Counter(piece.sequence_id % 4 for piece in packing.place_pieces(pieces, shards=4).collect())
+    placed = packing.place_pieces(pieces, 400, documents_per_shard=100)
+    by_shard = Counter(piece.sequence_id % 4 for piece in placed.collect())
     assert sum(by_shard.values()) == 400 and max(by_shard.values()) < 150
 
 
@@ -118,4 +119,4 @@ def test_the_sample_is_packed_whole_with_little_padding(spark, sample_dir, ids_o
         parts = {start: ids[start : start + 1024] for start in range(0, len(ids), 1024)}
         assert by_document[doc_id] == [(start, len(part), zlib.crc32(part), len(ids)) for start, part in parts.items()]
     lengths = sequence_lengths(pieces, 1024)
-    assert sum(lengths.values()) > 0.93 * 1024 * len(lengths)
+    assert sum(lengths.values()) > 0.97 * 1024 * len(lengths)

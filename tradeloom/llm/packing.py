@@ -26,8 +26,10 @@ from tradeloom.operators.frames import aggregate, project
 WINDOW = 1024
 END_ID = 0
 
-# The sequences still open at a shard's end are the only padded ones. At this size they add well under 1%.
+# The sequences still open at a shard's end are the only padded ones. To leave few, the pieces of its last
+# documents arrive longest first.
 DOCUMENTS_PER_SHARD = 20_000
+CLOSING_DOCUMENTS = 1000
 
 _PIECE = "doc_id long, copy long, start long, length long, doc_tokens long, ids binary"
 
@@ -102,24 +104,27 @@ def cut_documents(
     return map_batches(docs.select(F.col("doc_id").cast("long"), readable("text"), row_hash), cut, _PIECE)
 
 
-def shard_count(docs: DataFrame) -> int:
-    """The number of independent packers for these documents."""
-    return max(1, math.ceil(docs.count() / DOCUMENTS_PER_SHARD))
-
-
-def place_pieces(pieces: DataFrame, shards: int, window: int = WINDOW) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame, documents: int, window: int = WINDOW, documents_per_shard: int = DOCUMENTS_PER_SHARD
+) -> DataFrame:
     """Add `sequence_id` and `offset` to the pieces of `cut_documents`, in place of any such columns.
 
-    A hash of each piece's identity gives its shard and its turn there. The result therefore doesn't
-    depend on the input's order or on tasks that run again, and neither a long document nor a large
-    source loads one shard. Drop `ids` beforehand if only the layout is wanted: all columns are shuffled.
+    The number of `documents` decides how many shards pack independently. A hash of each piece's identity
+    gives its shard and its turn there. The result therefore doesn't depend on the input's order or on
+    tasks that run again, and neither a long document nor a large source loads one shard. Drop `ids`
+    beforehand if only the layout is wanted: all columns are shuffled.
     """
     ship_library(pieces.sparkSession)
+    shards = max(1, math.ceil(documents / documents_per_shard))
+    draw = "xxhash64(doc_id, copy, start, doc_tokens)"
+    is_closing = f"pmod(xxhash64({draw}), {max(documents, 1)}) < {CLOSING_DOCUMENTS * shards}"
     queue = project(
         pieces.drop("sequence_id", "offset"),
         piece="struct(*)",
-        turn="xxhash64(doc_id, copy, start, doc_tokens)",
-    ).withColumn("shard", F.pmod("turn", F.lit(shards)))
+        shard=f"pmod({draw}, {shards})",
+        delay=f"if({is_closing}, {window} - length, -1)",
+        turn=draw,
+    )
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, packer = None, None
@@ -133,13 +138,13 @@ def place_pieces(pieces: DataFrame, shards: int, window: int = WINDOW) -> DataFr
             yield pa.record_batch([batch["piece"], *np.array(places).T], ["piece", "sequence_id", "offset"])
 
     placed = queue.selectExpr("piece", "turn AS sequence_id", "turn AS offset").schema
-    in_turn = queue.repartition("shard").sortWithinPartitions("shard", "turn", "piece")
+    in_turn = queue.repartition("shard").sortWithinPartitions("shard", "delay", "turn", "piece")
     return in_turn.mapInArrow(place, placed).select("piece.*", "sequence_id", "offset")
 
 
 def pack(docs: DataFrame, window: int = WINDOW, end_id: int = END_ID, tokenizer_path: str | None = None) -> DataFrame:
     """The pieces of all documents with their places. Every id lies in one piece; no documents give no pieces."""
-    return place_pieces(cut_documents(docs, window, end_id, tokenizer_path), shard_count(docs), window)
+    return place_pieces(cut_documents(docs, window, end_id, tokenizer_path), docs.count(), window)
 
 
 def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = END_ID) -> DataFrame:

@@ -14,7 +14,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
     docs = DOCUMENTS.read(spark, sf_dir)
     pieces = packing.cut_documents(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    placed = packing.place_pieces(pieces, packing.shard_count(docs))
+    placed = packing.place_pieces(pieces, docs.count())
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
