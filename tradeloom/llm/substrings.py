@@ -28,6 +28,7 @@ from tradeloom.llm.batches import Columns, in_portions, map_batches, readable
 from tradeloom.llm.ragged import owners
 from tradeloom.llm.rows import document_key, keyed
 from tradeloom.operators.frames import aggregate
+from tradeloom.sources.workspace import stored
 
 CUT_WINDOW = 10
 MIN_WORDS = 24
@@ -105,7 +106,8 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, spans_column: st
         ]
         return pa.array(results, arrow_type)
 
-    marked = keyed(docs).join(repeated_chunks(docs), "key", "left")
+    # With a written table on the other side, adaptive execution can split a row that repeats very often.
+    marked = keyed(docs).join(stored(repeated_chunks(docs)), "key", "left")
     text_to_cut = F.when(F.col("digests").isNotNull(), readable("row.text"))
     edited = marked.select("row", F.arrow_udf(cut, result_type)(text_to_cut, "digests").alias("edit"))
     row = F.col("row").withField("text", F.coalesce("edit.text", "row.text"))
