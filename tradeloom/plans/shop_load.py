@@ -94,7 +94,7 @@ def load_shop(store: Store, sources: Mapping[str, CsvSource]) -> Outcome:
             currency_code=CURRENCY, load_status=COMPLETED, load_batch_id=build.id, loaded_at=build.started_at
         )
         gaps = [name for name, row in audits.items() if row.source_rows != row.loaded_rows + row.rejected_rows]
-        error = GateFailed(f"written rows differ from the records of {', '.join(gaps)}") if gaps else verdict.error
+        error = verdict.error or (GateFailed(f"records of {', '.join(gaps)} were lost or doubled") if gaps else None)
         conclude(build, error)
         return Outcome(audit, error, verdict)
 
