@@ -42,6 +42,11 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     assert len(original) > 150 and 1 <= len(original - edited) <= 4
 
 
+def test_line_breaks_in_other_places_change_no_chunk():
+    text = prose(1, 200).encode()
+    assert chunks_of(text).digests.tolist() == chunks_of(text.replace(b"a ", b"a\n")).digests.tolist()
+
+
 @pytest.mark.parametrize("syllables", [list("abcdefgh"), ["the", "tion", "über", "é"]], ids=["short", "long"])
 def test_any_passage_of_51_words_shares_enough_chunks(syllables):
     for seed in range(300):

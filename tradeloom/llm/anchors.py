@@ -145,7 +145,8 @@ def _tiles(copies: DataFrame, side: int) -> DataFrame:
         residents="collect_list(fingerprint) FILTER (WHERE resident)",
         visitors="collect_list(fingerprint) FILTER (WHERE NOT resident)",
     )
-    return tiles.where("size(residents) > 0").select("residents", "visitors")
+    # The order decides which tiles share a forest, and a task that runs again must emit the same links.
+    return tiles.where("size(residents) > 0").sortWithinPartitions("anchor", "tile").select("residents", "visitors")
 
 
 def _spanning_links(resident_lists: pa.ListArray, visitor_lists: pa.ListArray, max_distance: int) -> Columns:

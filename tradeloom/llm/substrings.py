@@ -38,6 +38,7 @@ GEAR = np.array([xxh3_64_intdigest(bytes([byte])) % 2**HASH_BITS for byte in ran
 
 # The first UTF-8 bytes of the Chinese and Japanese characters. Each is a word, as no spaces part them.
 _FIRST_UNSPACED, _LAST_UNSPACED = 0xE3, 0xE9
+_BREAKS_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
 class Chunks(NamedTuple):
@@ -57,7 +58,8 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def chunks_of(text: bytes) -> Chunks:
-    """Cut a UTF-8 text into chunks of whole words. White space stays with the word before it."""
+    """Cut a UTF-8 text into chunks of whole words. White space, of whatever kind, stays with the word before."""
+    text = text.translate(_BREAKS_TO_SPACES)
     data = np.frombuffer(text, np.uint8)
     is_word = data > 0x20
     unspaced = (data >= _FIRST_UNSPACED) & (data <= _LAST_UNSPACED)
@@ -81,7 +83,9 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     its digest's task, and the settled rows are spread by document.
     """
     texts = docs.select(document_key().alias("key"), readable("text")).select("key.*", "text")
-    holders = map_batches(texts, _chunk_holders, "digest long, id long, text_hash long, settled boolean")
+    # The order decides which documents share a batch, and a task that runs again must settle the same rows.
+    ordered = texts.sortWithinPartitions("id", "text_hash")
+    holders = map_batches(ordered, _chunk_holders, "digest long, id long, text_hash long, settled boolean")
     spread = F.when(F.col("settled"), F.hash("id", "text_hash"))
     place = F.rank().over(Window.partitionBy("digest", spread).orderBy("id", "text_hash"))
     repeats = holders.withColumn("place", place).where("settled OR place > 1")
