@@ -44,6 +44,8 @@ FAMILIES = {
 
 FEATURE_BITS = 13
 FEATURES = 2**FEATURE_BITS
+# This many machines make a model of 64 MB.
+MAX_MACHINES = 2048
 SVM_COST = 10.0
 SVM_TOLERANCE = 0.01
 SVM_MAX_PASSES = 50
@@ -172,6 +174,8 @@ def _train_machines(
     examples: DataFrame, pairs: list[tuple[Languages, Languages]]
 ) -> dict[tuple[Languages, Languages], list[float]]:
     """One machine per pair. A side of several languages takes an equal share of the examples of each."""
+    if len(pairs) > MAX_MACHINES:
+        raise ValueError(f"{len(pairs)} pairs of rivals are too many; group the languages into families of like size")
     if not pairs:
         return {}
 
