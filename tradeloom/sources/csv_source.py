@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.expressions import all_matches, literal, literals
@@ -141,21 +141,25 @@ class CsvFiles(CsvSource):
     @cached_property
     def _layout(self) -> _Layout:
         lines = self._spark.read.options(**_READ_OPTIONS).text(self._path).where(r"value NOT IN ('', '\r')")
-        line_blocks = self._blocks(_placed(lines), "value", traits=f"collect_set({all_matches(_LINE_TRAITS)})")
-        has = {trait: f"contains(array_join(traits, ','), '{trait}')" for trait in _LINE_TRAITS}
-        found = aggregate(
-            line_blocks,
-            undecodable=f"min(file_name) FILTER (WHERE {has['not_utf8']})",
-            width="coalesce(max(regexp_count(header, ',')), 0) + 1",
-            by_lines=f"count_if({has['not_by_lines']}) = 0",
-            has_returns=f"count_if({has['carriage_return']}) > 0",
-        ).first()
-        if found.undecodable:
-            raise ValueError(f"{found.undecodable} in {self._path} is not UTF-8")
-
-        layout, names = _Layout(found.width, found.by_lines, found.has_returns, line_blocks), _field_names(found.width)
+        surveyed = _blocks(_placed(lines), "value", all_matches(_LINE_TRAITS), self._file_name())
+        has = {trait: f"contains(traits, '{trait}')" for trait in _LINE_TRAITS}
+        figures = {
+            "undecodable": f"min(if({has['not_utf8']}, file_name, NULL))",
+            "commas": "max(regexp_count(header, ','))",
+            "not_by_lines": f"max({has['not_by_lines']})",
+            "has_returns": f"max({has['carriage_return']})",
+        }
+        survey = Observation()
+        line_blocks = stored(surveyed.observe(survey, *(F.expr(sql).alias(name) for name, sql in figures.items())))
+        found = survey.get
+        if found.get("undecodable"):
+            raise ValueError(f"{found['undecodable']} in {self._path} is not UTF-8")
+
+        names = _field_names((found.get("commas") or 0) + 1)
+        layout = _Layout(len(names), not found.get("not_by_lines"), bool(found.get("has_returns")), line_blocks)
         if not layout.by_lines:
-            return layout._replace(blocks=self._blocks(self._rows(layout), f"array({', '.join(names)})"))
+            record_blocks = _blocks(self._rows(layout), f"array({', '.join(names)})", "''", self._file_name())
+            return layout._replace(blocks=stored(record_blocks))
         options = f"map({literals(part for option in _READ_OPTIONS.items() for part in option)})"
         split = rf"from_csv(trim(TRAILING '\r' FROM header), {literal(_schema(layout.width))}, {options})"
         header = f"array({', '.join(f'parts.{name}' for name in names)})"
@@ -175,34 +179,11 @@ class CsvFiles(CsvSource):
         filled = rows if layout.by_lines else rows.where(rf"NOT (_c0 <=> '\r' AND {is_last['_c0']})")
         return _placed(filled).withColumns(without_return)
 
-    def _blocks(self, rows: DataFrame, content: str, **measures: str) -> DataFrame:
-        """One row per block, with its file's name, size and `header`, which is the `content` of its first row."""
-        counted = aggregate(
-            rows,
-            "block",
-            place="first(place)",
-            rows="count(*)",
-            first_id="min(row_id)",
-            opening=f"min_by({content}, row_id)",
-            **measures,
-        )
+    def _file_name(self) -> str:
+        """SQL for the path of `place` within the source, or its last part if the source is that file."""
         depth = len([part for part in Location(self._spark, self._path).uri.split("/") if part])
         parts = "array_remove(split(url_decode(replace(place.path, '+', '%2B')), '/'), '')"
-        in_file = "PARTITION BY place.path"
-        return stored(
-            project(
-                counted,
-                "block",
-                "rows",
-                "first_id",
-                *measures,
-                file_name=f"array_join(slice({parts}, least({depth + 1}, size({parts})), size({parts})), '/')",
-                size_bytes="place.size",
-                header=f"first(opening) OVER ({in_file} ORDER BY place.start)",
-                rows_before=f"sum(rows) OVER ({in_file} ORDER BY place.start) - rows",
-                records=f"sum(rows) OVER ({in_file}) - 1",
-            )
-        )
+        return f"array_join(slice({parts}, least({depth + 1}, size({parts})), size({parts})), '/')"
 
 
 def find_sources(
@@ -260,6 +241,33 @@ def _placed(rows: DataFrame) -> DataFrame:
     return project(rows, "*", block=_BLOCK, place=place, row_id="monotonically_increasing_id()")
 
 
+def _blocks(rows: DataFrame, content: str, traits: str, file_name: str) -> DataFrame:
+    """One row per block, with the `traits` of its rows and its file's `header`, the `content` of its first row."""
+    # With a collecting aggregate among them, Spark groups by hash instead of sorting all rows.
+    counted = aggregate(
+        rows,
+        "block",
+        place="first(place)",
+        rows="count(*)",
+        first_id="min(row_id)",
+        opening=f"min_by({content}, row_id)",
+        traits=f"array_join(collect_set({traits}), ',')",
+    )
+    in_file = "PARTITION BY place.path"
+    return project(
+        counted,
+        "block",
+        "rows",
+        "first_id",
+        "traits",
+        file_name=file_name,
+        size_bytes="place.size",
+        header=f"first(opening) OVER ({in_file} ORDER BY place.start)",
+        rows_before=f"sum(rows) OVER ({in_file} ORDER BY place.start) - rows",
+        records=f"sum(rows) OVER ({in_file}) - 1",
+    )
+
+
 def _field_names(width: int) -> list[str]:
     return [f"_c{number}" for number in range(width)]
 
