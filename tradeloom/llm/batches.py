@@ -19,6 +19,10 @@ from tradeloom.llm.ragged import portions
 from tradeloom.sources.filesystem import Location
 from tradeloom.sources.workspace import scratch_folder
 
+# Every batch is held several times outside the heap, in the executor and in its Python worker.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 # A portion holds at most this many texts, and this many bytes besides its last text.
 PORTION_TEXTS = 512
 PORTION_BYTES = 2 << 20
@@ -29,7 +33,14 @@ _shipping_lock = threading.Lock()
 _supplied_applications: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Make a session ready for kernels. Unless the caller has chosen a size, Arrow batches become smaller."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that it need not be installed there."""
     package = Path(__file__).parents[1]
     context = spark.sparkContext
@@ -52,7 +63,7 @@ def map_texts(spark: SparkSession, text: Column, kernel: Callable[[pa.Array], Co
 
     The kernel gets a null text as an empty one, and bytes that aren't UTF-8 as replacement characters.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     result_type = DataType.fromDDL(fields)
     schema = pa.schema(to_arrow_type(result_type))
 
@@ -67,7 +78,7 @@ def map_batches(
     frame: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], columns: str
 ) -> DataFrame:
     """The rows with `columns` that `kernel` makes from the batches of each partition."""
-    ship_library(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     result_type = DataType.fromDDL(columns)
     schema = to_arrow_schema(result_type)
 

@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.llm.batches import ship_library
+from tradeloom.llm.batches import prepare_workers
 from tradeloom.operators.frames import aggregate
 
 BLOCK_WORDS = 8
@@ -42,7 +42,7 @@ def build_filter(
     keys: DataFrame, column: str, bits_per_key: int = BITS_PER_KEY, max_bytes: int = MAX_BYTES
 ) -> BlockedBloomFilter:
     """A filter of the values of `column`. It never exceeds `max_bytes`; with too many keys it lets more through."""
-    ship_library(keys.sparkSession)
+    prepare_workers(keys.sparkSession)
     wanted_bytes = math.ceil(keys.count() * bits_per_key / 8)
     block_count = max(1, min(wanted_bytes, max_bytes) // (8 * BLOCK_WORDS))
     words = {

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.llm.batches import Columns, cut_bytes, in_portions, map_batches, readable, ship_library
+from tradeloom.llm.batches import Columns, cut_bytes, in_portions, map_batches, prepare_workers, readable
 from tradeloom.llm.ragged import bounds_of, owners, ranges
 from tradeloom.llm.tokenizer import shared_encoder
 from tradeloom.operators.frames import aggregate, project
@@ -114,14 +114,14 @@ def place_pieces(
     tasks that run again, and neither a long document nor a large source loads one shard. Drop `ids`
     beforehand if only the layout is wanted: all columns are shuffled.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     shards = max(1, math.ceil(documents / documents_per_shard))
     draw = "xxhash64(doc_id, copy, start, doc_tokens)"
     is_closing = f"pmod(xxhash64({draw}), {max(documents, 1)}) < {CLOSING_DOCUMENTS * shards}"
     queue = project(
         pieces.drop("sequence_id", "offset"),
         piece="struct(*)",
-        shard=f"pmod({draw}, {shards})",
+        shard=f"int(pmod({draw}, {shards}))",
         delay=f"if({is_closing}, {window} - length, -1)",
         turn=draw,
     )
@@ -138,7 +138,7 @@ def place_pieces(
             yield pa.record_batch([batch["piece"], *np.array(places).T], ["piece", "sequence_id", "offset"])
 
     placed = queue.selectExpr("piece", "turn AS sequence_id", "turn AS offset").schema
-    in_turn = queue.repartition("shard").sortWithinPartitions("shard", "delay", "turn", "piece")
+    in_turn = queue.repartitionById(shards, "shard").sortWithinPartitions("shard", "delay", "turn", "piece")
     return in_turn.mapInArrow(place, placed).select("piece.*", "sequence_id", "offset")
 
 
