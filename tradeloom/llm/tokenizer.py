@@ -3,8 +3,8 @@
 import json
 import os
 import re
-from array import array
 from functools import cached_property
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,13 +12,15 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tradeloom.llm.batches import cut_bytes, flat_bytes
+from tradeloom.llm.ragged import bounds_of
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # Each Python worker remembers the ids of this many words, none longer than the second figure.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 2048
 
@@ -53,8 +55,10 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text in them."""
+        if not self._by_words:
+            return self._encode_whole(texts.to_pylist())
         data, bounds = flat_bytes(texts)
-        cuts = _word_cuts(data, bounds) if self._by_words else np.unique(bounds)
+        cuts = _word_cuts(data, bounds)
         words = cut_bytes(data, cuts).view(pa.large_string()).dictionary_encode()
         distinct_ids = pa.array(self._ids_of(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
         id_bytes, id_bounds = flat_bytes(distinct_ids.take(words.indices))
@@ -63,19 +67,40 @@ class Encoder:
     def decode(self, ids: np.ndarray) -> str:
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes of text each id stands for."""
+        sizes = {number: len(token) for token, number in self.tokenizer.get_vocab().items()}
+        added = self.tokenizer.get_added_tokens_decoder()
+        sizes |= {number: len(token.content.encode()) for number, token in added.items()}
+        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(list(map(len, ids)))
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """A word that starts with a space can follow any other, and few long texts encode faster than many short."""
+        starts = [at for at, word in enumerate(words) if not (at and word[0] == " " and word[1:2].isalnum())]
+        ids, _ = self._encode_whole(["".join(words[start:end]) for start, end in pairwise([*starts, len(words)])])
+        byte_bounds = bounds_of([len(word.encode()) for word in words])
+        id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), byte_bounds)
+        return cut_bytes(ids, id_bounds).to_numpy(zero_copy_only=False).tolist()
+
     def _ids_of(self, words: np.ndarray) -> list[bytes]:
         found = list(map(self._remembered.get, words))
         missing = [place for place, ids in enumerate(found) if ids is None]
         for first in range(0, len(missing), _WORDS_PER_CALL):
             places = missing[first : first + _WORDS_PER_CALL]
             new_words = words[places].tolist()
-            encodings = self.tokenizer.encode_batch_fast(new_words, add_special_tokens=False)
             if len(self._remembered) > REMEMBERED_WORDS:
-                self._remembered.clear()
-            for place, word, encoding in zip(places, new_words, encodings, strict=True):
-                found[place] = array("I", encoding.ids).tobytes()
+                # Frequent words turn up early, so the newest are the ones to forget.
+                for _ in range(REMEMBERED_WORDS // 8):
+                    self._remembered.popitem()
+            for place, word, ids in zip(places, new_words, self._encode_words(new_words), strict=True):
+                found[place] = ids
                 if len(word) <= LONGEST_REMEMBERED:
-                    self._remembered[word] = found[place]
+                    self._remembered[word] = ids
         return found
 
 
@@ -90,17 +115,20 @@ def shared_encoder(spark: SparkSession, path: str | None = None) -> Broadcast:
 
 def _encodes_words_apart(definition: dict) -> bool:
     """Whether this is a plain byte-level tokenizer, none of whose tokens can span one of `_word_cuts`."""
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,]", token["content"])
+        and model.get("type") == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and all(
+            re.fullmatch(r"<[^\s.,]*", token["content"])
+            and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
             for token in definition.get("added_tokens", [])
         )
-        and all(token["content"].startswith("<") for token in definition.get("added_tokens", []))
     )
 
 
