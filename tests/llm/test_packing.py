@@ -52,6 +52,7 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(encoders, texts):
     ids, bounds = encoder.encode(pa.array(texts, pa.string()))
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == expected
+    assert encoder.decode(ids) == tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
 
 def test_every_piece_goes_to_the_level_with_the_smallest_sum_of_squares():

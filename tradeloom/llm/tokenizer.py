@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from tradeloom.llm.batches import cut_bytes, flat_bytes
 from tradeloom.llm.ragged import bounds_of
@@ -24,6 +23,10 @@ REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 2048
 
+# A byte-level vocabulary spells the visible Latin-1 bytes as themselves, and the others from U+0100 on.
+_HIDDEN_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_OF_LETTER = {chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte): byte for byte in range(256)}
+
 # The UTF-8 bytes with which a white-space character can start are 0x20 and below, and these.
 _WIDE_SPACE_STARTS = (0xC2, 0xE1, 0xE2, 0xE3)
 _BREAK, _VISIBLE, _LETTER, _STOP = 1, 2, 4, 8
@@ -65,15 +68,21 @@ class Encoder:
         return id_bytes.view(np.uint32), id_bounds[np.searchsorted(cuts, bounds)] // 4
 
     def decode(self, ids: np.ndarray) -> str:
+        if self._by_words:
+            return b"".join(self._spellings[ids]).decode(errors="replace")
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
     @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        """How many bytes of text each id stands for."""
-        sizes = {number: len(token) for token, number in self.tokenizer.get_vocab().items()}
-        added = self.tokenizer.get_added_tokens_decoder()
-        sizes |= {number: len(token.content.encode()) for number, token in added.items()}
-        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+    def _spellings(self) -> np.ndarray:
+        """The bytes of text that each id stands for."""
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        added = {number: token.content.encode() for number, token in self.tokenizer.get_added_tokens_decoder().items()}
+        spelt = {n: bytes(map(_BYTE_OF_LETTER.get, token)) for token, n in vocabulary.items() if n not in added} | added
+        return np.array([spelt.get(number, b"") for number in range(max(spelt) + 1)], object)
+
+    @cached_property
+    def _token_sizes(self) -> np.ndarray:
+        return np.array(list(map(len, self._spellings)))
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -84,7 +93,7 @@ class Encoder:
         starts = [at for at, word in enumerate(words) if not (at and word[0] == " " and word[1:2].isalnum())]
         ids, _ = self._encode_whole(["".join(words[start:end]) for start, end in pairwise([*starts, len(words)])])
         byte_bounds = bounds_of([len(word.encode()) for word in words])
-        id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), byte_bounds)
+        id_bounds = np.searchsorted(bounds_of(self._token_sizes[ids]), byte_bounds)
         return cut_bytes(ids, id_bounds).to_numpy(zero_copy_only=False).tolist()
 
     def _ids_of(self, words: np.ndarray) -> list[bytes]:
@@ -123,7 +132,7 @@ def _encodes_words_apart(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and model.get("type") == "BPE"
         and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
-        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and model["vocab"].keys() >= _BYTE_OF_LETTER.keys()
         and all(
             re.fullmatch(r"<[^\s.,]*", token["content"])
             and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
