@@ -233,7 +233,11 @@ def _indexed(vectors: DataFrame, space: TermSpace, neighbours: int) -> Examples:
     with one of them left out. The others need no postings.
     """
     table = vectors.toArrow()
-    keys = list(zip(table["terms"].to_pylist(), table["weights"].to_pylist(), strict=True))
+    # Big-endian bytes sort like the positive numbers that they hold.
+    keys = [
+        (terms.astype(">i2").tobytes(), weights.astype(">f8").tobytes())
+        for terms, weights in zip(table["terms"].to_numpy(), table["weights"].to_numpy(), strict=True)
+    ]
     ordered = sorted(np.argsort(table["turn"].to_numpy()).tolist(), key=keys.__getitem__)
     needed = [row for _, equal in groupby(ordered, keys.__getitem__) for row in islice(equal, neighbours + 1)]
     table = table.take(pa.array(needed, pa.int64()))
