@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import CLUSTER_LIKE, table_rows, write_csv_file, write_tables
+from tests.support import CLUSTER_LIKE, table_rows, temporary_settings, write_csv_file, write_tables
 from tradeloom.marketplace.snapshot import FEED_SOURCES, SOURCES, TABLE_SOURCES
-from tradeloom.session import create_session, temporary_settings
+from tradeloom.session import create_session
 from tradeloom.shop.calendar import CALENDAR, fiscal_calendar
 from tradeloom.shop.tables import TABLES
 from tradeloom.sources.store import Store

@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -38,6 +39,22 @@ _ARROW_TYPES = {
 }
 
 
+@contextmanager
+def temporary_settings(spark, settings):
+    """Change session settings for the length of a `with` block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def arrow_table(columns, rows):
     """Rows, as tuples or as dicts that may leave columns out, in the given SQL types."""
     schema = pa.schema(

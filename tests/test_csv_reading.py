@@ -9,8 +9,7 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from tests.awkward_data import ODD_TEXT
-from tests.support import csv_text, landed
-from tradeloom.session import temporary_settings
+from tests.support import csv_text, landed, temporary_settings
 from tradeloom.sources.csv_source import CsvFiles, LandedCsv, files_of, find_sources, fingerprint_now
 from tradeloom.sources.landing import csv_records
 from tradeloom.sources.tables import TableSpec

@@ -4,11 +4,10 @@ from decimal import Decimal
 import pytest
 
 from tests.awkward_data import ODD_TEXT
-from tests.support import evaluate
+from tests.support import evaluate, temporary_settings
 from tradeloom.functions import dates, parsing, text
 from tradeloom.functions.expressions import literal, ratio, scaled
 from tradeloom.functions.geometry import great_circle_km
-from tradeloom.session import temporary_settings
 
 
 def check(spark, expression, cases, data_type="string"):

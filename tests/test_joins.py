@@ -1,9 +1,8 @@
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, temporary_settings
 from tradeloom.operators import joins
 from tradeloom.operators.joins import HotKeys, fits_broadcast, flag_known, hot_keys, lookup, sized
-from tradeloom.session import temporary_settings
 
 ROWS = 30_000
 

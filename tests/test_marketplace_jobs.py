@@ -4,7 +4,7 @@ import shutil
 
 import pytest
 
-from tests.support import SQL, assert_matches_sql, assert_same_rows, read_csv_folder, table_rows
+from tests.support import SQL, assert_matches_sql, assert_same_rows, read_csv_folder, table_rows, temporary_settings
 from tradeloom.marketplace import definitions, marts
 from tradeloom.marketplace.reconciliation import reconciliation_gate
 from tradeloom.marketplace.snapshot import SOURCES, TABLE_SOURCES, read_snapshot
@@ -14,7 +14,6 @@ from tradeloom.operators import joins
 from tradeloom.plans import marts_build, raw_load, source_profile
 from tradeloom.plans.marketplace_refresh import refresh_marketplace
 from tradeloom.plans.warehouse_build import build_warehouse
-from tradeloom.session import temporary_settings
 from tradeloom.sources.csv_source import CsvFiles, find_sources
 from tradeloom.sources.store import Layer, LayerNotReady, Store
 

@@ -6,10 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from tests.awkward_data import ODD_TEXT
-from tests.support import frame, read_csv_folder
+from tests.support import frame, read_csv_folder, temporary_settings
 from tradeloom.operators.concurrency import for_each
 from tradeloom.operators.upsert import KeyedTable
-from tradeloom.session import temporary_settings
 from tradeloom.sources.exports import Export, read_csv_export
 from tradeloom.sources.filesystem import Location
 from tradeloom.sources.store import METADATA_TABLE, LayerNotReady

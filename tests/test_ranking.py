@@ -7,9 +7,8 @@ from itertools import accumulate
 import pandas as pd
 import pytest
 
-from tests.support import frame
+from tests.support import frame, temporary_settings
 from tradeloom.operators.ranking import Tiling, leaderboard, medians, top_ranks, with_position, with_tiles
-from tradeloom.session import temporary_settings
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 

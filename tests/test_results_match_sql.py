@@ -4,9 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import CLUSTER_LIKE, SQL, assert_matches_sql, assert_same_rows
+from tests.support import CLUSTER_LIKE, SQL, assert_matches_sql, assert_same_rows, temporary_settings
 from tradeloom.cli import QUERIES
-from tradeloom.session import temporary_settings
 
 # Queries with one freely chosen column: the statement for the rest, and that column.
 PARTLY_STATED = {

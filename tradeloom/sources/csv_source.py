@@ -141,7 +141,7 @@ class CsvFiles(CsvSource):
     @cached_property
     def _layout(self) -> _Layout:
         lines = self._spark.read.options(**_READ_OPTIONS).text(self._path).where(r"value NOT IN ('', '\r')")
-        surveyed = _blocks(_placed(lines), "value", all_matches(_LINE_TRAITS), self._file_name())
+        counted = _blocks(_placed(lines), "value", all_matches(_LINE_TRAITS), self._file_name())
         has = {trait: f"contains(traits, '{trait}')" for trait in _LINE_TRAITS}
         figures = {
             "undecodable": f"min(if({has['not_utf8']}, file_name, NULL))",
@@ -149,9 +149,9 @@ class CsvFiles(CsvSource):
             "not_by_lines": f"max({has['not_by_lines']})",
             "has_returns": f"max({has['carriage_return']})",
         }
-        survey = Observation()
-        line_blocks = stored(surveyed.observe(survey, *(F.expr(sql).alias(name) for name, sql in figures.items())))
-        found = survey.get
+        observed = Observation()
+        line_blocks = stored(counted.observe(observed, *(F.expr(sql).alias(name) for name, sql in figures.items())))
+        found = observed.get
         if found.get("undecodable"):
             raise ValueError(f"{found['undecodable']} in {self._path} is not UTF-8")
 
