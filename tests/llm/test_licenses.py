@@ -63,4 +63,4 @@ def test_the_sample_equals_its_sql_in_one_pass_within_the_jvm(spark, sample_dir)
     assert_equals_statement(findings, "base_license_mentions", sample_dir)
     assert findings.where("labels = 'gpl-3' AND base_labels = '' AND score = 1").count() > 0
     plan = findings._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Exchange|Python|Arrow", plan) and plan.count("translate(") == 1
+    assert not re.search("Exchange|Python|Arrow", plan) and plan.count("lower(") == 1

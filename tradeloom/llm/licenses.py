@@ -10,27 +10,27 @@ All of this happens within each row, so nothing is shuffled but the counts behin
 
 import math
 import re
-import string
 from collections import defaultdict
 from collections.abc import Sequence
+from string import ascii_lowercase, digits
 
 from pyspark.sql import DataFrame
 
 from tradeloom.functions.expressions import literal, literals, one_of
-from tradeloom.functions.text import ascii_lower
 from tradeloom.llm.license_templates import TEMPLATES, Template
 from tradeloom.operators.frames import aggregate, computed_once, project
 
-# A word is a run of digits, letters a-z and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of digits, letters a-z and characters beyond ASCII. The other characters are listed
+# singly, as Java looks those up in a table but tests ranges one after the other.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if chr(code) not in digits + ascii_lowercase) + "]+"
 MIN_SCORE = 0.7
 # A template is indexed by the rarest third of its words, and by at least two.
 INDEXED_SHARE = 1 / 3
 # A statement may be longer than its template by this share at either end.
 SLACK_SHARE = 1 / 4
 
-_FILE_WORDS = f"regexp_extract_all({ascii_lower('coalesce(text, chr(32))')}, {literal(WORD)}, 0)"
-_TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+# Folding the case of all letters is faster than of A-Z alone, and moves no boundary of a word.
+_FILE_WORDS = f"regexp_extract_all(lower(coalesce(text, '')), {literal(WORD)}, 0)"
 
 
 def scan_licenses(
@@ -68,7 +68,7 @@ def scan_licenses(
 
 
 def _words_of(text: str) -> list[str]:
-    return re.findall(WORD, text.translate(_TO_LOWER))
+    return re.findall(WORD, text.lower())
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: list[str]) -> dict[str, float]:
