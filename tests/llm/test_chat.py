@@ -102,6 +102,7 @@ def test_a_conversation_with_most_of_the_rows_is_cut_into_bounded_parts(spark, c
     conversations = {None: [("assistant", f"turn {number}") for number in range(900)], 2: [("user", "short")]}
     parts = chat.read_back(chat.prefix_trees(turns(spark, numbered(conversations)), max_part_bytes=1000)).collect()
     assert max(len(row.formatted) for row in parts) < 1050
+    assert [row.conv_id for row in parts if row.part == 0] == [2]
     for conv_id, expected in conversations.items():
         own = sorted((row.part, row.turns) for row in parts if row.conv_id == conv_id)
         assert [turn for _, part in own for turn in part] == expected

@@ -132,9 +132,9 @@ def prefix_trees(
     `input_ids`, `position_ids` and `loss_weights` have one value per token. The weight is the number of
     conversations in which the token is assistant text, so 0 masks it. `nodes` has each turn's `parent`,
     its tokens from `start` to `end`, and the intervals that it `attends` to. `conversations` has each
-    `conv_id` with the `leaf` node at which it ends, and a `part` number that rises along a conversation
-    of over `max_part_bytes`. One of over `max_tokens` isn't cut: it starts a larger tree. Which
-    conversations share a tree, and where parts end, can depend on the partitioning.
+    `conv_id` with the `leaf` node at which it ends, and its `part`: 0 if it is whole, and positive numbers
+    that rise along one of over `max_part_bytes`. One of over `max_tokens` isn't cut: it starts a larger
+    tree. Which conversations share a tree, and where parts end, can depend on the partitioning.
 
     Turns are ordered by `turn` with nulls last, then by role and text. Null roles and texts are empty,
     a repeated row is a repeated turn, and the rows without `conv_id` are one conversation. Other columns
@@ -245,7 +245,7 @@ def _with_parts(rows: DataFrame, max_bytes: int) -> DataFrame:
     dealt = long.repartitionByRange("key", "said", "task")
     ranges = stored(project(dealt, *rows.columns, range="spark_partition_id()"))
     before = "sum(bytes) OVER (PARTITION BY key, range ORDER BY said ROWS UNBOUNDED PRECEDING) - bytes"
-    cut = project(ranges, *rows.columns, part=f"shiftleft(bigint(range), 32) + ({before}) DIV {max_bytes}")
+    cut = project(ranges, *rows.columns, part=f"1 + shiftleft(bigint(range), 32) + ({before}) DIV {max_bytes}")
     return project(rows.join(oversized, "key", "left_anti"), "*", part="0L").unionByName(cut)
 
 
