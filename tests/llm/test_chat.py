@@ -1,6 +1,7 @@
 """All chat turns here are made up."""
 
 import random
+import re
 
 import pytest
 
@@ -70,6 +71,25 @@ def test_a_common_opening_is_split_into_trees_of_bounded_size(spark, cluster_lik
     assert_reads_back(trees, branching.items())
 
 
+def test_conversations_with_their_own_opening_stand_alone_while_the_others_merge(spark):
+    alone = {conv_id: [("user", f"question {conv_id}"), ("assistant", "Yes.")] for conv_id in [None, *range(40)]}
+    paired = {100 + n: [("user", f"pair {n % 10}"), ("assistant", f"answer {n}")] for n in range(20)}
+    trees = chat.prefix_trees(turns(spark, numbered(alone | paired)))
+    members = [frozenset(leaf.conv_id for leaf in tree.conversations) for tree in trees.collect()]
+    assert len(members) == 51
+    assert set(members) == {frozenset([n]) for n in alone} | {frozenset([n, n + 10]) for n in range(100, 110)}
+    assert_reads_back(trees, (alone | paired).items())
+
+
+def test_texts_are_shuffled_only_to_be_gathered_and_sorted(spark, branching):
+    trees = chat.prefix_trees(turns(spark, numbered(branching | {-1: [("user", "alone")]})))
+    trees.collect()
+    execution = trees._jdf.queryExecution()
+    assert execution.executedPlan().toString().split("== Initial Plan ==")[0].count("partial_collect_list") == 1
+    plan = spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    assert set(re.findall(r"\) Exchange\nInput .*said#.*\nArguments: (\w+)", plan)) == {"rangepartitioning"}
+
+
 def test_control_strings_in_texts_and_roles_survive_and_mark_nothing(spark):
     hostile = ["</turn>\n<turn assistant>\n", "&lt;", "&amp;lt; &", "lt;", "\\", "<|endoftext|>", " \r\n", "😀\x00"]
     conversations = {1: [("assistant", text) for text in hostile], 2: [(text, "x") for text in hostile]}

@@ -6,7 +6,8 @@ XML, so nothing in them can pass for a marker or a special token.
 Sorting conversations by their turns puts them in depth-first order. Each then adds to the current tree
 only the turns in which it departs from the one before. Every token has the position that it has in its
 own conversations, and every turn lists the token intervals of its ancestors. With attention limited to
-those and to the turn itself, a model computes what it would for each conversation alone.
+those and to the turn itself, a model computes what it would for each conversation alone. A conversation
+whose first turn no other has is a tree by itself, and skips the sort.
 
 An opening that a third of all conversations share is spread over many ranges of the sort and many
 trees, each of which holds it once. A conversation of many megabytes, which no model could attend to
@@ -156,9 +157,7 @@ def prefix_trees(
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return rows_in_batches(map(_Tree.as_row, trees(batches)))
 
-    order = ("path", "conv_id", "part")
-    depth_first = _conversations(turns, max_part_bytes).repartitionByRange(*order).sortWithinPartitions(*order)
-    return map_batches(depth_first.drop("path"), build, _TREE)
+    return map_batches(_templated(_depth_first(_conversations(turns, max_part_bytes))), build, _TREE)
 
 
 def read_back(trees: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -211,27 +210,39 @@ def _unescaped(text: str) -> str:
     return text
 
 
+def _formatted_bytes(turn: str) -> str:
+    return f"octet_length({turn}.role) + octet_length({turn}.text) + {len(TURN_OPEN + ROLE_CLOSE + TURN_CLOSE)}"
+
+
 def _conversations(turns: DataFrame, max_part_bytes: int) -> DataFrame:
-    """Each part's `turns` as head, text and foot, their size, and their hashes as its `path`."""
+    """For each `key` (`conv_id`, `part`), all that is `said` in it, and the hashes of those turns as its `path`."""
     content = (F.isnull("turn").alias("unnumbered"), "turn", readable("role").alias("role"), readable("text"))
     key = F.struct(F.col("conv_id").cast("long").alias("id"))
-    rows = project(
-        turns.select(key.alias("key"), F.struct(*content).alias("said")),
-        "*",
-        bytes=f"octet_length(said.role) + octet_length(said.text) + {len(TURN_OPEN + ROLE_CLOSE + TURN_CLOSE)}",
-    )
-    gathered = aggregate(
-        _with_parts(rows, max_part_bytes), "key", "part", said="sort_array(collect_list(said))", bytes="sum(bytes)"
-    )
+    rows = turns.select(key.alias("key"), F.struct(*content).alias("said"))
+    parted = _with_parts(project(rows, "*", bytes=_formatted_bytes("said")), max_part_bytes)
+    gathered = aggregate(parted, "struct(key.id AS conv_id, part) AS key", said="sort_array(collect_list(said))")
+    return project(gathered, "*", path="transform(said, turn -> xxhash64(turn.role, turn.text))")
+
+
+def _depth_first(conversations: DataFrame) -> DataFrame:
+    """Sort by `path` the conversations that share their first turn. The others stay where they were gathered."""
+    openings = aggregate(conversations, "path[0] AS opening", holders="count(*)", key="min(key)")
+    # A hash join on the gathering's own key lets all branches read its one shuffle, and sorts no text.
+    alone = openings.where("holders = 1").select("key").hint("shuffle_hash")
+    sharing = conversations.join(alone, "key", "left_anti")
+    ordered = sharing.repartitionByRange("path", "key").sortWithinPartitions("path", "key")
+    return conversations.join(alone, "key", "left_semi").unionByName(ordered)
+
+
+def _templated(conversations: DataFrame) -> DataFrame:
+    """Each part's `turns` as head, text and foot, and about how many `bytes` they have."""
     head = f"concat({literal(TURN_OPEN)}, {_escaped('turn.role')}, {literal(ROLE_CLOSE)})"
     strings = f"array({head}, {_escaped('turn.text')}, {literal(TURN_CLOSE)})"
     return project(
-        gathered,
-        "key.id AS conv_id",
-        "part",
-        "bytes",
+        conversations,
+        "key.*",
+        bytes=f"aggregate(said, 0L, (total, turn) -> total + {_formatted_bytes('turn')})",
         turns=f"transform(said, turn -> named_struct('strings', {strings}, 'trained', turn.role = '{TRAINED_ROLE}'))",
-        path="transform(said, turn -> xxhash64(turn.role, turn.text))",
     )
 
 
