@@ -20,6 +20,8 @@ BLOCK_WORDS = 8
 # This many bits per key let about one in a thousand other keys through.
 BITS_PER_KEY = 16
 MAX_BYTES = 64 << 20
+# With fewer bits per key than this, a filter lets over 30% of the other keys through.
+FEWEST_USEFUL_BITS = 4
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,18 @@ def build_filter(
     return BlockedBloomFilter(block_count, keys.sparkSession.sparkContext.broadcast(blocks))
 
 
+def screen(rows: DataFrame, keys: DataFrame, column: str, max_bytes: int = MAX_BYTES) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, without a shuffle, into those whose `column` is surely not among `keys` and the doubtful rest.
+
+    Only the rest then needs an exact join. Each part reads `rows` once, and `keys` should be a written table.
+    If there are too many keys for a filter of `max_bytes` to be worth that second read, all rows are doubtful.
+    """
+    if keys.count() * FEWEST_USEFUL_BITS > 8 * max_bytes:
+        return rows.where("false"), rows
+    doubtful = build_filter(keys, column, max_bytes=max_bytes).might_contain(F.col(column))
+    return rows.where(~doubtful), rows.where(doubtful)
+
+
 def _block_and_pattern(key: Column, block_count: int) -> tuple[Column, Column]:
     """A key's block, and a second hash of which each six bits name the bit in one word."""
     return F.pmod(F.xxhash64(key), F.lit(block_count)).alias("block"), F.xxhash64(key, F.lit(1)).alias("pattern")

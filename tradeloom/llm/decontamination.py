@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from tradeloom.llm.batches import Columns, in_portions, map_batches, readable
 from tradeloom.llm.block_max import BlockMaxIndex, Sparse
+from tradeloom.llm.bloom import screen
 from tradeloom.llm.ragged import bounds_of, owners
 from tradeloom.llm.rows import document_key, keyed
 from tradeloom.llm.words import Words, ngram_hashes
 from tradeloom.operators.frames import aggregate, project, union_all
-from tradeloom.operators.joins import HotKeys, lookup, sized
+from tradeloom.operators.joins import HotKeys, fits_broadcast, lookup, sized
 from tradeloom.sources.workspace import stored
 
 BM25_K1 = 1.2
@@ -134,9 +135,15 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = Leak
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows in which `find_leaks` finds nothing, with all their columns."""
-    leaking = find_leaks(docs, items, rules).select("key").distinct()
-    return keyed(docs).join(sized(leaking), "key", "left_anti").select("row.*")
+    """The rows in which `find_leaks` finds nothing, with all their columns.
+
+    Where the leaks are too many to broadcast, a Bloom filter of them keeps nearly all other rows out of the shuffle.
+    """
+    leaking = sized(find_leaks(docs, items, rules).select("key").distinct())
+    if fits_broadcast(leaking):
+        return keyed(docs).join(leaking, "key", "left_anti").select("row.*")
+    clear, doubtful = screen(keyed(docs), leaking, "key")
+    return clear.unionByName(doubtful.join(leaking, "key", "left_anti")).select("row.*")
 
 
 def _entries(items: DataFrame) -> DataFrame:

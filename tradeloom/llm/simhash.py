@@ -14,9 +14,10 @@ from xxhash import xxh64_intdigest
 
 from tradeloom.llm.anchors import cheapest_covering, close_links
 from tradeloom.llm.batches import Columns, map_texts
+from tradeloom.llm.bloom import screen
 from tradeloom.llm.components import connected_components
 from tradeloom.llm.rows import document_key, keyed
-from tradeloom.operators.frames import aggregate
+from tradeloom.operators.frames import aggregate, count_by_key
 from tradeloom.operators.joins import HotKeys, lookup
 from tradeloom.sources.workspace import stored
 
@@ -59,11 +60,14 @@ def drop_near_duplicates(
     """Exactly one row of each of the `near_duplicate_groups`, with all its columns.
 
     The smallest id stays; null ids come last, and a hash of the text decides between equal ids. Of
-    rows with the same id and text, a hash of the whole row picks one.
+    rows with the same id and text, a hash of the whole row picks one. A Bloom filter of the rows that
+    go lets nearly all others pass without being shuffled.
     """
-    _, groups = _grouped_fingerprints(docs, shingle_words, max_distance)
-    one_per_key = aggregate(keyed(docs), "key", row="min_by(row, xxhash64(string(row)))")
-    return one_per_key.join(groups.where("key = first_key").select("key"), "key", "left_semi").select("row.*")
+    prints, groups = _grouped_fingerprints(docs, shingle_words, max_distance)
+    surplus = stored(count_by_key("key", given=prints, kept=groups.where("key = first_key")).where("given > kept"))
+    clear, doubtful = screen(keyed(docs), surplus, "key")
+    one_per_key = aggregate(doubtful, "key", row="min_by(row, xxhash64(string(row)))")
+    return clear.unionByName(one_per_key.join(surplus.where("kept = 0"), "key", "left_anti")).select("row.*")
 
 
 def _grouped_fingerprints(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
