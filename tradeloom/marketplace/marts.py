@@ -11,7 +11,7 @@ from tradeloom.marketplace import customers, facts
 from tradeloom.marketplace.snapshot import CANCELED, CURRENCY, DELIVERED
 from tradeloom.marketplace.warehouse import Warehouse
 from tradeloom.operators.frames import aggregate, project
-from tradeloom.operators.joins import lookup
+from tradeloom.operators.joins import HotKeys, lookup
 from tradeloom.sources.tables import Tables, once
 
 Marts = Mapping[str, DataFrame]
@@ -127,7 +127,8 @@ def monthly_performance(orders: DataFrame) -> DataFrame:
         orders,
         f"{month_start('purchase_timestamp')} AS month",
         **_ORDER_SUMS,
-        purchasing_customers=f"count(DISTINCT if({DELIVERED}, customer_unique_id, NULL))",
+        # With a filter on the distinct count, Spark shuffles the sums once per month and not once per buyer.
+        purchasing_customers=f"count(DISTINCT customer_unique_id) FILTER (WHERE {DELIVERED})",
     )
     return months.selectExpr(
         f"{month_key('month')} AS month_key",
@@ -151,11 +152,15 @@ def category_performance(warehouse: Warehouse) -> DataFrame:
     """
     products = project(warehouse["dim_product"], "*", category_id=category_id("category_pt"))
     categories = project(products, "product_id", "category_id", is_named="category_pt IS NOT NULL")
-    items = lookup(warehouse["fact_order_items"], categories, "product_id", "order_id, order_item_id")
-    baskets = (
-        facts.item_totals(items, "category_id", any_named="max(is_named)", all_named="min(is_named)")
-        .join(warehouse["fact_orders"].where(DELIVERED), "order_id", "left_semi")
-        .join(facts.review_totals(warehouse["fact_reviews"]), "order_id", "left")
+    reviews = facts.review_totals(warehouse["fact_reviews"])
+    delivered = warehouse["fact_orders"].where(DELIVERED).select("order_id").distinct()
+    items = warehouse["fact_order_items"]
+    hot = HotKeys(items, "product_id", "order_id")
+    # The orders come last, so that their shuffle also serves the grouping into baskets.
+    for key, parent in {"product_id": categories, "order_id": delivered.join(reviews, "order_id", "left")}.items():
+        items = lookup(items, parent, key, "order_id, order_item_id", keys_from=hot)
+    baskets = facts.item_totals(
+        items, "category_id", *reviews.drop("order_id").columns, any_named="max(is_named)", all_named="min(is_named)"
     )
     sales = aggregate(
         baskets,

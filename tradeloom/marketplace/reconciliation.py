@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from tradeloom.functions.dates import month_start
-from tradeloom.functions.expressions import literal, one_of
+from tradeloom.functions.expressions import compact_key, literal, one_of
 from tradeloom.marketplace import definitions
 from tradeloom.marketplace.mart_rules import declared_rules
 from tradeloom.marketplace.marts import CATEGORY, FACTS, KEYS, MONTHLY, OVERVIEW, RFM, SEGMENTS, Marts, category_id
@@ -114,10 +114,12 @@ def _check_totals(warehouse: Warehouse, marts: Marts, buyers: DataFrame, sold: D
     )
     expect(lambda: buyers, purchasing_customers="count(*)", repeat_customers="count_if(purchases > 1)")
     expect(lambda: sold, merchandise_gmv_brl="sum(price)", freight_value_brl="sum(freight)", units_sold="sum(units)")
+    scores = {"fact_reviews": "review_score"} if OVERVIEW in marts else {}
     expect(
-        lambda: _delivered(warehouse, "fact_payments", "payment_sequential"), paid_value_brl="sum(payment_value_brl)"
+        lambda: _per_order(warehouse, fact_payments="payment_value_brl", **scores),
+        paid_value_brl="sum(delivered * fact_payments.total)",
+        average_review_score="try_divide(sum(delivered * fact_reviews.total), sum(delivered * fact_reviews.filled))",
     )
-    expect(lambda: _delivered(warehouse, "fact_reviews", "source_review_id"), average_review_score="avg(review_score)")
     return project(
         balance(tallies, "double"),
         mart="split_part(check_name, '.', 1)",
@@ -131,11 +133,12 @@ def _check_totals(warehouse: Warehouse, marts: Marts, buyers: DataFrame, sold: D
 def _check_recounts(warehouse: Warehouse, marts: Marts, buyers: DataFrame, sold: DataFrame) -> DataFrame:
     """Recount every buyer's orders and last purchase, and the months and categories that should have a row."""
     agrees = count_broken({"recount": "frequency = purchases AND last_purchase_date = last_day"})
-    categories = warehouse["dim_product"].join(sold, "product_id").selectExpr(category_id("category_pt")).distinct()
+    scored, products = _compacted(marts[RFM], "customer_unique_id"), _compacted(warehouse["dim_product"], "product_id")
+    categories = products.join(sold, "product_id").selectExpr(category_id("category_pt")).distinct()
     months = warehouse["fact_orders"].selectExpr(month_start("purchase_timestamp")).distinct()
     return union_all(
         [
-            violations(RFM, marts[RFM].join(buyers, "customer_unique_id", "full"), agrees),
+            violations(RFM, scored.join(buyers, "customer_unique_id", "full"), agrees),
             _row_count_gap(MONTHLY, marts[MONTHLY], months),
             _row_count_gap(CATEGORY, marts[CATEGORY], categories),
         ]
@@ -184,18 +187,31 @@ def _rules(warehouse: Warehouse) -> dict[str, Mapping[str, str]]:
 
 
 def _buyers(warehouse: Warehouse) -> DataFrame:
-    delivered = warehouse["fact_orders"].where(DELIVERED)
+    delivered = _compacted(warehouse["fact_orders"].where(DELIVERED), "customer_unique_id")
     return aggregate(delivered, "customer_unique_id", purchases="count(*)", last_day="max(date(purchase_timestamp))")
 
 
 def _sold_products(warehouse: Warehouse) -> DataFrame:
-    items = _delivered(warehouse, "fact_order_items", "order_item_id")
+    delivered = warehouse["fact_orders"].where(DELIVERED).select("order_id")
+    items = lookup(_compacted(warehouse["fact_order_items"], "product_id"), delivered, "order_id", "order_item_id")
     return aggregate(items, "product_id", units="count(*)", price="sum(price_brl)", freight="sum(freight_value_brl)")
 
 
-def _delivered(warehouse: Warehouse, fact: str, row_id: str) -> DataFrame:
-    """The rows of a child fact that belong to delivered orders."""
-    return lookup(warehouse[fact], warehouse["fact_orders"].where(DELIVERED).select("order_id"), "order_id", row_id)
+def _compacted(table: DataFrame, key: str) -> DataFrame:
+    """A table with the `compact_key` of a column in its place."""
+    return project(table, f"* EXCEPT ({key})", **{key: compact_key(key)})
+
+
+def _per_order(warehouse: Warehouse, **columns: str) -> DataFrame:
+    """For each order id, its `delivered` orders, and the `total` and `filled` rows of a column of each named fact."""
+    orders = project(warehouse["fact_orders"].where(DELIVERED), "order_id", _delivered="true")
+    children = [warehouse[fact].select("order_id", column) for fact, column in columns.items()]
+    return aggregate(
+        union_all([orders, *children], fill_missing=True).where("order_id IS NOT NULL"),
+        f"{compact_key('order_id')} AS _order",
+        delivered="count(_delivered)",
+        **{fact: f"struct(sum({column}) AS total, count({column}) AS filled)" for fact, column in columns.items()},
+    )
 
 
 def _row_count_gap(name: str, mart: DataFrame, expected_rows: DataFrame) -> DataFrame:

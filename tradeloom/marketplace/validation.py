@@ -61,9 +61,9 @@ def with_deliveries(snapshot: Snapshot, deliveries: Snapshot) -> Snapshot:
     return {name: appended(name) if name in deliveries else snapshot[name] for name in SOURCES}
 
 
-def check_keys(sources: Snapshot) -> DataFrame:
+def check_keys(sources: Snapshot, expect_clean: bool = False) -> DataFrame:
     """Count the null and the repeated keys of every source."""
-    keys = key_profile(sources, [(name, spec.key) for name, spec in SOURCES.items() if spec.key])
+    keys = key_profile(sources, [(name, spec.key) for name, spec in SOURCES.items() if spec.key], expect_clean)
     keyed = project(
         keys,
         "source_name",
@@ -87,10 +87,10 @@ def check_keys(sources: Snapshot) -> DataFrame:
     return union_all([keyed, *unkeyed])
 
 
-def check_foreign_keys(sources: Snapshot, sample_size: int = 5) -> DataFrame:
+def check_foreign_keys(sources: Snapshot, sample_size: int = 5, expect_clean: bool = False) -> DataFrame:
     """Count the null and the orphaned foreign keys, with a few orphans to start the search from."""
     return project(
-        relation_profile(sources, FOREIGN_KEYS, sample_size),
+        relation_profile(sources, FOREIGN_KEYS, sample_size, expect_clean),
         "relation",
         "child_rows + null_rows AS child_rows",
         "null_rows",

@@ -4,7 +4,7 @@ from collections import ChainMap
 
 from pyspark.sql import DataFrame
 
-from tradeloom.functions.expressions import MONEY_TOTAL, all_of, literal, whole_sum
+from tradeloom.functions.expressions import MONEY_TOTAL, all_of, compact_key, literal, whole_sum
 from tradeloom.marketplace.dimensions import date_span
 from tradeloom.marketplace.snapshot import CURRENCY, SOURCES, Snapshot
 from tradeloom.marketplace.validation import SCORE_RANGE
@@ -120,10 +120,10 @@ def _check_totals(raw: Snapshot, warehouse: Warehouse, recount: DataFrame) -> Da
             actual={
                 "rows:fact_reviews": "count(*)",
                 "review_scores": f"count_if(review_score {SCORE_RANGE})",
-                "review_keys": "count(DISTINCT review_id)",
+                "review_keys": f"count(DISTINCT {compact_key('review_id')})",
             },
         ),
-        tally(_linked_items(warehouse), actual={"item_links": "count(*)", "gmv_join_safety": "sum(price_brl)"}),
+        tally(recount, actual={"item_links": "sum(linked_items)", "gmv_join_safety": "sum(linked_price)"}),
         tally(recount, actual={"payment_links": "sum(linked_payments)", "review_links": "sum(linked_reviews)"}),
     ]
     return project(checks.balance(tallies, MONEY_TOTAL), "*", status=checks.status("actual = expected"))
@@ -136,8 +136,8 @@ def _check_rules(warehouse: Warehouse, recount: DataFrame) -> DataFrame:
 
 
 def _linked_items(warehouse: Warehouse) -> DataFrame:
-    """The items joined as a report would join them, so that a repeated parent shows as too many rows."""
-    parents = {"seller_id": "dim_seller", "product_id": "dim_product", "order_id": "fact_orders"}
+    """The items joined to their dimensions as a report would, so that a repeated parent shows as too many rows."""
+    parents = {"seller_id": "dim_seller", "product_id": "dim_product"}
     linked = warehouse["fact_order_items"]
     hot = HotKeys(linked, *parents)
     for key, parent in parents.items():
@@ -146,7 +146,7 @@ def _linked_items(warehouse: Warehouse) -> DataFrame:
 
 
 def _recount_children(warehouse: Warehouse) -> DataFrame:
-    """One row: the orders, those with a wrong child count, and the payments and reviews that have an order."""
+    """One row: the orders, those with a wrong child count, and what joining each child fact to its order gives."""
     tables = ["fact_orders", *CHILDREN]
     stored = [count for count, _ in CHILDREN.values()]
     rows = union_all(
@@ -155,12 +155,23 @@ def _recount_children(warehouse: Warehouse) -> DataFrame:
         )
         for number, name in enumerate(tables)
     )
+    linked = project(_linked_items(warehouse).where("order_id IS NOT NULL"), "order_id", "price_brl", _linked="true")
     found = {name: f"count_if(_table = {number})" for number, name in enumerate(tables)}
     agree = all_of(f"{count} <=> {child}" for child, (count, _) in CHILDREN.items())
+    per_order = aggregate(
+        union_all([rows, linked], fill_missing=True),
+        f"{compact_key('order_id')} AS _order",
+        **found,
+        **{count: f"sum({count})" for count in stored},
+        items="count(_linked)",
+        price="sum(price_brl)",
+    )
     return aggregate(
-        aggregate(rows, "order_id", **found, **{count: f"sum({count})" for count in stored}),
+        per_order,
         orders=whole_sum("fact_orders"),
         miscounted_orders=f"count_if(fact_orders > 0 AND NOT {agree})",
+        linked_items=whole_sum("items * fact_orders"),
+        linked_price="sum(price * fact_orders)",
         linked_payments=whole_sum("fact_payments * fact_orders"),
         linked_reviews=whole_sum("fact_reviews * fact_orders"),
     )

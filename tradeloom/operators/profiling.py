@@ -3,6 +3,9 @@
 Each profile covers any number of tables with one scan of each and one large shuffle: the values are
 tagged, counted within each task, and only then brought together. No table is joined to another, so
 a hot value costs nothing extra.
+
+Gates, which seldom find a fault, pass `expect_clean`. The results are the same, but hashes are
+shuffled in place of the values, and a second scan fetches the values only if there are faults.
 """
 
 from collections import defaultdict
@@ -12,13 +15,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.functions.expressions import any_null, literal, literals, ratio, whole_sum
+from tradeloom.functions.expressions import any_null, compact_key, literal, literals, ratio, whole_sum
 from tradeloom.operators.frames import aggregate, constant_table, project, to_rows, union_all
-from tradeloom.sources.workspace import pinned
+from tradeloom.operators.joins import fits_broadcast
+from tradeloom.sources.workspace import pinned, stored
 
 # 2^14 registers give a standard error under 1%.
 SKETCH_PRECISION = 14
 
+_KEY_HASH = "xxhash64(_key)"
+
 # A table's name and some of its columns.
 Key = tuple[str, tuple[str, ...]]
 
@@ -92,7 +98,7 @@ def per_column(frame: DataFrame, columns: Sequence[str], figures: Mapping[str, s
     return rows.selectExpr("column_name", "_figures.*")
 
 
-def key_profile(tables: Mapping[str, DataFrame], candidates: Iterable[Key]) -> DataFrame:
+def key_profile(tables: Mapping[str, DataFrame], candidates: Iterable[Key], expect_clean: bool = False) -> DataFrame:
     """Nulls and repeats of each candidate key.
 
     Null equals null. `duplicate_rows` counts every copy of a repeated key, and
@@ -103,29 +109,31 @@ def key_profile(tables: Mapping[str, DataFrame], candidates: Iterable[Key]) -> D
         (source, (str(tag), f"array({', '.join(_as_text(tables[source], columns))})", any_null(columns)))
         for tag, (source, columns) in enumerate(candidates)
     ]
-    tagged = ("_tag", "_key", "_has_null")
+    tagged = _stacked(tables, ("_tag", "_key", "_has_null"), keys)
     counts = aggregate(
-        aggregate(_stacked(tables, tagged, keys), *tagged, _rows="count(*)"),
+        _screened_key_counts(tagged) if expect_clean else _key_counts(tagged),
         "_tag",
         row_count="sum(_rows)",
-        distinct_keys="count(*)",
+        distinct_keys="sum(_keys)",
         missing_rows=whole_sum("_rows", "_has_null"),
-        duplicate_excess="sum(_rows - 1)",
-        duplicate_rows=whole_sum("_rows", "_rows > 1"),
-        complete_duplicate_rows=whole_sum("_rows", "_rows > 1 AND NOT _has_null"),
+        duplicate_excess="sum(_rows - _keys)",
+        duplicate_rows=whole_sum("_rows", "_rows > _keys"),
+        complete_duplicate_rows=whole_sum("_rows", "_rows > _keys AND NOT _has_null"),
     )
     labels = [(source, ",".join(columns)) for source, columns in candidates]
     labelled = _labelled(counts, ("source_name", "key_columns"), labels)
     return project(labelled, "*", unique_non_null="missing_rows = 0 AND duplicate_excess = 0")
 
 
-def relation_profile(tables: Mapping[str, DataFrame], relations: Sequence[Relation], sample_size: int = 0) -> DataFrame:
+def relation_profile(
+    tables: Mapping[str, DataFrame], relations: Sequence[Relation], sample_size: int = 0, expect_clean: bool = False
+) -> DataFrame:
     """How well each relation's parent covers its child.
 
     `null_rows` counts the child rows with a null; all other counts leave nulls out. With a
     `sample_size`, `sample_keys` lists that many of the smallest orphan values.
     """
-    values = _linked_values(tables, relations)
+    values = _linked_values(tables, relations, compact=expect_clean)
     in_child, in_parent = "_value IS NOT NULL AND _children > 0", "_value IS NOT NULL AND _parents > 0"
     is_orphan = f"{in_child} AND _parents = 0"
     counts = {
@@ -140,6 +148,11 @@ def relation_profile(tables: Mapping[str, DataFrame], relations: Sequence[Relati
     names = [(relation.name,) for relation in relations]
     if not sample_size:
         return _labelled(aggregate(values, "_tag", **counts), ("relation",), names)
+    if expect_clean:
+        totals = pinned(aggregate(values, "_tag", **counts, sample_keys="string(NULL)"))
+        if totals.where("orphan_rows > 0").isEmpty():
+            return _labelled(totals, ("relation",), names)
+        return relation_profile(tables, relations, sample_size)
 
     # One row per orphan value and one for all others, so that counts and samples need only one scan.
     partial = pinned(aggregate(values, "_tag", f"if({is_orphan}, _value, NULL) AS _orphan", **counts))
@@ -154,7 +167,30 @@ def relation_profile(tables: Mapping[str, DataFrame], relations: Sequence[Relati
     return _labelled(totals, ("relation",), names)
 
 
-def _linked_values(tables: Mapping[str, DataFrame], relations: Sequence[Relation]) -> DataFrame:
+def _key_counts(tagged: DataFrame) -> DataFrame:
+    """The `_rows` of each key."""
+    return aggregate(tagged, "_tag", "_has_null", "_key", _keys="1L", _rows="count(*)").drop("_key")
+
+
+def _screened_key_counts(tagged: DataFrame) -> DataFrame:
+    """Like `_key_counts`, but a row may stand for many `_keys` that each occur once.
+
+    A row with a hash of its own has a key of its own. Rows that share a hash are counted again by
+    their keys, so a collision changes no result.
+    """
+    hashed, group = project(tagged, "*", _hash=_KEY_HASH), ["_tag", "_has_null", "_hash"]
+    counted = aggregate(hashed, *group, _rows="count(*)")
+    screened = stored(aggregate(counted, "_tag", "_has_null", "if(_rows > 1, _hash, NULL) AS _hash", _keys="count(*)"))
+    single = project(screened.where("_hash IS NULL"), "_tag", "_has_null", "_keys", _rows="_keys")
+    shared = screened.where("_hash IS NOT NULL")
+    if shared.isEmpty():
+        return single
+    if not fits_broadcast(shared):
+        return _key_counts(tagged)
+    return single.unionByName(_key_counts(hashed.join(F.broadcast(shared), group, "left_semi")))
+
+
+def _linked_values(tables: Mapping[str, DataFrame], relations: Sequence[Relation], compact: bool) -> DataFrame:
     """For each relation's `_tag` and each `_value`, the rows that have it among `_children` and `_parents`.
 
     Relations to the same parent form a family, and share the shuffle of that parent's values.
@@ -171,7 +207,7 @@ def _linked_values(tables: Mapping[str, DataFrame], relations: Sequence[Relation
     counted = aggregate(
         _stacked(tables, ("_family", "_value", "_role"), members),
         "_family",
-        "_value",
+        f"{compact_key('_value')} AS _value" if compact else "_value",
         _parents="count_if(_role = 0)",
         _by_child=f"array({', '.join(f'count_if(_role = {role})' for role in child_roles)})",
     )
