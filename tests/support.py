@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -55,6 +56,22 @@ def temporary_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+def rows_read_by(spark, action):
+    """An action's result, and the number of rows that it read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, scala_context = context.statusTracker(), context._jsc.sc()
+    scala_context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # In a long session, Spark forgets skipped stages first. They read nothing.
+    remembered = filter(tracker.getStageInfo, stages)
+    return result, sum(scala_context.statusStore().lastStageAttempt(stage).inputRecords() for stage in remembered)
+
+
 def arrow_table(columns, rows):
     """Rows, as tuples or as dicts that may leave columns out, in the given SQL types."""
     schema = pa.schema(

@@ -4,7 +4,15 @@ import shutil
 
 import pytest
 
-from tests.support import SQL, assert_matches_sql, assert_same_rows, read_csv_folder, table_rows, temporary_settings
+from tests.support import (
+    SQL,
+    assert_matches_sql,
+    assert_same_rows,
+    read_csv_folder,
+    rows_read_by,
+    table_rows,
+    temporary_settings,
+)
 from tradeloom.marketplace import definitions, marts
 from tradeloom.marketplace.reconciliation import reconciliation_gate
 from tradeloom.marketplace.snapshot import SOURCES, TABLE_SOURCES, read_snapshot
@@ -246,6 +254,21 @@ def test_the_warehouse_gate_catches_tampering(published):
     }
 
 
+def test_the_warehouse_build_shares_its_passes_for_totals_rules_and_dates(spark, published):
+    source_rows = sum(published.read(name).count() for name in SOURCES)
+    outcome, read = rows_read_by(spark, lambda: build_warehouse(published))
+    assert outcome.status == "completed" and source_rows < read < 8 * source_rows
+
+
+@pytest.mark.parametrize(("key", "keys_left"), [("'same'", 1), ("string(NULL)", 0)])
+def test_the_warehouse_gate_counts_review_keys_that_are_repeated_or_null(published, key, keys_left):
+    tables = dict(published.layer().tables)
+    verdict = quality_gate(tables, {**tables, **altered(tables, "fact_reviews", review_id=key)})
+    [counted] = [row for row in verdict.reports["totals"].rows if row.check_name == "review_keys"]
+    assert (counted.expected, counted.actual) == (tables["fact_reviews"].count(), keys_left)
+    assert failed(verdict) == {"review_keys", "fact_reviews:unique_key"}
+
+
 def test_the_reconciliation_catches_tampering(published):
     tables = dict(published.layer().tables)
     tampered = {

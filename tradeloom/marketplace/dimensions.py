@@ -8,6 +8,18 @@ from tradeloom.functions.parsing import postal_prefix
 from tradeloom.marketplace.snapshot import DELIVERED, ORIGIN, SOURCES, Snapshot, lineage_of
 from tradeloom.operators.frames import aggregate, first_per_key, project, union_all
 from tradeloom.operators.joins import flag_known, lookup, sized
+from tradeloom.operators.summaries import Summaries, overall
+
+# For each source that has times, the aggregates for its first and last day. As numbers, they can be
+# collected whatever the year.
+DAY_BOUNDS = {
+    name: {
+        "earliest": f"unix_date(date(array_min(array({', '.join(f'min({time})' for time in spec.time_columns)}))))",
+        "latest": f"unix_date(date(array_max(array({', '.join(f'max({time})' for time in spec.time_columns)}))))",
+    }
+    for name, spec in SOURCES.items()
+    if spec.time_columns
+}
 
 
 def customer(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -90,21 +102,13 @@ def identity_bridge(customers: DataFrame, prefixes: DataFrame) -> DataFrame:
     return _with_geography_match(records, prefixes, "customer_zip_code_prefix", "customer_id")
 
 
-def date_span(snapshot: Snapshot) -> DataFrame:
-    """One row with the `first_day` and `last_day` found in any time column. Each source is read once."""
-    spans = [
-        aggregate(
-            snapshot[name],
-            earliest=f"array_min(array({', '.join(f'min({column})' for column in spec.time_columns)}))",
-            latest=f"array_max(array({', '.join(f'max({column})' for column in spec.time_columns)}))",
-        )
-        for name, spec in SOURCES.items()
-        if spec.time_columns
-    ]
-    return aggregate(union_all(spans), first_day="date(min(earliest))", last_day="date(max(latest))")
+def date_span(snapshot: Snapshot | Summaries) -> DataFrame:
+    """One row with the `first_day` and `last_day` found in any time column. Each source is read once at most."""
+    spans = union_all(overall(snapshot[name], **bounds) for name, bounds in DAY_BOUNDS.items())
+    return aggregate(spans, first_day="date_from_unix_date(min(earliest))", last_day="date_from_unix_date(max(latest))")
 
 
-def date(snapshot: Snapshot) -> DataFrame:
+def date(snapshot: Snapshot | Summaries) -> DataFrame:
     """One row per day of `date_span`, without gaps."""
     day = "calendar_date"
     return project(

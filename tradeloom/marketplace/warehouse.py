@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from tradeloom.functions.expressions import MONEY_TOTAL, literal
 from tradeloom.marketplace import dimensions, facts
-from tradeloom.marketplace.snapshot import Snapshot
-from tradeloom.operators.frames import aggregate, union_all
+from tradeloom.marketplace.snapshot import SOURCES, Snapshot
+from tradeloom.operators.frames import project, union_all
+from tradeloom.operators.summaries import Summaries, overall, summarize
 from tradeloom.sources.tables import Tables, once
 
 Warehouse = Mapping[str, DataFrame]
@@ -40,7 +41,12 @@ CONTROL_TOTALS = {
 }
 
 
-def warehouse_tables(raw: Snapshot) -> Warehouse:
+def summarize_sources(raw: Snapshot) -> Summaries:
+    """The rows and the first and last day of each source, for the date dimension and the gate to share."""
+    return summarize(raw, {name: dimensions.DAY_BOUNDS.get(name, {}).values() for name in SOURCES})
+
+
+def warehouse_tables(raw: Snapshot, raw_summaries: Summaries | None = None) -> Warehouse:
     """The nine warehouse tables, defined over the sources but not yet computed."""
     prefixes = once(lambda: dimensions.known_prefixes(raw["geolocation"]))
     return Tables(
@@ -48,7 +54,7 @@ def warehouse_tables(raw: Snapshot) -> Warehouse:
             "dim_customer": lambda: dimensions.customer(raw["customers"], raw["orders"]),
             "dim_product": lambda: dimensions.product(raw["products"], raw["category_translation"]),
             "dim_seller": lambda: dimensions.seller(raw["sellers"], prefixes()),
-            "dim_date": lambda: dimensions.date(raw),
+            "dim_date": lambda: dimensions.date(raw_summaries or raw),
             BRIDGE: lambda: dimensions.identity_bridge(raw["customers"], prefixes()),
             "fact_orders": lambda: facts.orders(raw),
             "fact_order_items": lambda: facts.items(raw["order_items"]),
@@ -58,14 +64,14 @@ def warehouse_tables(raw: Snapshot) -> Warehouse:
     )
 
 
-def control_totals(warehouse: Warehouse) -> DataFrame:
+def control_totals(warehouse: Warehouse | Summaries) -> DataFrame:
     """The rows and the control total of each table."""
     return union_all(
-        aggregate(
-            warehouse[name],
+        project(
+            overall(warehouse[name], _rows="count(*)", _total=total),
             table_name=literal(name),
-            row_count="count(*)",
-            control_total=f"CAST(coalesce({total}, 0) AS {MONEY_TOTAL})",
+            row_count="_rows",
+            control_total=f"CAST(coalesce(_total, 0) AS {MONEY_TOTAL})",
         )
         for name, total in CONTROL_TOTALS.items()
     )

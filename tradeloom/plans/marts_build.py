@@ -4,13 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.functions.expressions import MONEY_TOTAL, choose, literal, money_sum
+from tradeloom.functions.expressions import MONEY_TOTAL, choose, literal, money
 from tradeloom.marketplace import definitions, marts
 from tradeloom.marketplace.reconciliation import reconciliation_gate
 from tradeloom.marketplace.snapshot import CURRENCY, ORDER_SCOPE
 from tradeloom.operators.checks import Report
 from tradeloom.operators.concurrency import for_each, together
-from tradeloom.operators.frames import aggregate, project, union_all
+from tradeloom.operators.frames import project, union_all
+from tradeloom.operators.summaries import Summary, overall
 from tradeloom.plans.outcome import COMPLETED, Outcome, conclude, keep_reports, status_of
 from tradeloom.sources.exports import Export
 from tradeloom.sources.store import Build, Layer, Store
@@ -48,12 +49,10 @@ def build_marts(store: Store, warehouse: Layer | None = None) -> Outcome:
         warehouse = warehouse or build.inputs
         warehouse.require(marts.INPUTS, warehouse_status=COMPLETED, currency_code=CURRENCY)
         written = _write_marts(build, warehouse)
-        verdict, totals, overview = together(
-            store.spark,
-            lambda: reconciliation_gate(warehouse.tables, written),
-            lambda: Report.of(union_all(_totals(name, table) for name, table in written.items())),
-            written[marts.OVERVIEW].first,
+        verdict, overview = together(
+            store.spark, lambda: reconciliation_gate(warehouse.tables, written), written[marts.OVERVIEW].first
         )
+        totals = Report.of(union_all(_totals(name, verdict.summaries[name]) for name in written))
         keep_reports(build, "marts_check", verdict)
         summary = build.write_rows(
             SUMMARY,
@@ -121,6 +120,7 @@ def _write_marts(build: Build, warehouse: Layer) -> dict[str, DataFrame]:
     return {**written, definitions.TABLE: dictionary}
 
 
-def _totals(name: str, table: DataFrame) -> DataFrame:
-    gmv = money_sum(GMV_COLUMNS[name]) if name in GMV_COLUMNS else f"CAST(NULL AS {MONEY_TOTAL})"
-    return aggregate(table, table_name=literal(name), row_count="count(*)", gmv_brl=gmv)
+def _totals(name: str, table: Summary) -> DataFrame:
+    sales = {"_sales": f"sum({GMV_COLUMNS[name]})"} if name in GMV_COLUMNS else {}
+    gmv = money("_sales") if sales else f"CAST(NULL AS {MONEY_TOTAL})"
+    return project(overall(table, _rows="count(*)", **sales), table_name=literal(name), row_count="_rows", gmv_brl=gmv)

@@ -4,7 +4,7 @@ from tradeloom.marketplace import warehouse
 from tradeloom.marketplace.snapshot import CURRENCY, SOURCES
 from tradeloom.marketplace.warehouse_gate import quality_gate
 from tradeloom.operators.checks import Report
-from tradeloom.operators.concurrency import for_each, together
+from tradeloom.operators.concurrency import for_each
 from tradeloom.plans.outcome import COMPLETED, Outcome, conclude, keep_reports, status_of
 from tradeloom.sources.store import Layer, Store
 
@@ -20,13 +20,11 @@ def build_warehouse(store: Store, raw: Layer | None = None) -> Outcome:
     with store.begin("warehouse build") as build:
         raw = raw or build.inputs
         raw.require(SOURCES, load_status=COMPLETED, currency_code=CURRENCY)
-        defined = warehouse.warehouse_tables(raw.tables)
+        raw_summaries = warehouse.summarize_sources(raw.tables)
+        defined = warehouse.warehouse_tables(raw.tables, raw_summaries)
         written = for_each(store.spark, defined, lambda name: build.write(name, build.stamped(defined[name])))
-        verdict, totals = together(
-            store.spark,
-            lambda: quality_gate(raw.tables, written),
-            lambda: Report.of(warehouse.control_totals(written)),
-        )
+        verdict = quality_gate(raw.tables, written, raw_summaries)
+        totals = Report.of(warehouse.control_totals(verdict.summaries))
         keep_reports(build, "warehouse_check", verdict)
         summary = build.write_rows(
             SUMMARY,
