@@ -8,12 +8,13 @@ from tests.support import (
     SQL,
     assert_matches_sql,
     assert_same_rows,
+    landed,
     read_csv_folder,
     rows_read_by,
     table_rows,
     temporary_settings,
 )
-from tradeloom.marketplace import definitions, marts
+from tradeloom.marketplace import definitions, marts, validation
 from tradeloom.marketplace.reconciliation import reconciliation_gate
 from tradeloom.marketplace.snapshot import SOURCES, TABLE_SOURCES, read_snapshot
 from tradeloom.marketplace.warehouse import BRIDGE
@@ -22,7 +23,7 @@ from tradeloom.operators import joins
 from tradeloom.plans import marts_build, raw_load, source_profile
 from tradeloom.plans.marketplace_refresh import refresh_marketplace
 from tradeloom.plans.warehouse_build import build_warehouse
-from tradeloom.sources.csv_source import CsvFiles, find_sources
+from tradeloom.sources.csv_source import CsvFiles, LandedCsv, find_sources
 from tradeloom.sources.store import Layer, LayerNotReady, Store
 
 
@@ -142,6 +143,34 @@ def test_faulty_sources_publish_nothing_and_halt_the_refresh(spark, published, c
         assert part in message
 
 
+def test_a_load_shares_one_pass_for_its_manifest_records_and_values(spark, store, marketplace_csv):
+    found = sources(spark, marketplace_csv)
+    outcome, read = rows_read_by(spark, lambda: raw_load.load_snapshot(store, found))
+    source_rows = sum(row.loaded_row_count for row in outcome.or_raise().collect())
+    assert source_rows < read < 6 * source_rows
+
+
+def test_figures_taken_by_file_add_up_for_empty_repeated_and_faulty_sources(spark, store, csv_copy):
+    # Made-up faults: no orders, a payment of nulls, a negative and an unreadable one, and a file that landed twice.
+    (csv_copy / "orders.csv").write_text(",".join(SOURCES["orders"].columns))
+    (csv_copy / "paid").mkdir()
+    for number, records in enumerate([",,,,\no1,1,card,1,-5.00", "o1,1,card,1,many"]):
+        (csv_copy / "paid" / f"{number}.csv").write_text(f"{','.join(SOURCES['payments'].columns)}\n{records}")
+    sellers = landed(spark, "sellers", "seller_id\ns1\ns2\n")
+    found = find_sources(spark, str(csv_copy), SOURCES, {"payments": "paid"})
+    staged = raw_load.stage_snapshot(store, {**found, "sellers": LandedCsv(sellers.union(sellers))})
+
+    raw, reports = store.layer(staged.build.pending()).tables, staged.outcome.verdict.reports
+    assert_same_rows(reports["values"].rows, validation.check_values(raw).collect())
+    assert_same_rows(reports["keys"].rows, validation.check_keys(raw).collect())
+    assert set(reports["records"].rows) >= {
+        ("orders", 0, 0, 0, 0, "failed"),
+        ("payments", 3, 3, 5, 1, "failed"),
+        ("sellers", 4, 4, 12, 0, "passed"),
+    }
+    assert ("sellers", 2) in {row[:2] for row in reports["headers"].rows}
+
+
 def test_a_file_that_arrives_during_the_load_fails_it(spark, store, csv_copy):
     listed = sources(spark, csv_copy)
     (csv_copy / "sellers" / "late.csv").write_text(",".join(SOURCES["sellers"].columns))

@@ -1,8 +1,12 @@
-"""Checks that the sources must pass before they are loaded."""
+"""Checks that the sources must pass before they are loaded.
+
+A caller that passes over the sources anyway can take their `row_count` and `value_figures` along, in
+portions such as files, and give them as `counted`. It needs a row for every `source_name`, if only of nulls.
+"""
 
 from pyspark.sql import DataFrame
 
-from tradeloom.functions.expressions import breaks, choose, first_match, literal, literals, one_of
+from tradeloom.functions.expressions import breaks, choose, first_match, literal, literals, one_of, whole_sum
 from tradeloom.functions.parsing import exact_decimal, is_negative, is_number, valid_time
 from tradeloom.marketplace.snapshot import DELIVERY_FEEDS, FEED_SOURCES, SOURCES, Snapshot
 from tradeloom.operators.checks import PASSED, status
@@ -61,7 +65,7 @@ def with_deliveries(snapshot: Snapshot, deliveries: Snapshot) -> Snapshot:
     return {name: appended(name) if name in deliveries else snapshot[name] for name in SOURCES}
 
 
-def check_keys(sources: Snapshot, expect_clean: bool = False) -> DataFrame:
+def check_keys(sources: Snapshot, expect_clean: bool = False, counted: DataFrame | None = None) -> DataFrame:
     """Count the null and the repeated keys of every source."""
     keys = key_profile(sources, [(name, spec.key) for name, spec in SOURCES.items() if spec.key], expect_clean)
     keyed = project(
@@ -74,9 +78,9 @@ def check_keys(sources: Snapshot, expect_clean: bool = False) -> DataFrame:
     )
     unkeyed = [
         aggregate(
-            sources[name],
+            _portions(name, sources[name], counted),
             source_name=literal(name),
-            row_count="count(*)",
+            row_count=whole_sum("row_count"),
             null_key_rows="0L",
             duplicate_rows="0L",
             status="'not_required'",
@@ -100,16 +104,16 @@ def check_foreign_keys(sources: Snapshot, sample_size: int = 5, expect_clean: bo
     )
 
 
-def check_values(*parts: Snapshot) -> DataFrame:
+def check_values(*parts: Snapshot, counted: DataFrame | None = None) -> DataFrame:
     """Count unreadable and out-of-range amounts, scores and times over typed or text parts of the sources."""
-    counts = union_all(_count_bad_values(name, part[name]) for part in parts for name in DELIVERY_FEEDS)
+    counts = union_all(_count_bad_values(name, part[name], counted) for part in parts for name in DELIVERY_FEEDS)
     totals = aggregate(
         counts,
         "source_name",
         "column_name",
-        row_count="sum(row_count)",
-        unreadable_rows="sum(found.unreadable)",
-        out_of_range_rows="sum(found.out_of_range)",
+        row_count=whole_sum("row_count"),
+        unreadable_rows=whole_sum("found.unreadable"),
+        out_of_range_rows=whole_sum("found.out_of_range"),
         min_time="min(found.min_time)",
         max_time="max(found.max_time)",
     )
@@ -117,7 +121,8 @@ def check_values(*parts: Snapshot) -> DataFrame:
     return project(totals, "*", status=status(f"unreadable_rows = 0 AND out_of_range_rows = 0 AND NOT ({undated})"))
 
 
-def _count_bad_values(source: str, frame: DataFrame) -> DataFrame:
+def value_figures(source: str, frame: DataFrame) -> dict[str, str]:
+    """For each amount, score and time column of a source, the aggregate for its bad values and its range."""
     spec, types = SOURCES[source], dict(frame.dtypes)
     found = {}
     for column in spec.columns:
@@ -135,9 +140,21 @@ def _count_bad_values(source: str, frame: DataFrame) -> DataFrame:
         found[column] = f"""named_struct(
             'unreadable', {unreadable}, 'out_of_range', {out_of_range}, 'min_time', min({time}), 'max_time', max({time})
         )"""
+    return found
+
+
+def _count_bad_values(source: str, frame: DataFrame, counted: DataFrame | None) -> DataFrame:
+    found = value_figures(source, frame)
     rows = [(literal(source), literal(column), column) for column in found]
-    counted = aggregate(frame, row_count="count(*)", **found)
-    return to_rows(counted, ("source_name", "column_name", "found"), rows, "row_count")
+    portions = _portions(source, frame, counted, **found)
+    return to_rows(portions, ("source_name", "column_name", "found"), rows, "row_count")
+
+
+def _portions(source: str, frame: DataFrame, counted: DataFrame | None, /, **figures: str) -> DataFrame:
+    """A source's `row_count` and `figures`: its rows of `counted`, or else one row from a pass of its own."""
+    if counted is None:
+        return aggregate(frame, row_count="count(*)", **figures)
+    return counted.where(f"source_name = {literal(source)}")
 
 
 def _out_of_range(column: str, is_text: bool) -> str:
