@@ -3,10 +3,11 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_data import ODD_TEXT
-from tests.support import frame, read_csv_folder, temporary_settings
+from tests.support import frame, read_csv_folder, rows_read_by, temporary_settings
 from tradeloom.operators.concurrency import for_each
 from tradeloom.operators.upsert import KeyedTable
 from tradeloom.sources.exports import Export, read_csv_export
@@ -85,6 +86,13 @@ def test_upserts_replace_by_key_before_and_after_compaction(spark, store):
     assert table.read(store, keys=frame(spark, {"sku": "int"}, [(4,), (4,), (9,)])).collect() == [(4, "f")]
 
 
+def test_an_upsert_counts_every_bucket_exactly_without_reading_it_back(spark, cluster_like, store):
+    table = KeyedTable(STOCK, bucket_rows=10)
+    pieces, read = rows_read_by(spark, lambda: upsert(store, table, dict.fromkeys([None, *range(239)], "new")))
+    assert read == 0 and len(pieces) == 24 and sum(rows for _, _, rows in pieces) == 240
+    assert [rows for _, _, rows in pieces] == [pq.read_table((store.root / at).path).num_rows for _, at, _ in pieces]
+
+
 def test_a_batch_of_one_key_reads_and_compacts_only_its_own_bucket(spark, store):
     table = KeyedTable(STOCK, bucket_rows=4, max_changes=2)
     upsert(store, table, {0: "first"})

marketplace_incremental_refresh: stop rereading the stored tables

Symptom: Seeding and merging deliveries read about ten times the rows of their tables, mostly to find again what the run already knew.
Evidence: At 10 times sf0.1, each upsert read its output back to size the buckets, version checks shuffled whole seeded tables (141 MB), every child feed scanned all orders, and the mart and its reconciliation each joined orders to customers and searched for hot keys.
Fix: Bucket sizes are counted while writing, and version checks read only the keys and versions of versioned rows. The known orders, the order fact and the hot keys are found once and shared; touched months come from one read of the earlier orders.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1256 -> 1155 s, shuffle 5.09 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 4.73 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 751 -> 751 MB; at 6 GB of input CPU 4827 -> 3565 s, shuffle 54.67 -> 38.39 GB, spill 0.00 -> 0.00 GB, read 43.45 -> 28.80 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 709 -> 709 MB; with hot keys, at 1 GB of input CPU 1280 -> 1220 s, shuffle 5.02 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 7.17 -> 4.70 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 751 -> 751 MB.

@@ -8,7 +8,7 @@ from tradeloom.functions.expressions import any_null, any_of, first_match
 from tradeloom.functions.parsing import cast_matching, typed, valid_time
 from tradeloom.marketplace.snapshot import SOURCES
 from tradeloom.marketplace.validation import SCORE, SCORE_RANGE
-from tradeloom.operators.frames import aggregate, computed_once, project
+from tradeloom.operators.frames import aggregate, computed_once, project, union_all
 from tradeloom.sources.landing import csv_records, feed_files
 
 ORDER_COLUMNS = SOURCES["orders"].columns
@@ -70,7 +70,9 @@ def judged_records(landing: DataFrame, feed: str) -> DataFrame:
 def newer_versions(stored: DataFrame, records: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's newest record, if it is newer than the `stored` row. A row without a version is older than any."""
     others = [name for name in stored.columns if name not in (*key, *VERSION)]
-    candidates = project(stored, "*", _stored="true").unionByName(project(records, *stored.columns, _stored="false"))
+    # Of a stored row only its version can matter, and Parquet skips the row groups that hold none.
+    versions = project(stored.where("source_record_number IS NOT NULL"), *key, *VERSION, _stored="true")
+    candidates = union_all([project(records, *stored.columns, _stored="false"), versions], fill_missing=True)
     newest = aggregate(candidates, *key, newest=f"max(struct({', '.join([*VERSION, '_stored', *others])}))")
     return newest.selectExpr(*key, "newest.*").where("NOT _stored").drop("_stored")
 

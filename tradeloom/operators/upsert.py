@@ -7,8 +7,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tradeloom.operators.frames import aggregate, constant_table, first_per_key, project
-from tradeloom.sources.store import Build, Release, Store, StoredTable
+from tradeloom.operators.frames import constant_table, first_per_key, project
+from tradeloom.sources.store import PARTITION, Build, Release, Store, StoredTable
 from tradeloom.sources.tables import TableSpec
 
 # A release lists the folders of every bucket, so their number is bounded.
@@ -44,6 +44,11 @@ class KeyedTable:
             buckets = {row.bucket: buckets[row.bucket] for row in touched if row.bucket in buckets}
         return self._current(store, buckets.values(), keys).selectExpr(*self.spec.columns)
 
+    def all_versions(self, store: Store, release: Release) -> DataFrame:
+        """The current rows and those replaced since the last compaction. Unlike `read`, this needs no join."""
+        table = release.tables.get(self.spec.name) or StoredTable([], self._stored_columns)
+        return store.load(table).selectExpr(*self.spec.columns)
+
     def upsert(self, build: Build, rows: DataFrame) -> None:
         """Replace or insert `rows`, one per key, when the build is published."""
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items())
@@ -111,10 +116,11 @@ class KeyedTable:
         return bases.join(changed.select(*key), key, "left_anti").unionByName(latest)
 
     def _write(self, build: Build, purpose: str, rows: DataFrame, count: int) -> dict[int, _Piece]:
-        bucket = self._bucket(count)
-        written = build.write_split(f"{self.spec.name}/{purpose}", rows, bucket, self.spec.key)
-        sizes = aggregate(written.rows, f"{bucket} AS bucket", rows="count(*)").collect()
-        return {number: _Piece(written.path_of(number), size) for number, size in sizes}
+        # With room for more than all the buckets, the sketch counts exactly.
+        sizes = f"approx_top_k({PARTITION}, {count}, {2 * count})"
+        folder = f"{self.spec.name}/{purpose}"
+        written = build.write_split(folder, rows, self._bucket(count), self.spec.key, sizes=sizes)
+        return {number: _Piece(written.path_of(number), size) for number, size in written.figures.get("sizes", ())}
 
 
 def _pieces_by_bucket(table: StoredTable | None) -> dict[int, list[_Piece]]:

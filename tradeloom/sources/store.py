@@ -15,8 +15,10 @@ from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from functools import partial
 from types import TracebackType
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tradeloom.functions.expressions import literal
 from tradeloom.operators.frames import project
@@ -80,10 +82,10 @@ class StoredTable:
 
 @dataclass(frozen=True)
 class SplitWrite:
-    """Rows that were written with one folder per partition."""
+    """Where rows were written with one folder per partition, and the figures taken of them meanwhile."""
 
     folder: str
-    rows: DataFrame
+    figures: Mapping[str, Any]
 
     def path_of(self, partition: int | str) -> str:
         return f"{self.folder}/{PARTITION}={partition}"
@@ -171,13 +173,21 @@ class Build:
         self.register(name, table)
         return self.store.load(table)
 
-    def write_split(self, folder: str, frame: DataFrame, partition: str, order: Sequence[str] = ()) -> SplitWrite:
-        """Write rows into one folder for each value of a SQL expression, for a table to `register`."""
-        path = self._path(folder)
+    def write_split(
+        self, folder: str, frame: DataFrame, partition: str, order: Sequence[str] = (), **figures: str
+    ) -> SplitWrite:
+        """Write rows into one folder for each value of a SQL expression, for a table to `register`.
+
+        `figures` are aggregates over the rows and their `PARTITION`. Without rows they may be absent.
+        """
+        path, observed = self._path(folder), Observation()
         dealt = project(frame, "*", **{PARTITION: partition}).hint("rebalance", PARTITION)
+        if figures:
+            # In the stage that writes, Spark counts each task once, however often it is run.
+            dealt = dealt.observe(observed, *(F.expr(sql).alias(name) for name, sql in figures.items()))
         ordered = dealt.sortWithinPartitions(PARTITION, *order)
         ordered.write.partitionBy(PARTITION).parquet((self.store.root / path).path)
-        return SplitWrite(path, self.store.load(StoredTable([path], dict(frame.dtypes))))
+        return SplitWrite(path, observed.get if figures else {})
 
     def replace_partitions(self, name: str, frame: DataFrame, column: str, values: Collection[str]) -> DataFrame:
         """Let `frame` replace the rows of a table that have one of these plain values. Returns the whole table."""
